@@ -1,0 +1,53 @@
+"""Handing per-group figures back to the rows of the group.
+
+A window over a role or a region would send a large share of all rows to one task. Instead the
+figures are aggregated first and joined back, which leaves the rows where they are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bonusbook.plans.skew import find_hot_keys, join_matching_nulls, salted_join
+from bonusbook.plans.staging import staged
+
+BROADCAST_ROWS_SETTING = "spark.bonusbook.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 200_000
+
+_BROADCAST_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    """``rows`` computed and marked for broadcast, or None if they are measured to be too large."""
+    spark = rows.sparkSession
+    most_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    head = rows.limit(most_rows + 1).toArrow()
+    if head.num_rows > most_rows or head.nbytes > _BROADCAST_BYTES:
+        return None
+    return F.broadcast(spark.createDataFrame(head, rows.schema) if head else rows.limit(0))
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Computed figures with one row per ``key``, in which null is a value like any other."""
+
+    figures: DataFrame
+    key: tuple[str, ...]
+    is_broadcast: bool
+
+    @classmethod
+    def of(cls, figures: DataFrame, *key: str) -> Lookup:
+        """Compute ``figures`` now. Misspellings form groups too, so their number is checked."""
+        small = broadcast_if_small(figures)
+        return cls(staged(figures), key, False) if small is None else cls(small, key, True)
+
+    def attach_to(self, rows: DataFrame, row_id: Sequence[str], how: str = "inner") -> DataFrame:
+        """Add the figures to ``rows``: by broadcast if they are small, else by a salted join."""
+        if self.is_broadcast:
+            return join_matching_nulls(rows, self.figures, self.key, how)
+        hot = find_hot_keys(rows, self.key[0], row_id)
+        return salted_join(rows, self.figures, self.key, how, hot_left=hot, match_nulls=True)

@@ -1,0 +1,96 @@
+"""Breakdowns, rankings, samples and what-if costs on top of the ledger."""
+
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bonusbook.operators import breakdowns, ledger, ranking, sampling, sketches, what_if
+from bonusbook.plans.staging import new_folder, staged
+from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.sources.inputs import read_inputs
+from bonusbook.sources.tables import read_table, store_table
+
+
+def _entries(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return ledger.entries(read_inputs(spark, data_dir), rules)
+
+
+def payout_cube(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Bonus cost and variance by region, role and month, with all subtotals."""
+    return breakdowns.cube(_entries(spark, data_dir, rules))
+
+
+def payout_statements(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Monthly statements per employee, with the year to date and the run of months above target."""
+    return breakdowns.statements(_entries(spark, data_dir, rules))
+
+
+def payout_by_assignment(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    year: int = breakdowns.PLAN_YEAR,
+) -> DataFrame:
+    """Bonus cost charged to the region and role that each employee held in that month."""
+    changes = read_table(spark, data_dir, "employee_changes")
+    return breakdowns.by_assignment(_entries(spark, data_dir, rules), changes, year)
+
+
+def attainment_histogram(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """How sales spread around the target in each role, which shows bunching above the cliff."""
+    return breakdowns.attainment_histogram(_entries(spark, data_dir, rules))
+
+
+def peer_rank(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every employee's annual bonus ranked within the role, and within region and role."""
+    totals = ledger.employee_totals(read_inputs(spark, data_dir), rules)
+    return ranking.peer_ranks(ledger.identified(totals))
+
+
+def plan_costs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each candidate rate plan priced on the year's sales, with who would gain or lose."""
+    plans = read_table(spark, data_dir, "bonus_plans")
+    return what_if.plan_costs(_entries(spark, data_dir, rules), plans)
+
+
+def budget_target_uplift(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    budget_pct: Decimal = what_if.BUDGET_PCT,
+) -> DataFrame:
+    """How far each region would have to raise its targets to bring its cost down to a budget."""
+    return what_if.target_uplift(_entries(spark, data_dir, rules), rules, budget_pct)
+
+
+def approx_headcount(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store a sketch of the people paid per region and month, and roll headcounts up from it."""
+    folder = output_dir or new_folder(spark, "headcount")
+    summaries = sketches.headcount_sketches(_entries(spark, data_dir, rules))
+    return sketches.headcounts(store_table(summaries, f"{folder}/headcount_sketches"))
+
+
+def approx_payout_quantiles(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The median and tail percentiles of monthly payouts in each role."""
+    return sketches.payout_quantiles(_entries(spark, data_dir, rules))
+
+
+def audit_sample(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    share: Decimal = sampling.AUDIT_SHARE,
+    seed: int = sampling.AUDIT_SEED,
+) -> DataFrame:
+    """A repeatable sample of payouts from every region and role, weighted to estimate totals."""
+    shown = (*ledger.ENTRY_ID, "emp_id", "region", "role", "month", "payout")
+    entries = staged(_entries(spark, data_dir, rules).select(*shown))
+    return sampling.audit_sample(entries, share, seed)

@@ -1,0 +1,57 @@
+"""The employee tables of the dashboard: searched, sorted and as text."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bonusbook.operators import browsing, display, ledger
+from bonusbook.queries.payouts import incentives_by_employee, incentives_by_role, recon_by_employee
+from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
+from bonusbook.sources.inputs import read_inputs
+
+# One search of each kind: a role, part of a region, part of an id, an accent, a sign, everyone.
+EXAMPLE_SEARCHES = ("aE", "OUTH", "e10", "É", "%", "")
+
+
+def _employee_years(spark: SparkSession, data_dir: str, rules: Rules, *figures: str) -> DataFrame:
+    totals = ledger.employee_totals(read_inputs(spark, data_dir), rules)
+    return ledger.identified(totals).select(*EMPLOYEE_COLUMNS, *figures)
+
+
+def search_employees(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    texts: Sequence[str] = EXAMPLE_SEARCHES,
+) -> DataFrame:
+    """The annual payouts of the employees whose id, name, region or role contains a text."""
+    return browsing.search(_employee_years(spark, data_dir, rules, "total_payout"), texts)
+
+
+def sort_employees(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every employee's place by sales and by name, for paging through the whole table."""
+    years = _employee_years(spark, data_dir, rules, "total_sales", "total_payout")
+    by_sales = browsing.with_sort_position(years, "total_sales", "sales_position", ascending=False)
+    return browsing.with_sort_position(by_sales, "name", "name_position")
+
+
+def display_employee_table(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The employees' annual totals as export-ready text."""
+    return display.employee_table(incentives_by_employee(spark, data_dir, rules))
+
+
+def display_role_cards(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Headcount, bonus cost and mean rate per role as export-ready text."""
+    return display.role_cards(incentives_by_role(spark, data_dir, rules))
+
+
+def display_recon_table(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The employees' reconciliation as export-ready text."""
+    return display.reconciliation_table(recon_by_employee(spark, data_dir, rules))

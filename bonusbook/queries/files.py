@@ -1,0 +1,52 @@
+"""CSV in and out, and test data."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bonusbook.jobs import branch_payouts, exports
+from bonusbook.operators import synthetic
+from bonusbook.plans.combine import union_all
+from bonusbook.plans.staging import new_folder
+from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.sources import uploads
+from bonusbook.sources.csv_files import read_export
+from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES
+from bonusbook.sources.inputs import read_dataset, read_inputs
+from bonusbook.sources.tables import read_table
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the uploaded CSV files as typed rows, with unreadable ones marked."""
+    lines = uploads.parse_uploads(read_table(spark, data_dir, "csv_uploads"))
+    return lines.select(*uploads.LINE_COLUMNS)
+
+
+def csv_payout_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Pay the branch offices' staff from their uploaded files and return each one's year."""
+    files = read_table(spark, data_dir, "csv_uploads")
+    return branch_payouts.pay_branches(files, rules, output_dir or new_folder(spark, "branches"))
+
+
+def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the three inputs as headed CSV and return what reading them back gives."""
+    folder = output_dir or new_folder(spark, "export")
+    exports.export_inputs(read_inputs(spark, data_dir), folder)
+    return union_all(each.in_common_layout(read_export(spark, folder, each)) for each in DATASETS)
+
+
+def generate_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = synthetic.DEFAULT_SEED,
+) -> DataFrame:
+    """Write a CSV test set with as many employees as the real master and return its sales."""
+    size = read_dataset(spark, data_dir, EMPLOYEES).count()
+    return exports.generate_inputs(spark, size, output_dir or new_folder(spark, "generated"), seed)
+
+
+def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real sales with known defects planted in them, to prove that the checks catch them."""
+    sales = read_dataset(spark, data_dir, SALES).select(SALES.row_id, *SALES.columns)
+    return synthetic.plant_defects(sales)

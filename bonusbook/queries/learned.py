@@ -1,0 +1,55 @@
+"""Forecasts, estimates, segments and scores that are learned from the data."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bonusbook.models import estimates, sale_errors, seasonality, segments, unusual_payouts
+from bonusbook.operators import ledger
+from bonusbook.operators.audit_trail import first_figures
+from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.sources.datasets import SALES, TARGETS
+from bonusbook.sources.inputs import read_dataset, read_inputs
+from bonusbook.sources.tables import read_table
+
+
+def _months(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = read_dataset(spark, data_dir, SALES)
+    return first_figures(sales, read_dataset(spark, data_dir, TARGETS))
+
+
+def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonality that targets miss, apart from who happened to work in each month."""
+    return seasonality.seasonal_factors(_months(spark, data_dir))
+
+
+def payout_forecast(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, month: str = "Dec"
+) -> DataFrame:
+    """Each employee's predicted sales and bonus for a month, so that the cost can be accrued."""
+    return estimates.forecast(_months(spark, data_dir), rules, month)
+
+
+def impute_missing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated sales for months that go unpaid for a bad amount, to size what is still owed."""
+    return estimates.impute(_months(spark, data_dir))
+
+
+def attainment_segments(
+    spark: SparkSession, data_dir: str, count: int = segments.SEGMENT_COUNT
+) -> DataFrame:
+    """Employees grouped by the shape of their year, to tell habits from real spikes."""
+    return segments.attainment_segments(_months(spark, data_dir), count)
+
+
+def sale_error_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale scored by its chance of being wrong, as learned from the auditors' verdicts."""
+    audits = read_table(spark, data_dir, "sale_audits")
+    return sale_errors.score_sales(read_inputs(spark, data_dir), audits)
+
+
+def learned_anomaly_score(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Every payout ranked by how unusual it is for role, season, target and history together."""
+    inputs = read_inputs(spark, data_dir)
+    hot = inputs.hot_in_targets | inputs.hot_in_employees
+    return unusual_payouts.score_payouts(ledger.entries(inputs, rules), hot)

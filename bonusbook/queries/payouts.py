@@ -1,0 +1,85 @@
+"""The ledger, its totals and their reconciliation."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bonusbook.operators import cleaning, incentives, ledger, multi_year, reconciliation
+from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.sources.datasets import SALES
+from bonusbook.sources.inputs import read_dataset, read_inputs
+from bonusbook.sources.tables import read_table
+
+
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One valid amount per employee and month, as every payout needs it."""
+    return cleaning.clean_sales(read_dataset(spark, data_dir, SALES))
+
+
+def incentive_detail(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ledger: the rate and the bonus of every paid employee-month."""
+    return incentives.detail(ledger.entries(read_inputs(spark, data_dir), rules))
+
+
+def incentives_by_employee(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each employee's annual sales, target and bonus, highest bonus first."""
+    totals = ledger.employee_totals(read_inputs(spark, data_dir), rules)
+    return incentives.by_employee(totals, rules)
+
+
+def incentives_by_region(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Headcount, sales and bonus cost per region, highest cost first."""
+    return incentives.by_region(ledger.employee_totals(read_inputs(spark, data_dir), rules))
+
+
+def incentives_by_month(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The monthly trend of sales and bonus cost."""
+    return incentives.by_month(ledger.entries(read_inputs(spark, data_dir), rules))
+
+
+def incentives_by_role(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Headcount, bonus cost and mean bonus rate per role."""
+    return incentives.by_role(ledger.employee_totals(read_inputs(spark, data_dir), rules))
+
+
+def top_performers(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    count: int = incentives.TOP_COUNT,
+) -> DataFrame:
+    """The employees with the highest annual bonus."""
+    totals = ledger.employee_totals(read_inputs(spark, data_dir), rules)
+    return incentives.top_performers(totals, count)
+
+
+def recon_detail(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Actual against expected bonus for every paid employee-month."""
+    return reconciliation.detail(ledger.entries(read_inputs(spark, data_dir), rules))
+
+
+def recon_by_employee(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Who was paid more or less than expected over the year, largest gap first."""
+    return reconciliation.by_employee(ledger.employee_totals(read_inputs(spark, data_dir), rules))
+
+
+def recon_by_month(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Actual against expected bonus cost per month."""
+    return reconciliation.by_month(ledger.entries(read_inputs(spark, data_dir), rules))
+
+
+def multi_year_payouts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Bonuses and spikes of suppliers over years of order lines, with last year as the target."""
+    lines = read_table(spark, data_dir, "lineitem")
+    months = multi_year.monthly_sales(lines, "l_suppkey", "l_shipdate", "l_extendedprice")
+    return multi_year.payouts_against_last_year(months, "l_suppkey", rules)

@@ -1,0 +1,96 @@
+"""What is wrong with the raw inputs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bonusbook.operators import audit_trail, constraints, sketches, validation
+from bonusbook.plans.staging import new_folder
+from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.sources.datasets import SALES
+from bonusbook.sources.inputs import read_dataset, read_inputs
+from bonusbook.sources.tables import store_table
+
+
+def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of missing values in each column of the three inputs."""
+    return validation.missing_profile(read_inputs(spark, data_dir))
+
+
+def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of whole-row copies in each input."""
+    return validation.duplicate_counts(validation.copy_groups(read_inputs(spark, data_dir)))
+
+
+def duplicate_sample(
+    spark: SparkSession, data_dir: str, size: int = validation.DUPLICATE_SAMPLE_SIZE
+) -> DataFrame:
+    """The first rows of each input that have a whole-row copy or are one."""
+    inputs = read_inputs(spark, data_dir)
+    return validation.duplicate_sample(inputs, validation.copy_groups(inputs), size)
+
+
+def invalid_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row with a negative amount or an unknown region, role or month."""
+    return validation.invalid_entries(read_inputs(spark, data_dir))
+
+
+def invalid_samples(
+    spark: SparkSession, data_dir: str, size: int = validation.INVALID_SAMPLE_SIZE
+) -> DataFrame:
+    """The first offenders of each validation rule, with the full count."""
+    return validation.invalid_samples(read_inputs(spark, data_dir), size)
+
+
+def validation_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five kinds of data problem, each with its count and what is done about it."""
+    inputs = read_inputs(spark, data_dir)
+    return validation.checklist(
+        validation.missing_profile(inputs),
+        validation.duplicate_counts(validation.copy_groups(inputs)),
+        validation.invalid_counts(inputs),
+    )
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated or incomplete keys of each input."""
+    return constraints.primary_key_violations(read_inputs(spark, data_dir))
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every null in a column that the warehouse schema requires."""
+    return constraints.not_null_violations(read_inputs(spark, data_dir))
+
+
+def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region, role, sale or target that the warehouse schema does not allow."""
+    return constraints.check_violations(read_inputs(spark, data_dir))
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales and targets booked to an employee who is not in the master."""
+    return constraints.foreign_key_violations(read_inputs(spark, data_dir))
+
+
+def sales_disposition(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Record for every raw sale whether it was paid or why not, and quarantine the unpaid ones."""
+    folder = output_dir or new_folder(spark, "disposition")
+    trail = audit_trail.sales_disposition(read_inputs(spark, data_dir), rules)
+    stored = store_table(trail, f"{folder}/audit_trail")
+    store_table(audit_trail.unpaid(stored), f"{folder}/quarantine")
+    return stored
+
+
+def conflicting_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee-months reported with different amounts, and whether a valid one is lost."""
+    return audit_trail.conflicting_submissions(read_dataset(spark, data_dir, SALES))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The employee-months that earn nothing, with the reason and the pay expected there."""
+    return audit_trail.coverage_gaps(read_inputs(spark, data_dir), rules)
+
+
+def frequent_submitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared accounts and runaway senders: the ids behind a thousandth of all sales or more."""
+    return sketches.frequent_submitters(read_dataset(spark, data_dir, SALES))

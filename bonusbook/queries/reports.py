@@ -1,0 +1,97 @@
+"""The payout run, its four reports and what is served from them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bonusbook.jobs.documents import DEFAULT_LIST_LENGTH, DocumentStore
+from bonusbook.jobs.reports import KEY_FIGURES, run_reports, stored_figures
+from bonusbook.operators import anomalies, display
+from bonusbook.plans.staging import new_folder
+from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.sources.inputs import read_inputs
+from bonusbook.sources.reports import (
+    ANOMALIES,
+    INCENTIVES,
+    RECONCILIATION,
+    REPORTS,
+    VALIDATION,
+    ReportStore,
+)
+
+
+def _write(
+    spark: SparkSession, data_dir: str, output_dir: str | None, rules: Rules, reports: Sequence[str]
+) -> ReportStore:
+    store = ReportStore(spark, output_dir or new_folder(spark, "reports"))
+    run_reports(read_inputs(spark, data_dir), rules, store.write, reports)
+    return store
+
+
+def full_payout_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Validate, pay, reconcile and flag; write all four reports and return the key figures."""
+    return stored_figures(_write(spark, data_dir, output_dir, rules, REPORTS)).select(*KEY_FIGURES)
+
+
+def validation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the report on missing, repeated and invalid entries and return its summary."""
+    return _write(spark, data_dir, output_dir, DEFAULT_RULES, [VALIDATION]).summary(VALIDATION)
+
+
+def incentive_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write the ledger with its totals by employee, region, month and role; return the KPIs."""
+    return _write(spark, data_dir, output_dir, rules, [INCENTIVES]).summary(INCENTIVES)
+
+
+def reconciliation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write actual against expected pay by employee and month and return the grand totals."""
+    return _write(spark, data_dir, output_dir, rules, [RECONCILIATION]).summary(RECONCILIATION)
+
+
+def anomaly_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write every flag of the four detectors and return the counts by type and severity."""
+    store = _write(spark, data_dir, output_dir, rules, [ANOMALIES])
+    return anomalies.flat_summary(store.summary(ANOMALIES))
+
+
+def filter_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    severity: str = "HIGH",
+) -> DataFrame:
+    """Write the anomaly report and read the flags of one severity, or ALL, back from it."""
+    store = _write(spark, data_dir, output_dir, rules, [ANOMALIES])
+    return anomalies.of_severity(store.read(ANOMALIES)["anomalies"], severity)
+
+
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Bring the four stored reports up to date and work out the dashboard's cards from them."""
+    store = _write(spark, data_dir, output_dir, rules, REPORTS)
+    return display.dashboard_cards(stored_figures(store))
+
+
+def report_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    list_length: int = DEFAULT_LIST_LENGTH,
+) -> DataFrame:
+    """Write each report as one nested JSON file for a browser, with long lists cut short."""
+    store = DocumentStore(spark, output_dir or new_folder(spark, "documents"), list_length)
+    run_reports(read_inputs(spark, data_dir), rules, store.write)
+    return store.read()

@@ -1,0 +1,2 @@
+-- uses: first_sales
+SELECT * FROM first_sales WHERE sales >= 0

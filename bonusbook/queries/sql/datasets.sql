@@ -1,0 +1,2 @@
+-- The names of the three inputs.
+SELECT unnest(['employees', 'sales', 'targets']) AS dataset

@@ -1,0 +1,2 @@
+-- uses: anomaly_feed
+SELECT * FROM anomaly_feed WHERE severity = 'HIGH'

@@ -1,0 +1,63 @@
+"""Batches and change feeds merged into stored tables. Give the same ``output_dir`` to go on."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bonusbook.incremental.merged_table import MergedTable
+from bonusbook.incremental.stored_ledger import StoredLedger, split_by_submission
+from bonusbook.operators.changes import EMPLOYEE_CHANGES, SALES_CORRECTIONS, ChangeFeed, true_up
+from bonusbook.operators.cleaning import dedupe_first
+from bonusbook.plans.staging import new_folder
+from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.sources.datasets import EMPLOYEES, SALES
+from bonusbook.sources.inputs import read_dataset, read_inputs
+from bonusbook.sources.tables import read_table
+
+# The ledger is closed at mid-year and at year end; a last batch takes the stragglers.
+CLOSING_DATES = ("2025-07-01", "2026-01-01")
+
+
+def incremental_incentives(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    cutoffs: Sequence[str] = CLOSING_DATES,
+) -> DataFrame:
+    """Merge the sales into a stored ledger batch by batch, skipping batches already applied."""
+    inputs = read_inputs(spark, data_dir)
+    stored = StoredLedger(spark, output_dir or new_folder(spark, "ledger"))
+    for batch, sales in enumerate(split_by_submission(inputs.sales, cutoffs)):
+        stored.apply(batch, sales, inputs, rules)
+    return stored.entries().drop("region", "role")
+
+
+def _merge(rows: DataFrame, feed: ChangeFeed, data_dir: str, output_dir: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    table = MergedTable(spark, output_dir or new_folder(spark, feed.table), feed)
+    table.create_if_absent(rows)
+    table.merge(read_table(spark, data_dir, feed.table))
+    return table.rows()
+
+
+def merge_sales_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the correction feed into a stored copy of the sales and return that table."""
+    return _merge(read_dataset(spark, data_dir, SALES), SALES_CORRECTIONS, data_dir, output_dir)
+
+
+def merge_employee_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge moves, promotions, hires and leavers into a stored master and return that table."""
+    exported = read_dataset(spark, data_dir, EMPLOYEES).dropna(subset="emp_id")
+    master = dedupe_first(exported, ["emp_id"], "emp_row", EMPLOYEE_CHANGES.values)
+    return _merge(master, EMPLOYEE_CHANGES, data_dir, output_dir)
+
+
+def payout_true_up(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The back pay or clawback per employee and month that the sales corrections cause."""
+    corrections = read_table(spark, data_dir, SALES_CORRECTIONS.table)
+    return true_up(read_inputs(spark, data_dir), corrections, rules)

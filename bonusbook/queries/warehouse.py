@@ -1,0 +1,101 @@
+"""The warehouse tables, and the views and standing reports for SQL users."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bonusbook.jobs import warehouse as jobs
+from bonusbook.operators import views
+from bonusbook.plans.staging import new_folder
+from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.sources.catalog import INCENTIVES_TABLE, Warehouse
+from bonusbook.sources.inputs import read_inputs
+
+
+def warehouse_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load the rows that meet every constraint, quarantine the rest and count each outcome."""
+    warehouse = Warehouse.open(spark, output_dir or new_folder(spark, "warehouse"), database)
+    jobs.load(read_inputs(spark, data_dir), warehouse)
+    return jobs.outcome_counts(warehouse)
+
+
+def materialize_incentives(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
+) -> DataFrame:
+    """Fill the warehouse's incentives table with every bonus and return its rows."""
+    warehouse = Warehouse.open(spark, output_dir or new_folder(spark, "warehouse"), database)
+    jobs.store_incentives(read_inputs(spark, data_dir), rules, warehouse)
+    return warehouse.read(INCENTIVES_TABLE).drop("incentive_id")
+
+
+def _publish(spark: SparkSession, data_dir: str, rules: Rules) -> dict[str, DataFrame]:
+    return views.publish(views.star_join(read_inputs(spark, data_dir)), rules)
+
+
+def v_incentive_calc(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish the views and return the one that pays every valid sale, repeats included."""
+    return _publish(spark, data_dir, rules)[views.PAYOUT_VIEW]
+
+
+def v_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish the views and return the one with actual and expected pay for every valid sale."""
+    return _publish(spark, data_dir, rules)[views.RECONCILIATION_VIEW]
+
+
+def sql_payout_by_employee(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each employee's annual totals and mean bonus rate over the payout view."""
+    return views.PAYOUT_BY_EMPLOYEE.run(_publish(spark, data_dir, rules))
+
+
+def sql_payout_by_region(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Headcount, totals and mean bonus rate per region over the payout view."""
+    return views.PAYOUT_BY_REGION.run(_publish(spark, data_dir, rules))
+
+
+def sql_payout_by_month(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The monthly bonus trend over the payout view."""
+    return views.PAYOUT_BY_MONTH.run(_publish(spark, data_dir, rules))
+
+
+def sql_top_performers(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The ten highest annual payouts over the payout view."""
+    return views.TOP_PERFORMERS.run(_publish(spark, data_dir, rules))
+
+
+def sql_recon_by_employee(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each employee's annual variance over the reconciliation view, largest gap first."""
+    return views.RECON_BY_EMPLOYEE.run(_publish(spark, data_dir, rules))
+
+
+def sql_recon_by_month(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Actual against expected bonus cost per month over the reconciliation view."""
+    return views.RECON_BY_MONTH.run(_publish(spark, data_dir, rules))
+
+
+def sql_reports_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish the views, store the six standing reports and return the size and total of each."""
+    folder = output_dir or new_folder(spark, "standing-reports")
+    return jobs.run_standing_reports(read_inputs(spark, data_dir), rules, folder)
+
+
+def ledger_view_gap(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For whom the ledger and the payout view disagree, and by how much."""
+    return views.ledger_view_gap(read_inputs(spark, data_dir), rules)
