@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(4,1)"
+CENT = Decimal("0.01")
 
 # ``F.bround`` sends halves to the even neighbour, ``F.round`` away from zero.
 Rounding = Callable[[Column, int], Column]
@@ -20,7 +21,7 @@ def money(amount: Decimal | int | None) -> Column:
 
 def fraction(pct: Decimal) -> Column:
     """A constant percentage as an exact multiplier."""
-    return F.lit(pct.scaleb(-2))
+    return F.lit(pct * CENT)
 
 
 def cents(amount: Column, rounding: Rounding = F.bround) -> Column:
@@ -28,19 +29,32 @@ def cents(amount: Column, rounding: Rounding = F.bround) -> Column:
     return rounding(amount, 2).cast(MONEY)
 
 
+def total_or_null(amount: Column | str) -> Column:
+    """The sum of the non-null amounts, null if there are none.
+
+    It is taken in whole cents. Spark would widen a decimal sum beyond 64 bits, which is three
+    times slower to add up and to shuffle.
+    """
+    column = F.col(amount) if isinstance(amount, str) else amount
+    return (F.sum((column * 100).cast("bigint")) * CENT).cast(MONEY)
+
+
 def total(amount: Column | str) -> Column:
     """The sum of the non-null amounts, 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    return F.zeroifnull(total_or_null(amount))
 
 
-def ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """The quotient of two decimals, half-even to ``places``; null for a zero denominator."""
-    return F.bround(F.try_divide(numerator, denominator), places)
+def ratio(
+    numerator: Column, denominator: Column, places: int, rounding: Rounding = F.bround
+) -> Column:
+    """The quotient of two amounts or counts, rounded to ``places``; null for a zero denominator."""
+    # Spark divides these types to twenty places, but wider ones to as few as six.
+    return rounding(F.try_divide(numerator.cast(MONEY), denominator.cast(MONEY)), places)
 
 
-def percent(part: Column, whole: Column) -> Column:
-    """The decimal ``part`` as a percentage of ``whole``, half-even to one place."""
-    return (ratio(part, whole, 3) * 100).cast("double")
+def percent(part: Column, whole: Column, rounding: Rounding = F.bround) -> Column:
+    """``part`` as a percentage of ``whole``, to one place."""
+    return (ratio(part, whole, 3, rounding) * 100).cast("double")
 
 
 def ceil_divide(numerator: Column, denominator: Column) -> Column:
@@ -48,4 +62,4 @@ def ceil_divide(numerator: Column, denominator: Column) -> Column:
 
     The numerator must not be negative and the denominator must be positive.
     """
-    return F.call_function("div", numerator + denominator - Decimal("0.01"), denominator)
+    return F.call_function("div", numerator + denominator - CENT, denominator)

@@ -1,23 +1,14 @@
-"""Membership in the lists of valid values, and the calendar order of month names."""
-
-from collections.abc import Sequence
+"""The calendar order of month names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bonusbook.rules import MONTHS
 
-_MONTH_LIST = ",".join(MONTHS)
-
-
-def outside(column: str, valid: Sequence[str]) -> Column:
-    """True where the value is null or not one of ``valid``."""
-    return F.col(column).isNull() | ~F.col(column).isin(*valid)
-
 
 def month_names() -> Column:
     """The twelve month names as a constant array."""
-    return F.split(F.lit(_MONTH_LIST), ",")
+    return F.lit(list(MONTHS))
 
 
 def month_number(column: str = "month") -> Column:

@@ -1,5 +1,6 @@
 """A Parquet table that grows by whole, numbered batches."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from bonusbook.sources import filesystem
 
+_BATCH = "batch"
+_SNAPSHOT = "snapshot"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -16,44 +19,63 @@ class BatchLog:
     """One folder per batch, which counts once Spark has marked its write as successful.
 
     A batch that failed midway is therefore invisible and is simply written again, and one that
-    is offered twice is stored once. Finished batches are never touched.
+    is offered twice is stored once. A snapshot restates the whole table as of a batch, after which
+    readers skip all earlier folders. Finished folders are never touched.
     """
 
     spark: SparkSession
     folder: str
     schema: str
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        markers = filesystem.glob(self.spark, f"{self.folder}/batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+    def last_batch(self) -> int:
+        """The number of the last finished batch or snapshot; -1 for a new log."""
+        return max(self._finished("*"), default=-1)
 
     def has(self, batch: int) -> bool:
         """Whether a batch is finished."""
-        return filesystem.exists(self.spark, f"{self._path(batch)}/_SUCCESS")
-
-    def next_batch(self) -> int:
-        """The number after that of the last finished batch."""
-        return max(self.batches(), default=-1) + 1
+        return batch <= self.last_batch()
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Store the log's columns of ``rows`` as a batch, unless that batch is already finished."""
-        if not self.has(batch):
-            stored = rows.select(*StructType.fromDDL(self.schema).names)
-            stored.write.options(**_WRITE_MARKER).parquet(self._path(batch), mode="overwrite")
-
-    def read(self, batches: list[int] | None = None) -> DataFrame:
-        """The rows of the given finished batches, or of all, with their ``batch``."""
-        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
-        schema = StructType.fromDDL(f"{self.schema}, batch bigint")
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
-
-    def read_last(self) -> DataFrame:
-        """The last finished batch alone, for a log in which each batch restates the whole table."""
-        return self.read(self.batches()[-1:]).drop("batch")
-
-    def _path(self, batch: int) -> str:
-        return f"{self.folder}/batch={batch}"
+        """Store the log's columns of ``rows`` as the next batch, unless it is already finished."""
+        due = self.last_batch() + 1
+        if batch > due:
+            raise ValueError(f"Batch {due} of {self.folder} must come before batch {batch}.")
+        if batch == due:
+            self._write(self._path(_BATCH, batch), rows)
+
+    def restate(self, batch: int, rows: DataFrame) -> None:
+        """Store ``rows`` as the whole table as of a batch, unless that has been done."""
+        if batch not in self._finished(_SNAPSHOT):
+            self._write(self._path(_SNAPSHOT, batch), rows)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table as of a finished batch, by default the last."""
+        last = self.last_batch() if through is None else through
+        base = max((batch for batch in self._finished(_SNAPSHOT) if batch <= last), default=-1)
+        snapshot = [self._path(_SNAPSHOT, base)] if base >= 0 else []
+        return self._read(snapshot + self._batch_paths(range(base + 1, last + 1)))
+
+    def read_batches(self, batches: Iterable[int]) -> DataFrame:
+        """Just the rows that the given finished batches added."""
+        return self._read(self._batch_paths(batches))
+
+    def _finished(self, kind: str) -> list[int]:
+        markers = filesystem.glob(self.spark, self.folder, f"{kind}-*/_SUCCESS")
+        return [int(marker.split("/")[-2].split("-")[-1]) for marker in markers]
+
+    def _path(self, kind: str, batch: int) -> str:
+        return f"{self.folder}/{kind}-{batch:08d}"
+
+    def _batch_paths(self, batches: Iterable[int]) -> list[str]:
+        return [self._path(_BATCH, batch) for batch in batches]
+
+    def _write(self, path: str, rows: DataFrame) -> None:
+        stored = rows.select(*StructType.fromDDL(self.schema).names)
+        stored.write.options(**_WRITE_MARKER).parquet(path, mode="overwrite")
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        fields = StructType.fromDDL(self.schema)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+        return self.spark.range(1).select(*nulls).limit(0)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from bonusbook.incremental.batch_log import BatchLog
 from bonusbook.operators.changes import ChangeFeed
 from bonusbook.plans.concurrency import run_together
+from bonusbook.plans.joins import narrowed_to_batch
 from bonusbook.sources.tables import SCHEMAS
 
 
@@ -31,33 +32,34 @@ class MergedTable:
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with."""
-        self._copies.append(0, rows.withColumn(self._feed.change_id, F.lit(None).cast("bigint")))
+        if not self._copies.has(0):
+            untouched = F.lit(None).cast("bigint")
+            self._copies.restate(0, rows.withColumn(self._feed.change_id, untouched))
 
     def merge(self, changes: DataFrame) -> None:
         """Take in a delivery of the feed and quarantine its unusable changes, each once."""
-        stored = self._changes.read().drop("batch")
-        winners = self._feed.latest(changes.unionByName(stored))
+        rivals = narrowed_to_batch(self._changes.read(), changes, [self._feed.key])
+        winners = self._feed.latest(changes.unionByName(rivals))
         unusable = changes.where(~self._feed.is_usable()).distinct()
         run_together(
             changes.sparkSession,
-            partial(self._append_unseen, self._changes, winners),
-            partial(self._append_unseen, self._quarantine, unusable),
+            partial(self._append_unseen, self._changes, winners, rivals),
+            partial(self._append_unseen, self._quarantine, unusable, self.quarantined()),
         )
 
     def rows(self) -> DataFrame:
         """The table as it stands. The change id is that of the winner, null if untouched."""
-        copied_up_to = max(self._copies.batches(), default=0)
-        pending = [batch for batch in self._changes.batches() if batch >= copied_up_to]
-        latest = self._feed.latest(self._changes.read(pending))
-        return self._feed.applied_to(self._copies.read_last(), latest)
+        pending = range(self._copies.last_batch(), self._changes.last_batch() + 1)
+        latest = self._feed.latest(self._changes.read_batches(pending))
+        return self._feed.applied_to(self._copies.read(), latest)
 
     def quarantined(self) -> DataFrame:
         """The changes that could not be applied."""
-        return self._quarantine.read().drop("batch")
+        return self._quarantine.read()
 
     def compact(self) -> None:
         """Write a new full copy, so that reading the table needs no join until the next merge."""
-        self._copies.append(self._changes.next_batch(), self.rows())
+        self._copies.restate(self._changes.last_batch() + 1, self.rows())
 
-    def _append_unseen(self, log: BatchLog, changes: DataFrame) -> None:
-        log.append(log.next_batch(), changes.join(log.read(), self._feed.change_id, "left_anti"))
+    def _append_unseen(self, log: BatchLog, changes: DataFrame, seen: DataFrame) -> None:
+        log.append(log.last_batch() + 1, changes.join(seen, self._feed.change_id, "left_anti"))

@@ -1,70 +1,87 @@
-"""A stored payout ledger that takes in sales batch by batch, in any order."""
+"""A stored payout ledger that takes in sales batch by batch, however late they come."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bonusbook.functions.conditions import filled
 from bonusbook.functions.money import MONEY
 from bonusbook.incremental.batch_log import BatchLog
-from bonusbook.operators import ledger
-from bonusbook.operators.cleaning import valid_amounts
+from bonusbook.operators.cleaning import first_row
+from bonusbook.operators.pairing import join_employees, join_targets, narrowed_to_sales
+from bonusbook.operators.pricing import payout_if_valid
 from bonusbook.plans.combine import union_all
+from bonusbook.plans.joins import narrowed_to_batch
 from bonusbook.rules import Rules
 from bonusbook.sources.datasets import EMPLOYEE_MONTH, SALES
 from bonusbook.sources.inputs import Inputs
 
-_ENTRY_SCHEMA = (
+_FIRST_SALES = (
     "sale_id bigint, target_id bigint, emp_row bigint, emp_id string, region string, role string, "
-    f"month string, sales {MONEY}, target {MONEY}, payout {MONEY}"
+    f"month string, sales {MONEY}, target {MONEY}, payout {MONEY}, replaces bigint"
 )
 
 
 class StoredLedger:
-    """The ledger of all sales so far, against targets and employees that do not change.
+    """The ledger of all sales so far, against the targets and employees of ``inputs``.
 
-    ``choices`` records each sale that became the first of its employee and month, and the sale it
-    thereby replaced. Bad amounts are recorded too, since they keep blocking later sales.
-    ``entries`` records what each valid choice pays. The ledger is the entries whose sale has not
-    been replaced, so a batch writes no more rows than it brings.
+    The log ``first_sales`` has the entries of each sale that became the first of its employee and
+    month. Unpaid ones are there too, without a payout, since they keep blocking later sales.
+    The log ``replaced`` lists those that a lower id has displaced since. The ledger is the one
+    less the other, so a batch writes no more sales than it brings.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._choices = BatchLog(spark, f"{folder}/choices", f"{SALES.schema}, replaces bigint")
-        self._entries = BatchLog(spark, f"{folder}/entries", _ENTRY_SCHEMA)
+    def __init__(self, folder: str, inputs: Inputs, rules: Rules) -> None:
+        spark = inputs.targets.sparkSession
+        self._inputs, self._rules = inputs, rules
+        self._firsts = BatchLog(spark, f"{folder}/first_sales", _FIRST_SALES)
+        self._replaced = BatchLog(spark, f"{folder}/replaced", "sale_id bigint")
 
-    def apply(self, batch: int, sales: DataFrame, inputs: Inputs, rules: Rules) -> None:
+    def apply(self, batch: int, sales: DataFrame) -> None:
         """Merge a batch of raw sales. One that is applied is skipped, one half done is finished."""
-        if not self._choices.has(batch):
-            self._choices.append(batch, self._new_firsts(sales))
-        if not self._entries.has(batch):
-            paid = ledger.pay(valid_amounts(self.choices(batch)), inputs, rules)
-            self._entries.append(batch, ledger.join_employees(paid, inputs, inputs.hot_in_targets))
+        if self._replaced.has(batch):
+            return
+        if not self._firsts.has(batch):
+            self._firsts.append(batch, self._new_entries(sales.where(filled(*EMPLOYEE_MONTH))))
+        displaced = self.added_by(batch).select(F.col("replaces").alias("sale_id"))
+        self._replaced.append(batch, displaced.where(filled("sale_id")).distinct())
 
-    def choices(self, batch: int) -> DataFrame:
-        """The sales of an applied batch that became the first of their employee and month."""
-        return self._choices.read([batch]).drop("batch")
+    def added_by(self, batch: int) -> DataFrame:
+        """The rows of those sales of a batch that became the first of their month."""
+        return self._firsts.read_batches([batch])
 
     def entries(self) -> DataFrame:
         """The ledger after the last batch that was applied in full."""
-        applied = self._entries.batches()
-        replaced = self._choices.read(applied[1:]).select(F.col("replaces").alias("sale_id"))
-        return self._entries.read(applied).join(replaced, "sale_id", "left_anti").drop("batch")
+        return self._current_firsts().where(filled("payout")).drop("replaces")
+
+    def compact(self) -> None:
+        """Rewrite the batches so far as one snapshot, which is then read without a join."""
+        last = self._replaced.last_batch()
+        if last >= 0:
+            self._firsts.restate(last, self._current_firsts())
+            self._replaced.restate(last, self._replaced.read().limit(0))
+
+    def _current_firsts(self) -> DataFrame:
+        last = self._replaced.last_batch()
+        return self._firsts.read(last).join(self._replaced.read(last), "sale_id", "left_anti")
+
+    def _new_entries(self, sales: DataFrame) -> DataFrame:
+        inputs = narrowed_to_sales(self._inputs, sales)
+        with_targets = join_targets(self._new_firsts(sales), inputs, how="left")
+        rows = join_employees(with_targets, inputs, [inputs.target_load])
+        return rows.withColumn("payout", F.when(filled("target_id"), payout_if_valid(self._rules)))
 
     def _new_firsts(self, sales: DataFrame) -> DataFrame:
-        arrivals = sales.select(SALES.row_id, *SALES.columns).dropna(subset=EMPLOYEE_MONTH)
-        held = self._choices.read().select(*EMPLOYEE_MONTH, F.col("sale_id").alias("held_id"))
+        """The sales that open a month or beat its stored first, whose id is in ``replaces``."""
+        stored = narrowed_to_batch(self._firsts.read(), sales, EMPLOYEE_MONTH)
+        held = stored.select(*EMPLOYEE_MONTH, F.col("sale_id").alias("held_id"))
         contests = (
-            union_all([arrivals, held])
+            union_all([SALES.own_columns(sales), held])
             .groupBy(*EMPLOYEE_MONTH)
-            .agg(
-                F.min("sale_id").alias("sale_id"),
-                F.min_by("sales", "sale_id").alias("sales"),
-                F.min("held_id").alias("replaces"),
-            )
+            .agg(*first_row("sale_id", "sales"), F.min("held_id").alias("replaces"))
         )
-        is_new_month = F.col("replaces").isNull()
-        return contests.where(is_new_month | (F.col("sale_id") < F.col("replaces")))
+        return contests.where(F.col("replaces").isNull() | (F.col("sale_id") < F.col("replaces")))
 
 
 def split_by_submission(sales: DataFrame, cutoffs: Sequence[str]) -> list[DataFrame]:

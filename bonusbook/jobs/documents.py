@@ -1,24 +1,28 @@
 """Each report as one nested JSON file, small enough for a browser to load.
 
-A list is cut to its first rows before it is gathered, and its full length stands beside it. The
-stored reports remain the complete record.
+Spark cuts every list to its first rows before it is fetched, and its full length stands beside
+it. The stored reports remain the complete record.
 """
 
+import json
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import month_number
+from bonusbook.functions.months import month_number
 from bonusbook.operators import anomalies, validation
-from bonusbook.plans.combine import side_by_side
-from bonusbook.plans.ordering import Order, top
+from bonusbook.plans.concurrency import run_together
+from bonusbook.plans.ordering import Order
 from bonusbook.sources import filesystem
 from bonusbook.sources.datasets import DATASETS
 from bonusbook.sources.reports import (
     ANOMALIES,
     INCENTIVES,
     RECONCILIATION,
+    SECTIONS,
     VALIDATION,
     Sections,
     summary_section,
@@ -33,47 +37,44 @@ FILE_NAMES = {
     ANOMALIES: "anomalies.json",
 }
 
+Document = dict[str, Any]
 
-def _first_rows(rows: DataFrame, order: Order, length: int, name: str, *columns: str) -> DataFrame:
-    """One row whose column ``name`` lists the first rows. Their own values break ties."""
-    records = rows.withColumn("record", F.struct(*(columns or rows.columns)))
-    head = top(records.withColumnRenamed("position", "own_position"), [*order, "record"], length)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "record")))
-    return head.agg(in_order["record"].alias(name))
 
+def _first_records(rows: DataFrame, order: Order, length: int, *columns: str) -> list[Document]:
+    """The first ``length`` rows, whose own values break ties, with all or the given columns."""
+    head = rows.orderBy(*order, *rows.columns).limit(length)
+    return [row.asDict() for row in head.select(*(columns or rows.columns)).collect()]
 
-def _nested(name: str, *parts: DataFrame) -> DataFrame:
-    return side_by_side(*parts).select(F.struct("*").alias(name))
 
+def _missing_values(profile: list[Row]) -> Document:
+    tables = {dataset.name: {"total_missing": 0, "by_column": {}} for dataset in DATASETS}
+    for line in sorted(line for line in profile if line.missing):
+        tables[line.dataset]["total_missing"] = line.total_missing
+        tables[line.dataset]["by_column"][line.column_name] = line.missing
+    return tables
 
-def _validation_parts(sections: Sections, length: int) -> list[DataFrame]:
-    named_count = F.when(F.col("missing") > 0, F.struct("column_name", "missing"))
-    missing, duplicates, invalid = [], [], []
+
+def _duplicates(sections: Sections, length: int) -> Document:
+    counts = dict(sections["duplicates/counts"].collect())
+    part: Document = {}
+    for dataset in DATASETS:
+        part[dataset.name] = counts[dataset.name]
+        if counts[dataset.name]:
+            sample = dataset.from_common_layout(sections["duplicates/sample"])
+            records = _first_records(sample, [dataset.row_id], length, *dataset.columns)
+            part[f"{dataset.name}_sample"] = records
+    return part
+
+
+def _invalid_entries(sections: Sections, length: int) -> Document:
+    counts = dict(sections["invalid_entries/counts"].collect())
+    part = {}
     for dataset in DATASETS:
-        is_own = F.col("dataset") == dataset.name
-        nulls = F.struct(
-            F.sum("missing").alias("total_missing"),
-            F.map_from_entries(F.sort_array(F.collect_list(named_count))).alias("by_column"),
-        )
-        missing.append(sections["missing_values"].where(is_own).agg(nulls.alias(dataset.name)))
-
-        count = F.col("duplicates").alias(dataset.name)
-        sample = dataset.from_common_layout(sections["duplicates/sample"])
-        duplicates += [
-            sections["duplicates/counts"].where(is_own).select(count),
-            _first_rows(sample, [dataset.row_id], length, f"{dataset.name}_sample", *dataset.columns),
-        ]
         for rule in validation.rule_failures(dataset):
-            is_rule = F.col("rule") == rule
-            offenders = sections["invalid_entries/rows"].where(is_rule)
-            count = sections["invalid_entries/counts"].where(is_rule).select("count")
-            listed = _first_rows(offenders, ["row_id"], length, "rows", *dataset.columns)
-            invalid.append(_nested(rule, count, listed))
-    return [
-        _nested("missing_values", *missing),
-        _nested("duplicates", *duplicates),
-        _nested("invalid_entries", *invalid),
-    ]
+            offenders = sections["invalid_entries/rows"].where(F.col("rule") == rule)
+            records = _first_records(offenders, ["row_id"], length, *dataset.columns)
+            part[rule] = {"count": counts[rule], "rows": records}
+    return part
 
 
 def _list_orders(report: str) -> dict[str, Order]:
@@ -82,29 +83,35 @@ def _list_orders(report: str) -> dict[str, Order]:
     return {
         INCENTIVES: {
             "by_employee": [F.desc("total_payout")],
-            "by_region": ["record.position"],
-            "by_month": ["record.position"],
+            "by_region": ["position"],
+            "by_month": ["position"],
             "by_role": ["role"],
             "detail_records": ["emp_id", month_number().asc_nulls_last()],
         },
-        RECONCILIATION: {
-            "by_employee": [F.abs("total_variance").desc()],
-            "by_month": ["record.position"],
-        },
+        RECONCILIATION: {"by_employee": [F.abs("total_variance").desc()], "by_month": ["position"]},
         ANOMALIES: {"anomalies": [by_severity, F.abs("sales").desc()]},
     }[report]
 
 
-def document(report: str, sections: Sections, length: int = DEFAULT_LIST_LENGTH) -> DataFrame:
-    """A report as one nested row, with at most ``length`` records in any list."""
-    summary = summary_section(report)
-    parts = [sections[summary].select(F.struct("*").alias(summary))]
+def document(report: str, sections: Sections, length: int = DEFAULT_LIST_LENGTH) -> Document:
+    """A report as one nested value, with at most ``length`` records in any list."""
+    summary = sections[summary_section(report)]
+    nested = {summary_section(report): summary.first().asDict(recursive=True)}
     if report == VALIDATION:
-        return side_by_side(*parts, *_validation_parts(sections, length))
-    for name, order in _list_orders(report).items():
-        parts.append(sections[name].agg(F.count("*").alias(f"{name}_count")))
-        parts.append(_first_rows(sections[name], order, length, name))
-    return side_by_side(*parts)
+        return nested | {
+            "missing_values": _missing_values(sections["missing_values"].collect()),
+            "duplicates": _duplicates(sections, length),
+            "invalid_entries": _invalid_entries(sections, length),
+        }
+
+    def cut_list(name: str, order: Order) -> Document:
+        rows = sections[name]
+        return {f"{name}_count": rows.count(), name: _first_records(rows, order, length)}
+
+    cuts = (partial(cut_list, name, order) for name, order in _list_orders(report).items())
+    for part in run_together(summary.sparkSession, *cuts):
+        nested |= part
+    return nested
 
 
 @dataclass(frozen=True)
@@ -115,14 +122,23 @@ class DocumentStore:
     folder: str
     list_length: int = DEFAULT_LIST_LENGTH
 
+    def path(self, report: str) -> str:
+        """The file of a report's document."""
+        return f"{self.folder}/{FILE_NAMES[report]}"
+
     def write(self, report: str, sections: Sections) -> None:
-        """Replace a report's document."""
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        text = document(report, sections, self.list_length).select(as_json).first()[0]
-        filesystem.write_text(self.spark, f"{self.folder}/{FILE_NAMES[report]}", text)
+        """Replace a report's document. Amounts become plain JSON numbers."""
+        nested = document(report, sections, self.list_length)
+        text = json.dumps(nested, default=float, ensure_ascii=False, allow_nan=False)
+        filesystem.write_text(self.spark, self.path(report), text)
 
-    def read(self) -> DataFrame:
+    def read_texts(self) -> DataFrame:
         """The ``file_name`` and the text of each stored ``document``."""
-        paths = [f"{self.folder}/{name}" for name in FILE_NAMES.values()]
-        files = self.spark.read.text(paths, wholetext=True)
+        files = self.spark.read.text([self.path(report) for report in FILE_NAMES], wholetext=True)
         return files.select("_metadata.file_name", F.col("value").alias("document"))
+
+    def read_list(self, report: str, name: str) -> DataFrame:
+        """The typed records of one list of a ledger report, also from an indented document."""
+        schema = f"{name} array<struct<{SECTIONS[report][name]}>>"
+        whole = self.spark.read.json(self.path(report), schema, multiLine=True, mode="FAILFAST")
+        return whole.select(F.inline(name))

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from bonusbook.operators import anomalies, incentives, ledger, reconciliation, validation
-from bonusbook.operators.scores import with_previous_payout
+from bonusbook.operators.pricing import priced
 from bonusbook.plans.combine import side_by_side
-from bonusbook.plans.concurrency import run_together
-from bonusbook.plans.staging import Keep, caching
+from bonusbook.plans.concurrency import once, run_together
+from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 from bonusbook.sources.inputs import Inputs
@@ -38,94 +38,94 @@ KEY_FIGURES = (
     "high_count",
 )
 
-# Takes a report's name and its sections, as ``ReportStore.write`` does.
-Deliver = Callable[[str, Sections], None]
 
+class PayoutRun:
+    """Works out the chosen reports side by side. The ledger is built once for all that need it.
 
-def _validation_sections(inputs: Inputs, keep: Keep) -> Sections:
-    groups = {dataset: keep(rows) for dataset, rows in validation.copy_groups(inputs).items()}
-    missing = keep(validation.missing_profile(inputs))
-    duplicates = validation.duplicate_counts(groups)
-    invalid = keep(validation.invalid_counts(inputs))
-    return {
-        "summary": validation.summary(missing, duplicates, invalid),
-        "missing_values": missing,
-        "duplicates/counts": duplicates,
-        "duplicates/sample": validation.duplicate_sample(inputs, groups),
-        "invalid_entries/counts": invalid,
-        "invalid_entries/rows": validation.invalid_entries(inputs),
-    }
-
-
-class _LedgerReports:
-    """The sections of the three reports that are made from the ledger, which is built once."""
+    Validation only reads the raw rows, so what it finds never stops the other stages.
+    """
 
-    def __init__(self, inputs: Inputs, rules: Rules, keep: Keep) -> None:
-        self._inputs, self._rules, self._keep = inputs, rules, keep
-        self._entries = keep(ledger.entries(inputs, rules))
-        self._employee_totals = keep(ledger.totals(self._entries, *EMPLOYEE_COLUMNS))
-        # Fill both caches before the sections, which are written side by side, race to do so.
-        self._employee_totals.count()
+    def __init__(self, inputs: Inputs, rules: Rules, reports: Sequence[str] = REPORTS) -> None:
+        if unknown := set(reports) - set(REPORTS):
+            raise ValueError(f"Unknown reports {sorted(unknown)}; choose from {REPORTS}.")
+        self._spark = inputs.sales.sparkSession
+        self._inputs, self._rules, self._reports = inputs, rules, reports
+        self._ledger = once(self._stage_ledger)
+        self._employee_totals = once(self._stage_employee_totals)
 
-    def sections(self, report: str) -> Sections:
+    def deliver_to(self, write: Callable[[str, Sections], None]) -> None:
+        """Hand each report's name and sections to ``write``, such as ``ReportStore.write``."""
         builders = {
+            VALIDATION: self._validation,
             INCENTIVES: self._incentives,
             RECONCILIATION: self._reconciliation,
             ANOMALIES: self._anomalies,
         }
-        return builders[report]()
+
+        def deliver(report: str) -> None:
+            write(report, builders[report]())
+
+        run_together(self._spark, *(partial(deliver, report) for report in self._reports))
+
+    def _stage_ledger(self) -> DataFrame:
+        if ANOMALIES in self._reports:
+            return staged(anomalies.payout_history(self._inputs, self._rules))
+        entries = ledger.entries(self._inputs, self._rules)
+        return staged(entries.select(*EMPLOYEE_COLUMNS, "month", "sales", "target"))
+
+    def _entries(self) -> DataFrame:
+        return priced(self._ledger(), self._rules)
+
+    def _stage_employee_totals(self) -> DataFrame:
+        return staged(ledger.totals(self._entries(), *EMPLOYEE_COLUMNS))
+
+    def _validation(self) -> Sections:
+        cells, groups = run_together(
+            self._spark,
+            partial(staged, validation.cell_counts(self._inputs)),
+            partial(staged, validation.copy_groups(self._inputs)),
+        )
+        return {
+            "summary": validation.summary(cells, groups),
+            "missing_values": validation.missing_profile(cells),
+            "duplicates/counts": validation.duplicate_counts(groups),
+            "duplicates/sample": validation.duplicate_sample(self._inputs, groups),
+            "invalid_entries/counts": validation.invalid_counts(cells),
+            "invalid_entries/rows": validation.invalid_entries(self._inputs),
+        }
 
     def _incentives(self) -> Sections:
+        entries = self._entries()
+        by_month, by_region = run_together(
+            self._spark,
+            lambda: incentives.by_month(entries),
+            lambda: incentives.by_region(self._employee_totals()),
+        )
+        totals = self._employee_totals()
         return {
-            "kpis": incentives.kpis(self._employee_totals, self._inputs.employees),
-            "by_employee": incentives.by_employee(self._employee_totals, self._rules),
-            "by_region": incentives.by_region(self._employee_totals),
-            "by_month": incentives.by_month(self._entries),
-            "by_role": incentives.by_role(self._employee_totals),
-            "detail_records": incentives.detail(self._entries),
+            "kpis": incentives.kpis(totals, self._inputs.employees),
+            "by_employee": incentives.by_employee(totals, self._rules),
+            "by_region": by_region,
+            "by_month": by_month,
+            "by_role": incentives.by_role(totals),
+            "detail_records": incentives.detail(entries),
         }
 
     def _reconciliation(self) -> Sections:
+        by_month, totals = run_together(
+            self._spark, lambda: reconciliation.by_month(self._entries()), self._employee_totals
+        )
         return {
-            "summary": reconciliation.summary(self._employee_totals),
-            "by_employee": reconciliation.by_employee(self._employee_totals),
-            "by_month": reconciliation.by_month(self._entries),
+            "summary": reconciliation.summary(totals),
+            "by_employee": reconciliation.by_employee(totals),
+            "by_month": by_month,
         }
 
     def _anomalies(self) -> Sections:
-        history = with_previous_payout(self._entries, self._inputs)
-        flags = self._keep(anomalies.all_flags(history, self._inputs, self._rules))
+        flags = staged(anomalies.all_flags(self._ledger(), self._inputs, self._rules))
         return {"summary": anomalies.summary(flags), "anomalies": anomalies.feed(flags)}
 
 
-def run_reports(
-    inputs: Inputs, rules: Rules, deliver: Deliver, reports: Sequence[str] = REPORTS
-) -> None:
-    """Work out the chosen reports and hand each to ``deliver``.
-
-    Validation only reads the raw rows, so it runs beside the other stages and what it finds
-    never stops them.
-    """
-    if unknown := set(reports) - set(REPORTS):
-        raise ValueError(f"Unknown reports {sorted(unknown)}; choose from {REPORTS}.")
-    spark = inputs.sales.sparkSession
-
-    def validate(keep: Keep) -> None:
-        if VALIDATION in reports:
-            deliver(VALIDATION, _validation_sections(inputs, keep))
-
-    def report_on(book: _LedgerReports, report: str) -> None:
-        deliver(report, book.sections(report))
-
-    def pay(keep: Keep) -> None:
-        if wanted := [report for report in reports if report != VALIDATION]:
-            book = _LedgerReports(inputs, rules, keep)
-            run_together(spark, *(partial(report_on, book, report) for report in wanted))
-
-    with caching() as keep:
-        run_together(spark, partial(pay, keep), partial(validate, keep))
-
-
 def stored_figures(store: ReportStore) -> DataFrame:
     """One row with every figure in the summaries of the four stored reports."""
     summaries = {report: store.summary(report) for report in REPORTS}

@@ -1,19 +1,26 @@
-"""Filling the warehouse, and the standing SQL reports."""
+"""Filling the warehouse, and running the standing reports."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.functions.money import total
-from bonusbook.operators import constraints, ledger, views
+from bonusbook.operators import constraints, ledger, standing_reports, views
 from bonusbook.plans.combine import union_all
 from bonusbook.plans.concurrency import run_together
-from bonusbook.plans.skew import HotKeys
-from bonusbook.plans.staging import caching
+from bonusbook.plans.staging import cached, staged
 from bonusbook.rules import Rules
 from bonusbook.sources.catalog import INCENTIVES_TABLE, Warehouse, quarantine_table
-from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES, TARGETS, Dataset
+from bonusbook.sources.datasets import (
+    DATASETS,
+    EMPLOYEE_COLUMNS,
+    EMPLOYEES,
+    SALES,
+    TARGETS,
+    Dataset,
+)
 from bonusbook.sources.inputs import Inputs
 from bonusbook.sources.tables import store_table
 
@@ -22,19 +29,19 @@ def load(inputs: Inputs, warehouse: Warehouse) -> None:
     """Store the raw rows that meet every constraint and quarantine the others with the reason."""
 
     def store(dataset: Dataset, judged: DataFrame) -> None:
-        loads = F.col("outcome") == constraints.LOADED
-        with caching() as keep:
-            warehouse.replace(dataset.name, keep(judged).where(loads))
-            warehouse.replace(quarantine_table(dataset), judged.where(~loads))
+        is_sound = F.col("outcome") == constraints.LOADED
+        with cached(judged):
+            warehouse.replace(dataset.name, judged.where(is_sound))
+            warehouse.replace(quarantine_table(dataset), judged.where(~is_sound))
 
-    def store_facts(dataset: Dataset, rows: DataFrame, hot: HotKeys) -> None:
-        store(dataset, constraints.judge_facts(dataset, rows, warehouse.read(EMPLOYEES.name), hot))
+    def store_facts(dataset: Dataset, rows: DataFrame) -> None:
+        store(dataset, constraints.judge_facts(dataset, rows, warehouse.read(EMPLOYEES.name)))
 
     store(EMPLOYEES, constraints.judge_employees(inputs.employees))
     run_together(
         warehouse.spark,
-        partial(store_facts, SALES, inputs.sales, inputs.hot_in_sales),
-        partial(store_facts, TARGETS, inputs.targets, inputs.hot_in_targets),
+        partial(store_facts, SALES, inputs.sales),
+        partial(store_facts, TARGETS, inputs.targets),
     )
 
 
@@ -57,16 +64,32 @@ def store_incentives(inputs: Inputs, rules: Rules, warehouse: Warehouse) -> None
 
 
 def run_standing_reports(inputs: Inputs, rules: Rules, folder: str) -> DataFrame:
-    """Publish the views, store each standing report and return its size and payout total."""
-
-    def store(report: views.StandingReport, rows: DataFrame) -> DataFrame:
-        return store_table(rows, f"{folder}/{report.name}").agg(
-            F.lit(report.name).alias("report"),
+    """Publish the views, store each standing report and return its size and payout total.
+
+    The rows of the views are read only once, for the subtotals that all six reports start from.
+    """
+    rows = views.view_rows(inputs, rules)
+    views.publish(rows)
+    grains = rows.groupingSets([EMPLOYEE_COLUMNS, ["month"]], *EMPLOYEE_COLUMNS, "month")
+    subtotals = staged(grains.agg(*ledger.additive_figures()))
+    employees = subtotals.where(F.col("month").isNull())
+    months = subtotals.where(F.col("month").isNotNull())
+
+    def store(report: Callable[[DataFrame], DataFrame], totals: DataFrame, paid: str) -> DataFrame:
+        name = f"sql_{report.__name__}"
+        return store_table(report(totals), f"{folder}/{name}").agg(
+            F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            total(report.payout_column).alias("payout_total"),
+            total(paid).alias("payout_total"),
         )
 
-    with caching() as keep:
-        published = views.publish(keep(views.star_join(inputs)), rules)
-        runs = [partial(store, report, report.run(published)) for report in views.STANDING_REPORTS]
-        return union_all(run_together(inputs.sales.sparkSession, *runs))
+    stored = run_together(
+        rows.sparkSession,
+        partial(store, standing_reports.payout_by_employee, employees, "total_payout"),
+        partial(store, standing_reports.payout_by_region, employees, "total_payout"),
+        partial(store, standing_reports.payout_by_month, months, "monthly_payout"),
+        partial(store, standing_reports.top_performers, employees, "total_payout"),
+        partial(store, standing_reports.recon_by_employee, employees, "total_actual_payout"),
+        partial(store, standing_reports.recon_by_month, months, "total_actual"),
+    )
+    return union_all(stored)

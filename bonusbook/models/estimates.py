@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import month_name
+from bonusbook.functions.months import month_name
 from bonusbook.models.expectation import QUARTER, Expectation
 from bonusbook.models.moments import logistic
 from bonusbook.models.profiles import capped_attainment, is_usable, yearly_profiles

@@ -7,13 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import month_number
+from bonusbook.functions.months import month_number
 from bonusbook.models.expectation import Expectation, surprise
 from bonusbook.models.moments import logistic, weighted_sum
 from bonusbook.models.profiles import attainment, capped_attainment, yearly_profiles
-from bonusbook.operators.audit_trail import first_figures
-from bonusbook.plans.skew import salted_join
-from bonusbook.plans.staging import caching
+from bonusbook.operators.cleaning import first_figures
+from bonusbook.plans.joins import balanced_join
+from bonusbook.plans.staging import cached
 from bonusbook.sources.inputs import Inputs
 
 TEST_EVERY = 4
@@ -47,8 +47,7 @@ def verdicts(audits: DataFrame) -> DataFrame:
 def _learn(examples: DataFrame) -> Column:
     """The error probability as an expression over the features."""
     vector = array_to_vector(F.array(*_FEATURES)).alias("features")
-    with caching() as keep:
-        training = keep(examples.select(vector, F.col("label").cast("double")))
+    with cached(examples.select(vector, F.col("label").cast("double"))) as training:
         count, errors = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if errors in (0, count):
             # One kind of verdict says nothing about what tells sales apart.
@@ -75,7 +74,7 @@ def score_sales(inputs: Inputs, audits: DataFrame) -> DataFrame:
 
     def with_features(sales: DataFrame) -> DataFrame:
         slot = F.col("month_no") - 1
-        rows = salted_join(sales, histories, ["emp_id"], "left", hot_left=inputs.hot_in_sales)
+        rows = balanced_join(sales, histories, ["emp_id"], "left", left_loads=[inputs.sales_load])
         rows = rows.withColumn("month_no", month_number()).withColumns(
             {"target": F.get("targets", slot), "is_repeat": F.get("first_ids", slot) != F.col("sale_id")}
         )

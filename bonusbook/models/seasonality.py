@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import month_name
 from bonusbook.functions.money import total
+from bonusbook.functions.months import month_name
 from bonusbook.models.profiles import is_usable, yearly_profiles
 from bonusbook.rules import MONTHS
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.models.profiles import capped_attainment, is_usable, yearly_profiles
-from bonusbook.plans.staging import caching
+from bonusbook.plans.staging import cached
 from bonusbook.rules import MONTHS
 
 SEGMENT_COUNT = 4
@@ -35,8 +35,7 @@ def attainment_segments(months: DataFrame, count: int = SEGMENT_COUNT) -> DataFr
     ).where(F.col("usable_months") == len(MONTHS))
     features = array_to_vector(F.col("attainment")).alias("features")
 
-    with caching() as keep:
-        distinct = keep(years.groupBy("attainment").count()).select(features, "count")
+    with cached(years.groupBy("attainment").count().select(features, "count")) as distinct:
         attainable = min(count, distinct.count())
         if attainable < 2:
             return years.select("emp_id", "mean_attainment", F.lit(0).alias("segment"))

@@ -9,15 +9,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import month_number
+from bonusbook.functions.months import month_number
 from bonusbook.models.expectation import Expectation, surprise
 from bonusbook.models.moments import product_sums, weighted_sum
 from bonusbook.models.profiles import attainment, capped_attainment, yearly_profiles
+from bonusbook.operators import ledger
 from bonusbook.operators.ledger import ENTRY_ID
-from bonusbook.plans.lookup import Lookup
+from bonusbook.plans.joins import balanced_join, with_group_figures
 from bonusbook.plans.ordering import numbered
-from bonusbook.plans.skew import HotKeys, salted_join
+from bonusbook.plans.skew import KeyLoad
 from bonusbook.plans.staging import staged
+from bonusbook.rules import Rules
+from bonusbook.sources.inputs import Inputs
 
 SHOWN_COLUMNS = (*ENTRY_ID, "emp_id", "role", "month", "sales", "target", "payout")
 
@@ -28,8 +31,9 @@ _ORDINARY_DISTANCE = 4.03
 _LEAST_VARIANCE = 1e-4
 
 
-def _with_gaps(entries: DataFrame, hot: HotKeys) -> DataFrame:
-    rows = staged(entries.select(*SHOWN_COLUMNS)).withColumn("month_no", month_number())
+def _with_gaps(inputs: Inputs, rules: Rules) -> DataFrame:
+    entries = staged(ledger.entries(inputs, rules).select(*SHOWN_COLUMNS))
+    rows = entries.withColumn("month_no", month_number())
     months = rows.groupBy("emp_id", "month_no").agg(F.avg(capped_attainment()).alias("attained"))
     profiles = yearly_profiles(months, attainment=F.col("attained"))
     expectation = Expectation.for_gaps(profiles)
@@ -38,8 +42,9 @@ def _with_gaps(entries: DataFrame, hot: HotKeys) -> DataFrame:
     usual = rows.groupBy("role", "month_no").agg(
         F.avg(F.log("payout")).alias("usual_payout"), F.avg(F.log("target")).alias("usual_target")
     )
-    rows = Lookup.of(usual, "role", "month_no").attach_to(rows, ENTRY_ID)
-    rows = salted_join(rows, expectation.histories(profiles), ["emp_id"], "left", hot_left=hot)
+    rows = with_group_figures(KeyLoad(rows, ["role", "month_no"], ENTRY_ID), staged(usual))
+    histories = expectation.histories(profiles)
+    rows = balanced_join(rows, histories, ["emp_id"], "left", left_loads=inputs.ledger_loads)
     gaps = (
         F.log("payout") - F.col("usual_payout"),
         F.log("target") - F.col("usual_target"),
@@ -61,9 +66,9 @@ def _distance(covariance: np.ndarray) -> Column:
     return F.sqrt(sum(weighted_sum(dict(zip(_GAPS, row, strict=True))) ** 2 for row in whitening))
 
 
-def score_payouts(entries: DataFrame, hot: HotKeys) -> DataFrame:
+def score_payouts(inputs: Inputs, rules: Rules) -> DataFrame:
     """Every ledger row with its ``anomaly_score``, its ``anomaly_rank`` and the ``main_reason``."""
-    rows = staged(_with_gaps(entries, hot))
+    rows = staged(_with_gaps(inputs, rules))
     # The anomalies themselves widen the covariance, so it is measured again without them.
     covariance = _covariance(rows.where(_distance(_covariance(rows)) <= _ORDINARY_DISTANCE))
     sizes = (

@@ -1,20 +1,23 @@
 """Four detectors and the feed of their flags.
 
-Every detector returns ``FLAG_COLUMNS`` and the ids of the rows behind the flag. ``history`` is the
-ledger with each row's ``prev_payout``.
+Flags have ``FLAG_COLUMNS`` and the ids of the rows behind them. ``history`` is the ledger as
+:func:`payout_history` gives it.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bonusbook.functions.conditions import filled
 from bonusbook.functions.formats import dollars, fixed, plain
 from bonusbook.functions.money import money, total
-from bonusbook.operators.ledger import ENTRY_ID, join_employees
-from bonusbook.operators.scores import is_spike, payout_change, with_zscore
+from bonusbook.operators import ledger, scores
+from bonusbook.operators.ledger import ENTRY_ID
+from bonusbook.operators.pairing import join_employees
 from bonusbook.operators.validation import is_negative_sale
-from bonusbook.plans.combine import union_all
+from bonusbook.plans.combine import once_per_match
 from bonusbook.rules import Rules
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 from bonusbook.sources.inputs import Inputs
@@ -43,54 +46,75 @@ FLAGGED_VALUES = (*EMPLOYEE_COLUMNS, "month", "sales", "target", "payout")
 FLAG_COLUMNS = (*FLAGGED_VALUES, "anomaly_type", "anomaly_detail", "severity")
 
 
-def _flags(rows: DataFrame, kind: AnomalyType, *detail: Column | str) -> DataFrame:
-    return rows.select(
-        *ENTRY_ID,
-        *FLAGGED_VALUES,
-        F.lit(kind.code).alias("anomaly_type"),
-        F.concat(*map(F.lit, detail)).alias("anomaly_detail"),
-        F.lit(kind.severity).alias("severity"),
-    )
+class _Detector(NamedTuple):
+    kind: AnomalyType
+    condition: Column
+    detail: Column
 
 
-def payout_outliers(entries: DataFrame, rules: Rules) -> DataFrame:
-    """Flag payouts far from their role's mean. ``entries`` should be staged or cached."""
-    outliers = with_zscore(entries).where(F.abs("zscore") > float(rules.zscore_limit))
+def _text(*parts: Column | str) -> Column:
+    return F.concat(*map(F.lit, parts))
+
+
+def _outliers(rules: Rules) -> _Detector:
     zscore = fixed(F.bround(F.col("zscore").cast("decimal(18,3)"), 2), 2)
-    limit = plain(rules.zscore_limit)
-    return _flags(outliers, PAYOUT_OUTLIER, "Z-score = ", zscore, f" (threshold ±{limit})")
+    detail = _text("Z-score = ", zscore, f" (threshold ±{plain(rules.zscore_limit)})")
+    return _Detector(PAYOUT_OUTLIER, scores.is_outlier(rules), detail)
 
 
-def mom_spikes(history: DataFrame, rules: Rules) -> DataFrame:
-    """Flag payouts that jump from the employee's previous paid month."""
-    spikes = history.where(is_spike(rules))
-    rise = fixed(payout_change() * 100, 1)
-    limit = plain(rules.spike_limit * 100)
-    return _flags(spikes, MOM_SPIKE, "Month-over-Month jump = +", rise, f"% (threshold +{limit}%)")
+def _spikes(rules: Rules) -> _Detector:
+    rise, limit = fixed(scores.payout_change() * 100, 1), plain(rules.spike_limit * 100)
+    detail = _text("Month-over-Month jump = +", rise, f"% (threshold +{limit}%)")
+    return _Detector(MOM_SPIKE, scores.is_spike(rules), detail)
+
+
+def _missing_amounts() -> _Detector:
+    return _Detector(MISSING_VALUE, F.col("sales").isNull(), F.lit("Sales value is NULL/missing"))
+
 
+def _negative_amounts() -> _Detector:
+    detail = _text("Invalid sales = ", dollars(F.col("sales"), F.bround))
+    return _Detector(NEGATIVE_SALE, is_negative_sale(), detail)
 
-def _unpaid_sales(inputs: Inputs, condition: Column) -> DataFrame:
-    no_payout = {"target_id": F.lit(None).cast("bigint"), "target": money(None), "payout": money(0)}
-    sales = inputs.sales.where(condition)
-    return join_employees(sales, inputs, inputs.hot_in_sales).withColumns(no_payout)
 
+def _flag(rows: DataFrame, *detectors: _Detector) -> DataFrame:
+    """Run the detectors in a single pass over the rows."""
+    conditions = {each.kind.code: each.condition for each in detectors}
+    code = F.col("anomaly_type")
+    detail = F.coalesce(*(F.when(code == each.kind.code, each.detail) for each in detectors))
+    severity = F.coalesce(*(F.when(code == kind.code, kind.severity) for kind, _, _ in detectors))
+    flags = once_per_match(rows, conditions, "anomaly_type")
+    described = flags.withColumns({"anomaly_detail": detail, "severity": severity})
+    return described.select(*ENTRY_ID, *FLAG_COLUMNS)
 
-def missing_sales(inputs: Inputs) -> DataFrame:
-    """Flag every raw sale without an amount, repeats included."""
-    sales = _unpaid_sales(inputs, F.col("sales").isNull())
-    return _flags(sales, MISSING_VALUE, "Sales value is NULL/missing")
+
+def payout_history(inputs: Inputs, rules: Rules) -> DataFrame:
+    """What the detectors need of the ledger, with each row's ``prev_payout``."""
+    entries = ledger.entries(inputs, rules).select(*ENTRY_ID, *FLAGGED_VALUES)
+    return scores.with_previous_payout(entries, inputs)
+
+
+def payout_outliers(entries: DataFrame, rules: Rules) -> DataFrame:
+    """Flag payouts far from their role's mean. ``entries`` should be staged."""
+    return _flag(scores.with_zscore(entries), _outliers(rules))
+
+
+def mom_spikes(history: DataFrame, rules: Rules) -> DataFrame:
+    """Flag payouts that jump from the employee's previous paid month."""
+    return _flag(history, _spikes(rules))
 
 
-def negative_sales(inputs: Inputs) -> DataFrame:
-    """Flag every raw sale with a negative amount, repeats included."""
-    sales = _unpaid_sales(inputs, is_negative_sale())
-    return _flags(sales, NEGATIVE_SALE, "Invalid sales = ", dollars(F.col("sales"), F.bround))
+def bad_amounts(inputs: Inputs) -> DataFrame:
+    """Flag every raw sale whose amount is missing or negative, repeats included."""
+    sales = join_employees(inputs.sales, inputs, [inputs.sales_load])
+    unpaid = {"target_id": F.lit(None).cast("bigint"), "target": money(None), "payout": money(0)}
+    return _flag(sales.withColumns(unpaid), _missing_amounts(), _negative_amounts())
 
 
 def all_flags(history: DataFrame, inputs: Inputs, rules: Rules) -> DataFrame:
-    """The flags of all four detectors, none merged. ``history`` should be staged or cached."""
-    on_payouts = [payout_outliers(history, rules), mom_spikes(history, rules)]
-    return union_all([*on_payouts, missing_sales(inputs), negative_sales(inputs)])
+    """The flags of all four detectors, none merged. ``history`` should be staged."""
+    on_payouts = _flag(scores.with_zscore(history), _outliers(rules), _spikes(rules))
+    return on_payouts.unionByName(bad_amounts(inputs))
 
 
 def feed(flags: DataFrame) -> DataFrame:
@@ -133,7 +157,7 @@ def watchlist(flags: DataFrame, entries: DataFrame) -> DataFrame:
     """One line per flagged employee id, with its flag counts and the money of its whole year."""
     worst = F.coalesce(*(F.when(_count_of(severity) > 0, severity) for severity in SEVERITIES))
     flagged = (
-        flags.where(F.col("emp_id").isNotNull())
+        flags.where(filled("emp_id"))
         .groupBy("emp_id")
         .agg(
             worst.alias("worst_severity"),

@@ -1,51 +1,73 @@
-"""What cleaning and joining settle silently: which rows go unpaid, and why."""
+"""What cleaning and joining settle silently: which rows go unpaid or are paid twice, and why."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import month_name, month_number
-from bonusbook.functions.money import cents, money, total
-from bonusbook.operators import ledger
-from bonusbook.operators.cleaning import first_sales
+from bonusbook.functions.conditions import filled
+from bonusbook.functions.money import MONEY, cents, money, total
+from bonusbook.functions.months import month_name
+from bonusbook.operators import ledger, pricing
+from bonusbook.operators.cleaning import first_figures, first_row
+from bonusbook.operators.pairing import join_targets, with_master_rows
 from bonusbook.plans.combine import union_all
-from bonusbook.plans.skew import salted_join
+from bonusbook.plans.joins import balanced_join
+from bonusbook.plans.staging import staged
 from bonusbook.rules import MONTHS, Rules
-from bonusbook.sources.datasets import EMPLOYEE_MONTH
+from bonusbook.sources.datasets import EMPLOYEE_MONTH, SALES
 from bonusbook.sources.inputs import Inputs
 
 PAID_OUTCOMES = ("PAID", "PAID_UNKNOWN_EMPLOYEE")
 
 
-def sales_disposition(inputs: Inputs, rules: Rules) -> DataFrame:
-    """Every raw sale with its ``outcome``, the first sale of its month and what it was paid."""
-    sales = inputs.sales.select("sale_id", *EMPLOYEE_MONTH, "sales")
-    has_key = F.col("emp_id").isNotNull() & F.col("month").isNotNull()
-    firsts = first_sales(sales.where(has_key)).withColumnsRenamed(
-        {"sale_id": "first_sale_id", "sales": "first_sales"}
-    )
-    paid = (
-        ledger.entries(inputs, rules)
+def _settle_first_sales(inputs: Inputs, rules: Rules) -> DataFrame:
+    """The first sale of each month with its ``outcome``, its ``payout`` and the month's size."""
+    firsts = (
+        inputs.sales.where(filled(*EMPLOYEE_MONTH))
         .groupBy(*EMPLOYEE_MONTH)
-        .agg(total("payout").alias("paid"), F.count("emp_row").alias("master_rows"))
+        .agg(*first_row("sale_id", "sales"), F.count("*").alias("month_rows"))
+    )
+    months = (
+        join_targets(firsts, inputs, how="left")
+        .groupBy(*firsts.columns)
+        .agg(
+            F.count("target_id").alias("target_rows"),
+            total(F.when(filled("target_id"), pricing.payout_if_valid(rules))).alias("earned"),
+        )
     )
-    months = firsts.join(paid, list(EMPLOYEE_MONTH), "left")
-
-    is_first = F.col("sale_id") == F.col("first_sale_id")
     outcome = (
-        F.when(~has_key, "NO_KEY")
-        .when(~is_first & F.col("sales").eqNullSafe(F.col("first_sales")), "COPY")
-        .when(~is_first, "CONFLICT")
-        .when(F.col("sales").isNull(), "MISSING")
+        F.when(F.col("sales").isNull(), "MISSING")
         .when(F.col("sales") < 0, "NEGATIVE")
-        .when(F.col("paid").isNull(), "NO_TARGET")
+        .when(F.col("target_rows") == 0, "NO_TARGET")
         .when(F.col("master_rows") == 0, "PAID_UNKNOWN_EMPLOYEE")
         .otherwise("PAID")
     )
-    return salted_join(sales, months, EMPLOYEE_MONTH, "left", hot_left=inputs.hot_in_sales).select(
-        *sales.columns,
-        "first_sale_id",
-        outcome.alias("outcome"),
-        F.coalesce(F.when(is_first, F.col("paid")), money(0)).alias("payout"),
+    payout = (F.col("earned") * F.greatest("master_rows", F.lit(1))).cast(MONEY)
+    return with_master_rows(months, inputs.employees, [inputs.sales_load]).select(
+        *firsts.columns, outcome.alias("outcome"), payout.alias("payout")
+    )
+
+
+def _later_sales(inputs: Inputs, firsts: DataFrame) -> DataFrame:
+    """The sales that lost to an earlier one. Only the few months that have any are looked up."""
+    contested = firsts.where(F.col("month_rows") > 1).select(
+        *EMPLOYEE_MONTH,
+        F.col("sale_id").alias("first_sale_id"),
+        F.col("sales").alias("first_sales"),
+    )
+    rivals = balanced_join(
+        inputs.sales, staged(contested), EMPLOYEE_MONTH, left_loads=[inputs.sales_load]
+    )
+    outcome = F.when(F.col("sales").eqNullSafe(F.col("first_sales")), "COPY").otherwise("CONFLICT")
+    return rivals.where(F.col("sale_id") != F.col("first_sale_id")).withColumn("outcome", outcome)
+
+
+def sales_disposition(inputs: Inputs, rules: Rules) -> DataFrame:
+    """Every raw sale with the first sale of its month, its ``outcome`` and what it was paid."""
+    firsts = staged(_settle_first_sales(inputs, rules))
+    keyless = inputs.sales.where(~filled(*EMPLOYEE_MONTH)).withColumn("outcome", F.lit("NO_KEY"))
+    others = union_all([_later_sales(inputs, firsts), keyless]).withColumn("payout", money(0))
+    return union_all([firsts.withColumn("first_sale_id", F.col("sale_id")), others]).select(
+        SALES.row_id, *SALES.columns, "first_sale_id", "outcome", "payout"
     )
 
 
@@ -57,7 +79,7 @@ def unpaid(disposition: DataFrame) -> DataFrame:
 def conflicting_submissions(sales: DataFrame) -> DataFrame:
     """The employee-months reported with more than one amount, null counting as an amount."""
     amounts = (
-        sales.dropna(subset=EMPLOYEE_MONTH)
+        sales.where(filled(*EMPLOYEE_MONTH))
         .groupBy(*EMPLOYEE_MONTH, "sales")
         .agg(
             F.count("*").alias("n_rows"),
@@ -74,38 +96,14 @@ def conflicting_submissions(sales: DataFrame) -> DataFrame:
     )
     first_is_bad = F.col("first_sales").isNull() | (F.col("first_sales") < 0)
     return months.where(F.col("n_amounts") > 1).withColumn(
-        "valid_lost", first_is_bad & F.col("last_valid_sales").isNotNull()
-    )
-
-
-def first_figures(sales: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per employee and calendar ``month_no``, the first sale and the first target with their ids.
-
-    Either may be absent. Both tables go through one aggregate, so no join is needed and no
-    employee ends up with more than twelve rows.
-    """
-    rows = union_all(
-        [
-            sales.select("sale_id", *EMPLOYEE_MONTH, "sales"),
-            targets.select("target_id", *EMPLOYEE_MONTH, "target"),
-        ]
-    )
-    return (
-        rows.where(F.col("emp_id").isNotNull() & F.col("month").isin(*MONTHS))
-        .groupBy("emp_id", month_number().alias("month_no"))
-        .agg(
-            F.min("sale_id").alias("sale_id"),
-            F.min_by("sales", "sale_id").alias("sales"),
-            F.min("target_id").alias("target_id"),
-            F.min_by("target", "target_id").alias("target"),
-        )
+        "valid_lost", first_is_bad & filled("last_valid_sales")
     )
 
 
 def coverage_gaps(inputs: Inputs, rules: Rules) -> DataFrame:
     """The months in which an employee of the master earns nothing, with the pay expected there."""
-    calendar = F.explode(F.sequence(F.lit(1), F.lit(len(MONTHS))))
-    due = inputs.employees.select("emp_id").dropna().distinct().withColumn("month_no", calendar)
+    ids = inputs.employees.select("emp_id").where(filled("emp_id")).distinct()
+    due = ids.withColumn("month_no", F.explode(F.sequence(F.lit(1), F.lit(len(MONTHS)))))
     no_sale, no_target = F.col("sale_id").isNull(), F.col("target_id").isNull()
     reason = (
         F.when(no_sale & no_target, "NO_DATA")
@@ -114,6 +112,7 @@ def coverage_gaps(inputs: Inputs, rules: Rules) -> DataFrame:
         .when(F.col("sales").isNull(), "MISSING")
         .when(F.col("sales") < 0, "NEGATIVE")
     )
+    # Both sides have a row per employee and month, so neither is worth broadcasting.
     figures = first_figures(inputs.sales, inputs.targets).hint("merge")
     return (
         due.join(figures, ["emp_id", "month_no"], "left")
@@ -121,7 +120,37 @@ def coverage_gaps(inputs: Inputs, rules: Rules) -> DataFrame:
             "emp_id",
             month_name().alias("month"),
             reason.alias("reason"),
-            cents(ledger.exact_expected_payout(rules)).alias("expected_payout"),
+            cents(pricing.exact_expected_payout(rules)).alias("expected_payout"),
+        )
+        .where(filled("reason"))
+    )
+
+
+def repeated_payouts(inputs: Inputs, rules: Rules) -> DataFrame:
+    """The sales that the ledger pays more than once because their target or employee repeats.
+
+    ``excess`` is what would be saved by paying each once, against its first target.
+    """
+    months = (
+        pricing.with_bonus(ledger.payable_sales(inputs), rules)
+        .groupBy("sale_id", *EMPLOYEE_MONTH, "sales")
+        .agg(
+            *first_row("target_id", "payout"),
+            F.count("*").alias("target_rows"),
+            total("payout").alias("earned"),
+        )
+    )
+    paid = (F.col("earned") * F.greatest("master_rows", F.lit(1))).cast(MONEY)
+    return (
+        with_master_rows(months, inputs.employees, [inputs.target_load])
+        .where(F.greatest("target_rows", "master_rows") > 1)
+        .select(
+            SALES.row_id,
+            *SALES.columns,
+            "target_rows",
+            "master_rows",
+            paid.alias("ledger_payout"),
+            F.col("payout").alias("single_payout"),
+            (paid - F.col("payout")).cast(MONEY).alias("excess"),
         )
-        .dropna(subset="reason")
     )

@@ -3,27 +3,63 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import month_name, month_number
 from bonusbook.functions.money import MONEY, ceil_divide, total
-from bonusbook.rules import MONTHS
+from bonusbook.functions.months import month_number
+from bonusbook.operators import ledger, pricing
+from bonusbook.operators.pairing import join_employees, with_master_rows
+from bonusbook.plans.joins import balanced_join
+from bonusbook.rules import MONTHS, Rules
 from bonusbook.sources.datasets import EMPLOYEE_MONTH
+from bonusbook.sources.inputs import Inputs
 
 PLAN_YEAR = 2025
 # Everything above twice the target shares the last bucket.
 LAST_BUCKET = 201
 
 
-def cube(entries: DataFrame) -> DataFrame:
+def _cube_base(inputs: Inputs, rules: Rules) -> DataFrame:
+    """The ledger's totals per region and role, for each month and for ``all_months``.
+
+    An id that the master lists once is in one region and role, so within a month it can simply be
+    counted. Only the other ids, and those of the whole year, keep a ``person`` to be told apart
+    by. That leaves about one row per employee.
+    """
+    sales = pricing.priced(ledger.payable_sales(inputs), rules)
+    any_target = F.min("target_id").alias("target_id")
+    months = sales.groupBy(*EMPLOYEE_MONTH).agg(*ledger.additive_figures(), any_target)
+    loads = [inputs.target_load]
+    rows = join_employees(with_master_rows(months, inputs.employees, loads), inputs, loads)
+    all_months = F.col("all_months")
+    may_recur = all_months | (F.col("master_rows") > 1)
+    return ledger.roll_up(
+        rows.withColumn("all_months", F.explode(F.lit([False, True]))),
+        "region",
+        "role",
+        all_months,
+        F.when(~all_months, F.col("month")).alias("month"),
+        F.when(may_recur, F.col("emp_id")).alias("person"),
+        counted=F.count_if(~may_recur),
+    )
+
+
+def cube(inputs: Inputs, rules: Rules) -> DataFrame:
     """Headcount and money for every combination of region, role and month, with all subtotals."""
-    flags = {"all_regions": "region", "all_roles": "role", "all_months": "month"}
-    cells = entries.cube(*flags.values()).agg(
-        *((F.grouping(column) == 1).alias(flag) for flag, column in flags.items()),
-        F.count_distinct("emp_id").alias("headcount"),
-        total("sales").alias("total_sales"),
-        total("payout").alias("total_payout"),
-        total("variance").alias("total_variance"),
+    period = ["all_months", "month"]
+    subsets = [[*period, *rest] for rest in ([], ["region"], ["role"], ["region", "role"])]
+    amounts = ("total_sales", "total_payout", "total_variance")
+    cells = (
+        _cube_base(inputs, rules)
+        .groupingSets(subsets, *period, "region", "role")
+        .agg(
+            (F.grouping("region") == 1).alias("all_regions"),
+            (F.grouping("role") == 1).alias("all_roles"),
+            (F.sum("counted") + F.count_distinct("person")).alias("headcount"),
+            *(total(name).alias(name) for name in amounts),
+        )
+    )
+    return cells.select(
+        "all_regions", "all_roles", "all_months", "region", "role", "month", "headcount", *amounts
     )
-    return cells.select(*flags, *(name for name in cells.columns if name not in flags))
 
 
 def statements(entries: DataFrame) -> DataFrame:
@@ -68,39 +104,42 @@ def attainment_histogram(entries: DataFrame) -> DataFrame:
     return buckets.withColumn("share", F.col("n_rows") / rows_of_role)
 
 
-def monthly_assignments(changes: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
-    """The ``assigned`` region and role of each employee in the months that a change covers.
+def _assignments(changes: DataFrame, year: int) -> DataFrame:
+    """Per employee, the ``assignments`` that hold at the start of some month of the year.
 
     A change holds from the first month that starts at or after it. Only the latest change per
-    such month matters, which leaves at most twelve rows of an employee for the window.
+    such month matters, so no list is longer than twelve.
     """
     at = F.col("effective_at")
     day = at.cast("date")
     starts_month = at == F.trunc(day, "month").cast("timestamp_ntz")
     months_in = (F.year(day) - year) * len(MONTHS) + F.month(day) + (~starts_month).cast("int")
-    latest = (
+    assignment = F.struct("from_month", "latest.region", "latest.role")
+    return (
         changes.where((F.col("change_type") == "UPSERT") & (months_in <= len(MONTHS)))
         .groupBy("emp_id", F.greatest(months_in, F.lit(1)).alias("from_month"))
-        .agg(F.max(F.struct(at, "change_id", "region", "role")).alias("assigned"))
-    )
-    in_order = Window.partitionBy("emp_id").orderBy("from_month")
-    return (
-        latest.withColumn("to_month", F.lead("from_month", 1, len(MONTHS) + 1).over(in_order) - 1)
-        .withColumn("month_no", F.explode(F.sequence("from_month", "to_month")))
-        .select("emp_id", month_name().alias("month"), "assigned")
+        .agg(F.max(F.struct(at, "change_id", "region", "role")).alias("latest"))
+        .groupBy("emp_id")
+        .agg(F.collect_list(assignment).alias("assignments"))
     )
 
 
-def by_assignment(entries: DataFrame, changes: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
+def by_assignment(
+    inputs: Inputs, changes: DataFrame, rules: Rules, year: int = PLAN_YEAR
+) -> DataFrame:
     """Bonus cost per month and the region and role held at its start, or else the master's."""
-    rows = entries.where(F.col("month").isin(*MONTHS)).join(
-        monthly_assignments(changes, year), list(EMPLOYEE_MONTH), "left"
+    entries = ledger.entries(inputs, rules).where(F.col("month").isin(*MONTHS))
+    rows = balanced_join(
+        entries, _assignments(changes, year), ["emp_id"], "left", left_loads=inputs.ledger_loads
     )
-    assigned = F.col("assigned")
-    held = (
-        F.when(assigned.isNull(), F.col(name)).otherwise(assigned[name]).alias(name)
+    begun = F.filter("assignments", lambda assignment: assignment["from_month"] <= month_number())
+    held = F.col("held")
+    charged_to = (
+        F.when(held.isNull(), F.col(name)).otherwise(held[name]).alias(name)
         for name in ("region", "role")
     )
-    return rows.groupBy("month", *held).agg(
-        F.count_distinct("emp_id").alias("headcount"), total("payout").alias("total_payout")
+    return (
+        rows.withColumn("held", F.array_max(begun))
+        .groupBy("month", *charged_to)
+        .agg(ledger.headcount().alias("headcount"), total("payout").alias("total_payout"))
     )

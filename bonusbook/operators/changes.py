@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bonusbook.functions.conditions import filled
 from bonusbook.functions.money import MONEY, total
-from bonusbook.operators import ledger
 from bonusbook.operators.cleaning import valid_amounts
+from bonusbook.operators.pairing import join_employees, join_targets
+from bonusbook.operators.pricing import with_bonus
 from bonusbook.plans.combine import union_all
 from bonusbook.rules import Rules
 from bonusbook.sources.datasets import EMPLOYEE_MONTH
@@ -38,7 +40,7 @@ class ChangeFeed:
     def is_usable(self) -> Column:
         """Whether a change has a key, a time and a known type; never null."""
         known_type = F.col("change_type").isin(UPSERT, DELETE).eqNullSafe(True)
-        return known_type & F.col(self.key).isNotNull() & F.col(self.changed_at).isNotNull()
+        return known_type & filled(self.key, self.changed_at)
 
     def latest(self, changes: DataFrame) -> DataFrame:
         """The usable change that holds for each key, however often and late it was delivered."""
@@ -89,8 +91,8 @@ def true_up(inputs: Inputs, corrections: DataFrame, rules: Rules) -> DataFrame:
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .unpivot(list(EMPLOYEE_MONTH), ["old", "new"], "version", "sales")
     )
-    paid = ledger.pay(valid_amounts(changed), inputs, rules)
-    entries = ledger.join_employees(paid, inputs, inputs.hot_in_targets)
+    paid = with_bonus(join_targets(valid_amounts(changed), inputs), rules)
+    entries = join_employees(paid, inputs, [inputs.target_load])
     payouts = entries.groupBy(*EMPLOYEE_MONTH).agg(
         *(
             total(F.when(F.col("version") == version, F.col("payout"))).alias(f"{version}_payout")

@@ -1,28 +1,30 @@
-"""From raw sales to one valid amount per employee and month."""
+"""From raw rows to one figure per employee and month."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bonusbook.functions.conditions import filled
+from bonusbook.functions.months import month_number
+from bonusbook.plans.combine import union_all
+from bonusbook.rules import MONTHS
 from bonusbook.sources.datasets import EMPLOYEE_MONTH
 
 
-def dedupe_first(
-    rows: DataFrame, key: Sequence[str], order: str, values: Sequence[str]
-) -> DataFrame:
-    """Per ``key``, the lowest value of the unique column ``order`` and that row's ``values``.
+def first_row(order: str, *values: str) -> list[Column]:
+    """Aggregates for a group's lowest value of the unique column ``order`` and that row's values.
 
-    This is an aggregate rather than a window, so each task reduces a hot key to one row before
-    anything is shuffled.
+    Unlike a window, they let each task reduce a hot key to one row before anything is shuffled.
     """
-    kept = (F.min_by(name, order).alias(name) for name in values)
-    return rows.groupBy(*key).agg(F.min(order).alias(order), *kept).select(order, *key, *values)
+    return [F.min(order).alias(order), *(F.min_by(name, order).alias(name) for name in values)]
 
 
-def first_sales(sales: DataFrame) -> DataFrame:
-    """The sale entered first for each employee and month, valid or not."""
-    return dedupe_first(sales, EMPLOYEE_MONTH, "sale_id", ["sales"])
+def dedupe_first(
+    rows: DataFrame, key: Sequence[str], order: str, values: Sequence[str]
+) -> DataFrame:
+    """Per ``key``, the row that comes first by ``order``. Nulls in the key equal each other."""
+    return rows.groupBy(*key).agg(*first_row(order, *values)).select(order, *key, *values)
 
 
 def valid_amounts(sales: DataFrame) -> DataFrame:
@@ -35,4 +37,18 @@ def clean_sales(sales: DataFrame) -> DataFrame:
 
     A month whose first sale is bad gives nothing, even if a later one is valid.
     """
-    return valid_amounts(first_sales(sales))
+    return valid_amounts(dedupe_first(sales, EMPLOYEE_MONTH, "sale_id", ["sales"]))
+
+
+def first_figures(sales: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per employee and calendar ``month_no``, the first sale and the first target with their ids.
+
+    Either may be absent. Both tables go through one aggregate, so no join is needed and no
+    employee ends up with more than twelve rows.
+    """
+    return (
+        union_all([sales, targets])
+        .where(filled("emp_id") & F.col("month").isin(*MONTHS))
+        .groupBy("emp_id", month_number().alias("month_no"))
+        .agg(*first_row("sale_id", "sales"), *first_row("target_id", "target"))
+    )

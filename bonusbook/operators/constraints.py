@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bonusbook.functions.conditions import any_of, filled
 from bonusbook.operators.cleaning import dedupe_first
-from bonusbook.operators.validation import failing_rows
-from bonusbook.plans.combine import union_all
-from bonusbook.plans.skew import HotKeys, salted_join
+from bonusbook.operators.pairing import with_master_rows
+from bonusbook.plans.combine import once_per_match, union_all
+from bonusbook.plans.joins import balanced_join
 from bonusbook.rules import REGIONS, ROLES
-from bonusbook.sources.datasets import EMPLOYEES, SALES, TARGETS, Dataset
-from bonusbook.sources.inputs import Inputs
+from bonusbook.sources.datasets import EMPLOYEES, Dataset
+from bonusbook.sources.inputs import Inputs, key_load
 
 LOADED = "LOADED"
 
@@ -30,77 +31,63 @@ def check_failures(dataset: Dataset) -> dict[str, Column]:
     return {name: failure for name, failure in failures.items() if name in dataset.columns}
 
 
-def _located(dataset: Dataset, rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"dataset": F.lit(dataset.name), "row_id": F.col(dataset.row_id)})
-
-
-def with_known_employee(rows: DataFrame, employees: DataFrame, hot_in_rows: HotKeys) -> DataFrame:
-    """Add ``known_employee``: whether the master has the row's id. No row is multiplied."""
-    ids = employees.select("emp_id").distinct().withColumn("known_employee", F.lit(True))
-    marked = salted_join(rows, ids, ["emp_id"], "left", hot_left=hot_in_rows)
-    return marked.fillna(False, "known_employee")
-
-
 def primary_key_violations(inputs: Inputs) -> DataFrame:
     """The keys that have a null part or more than one row."""
 
     def violations(dataset: Dataset, rows: DataFrame) -> DataFrame:
-        null_parts = (F.when(F.col(name).isNull(), "NULL_KEY") for name in dataset.key)
-        return rows.groupBy(*dataset.key).agg(
-            F.lit(dataset.name).alias("dataset"),
-            F.count("*").alias("n"),
-            F.coalesce(*null_parts, F.when(F.count("*") > 1, "REPEATED")).alias("violation"),
-        )
+        violation = F.when(~filled(*dataset.key), "NULL_KEY").when(F.col("n") > 1, "REPEATED")
+        keys = rows.groupBy(*dataset.key).agg(F.count("*").alias("n"))
+        return keys.withColumns({"dataset": F.lit(dataset.name), "violation": violation})
 
     keys = union_all(violations(dataset, rows) for dataset, rows in inputs)
-    return keys.dropna(subset="violation").select("dataset", "emp_id", "month", "n", "violation")
+    return keys.where(filled("violation")).select("dataset", "emp_id", "month", "n", "violation")
+
+
+def _violations(dataset: Dataset, rows: DataFrame, failures: dict[str, Column]) -> DataFrame:
+    return dataset.in_common_layout(once_per_match(rows, failures, "column_name"), "column_name")
 
 
 def not_null_violations(inputs: Inputs) -> DataFrame:
     """Every null in a required column."""
-    return union_all(
-        _located(dataset, failing_rows(rows, null_failures(dataset), "column_name"))
-        for dataset, rows in inputs
-    ).select("dataset", "row_id", "column_name")
+    nulls = union_all(_violations(each, rows, null_failures(each)) for each, rows in inputs)
+    return nulls.select("dataset", "row_id", "column_name")
 
 
 def check_violations(inputs: Inputs) -> DataFrame:
     """Every value that breaks a CHECK constraint."""
     broken = F.col("column_name")
     bad_text = F.when(broken == "region", F.col("region")).when(broken == "role", F.col("role"))
-    return union_all(
-        _located(dataset, failing_rows(rows, check_failures(dataset), "column_name"))
-        for dataset, rows in inputs
-    ).select(
+    values = union_all(_violations(each, rows, check_failures(each)) for each, rows in inputs)
+    return values.select(
         "dataset",
         "row_id",
         "column_name",
         "emp_id",
         bad_text.alias("bad_text"),
-        F.coalesce("sales", "target").alias("bad_amount"),
+        F.col("amount").alias("bad_amount"),
     )
 
 
 def foreign_key_violations(inputs: Inputs) -> DataFrame:
     """The sales and targets booked to an id that the master lacks."""
+    ids = inputs.employees.select("emp_id").distinct()
 
-    def orphans(dataset: Dataset, rows: DataFrame, hot: HotKeys) -> DataFrame:
-        marked = with_known_employee(rows.where(F.col("emp_id").isNotNull()), inputs.employees, hot)
-        return dataset.in_common_layout(marked.where(~F.col("known_employee")))
+    def orphans(dataset: Dataset, rows: DataFrame) -> DataFrame:
+        loads = [key_load(dataset, rows)]
+        unknown = balanced_join(rows, ids, ["emp_id"], "left_anti", left_loads=loads)
+        return dataset.in_common_layout(unknown)
 
-    return (
-        orphans(SALES, inputs.sales, inputs.hot_in_sales)
-        .unionByName(orphans(TARGETS, inputs.targets, inputs.hot_in_targets))
-        .select("dataset", "row_id", "emp_id", "month", "amount")
-    )
+    return union_all(
+        orphans(dataset, rows.where(filled("emp_id")))
+        for dataset, rows in inputs
+        if dataset != EMPLOYEES
+    ).select("dataset", "row_id", "emp_id", "month", "amount")
 
 
 def _own_fault(dataset: Dataset) -> Column:
     """The first kind of constraint that a row breaks by itself, or null."""
-    return F.coalesce(
-        *(F.when(failure, "NOT_NULL") for failure in null_failures(dataset).values()),
-        *(F.when(failure, "CHECK") for failure in check_failures(dataset).values()),
-    )
+    lacks_value = any_of(null_failures(dataset).values())
+    return F.when(lacks_value, "NOT_NULL").when(any_of(check_failures(dataset).values()), "CHECK")
 
 
 def judge_employees(employees: DataFrame) -> DataFrame:
@@ -113,13 +100,11 @@ def judge_employees(employees: DataFrame) -> DataFrame:
     )
 
 
-def judge_facts(
-    dataset: Dataset, rows: DataFrame, loaded_employees: DataFrame, hot_in_rows: HotKeys
-) -> DataFrame:
+def judge_facts(dataset: Dataset, rows: DataFrame, loaded_employees: DataFrame) -> DataFrame:
     """Add the ``outcome`` of loading each sale or target after the employees."""
-    by_reference = F.when(F.col("known_employee"), LOADED).otherwise("FOREIGN_KEY")
-    return with_known_employee(rows, loaded_employees, hot_in_rows).select(
+    by_employee = F.when(F.col("master_rows") > 0, LOADED).otherwise("FOREIGN_KEY")
+    return with_master_rows(rows, loaded_employees, [key_load(dataset, rows)]).select(
         dataset.row_id,
         *dataset.columns,
-        F.coalesce(_own_fault(dataset), by_reference).alias("outcome"),
+        F.coalesce(_own_fault(dataset), by_employee).alias("outcome"),
     )

@@ -4,12 +4,13 @@
 :mod:`bonusbook.operators.ledger`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import month_number
-from bonusbook.functions.money import percent, ratio, total
-from bonusbook.operators.ledger import identified, roll_up
+from bonusbook.functions.conditions import filled
+from bonusbook.functions.money import percent, total
+from bonusbook.functions.months import month_number
+from bonusbook.operators.ledger import headcount, listed_employees, mean_rate, roll_up
 from bonusbook.plans.combine import side_by_side
 from bonusbook.plans.ordering import top, with_position
 from bonusbook.rules import MONTHS, Rules
@@ -20,10 +21,6 @@ TOP_COUNT = 10
 _ANNUAL_COLUMNS = (*EMPLOYEE_COLUMNS, "total_sales", "total_target", "total_payout")
 
 
-def _mean_rate(rate_sum: Column, n_rows: Column) -> Column:
-    return ratio(rate_sum, n_rows, 1).cast("double").alias("avg_bonus_pct")
-
-
 def in_calendar_order(months: DataFrame) -> DataFrame:
     """Number the lines of a monthly summary from Jan to Dec, with other spellings after them."""
     return with_position(months, [month_number().asc_nulls_last(), "month"])
@@ -44,7 +41,7 @@ def by_employee(employee_totals: DataFrame, rules: Rules) -> DataFrame:
     """
     year_hit = F.col("total_sales") > F.col("total_target")
     annual_tier = F.when(year_hit, rules.above_pct).otherwise(rules.base_pct)
-    years = identified(employee_totals).select(
+    years = listed_employees(employee_totals).select(
         *_ANNUAL_COLUMNS,
         F.col("rows_above").alias("months_above"),
         annual_tier.cast("double").alias("avg_bonus_pct"),
@@ -54,36 +51,21 @@ def by_employee(employee_totals: DataFrame, rules: Rules) -> DataFrame:
 
 def top_performers(employee_totals: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The employees with the highest annual bonus. Ties beyond the last place are cut off."""
-    years = identified(employee_totals).select(*_ANNUAL_COLUMNS)
+    years = listed_employees(employee_totals).select(*_ANNUAL_COLUMNS)
     return top(years, [F.desc("total_payout"), *EMPLOYEE_COLUMNS], count)
 
 
 def by_region(employee_totals: DataFrame) -> DataFrame:
     """Headcount, sales and bonus cost per known region, highest cost first."""
-    regions = (
-        employee_totals.where(F.col("region").isNotNull())
-        .groupBy("region")
-        .agg(
-            F.count_distinct("emp_id").alias("headcount"),
-            total("total_sales").alias("total_sales"),
-            total("total_payout").alias("total_payout"),
-        )
-    )
-    return with_position(regions, [F.desc("total_payout"), "region"])
+    regions = roll_up(employee_totals.where(filled("region")), "region", headcount=headcount())
+    shown = regions.select("region", "headcount", "total_sales", "total_payout")
+    return with_position(shown, [F.desc("total_payout"), "region"])
 
 
 def by_role(employee_totals: DataFrame) -> DataFrame:
     """Headcount, bonus cost and the mean rate of the ledger rows per known role."""
-    return (
-        employee_totals.where(F.col("role").isNotNull())
-        .groupBy("role")
-        .agg(
-            F.count_distinct("emp_id").alias("headcount"),
-            total("total_payout").alias("total_payout"),
-            _mean_rate(F.sum("rate_sum"), F.sum("n_rows")),
-        )
-        .orderBy("role")
-    )
+    roles = roll_up(employee_totals.where(filled("role")), "role", headcount=headcount())
+    return roles.select("role", "headcount", "total_payout", mean_rate()).orderBy("role")
 
 
 def by_month(entries: DataFrame) -> DataFrame:
@@ -91,7 +73,7 @@ def by_month(entries: DataFrame) -> DataFrame:
     months = entries.groupBy("month").agg(
         total("sales").alias("monthly_sales"),
         total("payout").alias("monthly_payout"),
-        F.count_distinct("emp_id").alias("employees_paid"),
+        headcount().alias("employees_paid"),
     )
     return in_calendar_order(months)
 
@@ -99,13 +81,13 @@ def by_month(entries: DataFrame) -> DataFrame:
 def kpis(employee_totals: DataFrame, employees: DataFrame) -> DataFrame:
     """The headline figures over the whole ledger, and the size of the master, paid or not."""
     paid = roll_up(employee_totals).select(
-        F.col("total_payout").alias("grand_total_payout"),
-        F.col("total_sales").alias("grand_total_sales"),
-        _mean_rate(F.col("rate_sum"), F.col("n_rows")),
-        percent(F.col("rows_above").cast("decimal(19)"), F.col("n_rows")).alias("pct_above_target"),
+        F.zeroifnull("total_payout").alias("grand_total_payout"),
+        F.zeroifnull("total_sales").alias("grand_total_sales"),
+        mean_rate(),
+        percent(F.col("rows_above"), F.col("n_rows")).alias("pct_above_target"),
     )
     scope = employees.agg(
-        F.count_distinct("emp_id").alias("total_employees"),
+        headcount().alias("total_employees"),
         F.lit(len(MONTHS)).cast("bigint").alias("months_analyzed"),
     )
     return side_by_side(paid, scope)

@@ -1,18 +1,20 @@
-"""The payout ledger, from which every bonus report is made.
+"""The payout ledger, from which every bonus report is made, and its sums.
 
 A cleaned sale is paired with every target of its employee and month, and then with every master
 row of its employee. Without a target it is not paid; without an employee it is paid under null
-attributes. Text compares exactly and null keys never pair.
+attributes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.money import MONEY, RATE, Rounding, cents, fraction, total
+from bonusbook.functions.conditions import filled
+from bonusbook.functions.money import Rounding, ratio, total_or_null
 from bonusbook.operators.cleaning import clean_sales
-from bonusbook.plans.skew import NO_HOT_KEYS, HotKeys, salted_join
+from bonusbook.operators.pairing import join_employees, join_targets
+from bonusbook.operators.pricing import priced
 from bonusbook.rules import Rules
-from bonusbook.sources.datasets import EMPLOYEE_COLUMNS, EMPLOYEE_MONTH
+from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 from bonusbook.sources.inputs import Inputs
 
 # The ids of an entry's three source rows, which together identify it.
@@ -27,104 +29,68 @@ _MONEY_TOTALS = {
 }
 
 
-def join_targets(
-    sales: DataFrame, inputs: Inputs, hot_in_sales: HotKeys = NO_HOT_KEYS
-) -> DataFrame:
-    """Pair each sale with every target of its employee and month."""
-    targets = inputs.targets.select("target_id", *EMPLOYEE_MONTH, "target")
-    return salted_join(
-        sales, targets, EMPLOYEE_MONTH, hot_left=hot_in_sales, hot_right=inputs.hot_in_targets
-    )
-
+def payable_sales(inputs: Inputs) -> DataFrame:
+    """The cleaned sales with their targets. The join reuses the shuffle that cleaning needs."""
+    return join_targets(clean_sales(inputs.sales), inputs)
 
-def join_employees(
-    rows: DataFrame, inputs: Inputs, hot_in_rows: HotKeys = NO_HOT_KEYS, how: str = "left"
-) -> DataFrame:
-    """Pair each row with every master row of its employee."""
-    employees = inputs.employees.select("emp_row", *EMPLOYEE_COLUMNS)
-    return salted_join(
-        rows, employees, ["emp_id"], how, hot_left=hot_in_rows, hot_right=inputs.hot_in_employees
-    )
 
+def entries(inputs: Inputs, rules: Rules) -> DataFrame:
+    """The ledger: one row per paid sale, target and master row, with their ids and values."""
+    return priced(join_employees(payable_sales(inputs), inputs, [inputs.target_load]), rules)
 
-def hit_target() -> Column:
-    """Whether sales exceed the target. Meeting it, or having a null one, is not enough."""
-    return F.coalesce(F.col("sales") > F.col("target"), F.lit(False))
 
+def additive_figures() -> list[Column]:
+    """The aggregates over priced rows that all reports build on. Spark skips the unused ones.
 
-def exact_payout(rules: Rules) -> Column:
-    """The bonus before rounding. The rate is a cliff: it applies to the whole amount."""
-    rate = F.when(hit_target(), fraction(rules.above_pct)).otherwise(fraction(rules.base_pct))
-    return F.col("sales") * rate
+    A sum over nothing but nulls is null.
+    """
+    return [
+        F.count("*").alias("n_rows"),
+        F.count_if("hit_target").alias("rows_above"),
+        F.sum("bonus_pct").alias("rate_sum"),
+        *(total_or_null(column).alias(name) for name, column in _MONEY_TOTALS.items()),
+    ]
 
 
-def exact_expected_payout(rules: Rules) -> Column:
-    """The bonus that the target leads one to expect, before rounding."""
-    return F.col("target") * fraction(rules.expected_pct)
+def totals(rows: DataFrame, *key: str) -> DataFrame:
+    """The :func:`additive_figures` per ``key``."""
+    return rows.groupBy(*key).agg(*additive_figures())
 
 
-def with_bonus(rows: DataFrame, rules: Rules, rounding: Rounding = F.bround) -> DataFrame:
-    """Add ``bonus_pct``, ``payout`` and ``hit_target`` to rows with ``sales`` and ``target``."""
-    hit = hit_target()
-    return rows.withColumns(
-        {
-            "bonus_pct": F.when(hit, rules.above_pct).otherwise(rules.base_pct).cast(RATE),
-            "payout": cents(exact_payout(rules), rounding),
-            "hit_target": hit,
-        }
+def roll_up(subtotals: DataFrame, *key: Column | str, **more: Column) -> DataFrame:
+    """The figures of :func:`totals` added up per ``key``, and any ``more`` aggregates."""
+    return subtotals.groupBy(*key).agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", "rows_above", "rate_sum")),
+        *(total_or_null(name).alias(name) for name in _MONEY_TOTALS),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
 
 
-def with_variance(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``expected_payout`` and ``variance``, the difference of the two rounded payouts."""
-    rows = rows.withColumn("expected_payout", cents(exact_expected_payout(rules)))
-    return rows.withColumn("variance", (F.col("payout") - F.col("expected_payout")).cast(MONEY))
-
-
-def pay(sales: DataFrame, inputs: Inputs, rules: Rules) -> DataFrame:
-    """The bonus and variance of each of the cleaned ``sales`` against each of its targets."""
-    return with_variance(with_bonus(join_targets(sales, inputs), rules), rules)
-
-
-def paid_sales(inputs: Inputs, rules: Rules) -> DataFrame:
-    """The ledger before the employee master is joined."""
-    # Sales and targets are of a size, so neither is worth broadcasting, and the merge join
-    # reuses the partitioning that cleaning leaves.
-    return pay(clean_sales(inputs.sales).hint("merge"), inputs, rules)
+def headcount() -> Column:
+    """The exact number of different employee ids in a group."""
+    return F.count_distinct("emp_id")
 
 
-def entries(inputs: Inputs, rules: Rules) -> DataFrame:
-    """The ledger: one row per paid sale, target and master row, with their ids and values."""
-    return join_employees(paid_sales(inputs, rules), inputs, inputs.hot_in_targets)
+def mean_rate(rounding: Rounding = F.bround) -> Column:
+    """``avg_bonus_pct``: the unweighted mean rate of the rows behind some totals, to one place."""
+    mean = ratio(F.col("rate_sum"), F.col("n_rows"), 1, rounding)
+    return mean.cast("double").alias("avg_bonus_pct")
 
 
-def totals(rows: DataFrame, *key: str) -> DataFrame:
-    """The additive figures of ledger rows per ``key``. Spark skips those that go unused."""
-    return rows.groupBy(*key).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if("hit_target").alias("rows_above"),
-        F.sum("bonus_pct").alias("rate_sum"),
-        *(total(column).alias(name) for name, column in _MONEY_TOTALS.items()),
-    )
-
+def totals_by_employee(sales: DataFrame, inputs: Inputs, how: str = "left") -> DataFrame:
+    """The :func:`totals` of priced sales per id, name, region and role, null attributes included.
 
-def roll_up(subtotals: DataFrame, *key: str) -> DataFrame:
-    """The figures of :func:`totals` added up per ``key``."""
-    return subtotals.groupBy(*key).agg(
-        *(F.sum(name).alias(name) for name in ("n_rows", "rows_above", "rate_sum")),
-        *(total(name).alias(name) for name in _MONEY_TOTALS),
-    )
+    The year is summed before the master is joined, so names never travel with monthly rows.
+    """
+    return roll_up(join_employees(totals(sales, "emp_id"), inputs, how=how), *EMPLOYEE_COLUMNS)
 
 
 def employee_totals(inputs: Inputs, rules: Rules) -> DataFrame:
-    """The ledger's :func:`totals` per id, name, region and role, null attributes included.
-
-    The year is summed before the master is joined, so names never travel with monthly rows.
-    """
-    per_id = totals(paid_sales(inputs, rules), "emp_id")
-    return roll_up(join_employees(per_id, inputs), *EMPLOYEE_COLUMNS)
+    """The ledger's :func:`totals_by_employee`."""
+    return totals_by_employee(priced(payable_sales(inputs), rules), inputs)
 
 
-def identified(employee_rows: DataFrame) -> DataFrame:
-    """The rows that reports by employee list: those whose id, name, region and role are known."""
-    return employee_rows.dropna(subset=EMPLOYEE_COLUMNS)
+def listed_employees(employee_totals: DataFrame) -> DataFrame:
+    """The totals that reports by employee list: those with a known id, name, region and role."""
+    known = employee_totals.where(filled(*EMPLOYEE_COLUMNS))
+    return known.fillna(0, list(_MONEY_TOTALS))

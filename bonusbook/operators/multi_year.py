@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bonusbook.functions.money import MONEY, cents, total
-from bonusbook.operators.ledger import exact_payout
+from bonusbook.operators.pricing import exact_payout
 from bonusbook.operators.scores import is_spike
 from bonusbook.rules import MONTHS, Rules
 

@@ -5,29 +5,27 @@ bands of about equal size, each band is ranked on its own, and the sizes of the
 added.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bonusbook.functions.money import MONEY
-from bonusbook.plans.concurrency import task_count
-from bonusbook.plans.lookup import Lookup
+from bonusbook.plans.joins import with_group_figures
+from bonusbook.plans.sizing import task_count
+from bonusbook.plans.skew import KeyLoad
 from bonusbook.plans.staging import staged
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 
+_BANDS_PER_TASK = 4
+
 
-def _band_edges(rows: DataFrame, column: str) -> list[Decimal]:
-    """Ascending values that cut the rows into about one band per task."""
-    bands = task_count(rows.sparkSession)
+def _band_edges(rows: DataFrame, column: str, bands: int) -> list[float]:
+    """Ascending values of ``column`` that cut the rows into about ``bands`` equal parts."""
     shares = [band / bands for band in range(1, bands + 1)]
-    edges = rows.agg(F.percentile_approx(column, shares, 10 * bands)).first()[0]
-    return sorted(set(edges or [Decimal(0)]))
+    return sorted(set(rows.approxQuantile(column, shares, 0.1 / bands))) or [0.0]
 
 
-def _band(value: Column, edges: list[Decimal]) -> Column:
+def _band(value: Column, edges: list[float]) -> Column:
     """A number that grows with ``value``: odd exactly on an edge and even between two."""
-    listed = F.split(F.lit(",".join(map(str, edges))), ",").cast(f"array<{MONEY}>")
+    listed = F.expr(f"array({', '.join(f'{edge:.2f}BD' for edge in edges)})")
     steps = F.lit([2**power for power in reversed(range(len(edges).bit_length()))])
 
     def binary_search(passed: Column, step: Column) -> Column:
@@ -39,43 +37,51 @@ def _band(value: Column, edges: list[Decimal]) -> Column:
     return F.aggregate(steps, F.lit(0), binary_search, number)
 
 
-def peer_ranks(employee_rows: DataFrame) -> DataFrame:
-    """Rank each ``total_payout`` within its role, and within its region and role.
-
-    Ties share a rank and leave a gap. ``share_below`` is the fraction of the role paid less.
-    """
-    payout = F.col("total_payout")
-    rows = staged(employee_rows.select(*EMPLOYEE_COLUMNS, payout))
-    banded = rows.withColumn("band", _band(payout, _band_edges(rows, "total_payout")))
+def _band_offsets(banded: DataFrame) -> DataFrame:
+    """Per role, region and band: the role's size and the rows in its higher and lower bands."""
 
     def in_earlier_bands(order: Column, *group: str) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum("count").over(earlier))
+        earlier = Window.partitionBy(*group).orderBy(order)
+        return F.zeroifnull(F.sum("n").over(earlier.rangeBetween(Window.unboundedPreceding, -1)))
 
-    sizes = banded.groupBy("role", "region", "band").count()
-    offsets = sizes.withColumns(
+    sizes = banded.groupBy("role", "region", "band").agg(F.count("*").alias("n"))
+    return sizes.withColumns(
         {
-            "role_size": F.sum("count").over(Window.partitionBy("role")),
+            "role_size": F.sum("n").over(Window.partitionBy("role")),
             "higher": in_earlier_bands(F.desc("band"), "role"),
             "higher_in_region": in_earlier_bands(F.desc("band"), "role", "region"),
             "lower": in_earlier_bands(F.asc("band"), "role"),
         }
     )
-    placed = Lookup.of(offsets, "role", "region", "band").attach_to(banded, EMPLOYEE_COLUMNS)
+
+
+def peer_ranks(employee_rows: DataFrame) -> DataFrame:
+    """Rank each ``total_payout`` within its role, and within its region and role.
+
+    Ties share a rank and leave a gap. ``share_below`` is the fraction of the role paid less.
+    """
+    payout = F.col("total_payout")
+    rows = staged(employee_rows.select(*EMPLOYEE_COLUMNS, payout))
+    bands = _BANDS_PER_TASK * task_count(rows.sparkSession)
+    banded = rows.withColumn("band", _band(payout, _band_edges(rows, "total_payout", bands)))
+    groups = KeyLoad(banded, ["role", "region", "band"], EMPLOYEE_COLUMNS)
+    placed = with_group_figures(groups, staged(_band_offsets(banded)))
 
     # A payout that very many share becomes an edge. All rows on an edge tie, so they rank the
     # same in any share of their band and can be dealt out freely.
-    share = F.pmod(F.xxhash64(*EMPLOYEE_COLUMNS), F.lit(task_count(rows.sparkSession)))
-    placed = placed.withColumn("share", F.when(F.col("band") % 2 == 1, share))
+    share = F.when(F.col("band") % 2 == 1, F.pmod(F.hash(*EMPLOYEE_COLUMNS), F.lit(bands)))
+    dealt = placed.withColumn("share", share).repartition("role", "band", "share")
 
     def rank_in_band(order: Column, *group: str) -> Column:
         return F.rank().over(Window.partitionBy("role", "band", "share", *group).orderBy(order))
 
+    in_role = F.col("higher") + rank_in_band(payout.desc())
+    in_region = F.col("higher_in_region") + rank_in_band(payout.desc(), "region")
     paid_less = F.col("lower") + rank_in_band(payout.asc()) - 1
-    return placed.repartition("role", "band", "share").select(
+    return dealt.select(
         *rows.columns,
         "role_size",
-        (F.col("higher") + rank_in_band(payout.desc())).alias("role_rank"),
-        (F.col("higher_in_region") + rank_in_band(payout.desc(), "region")).alias("region_role_rank"),
+        in_role.alias("role_rank"),
+        in_region.alias("region_role_rank"),
         (paid_less / F.col("role_size")).alias("share_below"),
     )

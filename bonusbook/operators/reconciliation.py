@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bonusbook.functions.money import percent, total
 from bonusbook.operators.incentives import in_calendar_order
-from bonusbook.operators.ledger import identified
+from bonusbook.operators.ledger import listed_employees
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 
 
@@ -26,7 +26,7 @@ def detail(entries: DataFrame) -> DataFrame:
 def by_employee(employee_totals: DataFrame) -> DataFrame:
     """Each employee's annual variance, largest gap first. No variance is labelled UNDERPAID."""
     variance = F.col("total_variance")
-    years = identified(employee_totals).select(
+    years = listed_employees(employee_totals).select(
         *EMPLOYEE_COLUMNS,
         F.col("total_payout").alias("total_actual_payout"),
         F.col("total_expected").alias("total_expected_payout"),
@@ -50,7 +50,7 @@ def by_month(entries: DataFrame) -> DataFrame:
 def summary(employee_totals: DataFrame) -> DataFrame:
     """Grand totals over the listed employees, who are counted by the sign of their variance."""
     variance = F.col("total_variance")
-    return identified(employee_totals).agg(
+    return listed_employees(employee_totals).agg(
         total("total_payout").alias("grand_actual_payout"),
         total("total_expected").alias("grand_expected_payout"),
         total(variance).alias("grand_variance"),

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from bonusbook.functions.draws import uniform
 from bonusbook.operators.ledger import ENTRY_ID
-from bonusbook.plans.concurrency import task_count
-from bonusbook.plans.lookup import Lookup
+from bonusbook.plans.joins import with_group_figures
+from bonusbook.plans.sizing import task_count
+from bonusbook.plans.skew import KeyLoad
+from bonusbook.plans.staging import staged
 
 AUDIT_SHARE = Decimal("0.02")
 AUDIT_SEED = 1
@@ -24,7 +26,7 @@ def audit_sample(
 
     The sample is a stratum's rows with the lowest draws. Counting the draws per band shows how
     many each band supplies, so no stratum is ever sorted as a whole. This reads ``entries``
-    twice, so they should be staged or cached.
+    twice, so they should be staged.
     """
     share = Decimal(str(share))
     if not 0 < share <= 1:
@@ -45,8 +47,7 @@ def audit_sample(
     )
     place = F.row_number().over(Window.partitionBy(*_STRATUM, "band").orderBy("draw", *ENTRY_ID))
     return (
-        Lookup.of(quotas, *_STRATUM, "band")
-        .attach_to(banded, ENTRY_ID)
+        with_group_figures(KeyLoad(banded, [*_STRATUM, "band"], ENTRY_ID), staged(quotas))
         .withColumn("place", place)
         .where(F.col("place") <= F.col("quota"))
         .select(

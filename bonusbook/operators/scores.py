@@ -5,12 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import month_number
-from bonusbook.functions.money import MONEY, ratio
+from bonusbook.functions.conditions import filled
+from bonusbook.functions.money import ratio
+from bonusbook.functions.months import month_number
 from bonusbook.operators.ledger import ENTRY_ID
 from bonusbook.plans.combine import union_all
-from bonusbook.plans.lookup import Lookup
+from bonusbook.plans.joins import with_group_figures
 from bonusbook.plans.ordering import with_previous
+from bonusbook.plans.skew import KeyLoad
+from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
 from bonusbook.sources.inputs import Inputs
 
@@ -37,24 +40,27 @@ def _zscore() -> Column:
 def with_zscore(entries: DataFrame) -> DataFrame:
     """Add each payout's ``zscore`` within its role; null without a role or without any spread.
 
-    This reads ``entries`` twice, so they should be staged or cached.
+    This reads ``entries`` twice, so they should be staged.
     """
-    by_role = entries.where(F.col("role").isNotNull()).groupBy("role").agg(*_spread())
-    scored = Lookup.of(by_role, "role").attach_to(entries, ENTRY_ID, "left")
+    by_role = staged(entries.where(filled("role")).groupBy("role").agg(*_spread()))
+    scored = with_group_figures(KeyLoad(entries, ["role"], ENTRY_ID), by_role, "left")
     return scored.select(*entries.columns, _zscore().alias("zscore"))
 
 
+def is_outlier(rules: Rules) -> Column:
+    """Whether the rounded ``zscore`` exceeds the limit on either side."""
+    return F.abs("zscore") > float(rules.zscore_limit)
+
+
 def with_previous_payout(entries: DataFrame, inputs: Inputs) -> DataFrame:
     """Add ``prev_payout``, that of the employee's preceding ledger row. Gaps are skipped."""
     order = [month_number().asc_nulls_last(), *ENTRY_ID]
-    hot = inputs.hot_in_targets | inputs.hot_in_employees
-    return with_previous(entries, "emp_id", order, "payout", "prev_payout", hot)
+    return with_previous(entries, "emp_id", order, "payout", "prev_payout", inputs.ledger_loads)
 
 
 def payout_change() -> Column:
     """The change from ``prev_payout`` as a fraction of it, half-even to three places."""
-    previous = F.col("prev_payout")
-    return ratio((F.col("payout") - previous).cast(MONEY), previous, 3)
+    return ratio(F.col("payout") - F.col("prev_payout"), F.col("prev_payout"), 3)
 
 
 def is_spike(rules: Rules) -> Column:
@@ -64,6 +70,12 @@ def is_spike(rules: Rules) -> Column:
     return F.coalesce(rose & (payout_change() > rules.spike_limit), F.lit(False))
 
 
+def period_changes(history: DataFrame) -> DataFrame:
+    """Each payout beside the previous one, with ``mom_change`` between them."""
+    change = payout_change().cast("double").alias("mom_change")
+    return history.select(*ENTRY_ID, "emp_id", "month", "payout", "prev_payout", change)
+
+
 def _reach(rules: Rules) -> float:
     """The largest unrounded z-score that does not exceed the limit once it is rounded."""
     thousandths = math.floor(rules.zscore_limit * 1000)
@@ -71,6 +83,19 @@ def _reach(rules: Rules) -> float:
     return (thousandths + 0.5) / 1000 + (0.5 if half_rounds_down else -0.5) / _NOISE_SCALE
 
 
+def _narrow(unflagged: DataFrame, rules: Rules) -> DataFrame:
+    """One pass: for each role in which it flags a payout, the old interval and the new one."""
+    payout = F.col("payout").cast("double")
+    reach = F.col("deviation") * _reach(rules)
+    return (
+        unflagged.groupBy("role", F.col("low").alias("old_low"), F.col("high").alias("old_high"))
+        .agg(*_spread(), F.min(payout).alias("least"), F.max(payout).alias("most"))
+        .withColumn("low", F.greatest("old_low", F.col("mean") - reach))
+        .withColumn("high", F.least("old_high", F.col("mean") + reach))
+        .where((F.col("least") < F.col("low")) | (F.col("most") > F.col("high")))
+    )
+
+
 def clipped_outliers(
     entries: DataFrame, rules: Rules, most_passes: int = MOST_CLIPPING_PASSES
 ) -> DataFrame:
@@ -78,34 +103,21 @@ def clipped_outliers(
 
     The unflagged payouts of a role always form one interval. So a pass only has to narrow two
     bounds per role, which is an aggregate over two columns, and no row is marked until the end.
-    ``entries`` are read once per pass and should be staged or cached.
+    ``entries`` are read once per pass and should be staged.
     """
+    roles = KeyLoad(entries.where(filled("role")), ["role"], ENTRY_ID)
     payout = F.col("payout").cast("double")
-    reach = F.col("deviation") * _reach(rules)
-    narrowed = {
-        "next_low": F.greatest("low", F.col("mean") - reach),
-        "next_high": F.least("high", F.col("mean") + reach),
-    }
-    stays = payout.between(F.col("next_low"), F.col("next_high"))
-    flags_any = (F.col("least") < F.col("next_low")) | (F.col("most") > F.col("next_high"))
-
-    unflagged = entries.where(F.col("role").isNotNull()).withColumns(
-        {"next_low": F.lit(-math.inf), "next_high": F.lit(math.inf)}
-    )
+    stays = payout.between(F.col("low"), F.col("high"))
+    was_tested = payout.between(F.col("old_low"), F.col("old_high"))
+
+    unflagged = roles.rows.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     passes = []
     for pass_no in range(1, most_passes + 1):
-        interval = (F.col("next_low").alias("low"), F.col("next_high").alias("high"))
-        bounds = (
-            unflagged.groupBy("role", *interval)
-            .agg(*_spread(), F.min(payout).alias("least"), F.max(payout).alias("most"))
-            .withColumns(narrowed)
-        )
-        unsettled = Lookup.of(bounds.where(flags_any), "role")
-        passes.append(unsettled.figures.withColumn("round_no", F.lit(pass_no)))
-        if unsettled.figures.isEmpty():
+        intervals = staged(_narrow(unflagged, rules))
+        passes.append(intervals.withColumn("round_no", F.lit(pass_no)))
+        if intervals.isEmpty():
             break
-        unflagged = unsettled.attach_to(entries, ENTRY_ID).where(stays)
+        unflagged = with_group_figures(roles, intervals).where(stays)
 
-    tested = Lookup.of(union_all(passes), "role").attach_to(entries, ENTRY_ID)
-    flagged = tested.where(~stays & payout.between(F.col("low"), F.col("high")))
+    flagged = with_group_figures(roles, union_all(passes)).where(was_tested & ~stays)
     return flagged.select(*entries.columns, "round_no", _zscore().alias("zscore"))

@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bonusbook.functions.conditions import filled
+
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 FLOOD_SHARE = Decimal("0.001")
 
@@ -21,7 +23,7 @@ def headcount_sketches(entries: DataFrame) -> DataFrame:
     # The ids go in hashed because the sketch would ignore an empty text.
     employees = F.hll_sketch_agg(F.xxhash64("emp_id"), _HLL_LOG_REGISTERS)
     return (
-        entries.where(F.col("region").isNotNull())
+        entries.where(filled("region"))
         .groupBy("region", "month")
         .agg(F.count("*").alias("n_rows"), employees.alias("employees"))
     )
@@ -42,7 +44,7 @@ def payout_quantiles(entries: DataFrame, percentiles: Sequence[int] = PERCENTILE
     """Per known role and percentile, an actual payout that stands at about that place."""
     shares = [percentile / 100 for percentile in percentiles]
     roles = (
-        entries.where(F.col("role").isNotNull())
+        entries.where(filled("role"))
         .groupBy("role")
         .agg(
             F.count("*").alias("n_rows"),
@@ -60,7 +62,7 @@ def frequent_submitters(sales: DataFrame, share: Decimal = FLOOD_SHARE) -> DataF
     A first pass counts a fixed number of hash buckets. A frequent id can only lie in a bucket
     that is itself frequent, so the second pass counts just the few ids in those.
     """
-    ids = sales.where(F.col("emp_id").isNotNull()).select(
+    ids = sales.where(filled("emp_id")).select(
         "emp_id", F.pmod(F.xxhash64("emp_id"), F.lit(_ID_BUCKETS)).alias("bucket")
     )
     is_frequent = F.col("count") >= F.col("total_rows") * Decimal(str(share))

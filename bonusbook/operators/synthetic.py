@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import month_names
+from bonusbook.functions.conditions import any_of, filled
 from bonusbook.functions.draws import pick, uniform
 from bonusbook.functions.money import MONEY, money
+from bonusbook.functions.months import month_names
 from bonusbook.plans.ordering import numbered
 from bonusbook.rules import MONTHS, REGIONS, ROLES
 
@@ -72,43 +73,37 @@ def employee_months(staff: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return grid.withColumns(figures).drop("month_index")
 
 
-def _is_at(emp_id: str, month: str) -> Column:
-    return (F.col("emp_id") == emp_id) & (F.col("month") == month)
+def _is_at(key: tuple[str, str]) -> Column:
+    emp_id, month = key
+    return F.col("emp_id").eqNullSafe(emp_id) & F.col("month").eqNullSafe(month)
+
+
+def _drawn_ids(sales: DataFrame, count: int, seed: int) -> list[int]:
+    """The ``count`` sales with the lowest draws, which are the same ones on every run."""
+    by_draw = sales.select("sale_id").orderBy(uniform(seed, "missing", "sale_id"), "sale_id")
+    return [sale.sale_id for sale in by_draw.take(count)]
 
 
 def plant_defects(sales: DataFrame, defects: Defects = DEFAULT_DEFECTS) -> DataFrame:
     """Plant a spike, a negative, missing amounts and copies, each named in ``defect``.
 
-    Copies take the ids after the highest one. The missing amounts are those of the otherwise
-    untouched sales with the lowest draws, so they are the same rows on every run.
+    Copies take the ids after the highest one. Only otherwise untouched sales lose their amount.
     """
-    is_copied = F.lit(False)
-    for key in defects.copies_of:
-        is_copied |= _is_at(*key)
-    overwritten = F.when(_is_at(*defects.spike_at), "SPIKE").when(
-        _is_at(*defects.negative_at), "NEGATIVE"
-    )
+    is_spike, is_negative = _is_at(defects.spike_at), _is_at(defects.negative_at)
+    is_copied = any_of(map(_is_at, defects.copies_of))
+    untouched = sales.where(~is_spike & ~is_negative & ~is_copied & filled("sales"))
+    blanked = _drawn_ids(untouched, defects.missing_count, defects.missing_seed)
+    is_missing = F.col("sale_id").isin(blanked)
 
-    untouched = overwritten.isNull() & ~is_copied.eqNullSafe(True) & F.col("sales").isNotNull()
-    blanked = (
-        sales.where(untouched)
-        .select("sale_id", F.lit("MISSING").alias("defect"))
-        .orderBy(uniform(defects.missing_seed, "missing", "sale_id"), "sale_id")
-        .limit(defects.missing_count)
-    )
-    defect = F.col("defect")
     amount = (
-        F.when(defect.isNull(), F.col("sales"))
-        .when(defect == "SPIKE", money(defects.spike_amount))
-        .when(defect == "NEGATIVE", money(defects.negative_amount))
-    )
-    originals = (
-        sales.join(F.broadcast(blanked), "sale_id", "left")
-        .withColumn("defect", F.coalesce(overwritten, defect))
-        .withColumn("sales", amount)
+        F.when(is_spike, money(defects.spike_amount))
+        .when(is_negative, money(defects.negative_amount))
+        .when(~is_missing, F.col("sales"))
     )
+    defect = F.when(is_spike, "SPIKE").when(is_negative, "NEGATIVE").when(is_missing, "MISSING")
+    originals = sales.withColumns({"sales": amount, "defect": defect})
 
-    last_id = sales.agg(F.max("sale_id")).scalar()
+    last_id = F.lit(sales.agg(F.max("sale_id")).first()[0]).cast("bigint")
     copies = numbered(sales.where(is_copied), ["sale_id"], "copy_no").withColumns(
         {"sale_id": last_id + F.col("copy_no"), "defect": F.lit("DUPLICATE")}
     )

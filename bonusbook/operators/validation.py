@@ -1,35 +1,38 @@
-"""Audits of the raw inputs for missing, repeated and invalid entries. They change nothing."""
+"""Audits of the raw inputs for missing, repeated and invalid entries. They change nothing.
 
-from collections.abc import Iterator
+All counts follow from two frames: :func:`cell_counts`, which takes one scan of each input, and
+:func:`copy_groups`, which takes one shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.domains import outside
+from bonusbook.functions.conditions import filled, outside
 from bonusbook.functions.formats import or_dash, trimmed
-from bonusbook.plans.combine import side_by_side, union_all
+from bonusbook.plans.combine import once_per_match, union_all
+from bonusbook.plans.joins import equi_join
 from bonusbook.plans.ordering import top
-from bonusbook.plans.skew import join_matching_nulls
 from bonusbook.rules import MONTHS, REGIONS, ROLES
-from bonusbook.sources.datasets import EMPLOYEES, SALES, TEXT_COLUMNS, Dataset
+from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES, TEXT_COLUMNS, Dataset
 from bonusbook.sources.inputs import Inputs
 
 DUPLICATE_SAMPLE_SIZE = 10
 INVALID_SAMPLE_SIZE = 5
 
-# The lines of the checklist: its name, the file it points to, its count and the action taken.
-_CHECKLIST = (
-    ("Missing Values", "sales.csv", "missing", "Rows excluded from incentive calculation"),
-    ("Duplicate Rows", "sales.csv", "duplicates", "Duplicates dropped (keep first occurrence)"),
-    ("Negative Sales", "sales.csv", "negative_sales", "Flagged as anomaly, excluded from payout"),
-    ("Invalid Regions", "employees.csv", "invalid_regions", f"Checked against: {'/'.join(REGIONS)}"),
-    ("Invalid Roles", "employees.csv", "invalid_roles", f"Checked against: {'/'.join(ROLES)}"),
-)
+# The lines of the checklist by the issue they count: name, file it points to and action taken.
+_CHECKLIST = {
+    "missing": ("Missing Values", "sales.csv", "Rows excluded from incentive calculation"),
+    "duplicates": ("Duplicate Rows", "sales.csv", "Duplicates dropped (keep first occurrence)"),
+    "negative_sales": ("Negative Sales", "sales.csv", "Flagged as anomaly, excluded from payout"),
+    "invalid_regions": ("Invalid Regions", "employees.csv", f"Checked against: {'/'.join(REGIONS)}"),
+    "invalid_roles": ("Invalid Roles", "employees.csv", f"Checked against: {'/'.join(ROLES)}"),
+}
+_VALUES = (*TEXT_COLUMNS, "amount")
 
 
 def is_negative_sale() -> Column:
     """A negative amount that can be traced to an employee and a month."""
-    return (F.col("sales") < 0) & F.col("emp_id").isNotNull() & F.col("month").isNotNull()
+    return (F.col("sales") < 0) & filled("emp_id", "month")
 
 
 def rule_failures(dataset: Dataset) -> dict[str, Column]:
@@ -47,63 +50,65 @@ def rule_failures(dataset: Dataset) -> dict[str, Column]:
     return {}
 
 
-def _audited(inputs: Inputs) -> Iterator[tuple[Dataset, DataFrame, dict[str, Column]]]:
-    for dataset, rows in inputs:
-        if failures := rule_failures(dataset):
-            yield dataset, rows, failures
+def _counts_by_name(conditions: dict[str, Column]) -> Column:
+    counts = F.array(*map(F.count_if, conditions.values()))
+    return F.map_from_arrays(F.lit(list(conditions)), counts).cast("map<string, bigint>")
 
 
-def failing_rows(rows: DataFrame, failures: dict[str, Column], label: str) -> DataFrame:
-    """Each row once for every condition that is true of it, named in the column ``label``."""
-    names = [F.when(failure, name) for name, failure in failures.items()]
-    return (
-        rows.where(F.coalesce(*names).isNotNull())
-        .withColumn(label, F.explode(F.array(*names)))
-        .where(F.col(label).isNotNull())
-    )
+def cell_counts(inputs: Inputs) -> DataFrame:
+    """Per dataset, its ``missing`` cells by column and its ``invalid`` rows by rule, as maps."""
 
+    def counts(dataset: Dataset, rows: DataFrame) -> DataFrame:
+        nulls = {name: F.col(name).isNull() for name in dataset.columns}
+        return rows.agg(
+            F.lit(dataset.name).alias("dataset"),
+            _counts_by_name(nulls).alias("missing"),
+            _counts_by_name(rule_failures(dataset)).alias("invalid"),
+        )
 
-def _counts_where(rows: DataFrame, conditions: dict[str, Column]) -> DataFrame:
-    return rows.agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
+    return union_all(counts(dataset, rows) for dataset, rows in inputs)
 
 
-def _missing_in(dataset: Dataset, rows: DataFrame) -> DataFrame:
-    counts = _counts_where(rows, {name: F.col(name).isNull() for name in dataset.columns})
-    by_column = F.map_from_arrays(F.lit(list(dataset.columns)), F.array(*dataset.columns))
-    with_nulls = F.map_filter(by_column, lambda _, missing: missing > 0)
-    return counts.select(
-        F.lit(dataset.name).alias("dataset"),
-        F.explode_outer(with_nulls).alias("column_name", "missing"),
-        sum(F.col(name) for name in dataset.columns).alias("total_missing"),
-    ).fillna(0, "missing")
+def missing_profile(cells: DataFrame) -> DataFrame:
+    """Null cells per business column that has any. A dataset without them still gets a line."""
+    with_nulls = F.map_filter("missing", lambda _, count: count > 0)
+    in_all = F.aggregate(F.map_values("missing"), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return cells.select(
+        "dataset",
+        F.explode_outer(with_nulls).alias("column_name", "count"),
+        F.zeroifnull("count").alias("missing"),
+        in_all.alias("total_missing"),
+    ).drop("count")
 
 
-def missing_profile(inputs: Inputs) -> DataFrame:
-    """Null cells per business column that has any. A dataset without them still gets a line."""
-    return union_all(_missing_in(dataset, rows) for dataset, rows in inputs)
+def invalid_counts(cells: DataFrame) -> DataFrame:
+    """The number of offenders of each rule, zero included."""
+    return cells.select(F.explode("invalid").alias("rule", "count"))
 
 
-def copy_groups(inputs: Inputs) -> dict[Dataset, DataFrame]:
-    """Per dataset, the sets of rows that agree in all business columns, with size and first id."""
-    return {
-        dataset: rows.groupBy(*dataset.columns)
-        .agg(F.count("*").alias("n"), F.min(dataset.row_id).alias("first_id"))
-        .where(F.col("n") > 1)
-        for dataset, rows in inputs
-    }
+def copy_groups(inputs: Inputs) -> DataFrame:
+    """The sets of rows that agree in all business columns: their size ``n`` and their first row."""
+
+    def groups(dataset: Dataset, rows: DataFrame) -> DataFrame:
+        first = F.min(dataset.row_id).alias(dataset.row_id)
+        alike = rows.groupBy(*dataset.columns).agg(first, F.count("*").alias("n"))
+        return dataset.in_common_layout(alike.where(F.col("n") > 1), "n")
+
+    return union_all(groups(dataset, rows) for dataset, rows in inputs)
 
 
-def duplicate_counts(groups: dict[Dataset, DataFrame]) -> DataFrame:
+def duplicate_counts(groups: DataFrame) -> DataFrame:
     """Per dataset, the number of rows beyond the first in its :func:`copy_groups`."""
-    extra_rows = F.coalesce(F.sum(F.col("n") - 1), F.lit(0))
-    return union_all(
-        copies.agg(F.lit(dataset.name).alias("dataset"), extra_rows.alias("duplicates"))
-        for dataset, copies in groups.items()
+    names = [dataset.name for dataset in DATASETS]
+    extra_rows = (
+        F.zeroifnull(F.sum(F.when(F.col("dataset") == name, F.col("n") - 1))).alias(name)
+        for name in names
     )
+    return groups.agg(*extra_rows).unpivot([], names, "dataset", "duplicates")
 
 
 def duplicate_sample(
-    inputs: Inputs, groups: dict[Dataset, DataFrame], size: int = DUPLICATE_SAMPLE_SIZE
+    inputs: Inputs, groups: DataFrame, size: int = DUPLICATE_SAMPLE_SIZE
 ) -> DataFrame:
     """Per dataset, the first ``size`` rows that have a copy or are one.
 
@@ -111,84 +116,88 @@ def duplicate_sample(
     """
 
     def sample(dataset: Dataset, rows: DataFrame) -> DataFrame:
-        earliest = groups[dataset].orderBy("first_id").limit(size).select(*dataset.columns)
-        members = join_matching_nulls(rows, F.broadcast(earliest), dataset.columns, "left_semi")
+        earliest = dataset.from_common_layout(groups).orderBy(dataset.row_id).limit(size)
+        members = equi_join(
+            rows, F.broadcast(earliest), dataset.columns, "left_semi", match_nulls=True
+        )
         return top(dataset.in_common_layout(members), ["row_id"], size)
 
     samples = union_all(sample(dataset, rows) for dataset, rows in inputs)
-    return samples.select("dataset", "position", "row_id", *TEXT_COLUMNS, "amount")
+    return samples.select("dataset", "position", "row_id", *_VALUES)
 
 
 def invalid_entries(inputs: Inputs) -> DataFrame:
     """Every raw row with a negative amount or an unknown region, role or month, once per rule."""
     offenders = union_all(
-        failing_rows(rows, failures, "rule").withColumnRenamed(dataset.row_id, "row_id")
-        for dataset, rows, failures in _audited(inputs)
-    )
-    return offenders.select("rule", "row_id", *TEXT_COLUMNS, "sales")
-
-
-def invalid_counts(inputs: Inputs) -> DataFrame:
-    """The number of offenders of each rule, zero included."""
-    return union_all(
-        _counts_where(rows, failures).unpivot([], list(failures), "rule", "count")
-        for _, rows, failures in _audited(inputs)
+        dataset.in_common_layout(once_per_match(rows, failures, "rule"), "rule")
+        for dataset, rows in inputs
+        if (failures := rule_failures(dataset))
     )
+    return offenders.select("rule", "row_id", *TEXT_COLUMNS, F.col("amount").alias("sales"))
 
 
 def invalid_samples(inputs: Inputs, size: int = INVALID_SAMPLE_SIZE) -> DataFrame:
     """The first offenders of each rule as display text, next to the rule's full count."""
 
     def sample(rule: str, offenders: DataFrame) -> DataFrame:
-        return top(offenders, ["row_id"], size).withColumn("rule", F.lit(rule))
+        return top(offenders, ["row_id"], size).select(
+            F.lit(rule.replace("_", " ")).alias("rule"),
+            "position",
+            offenders.agg(F.count("*")).scalar().alias("rule_count"),
+            or_dash("emp_id").alias("emp_id"),
+            or_dash("month").alias("month"),
+            or_dash(F.coalesce(trimmed(F.col("amount"), 2), "region", "role")).alias("shown_value"),
+        )
 
-    samples = union_all(
+    return union_all(
         sample(rule, dataset.in_common_layout(rows.where(failure)))
-        for dataset, rows, failures in _audited(inputs)
-        for rule, failure in failures.items()
+        for dataset, rows in inputs
+        for rule, failure in rule_failures(dataset).items()
     )
-    one_row_per_rule = F.broadcast(invalid_counts(inputs))
-    return samples.join(one_row_per_rule, "rule").select(
-        F.translate("rule", "_", " ").alias("rule"),
-        "position",
-        F.col("count").alias("rule_count"),
-        or_dash("emp_id").alias("emp_id"),
-        or_dash("month").alias("month"),
-        or_dash(F.coalesce(trimmed(F.col("amount"), 2), "region", "role")).alias("shown_value"),
+
+
+def _issue_counts(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lines whose ``count`` adds up, per ``rule``, to the missing, duplicate or invalid entries."""
+    missing = missing_profile(cells).withColumnRenamed("missing", "count")
+    duplicates = groups.withColumn("count", F.col("n") - 1)
+    return union_all(
+        [
+            missing.select(F.lit("missing").alias("rule"), "count"),
+            duplicates.select(F.lit("duplicates").alias("rule"), "count"),
+            invalid_counts(cells),
+        ]
     )
 
 
-def summary(missing: DataFrame, duplicates: DataFrame, invalid: DataFrame) -> DataFrame:
-    """The totals of the missing profile, duplicate counts and invalid counts, and a verdict."""
-    totals = side_by_side(
-        missing.agg(F.sum("missing").alias("total_missing_values")),
-        duplicates.agg(F.sum("duplicates").alias("total_duplicate_rows")),
-        invalid.agg(F.sum("count").alias("total_invalid_entries")),
+def _issues_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+
+def summary(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """The numbers of missing, duplicate and invalid entries in all inputs, and a verdict."""
+    rule = F.col("rule")
+    return _issue_counts(cells, groups).agg(
+        _issues_where(rule == "missing").alias("total_missing_values"),
+        _issues_where(rule == "duplicates").alias("total_duplicate_rows"),
+        _issues_where(~rule.isin("missing", "duplicates")).alias("total_invalid_entries"),
+        F.when(F.sum("count") > 0, "ISSUES FOUND").otherwise("CLEAN").alias("overall_status"),
     )
-    status = F.when(F.greatest(*totals.columns) > 0, "ISSUES FOUND").otherwise("CLEAN")
-    return totals.withColumn("overall_status", status)
 
 
-def checklist(missing: DataFrame, duplicates: DataFrame, invalid: DataFrame) -> DataFrame:
+def checklist(cells: DataFrame, groups: DataFrame) -> DataFrame:
     """Five kinds of problem with their counts and what the payout run does about them.
 
-    It takes the same frames as :func:`summary`. The first two lines count all three datasets.
+    The first two lines count all three datasets.
     """
-    counts = union_all(
-        [
-            missing.select(F.lit("missing").alias("rule"), F.col("missing").alias("count")),
-            duplicates.select(F.lit("duplicates").alias("rule"), F.col("duplicates").alias("count")),
-            invalid,
-        ]
-    )
     lines = [
         F.struct(
             F.lit(position).alias("position"),
             F.lit(name).alias("check_name"),
             F.lit(file_name).alias("dataset"),
-            F.sum(F.when(F.col("rule") == rule, F.col("count"))).alias("issue_count"),
+            _issues_where(F.col("rule") == rule).alias("issue_count"),
             F.lit(action).alias("action_taken"),
         )
-        for position, (name, file_name, rule, action) in enumerate(_CHECKLIST, start=1)
+        for position, (rule, (name, file_name, action)) in enumerate(_CHECKLIST.items(), start=1)
     ]
-    return counts.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    listed = _issue_counts(cells, groups).agg(F.array(*lines).alias("lines"))
+    return listed.select(F.inline("lines"))

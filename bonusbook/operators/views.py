@@ -1,204 +1,97 @@
-"""The two views for SQL users and the standing reports over them.
+"""The two views for SQL users.
 
 The views answer differently from the ledger on purpose: they pay every valid sale rather than the
-first of its month, leave out unknown employees, round halves away from zero, and follow SQL in
-letting nulls form groups and in summing only nulls to null.
+first of its month, leave out unknown employees and round halves away from zero.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.functions.money import MONEY, cents, total
-from bonusbook.operators import ledger
+from bonusbook.operators import ledger, pricing
 from bonusbook.operators.cleaning import valid_amounts
-from bonusbook.operators.incentives import TOP_COUNT
-from bonusbook.plans.combine import union_all
-from bonusbook.rules import MONTHS, Rules
-from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
+from bonusbook.operators.pairing import join_employees, join_targets, with_master_rows
+from bonusbook.rules import Rules
+from bonusbook.sources.datasets import EMPLOYEE_COLUMNS, EMPLOYEE_MONTH, SALES
 from bonusbook.sources.inputs import Inputs
 
 PAYOUT_VIEW = "v_incentive_calc"
 RECONCILIATION_VIEW = "v_reconciliation"
 
 
-def _matched_sales(inputs: Inputs) -> DataFrame:
-    return ledger.join_targets(valid_amounts(inputs.sales), inputs, inputs.hot_in_sales)
+def payable_sales(inputs: Inputs) -> DataFrame:
+    """Every valid sale, repeats included, with every target of its employee and month."""
+    sales = valid_amounts(SALES.own_columns(inputs.sales))
+    return join_targets(sales, inputs, [inputs.sales_load])
+
+
+def priced(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add the bonus and its variance. The variance is rounded once, from the exact amounts."""
+    expected = pricing.exact_expected_payout(rules)
+    return pricing.with_bonus(rows, rules, F.round).withColumns(
+        {
+            "expected_payout": cents(expected, F.round),
+            "variance": cents(pricing.exact_payout(rules) - expected, F.round),
+        }
+    )
 
 
-def star_join(inputs: Inputs) -> DataFrame:
-    """Every valid sale with every target of its month and every master row of its employee."""
-    hot = inputs.hot_in_sales | inputs.hot_in_targets
-    joined = ledger.join_employees(_matched_sales(inputs), inputs, hot, "inner")
-    return joined.select(*EMPLOYEE_COLUMNS, "month", "sales", "target")
+def view_rows(inputs: Inputs, rules: Rules) -> DataFrame:
+    """The rows behind both views: the payable sales with every master row of their employee."""
+    loads = [inputs.sales_load, inputs.target_load]
+    return priced(join_employees(payable_sales(inputs), inputs, loads, "inner"), rules)
 
 
-def payout_view(star: DataFrame, rules: Rules) -> DataFrame:
-    """The rate and the bonus of every row of :func:`star_join`."""
-    return ledger.with_bonus(star, rules, F.round).drop("hit_target")
+def employee_totals(inputs: Inputs, rules: Rules) -> DataFrame:
+    """The totals of the :func:`view_rows` per id, name, region and role."""
+    return ledger.totals_by_employee(priced(payable_sales(inputs), rules), inputs, "inner")
 
 
-def reconciliation_view(star: DataFrame, rules: Rules) -> DataFrame:
-    """Actual and expected bonus of every row. The variance is rounded once, from exact amounts."""
-    actual, expected = ledger.exact_payout(rules), ledger.exact_expected_payout(rules)
-    return star.select(
+def publish(rows: DataFrame) -> None:
+    """Register both views over the :func:`view_rows` with the session, replacing earlier ones."""
+    payouts = rows.select(*EMPLOYEE_COLUMNS, "month", "sales", "target", "bonus_pct", "payout")
+    payouts.createOrReplaceTempView(PAYOUT_VIEW)
+    reconciliation = rows.select(
         *EMPLOYEE_COLUMNS,
         "month",
         F.col("sales").alias("actual_sales"),
         F.col("target").alias("target_sales"),
-        cents(actual, F.round).alias("actual_payout"),
-        cents(expected, F.round).alias("expected_payout"),
-        cents(actual - expected, F.round).alias("variance"),
+        F.col("payout").alias("actual_payout"),
+        "expected_payout",
+        "variance",
     )
-
-
-def publish(star: DataFrame, rules: Rules) -> dict[str, DataFrame]:
-    """Register both views with the session, replacing earlier ones, and return them by name."""
-    views = {
-        PAYOUT_VIEW: payout_view(star, rules),
-        RECONCILIATION_VIEW: reconciliation_view(star, rules),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
-
-
-@dataclass(frozen=True)
-class StandingReport:
-    """Spark SQL over the views, which it names in braces, and its column of actual payouts."""
-
-    name: str
-    payout_column: str
-    sql: str
-
-    def run(self, views: dict[str, DataFrame]) -> DataFrame:
-        """The report over the frames that :func:`publish` returned."""
-        return views[PAYOUT_VIEW].sparkSession.sql(self.sql, **views)
-
-
-# Other spellings have position 0, so they come before the calendar months.
-_MONTH_POSITION = f"row_number() OVER (ORDER BY array_position(array{MONTHS}, month), month)"
-# The mean is a sum over a count because avg() would round to five places before round() does.
-_PAYOUT_FIGURES = f"""
-    CAST(sum(sales) AS {MONEY}) AS total_sales,
-    CAST(sum(target) AS {MONEY}) AS total_target,
-    CAST(sum(payout) AS {MONEY}) AS total_payout,
-    double(round(sum(bigint(bonus_pct * 10)) * 0.1 / count(*), 1)) AS avg_bonus_pct
-"""
-
-PAYOUT_BY_EMPLOYEE = StandingReport(
-    "sql_payout_by_employee",
-    "total_payout",
-    f"""
-    SELECT emp_id, name, role, region, {_PAYOUT_FIGURES}
-    FROM {{v_incentive_calc}}
-    GROUP BY ALL
-    ORDER BY total_payout DESC, emp_id, name, role, region
-    """,
-)
-PAYOUT_BY_REGION = StandingReport(
-    "sql_payout_by_region",
-    "total_payout",
-    f"""
-    SELECT region, count(DISTINCT emp_id) AS headcount, {_PAYOUT_FIGURES},
-           row_number() OVER (ORDER BY sum(payout) DESC, region) AS position
-    FROM {{v_incentive_calc}}
-    GROUP BY region
-    ORDER BY position
-    """,
-)
-PAYOUT_BY_MONTH = StandingReport(
-    "sql_payout_by_month",
-    "monthly_payout",
-    f"""
-    SELECT month, CAST(sum(payout) AS {MONEY}) AS monthly_payout, count(*) AS employees_paid,
-           {_MONTH_POSITION} AS position
-    FROM {{v_incentive_calc}}
-    GROUP BY month
-    ORDER BY position
-    """,
-)
-TOP_PERFORMERS = StandingReport(
-    "sql_top_performers",
-    "total_payout",
-    f"""
-    WITH best AS (
-        SELECT emp_id, name, role, region, CAST(sum(payout) AS {MONEY}) AS total_payout
-        FROM {{v_incentive_calc}}
-        GROUP BY ALL
-        ORDER BY total_payout DESC, emp_id, name, role, region
-        LIMIT {TOP_COUNT}
-    )
-    SELECT row_number() OVER (ORDER BY total_payout DESC, emp_id, name, role, region) AS position, *
-    FROM best
-    ORDER BY position
-    """,
-)
-RECON_BY_EMPLOYEE = StandingReport(
-    "sql_recon_by_employee",
-    "total_actual_payout",
-    f"""
-    WITH years AS (
-        SELECT emp_id, name, role, region,
-               CAST(sum(actual_payout) AS {MONEY}) AS total_actual_payout,
-               CAST(sum(expected_payout) AS {MONEY}) AS total_expected_payout,
-               CAST(sum(variance) AS {MONEY}) AS total_variance
-        FROM {{v_reconciliation}}
-        GROUP BY ALL
-    )
-    SELECT *,
-           double(round(try_divide(total_variance, total_expected_payout), 3) * 100) AS variance_pct
-    FROM years
-    ORDER BY abs(total_variance) DESC NULLS LAST, emp_id, name, role, region
-    """,
-)
-RECON_BY_MONTH = StandingReport(
-    "sql_recon_by_month",
-    "total_actual",
-    f"""
-    SELECT month,
-           CAST(sum(actual_payout) AS {MONEY}) AS total_actual,
-           CAST(sum(expected_payout) AS {MONEY}) AS total_expected,
-           CAST(sum(variance) AS {MONEY}) AS total_variance,
-           {_MONTH_POSITION} AS position
-    FROM {{v_reconciliation}}
-    GROUP BY month
-    ORDER BY position
-    """,
-)
-STANDING_REPORTS = (
-    PAYOUT_BY_EMPLOYEE,
-    PAYOUT_BY_REGION,
-    PAYOUT_BY_MONTH,
-    TOP_PERFORMERS,
-    RECON_BY_EMPLOYEE,
-    RECON_BY_MONTH,
-)
+    reconciliation.createOrReplaceTempView(RECONCILIATION_VIEW)
 
 
 def ledger_view_gap(inputs: Inputs, rules: Rules) -> DataFrame:
-    """The employee ids for which the ledger and the payout view differ in rows or in money."""
+    """The employee ids for which the ledger and the payout view differ in rows or in money.
 
-    def per_id(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("emp_id").agg(
-            F.count("*").alias(f"{side}_rows"), total("payout").alias(f"{side}_payout")
-        )
-
-    def if_known(name: str) -> Column:
-        return F.when(F.col("emp_row").isNotNull(), F.col(name))
-
-    in_ledger = per_id(ledger.paid_sales(inputs, rules), "ledger")
-    in_view = per_id(payout_view(_matched_sales(inputs), rules), "view")
-    both = (
-        ledger.join_employees(union_all([in_ledger, in_view]), inputs)
-        .groupBy("emp_id")
+    One join serves both: of a target's sales, the ledger pays the first and the view pays all.
+    """
+    per_target = (
+        join_targets(inputs.sales, inputs, [inputs.sales_load])
+        .groupBy(*EMPLOYEE_MONTH, "target_id")
         .agg(
-            F.zeroifnull(F.sum("ledger_rows")).alias("ledger_rows"),
-            F.zeroifnull(F.sum(if_known("view_rows"))).alias("view_rows"),
-            total("ledger_payout").alias("ledger_payout"),
-            total(if_known("view_payout")).alias("view_payout"),
+            F.min_by(pricing.payout_if_valid(rules), "sale_id").alias("ledger_payout"),
+            F.count_if(F.col("sales") >= 0).alias("view_rows"),
+            total(pricing.payout_if_valid(rules, F.round)).alias("view_payout"),
         )
-        .withColumn("gap", (F.col("view_payout") - F.col("ledger_payout")).cast(MONEY))
     )
-    return both.where((F.col("gap") != 0) | (F.col("ledger_rows") != F.col("view_rows")))
+    per_id = per_target.groupBy("emp_id").agg(
+        F.count("ledger_payout").alias("ledger_rows"),
+        F.sum("view_rows").alias("view_rows"),
+        total("ledger_payout").alias("ledger_payout"),
+        total("view_payout").alias("view_payout"),
+    )
+    # Both repeat a row for each master row, but only the ledger keeps one that has none.
+    in_view = F.col("master_rows")
+    in_ledger = F.greatest(in_view, F.lit(1))
+    both = with_master_rows(per_id, inputs.employees).select(
+        "emp_id",
+        (F.col("ledger_rows") * in_ledger).alias("ledger_rows"),
+        (F.col("view_rows") * in_view).alias("view_rows"),
+        (F.col("ledger_payout") * in_ledger).cast(MONEY).alias("ledger_payout"),
+        (F.col("view_payout") * in_view).cast(MONEY).alias("view_payout"),
+    )
+    gaps = both.withColumn("gap", (F.col("view_payout") - F.col("ledger_payout")).cast(MONEY))
+    return gaps.where((F.col("gap") != 0) | (F.col("ledger_rows") != F.col("view_rows")))

@@ -2,60 +2,65 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from bonusbook.functions.conditions import filled
 from bonusbook.functions.money import MONEY, ceil_divide, cents, fraction, total
 from bonusbook.rules import Rules
 
 BUDGET_PCT = Decimal("90")
-MOST_PLANS = 1_000
+MOST_PLANS = 500
 
-_PERCENT = Decimal("0.01")
 _BASIS_POINTS = 10_000
+_PLAN_RESULTS = f"array<struct<plan_id bigint, plan_name string, rows_above bigint, paid {MONEY}>>"
+
+
+def _under_plan(plan: Row) -> Column:
+    """An aggregate with what a group of ledger rows comes to under one plan."""
+    above = F.col("sales") > F.col("target") * fraction(plan.threshold_pct)
+    rate = F.when(above, fraction(plan.above_pct)).otherwise(fraction(plan.base_pct))
+    paid = total(cents(F.col("sales") * rate))
+    return F.struct(F.lit(plan.plan_id), F.lit(plan.plan_name), F.count_if(above), paid)
 
 
 def plan_costs(entries: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per candidate plan and region: its cost, the change, and who gains or loses over the year."""
+    """Per candidate plan and region: its cost, the change, and who gains or loses over the year.
+
+    The hand-kept plans become columns of one aggregate, so no ledger row is repeated.
+    """
     listed = plans.take(MOST_PLANS + 1)
     if len(listed) > MOST_PLANS:
         raise ValueError(f"Price at most {MOST_PLANS} plans in one run.")
-    terms = F.array(
-        *(F.struct(*(F.lit(value).alias(name) for name, value in plan.asDict().items())) for plan in listed)
-    ).cast(f"array<{plans.schema.simpleString()}>")
-    above = F.col("sales") > F.col("target") * F.col("threshold_pct") * _PERCENT
-    rate = F.when(above, F.col("above_pct")).otherwise(F.col("base_pct")) * _PERCENT
-    years = (
-        entries.select("emp_id", "region", "sales", "target", "payout", F.inline(terms))
-        .groupBy("plan_id", "plan_name", "region", "emp_id")
+    years = entries.groupBy("emp_id", "region").agg(
+        total("payout").alias("payout"),
+        F.array(*map(_under_plan, listed)).cast(_PLAN_RESULTS).alias("plans"),
+    )
+    change = F.col("paid") - F.col("payout")
+    return (
+        years.select("region", "payout", F.inline("plans"))
+        .groupBy("plan_id", "plan_name", "region")
         .agg(
-            F.count_if(above).alias("rows_above"),
-            total(cents(F.col("sales") * rate)).alias("plan_payout"),
-            total("payout").alias("payout"),
+            F.sum("rows_above").alias("rows_above"),
+            total("paid").alias("plan_payout"),
+            total(change).alias("cost_change"),
+            F.count_if(change > 0).alias("winners"),
+            F.count_if(change < 0).alias("losers"),
         )
     )
-    change = F.col("plan_payout") - F.col("payout")
-    return years.groupBy("plan_id", "plan_name", "region").agg(
-        F.sum("rows_above").alias("rows_above"),
-        total("plan_payout").alias("plan_payout"),
-        total(change).alias("cost_change"),
-        F.count_if(change > 0).alias("winners"),
-        F.count_if(change < 0).alias("losers"),
-    )
 
 
-def target_uplift(entries: DataFrame, rules: Rules, budget_pct: Decimal = BUDGET_PCT) -> DataFrame:
-    """Per region, the least rise of all targets, up to 100%, that brings its cost within budget.
+def _savings_by_uplift(entries: DataFrame, rules: Rules) -> DataFrame:
+    """Per region and ``uplift_bp``, the rows that drop to the base rate exactly there.
 
-    No search is needed: each row above target drops to the base rate at one known uplift. The
-    savings are summed per uplift, which leaves at most 10,001 rows of a region to accumulate.
+    Rows that never drop are listed under an uplift of 0.
     """
     sales, target = F.col("sales"), F.col("target")
     can_drop = (sales > target) & (sales <= target * 2)
     drops_at = F.when(can_drop, ceil_divide((sales - target) * _BASIS_POINTS, target)).otherwise(0)
     saving = F.when(can_drop, F.col("payout") - cents(sales * fraction(rules.base_pct)))
-    steps = (
-        entries.where(F.col("region").isNotNull())
+    return (
+        entries.where(filled("region"))
         .groupBy("region", drops_at.cast("int").alias("uplift_bp"))
         .agg(
             total("payout").alias("payout"),
@@ -63,17 +68,30 @@ def target_uplift(entries: DataFrame, rules: Rules, budget_pct: Decimal = BUDGET
             F.count_if(can_drop).alias("dropped"),
         )
     )
+
+
+def target_uplift(entries: DataFrame, rules: Rules, budget_pct: Decimal = BUDGET_PCT) -> DataFrame:
+    """Per region, the least rise of all targets, up to 100%, that brings its cost within budget.
+
+    No search is needed: each row above target drops to the base rate at one known uplift. The
+    savings are summed per uplift, which leaves at most 10,001 rows of a region to accumulate.
+    """
     region = Window.partitionBy("region")
     so_far = region.orderBy("uplift_bp")
-    current = F.col("current_payout")
-    curve = steps.withColumn("current_payout", F.sum("payout").over(region).cast(MONEY)).withColumns(
-        {
-            "budget": cents(current * fraction(Decimal(str(budget_pct)))),
-            "new_payout": (current - F.sum("saving").over(so_far)).cast(MONEY),
-            "rows_demoted": F.sum("dropped").over(so_far),
-        }
+    current, budget = F.col("current_payout"), F.col("budget")
+    curve = (
+        _savings_by_uplift(entries, rules)
+        .withColumn("current_payout", F.sum("payout").over(region).cast(MONEY))
+        .withColumn("budget", cents(current * fraction(Decimal(str(budget_pct)))))
+        .withColumn("new_payout", (current - F.sum("saving").over(so_far)).cast(MONEY))
+        .withColumn("rows_demoted", F.sum("dropped").over(so_far))
+    )
+    as_it_is = F.struct(
+        F.lit(0).alias("uplift_bp"),
+        current.alias("new_payout"),
+        F.lit(0).cast("bigint").alias("rows_demoted"),
     )
-    suffices = F.col("new_payout") <= F.col("budget")
-    least = F.min(F.when(suffices, F.struct("uplift_bp", "new_payout", "rows_demoted")))
-    regions = curve.groupBy("region", "current_payout", "budget").agg(least.alias("least"))
-    return regions.select("region", "current_payout", "budget", "least.*")
+    raised = F.struct("uplift_bp", "new_payout", "rows_demoted")
+    sufficient = F.when(current <= budget, as_it_is).when(F.col("new_payout") <= budget, raised)
+    regions = curve.groupBy("region", current, budget).agg(F.min(sufficient).alias("least"))
+    return regions.select("region", current, budget, "least.*")

@@ -1,11 +1,13 @@
-"""Putting several frames into one."""
+"""Putting several frames, or several findings about one frame, into one."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bonusbook.functions.conditions import any_of
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by name. A column that a frame lacks is null in its rows."""
@@ -16,3 +18,16 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames, whose column names all differ."""
     rows = union_all(summaries)
     return rows.agg(*(F.first(name, ignorenulls=True).alias(name) for name in rows.columns))
+
+
+def once_per_match(rows: DataFrame, conditions: Mapping[str, Column], label: str) -> DataFrame:
+    """Each row once for every condition that is true of it, named in the column ``label``.
+
+    However many conditions there are, the rows are read only once.
+    """
+    names = [F.when(condition, name) for name, condition in conditions.items()]
+    return (
+        rows.where(any_of(conditions.values()))
+        .withColumn(label, F.explode(F.array(*names)))
+        .where(F.col(label).isNotNull())
+    )

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,7 +22,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     return [action.result() for action in running]
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many ways a large group should be split to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Share an action among threads: the first to call runs it, and the others wait for that."""
+    lock, remembered = Lock(), cache(action)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared

@@ -1,25 +1,38 @@
-"""Positions and neighbours in an order that spans more rows than one task can hold."""
+"""Positions and neighbours in an order that may span more rows than one task can hold."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bonusbook.plans.skew import HotKeys
+from bonusbook.plans.sizing import is_small
+from bonusbook.plans.skew import KeyLoad, Salt
 from bonusbook.plans.staging import staged
 
 Order = Sequence[Column | str]
 
 
-def with_position(summary: DataFrame, order: Order) -> DataFrame:
-    """Number and sort the few lines of a summary. For rows of any count see :func:`numbered`."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return summary.withColumn("position", position).orderBy("position")
+def _position_among_few(order: Order) -> Column:
+    return F.row_number().over(Window.orderBy(*order)).alias("position")
 
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``. Each task passes on only its own best."""
-    return with_position(rows.orderBy(*order).limit(count), order).select("position", *rows.columns)
+    best = rows.orderBy(*order).limit(count)
+    return best.select(_position_among_few(order), "*").orderBy("position")
+
+
+def with_position(summary: DataFrame, order: Order) -> DataFrame:
+    """Number and sort the lines of a summary.
+
+    Every misspelt region or month is a line of its own, so the summary is measured before it is
+    given to a single task.
+    """
+    lines = staged(summary)
+    if is_small(lines):
+        return lines.coalesce(1).select("*", _position_among_few(order)).orderBy("position")
+    placed = numbered(lines, order, "position")
+    return placed.withColumn("position", F.col("position").cast("int")).orderBy("position")
 
 
 def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -44,7 +57,7 @@ def numbered_by_slice(rows: DataFrame, slice_id: Column, name: str) -> DataFrame
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Order, value: str, name: str, hot: HotKeys
+    rows: DataFrame, key: str, order: Order, value: str, name: str, loads: Sequence[KeyLoad]
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the preceding row with the same non-null ``key``.
 
@@ -52,9 +65,10 @@ def with_previous(
     instead, and each is joined to the number before its own.
     """
     preceding = F.lag(value).over(Window.partitionBy(key).orderBy(*order))
-    if not hot:
+    salt = Salt.of([key], loads)
+    if not salt:
         return rows.withColumn(name, preceding)
-    queue = numbered(rows.where(hot.holds(key)), [key, *order], "_place")
+    queue = numbered(rows.where(salt.is_hot()), [key, *order], "_place")
     handed_on = queue.select(key, (F.col("_place") + 1).alias("_place"), F.col(value).alias(name))
     hot_rows = queue.join(handed_on, [key, "_place"], "left").drop("_place")
-    return rows.where(~hot.holds(key)).withColumn(name, preceding).unionByName(hot_rows)
+    return rows.where(~salt.is_hot()).withColumn(name, preceding).unionByName(hot_rows)

@@ -1,116 +1,127 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Finding the keys that hold too many rows for one task.
 
-Whether a key counts as hot only decides where its rows are joined, never what comes out.
+Whether a key counts as hot only decides where its rows are processed, never what comes out.
 """
 
-from __future__ import annotations
-
+import logging
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.plans.concurrency import task_count
+from bonusbook.functions.conditions import filled
+from bonusbook.plans.sizing import is_small, task_count
+from bonusbook.settings import HOT_KEY_ROWS
 
-HOT_ROWS_SETTING = "spark.bonusbook.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+_log = logging.getLogger(__name__)
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_TYPICAL_ROW_BYTES = 40
+# Any key beyond these holds under a thousandth of the rows and takes the ordinary path.
 _MOST_HOT_KEYS = 1_000
+# Shares land on tasks at random, so many small ones spread more evenly than a few large ones.
+_SHARES_PER_TASK_LOAD = 8
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """Key values with too many rows for one task, and the columns that tell those rows apart."""
+class HotKey(NamedTuple):
+    """The hash of a hot value of ``columns``, and the number of shares its rows should form."""
 
-    values: frozenset[str | None] = frozenset()
-    row_id: tuple[str, ...] = ()
+    columns: tuple[str, ...]
+    digest: int
+    has_null: bool
+    shares: int
 
-    def __bool__(self) -> bool:
-        return bool(self.values)
 
-    def __or__(self, other: HotKeys) -> HotKeys:
-        """The hot keys of the join of two tables."""
-        return HotKeys(self.values | other.values, self.row_id + other.row_id)
+@dataclass(frozen=True, eq=False)
+class KeyLoad:
+    """How a table's rows are spread over its keys. It is sampled when a plan first needs to know.
 
-    def holds(self, key: str) -> Column:
-        """Whether a row's ``key`` is hot; never null."""
-        named = sorted(self.values - {None})
-        return F.when(F.col(key).isNull(), None in self.values).otherwise(F.col(key).isin(named))
+    Attributes:
+        rows: the table.
+        key: the columns that it is joined on. Every leading part of them is a key too.
+        row_id: the columns that tell the rows of one key apart.
+    """
 
+    rows: DataFrame
+    key: Sequence[str]
+    row_id: Sequence[str]
+
+    @cached_property
+    def hot_keys(self) -> list[HotKey]:
+        """The keys with at least ``HOT_KEY_ROWS`` rows, going by a sample of the key columns."""
+        if is_small(self.rows):
+            return []
+        spark = self.rows.sparkSession
+        hot_rows = HOT_KEY_ROWS.of(spark)
+        hot_count = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+        keys = [tuple(self.key[: last + 1]) for last in range(len(self.key))]
+        hashed = (
+            F.struct(F.xxhash64(*key).alias("digest"), (~filled(*key)).alias("has_null"))
+            for key in keys
+        )
+        hottest = (
+            self.rows.select(*self.key)
+            .sample(hot_count / hot_rows, seed=0)
+            .select(F.posexplode(F.array(*hashed)).alias("key_no", "value"))
+            .groupBy("key_no", "value.digest", "value.has_null")
+            .count()
+            .where(F.col("count") >= hot_count)
+            .orderBy(F.desc("count"))
+            .take(_MOST_HOT_KEYS * len(keys))
+        )
+        _log.info("Found %d hot values of %s in rows with %s", len(hottest), self.key, self.row_id)
+        tasks = task_count(spark)
+
+        def shares(count: int) -> int:
+            return math.ceil(min(count / hot_count, tasks) * _SHARES_PER_TASK_LOAD)
+
+        return [
+            HotKey(keys[key_no], digest, has_null, shares(count))
+            for key_no, digest, has_null, count in hottest
+        ]
 
-NO_HOT_KEYS = HotKeys()
 
+@dataclass(frozen=True)
+class Salt:
+    """Deals the rows of each hot key out into shares. It is false if no key is hot."""
+
+    key: tuple[str, ...]
+    row_id: tuple[str, ...]
+    shares: dict[int, int]
+
+    @classmethod
+    def of(cls, key: Sequence[str], loads: Sequence[KeyLoad], *, nulls: bool = False) -> "Salt":
+        """The salt for rows that were joined together from the tables behind ``loads``.
+
+        Keys with a null part are only spread if ``nulls`` says that their rows get shuffled.
+        """
+        shares: dict[int, int] = {}
+        row_id: set[str] = set()
+        for load in loads:
+            for hot in load.hot_keys:
+                if hot.columns == tuple(key) and (nulls or not hot.has_null):
+                    shares[hot.digest] = max(hot.shares, shares.get(hot.digest, 1))
+                    row_id.update(load.row_id)
+        return cls(tuple(key), tuple(sorted(row_id)), shares)
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a frame's size, which for a table is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    def __bool__(self) -> bool:
+        return bool(self.shares)
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot; never null."""
+        return F.xxhash64(*self.key).isin(*self.shares)
 
-def find_hot_keys(rows: DataFrame, key: str, row_id: Sequence[str]) -> HotKeys:
-    """Spot the hot values of ``key`` from a sample of that one column.
+    def own_share(self) -> Column:
+        """A row's share. It follows from the row's id, so a task that is run again agrees."""
+        return F.pmod(F.hash(*self.row_id), self._share_count())
 
-    A table that is light work for a single task is not even sampled. The thousand largest keys
-    are enough to salt, since any other holds under a thousandth of the rows.
-    """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if estimated_bytes(rows) < hot_rows * _TYPICAL_ROW_BYTES:
-        return NO_HOT_KEYS
-    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= hot_rows * share).orderBy(F.desc("count"))
-    return HotKeys(frozenset(row[key] for row in hottest.take(_MOST_HOT_KEYS)), tuple(row_id))
-
-
-def join_matching_nulls(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join in which null equals null, as it does when grouping."""
-    twins = {name: f"_right_{name}" for name in on}
-    condition = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
-
-
-def _with_salt(rows: DataFrame, key: str, spread: HotKeys, repeat: HotKeys) -> DataFrame:
-    """Give rows of ``spread`` one salt each, rows of ``repeat`` every salt and the rest salt 0."""
-    count = task_count(rows.sparkSession)
-    salts = F.array(F.lit(0))
-    if repeat:
-        salts = F.when(repeat.holds(key), F.sequence(F.lit(0), F.lit(count - 1))).otherwise(salts)
-    if spread:
-        own = F.pmod(F.xxhash64(*spread.row_id), F.lit(count)).cast("int")
-        salts = F.when(spread.holds(key), F.array(own)).otherwise(salts)
-    return rows.withColumn("_salt", F.explode(salts))
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    hot_left: HotKeys = NO_HOT_KEYS,
-    hot_right: HotKeys = NO_HOT_KEYS,
-    match_nulls: bool = False,
-) -> DataFrame:
-    """An inner or left equi-join that spreads each hot value of ``on[0]`` over all tasks.
-
-    The rows of a hot key are dealt out by their ids and their partners are sent to every share.
-    Without hot keys this is a plain join. A left join can take ``hot_right`` only on a single
-    column, where a key that is hot on the right is sure to find a partner.
-    """
-    if how not in ("inner", "left") or (how == "left" and hot_right and len(on) > 1):
-        raise ValueError(f"Cannot salt a {how} join on {list(on)}.")
-    join = join_matching_nulls if match_nulls else DataFrame.join
-    if not hot_left and not hot_right:
-        return join(left, right, list(on), how)
-
-    key = on[0]
-    hot_right = replace(hot_right, values=hot_right.values - hot_left.values - {None})
-    left = _with_salt(left, key, spread=hot_left, repeat=hot_right)
-    right = _with_salt(right, key, spread=hot_right, repeat=hot_left)
-    joined = join(left, right.withColumn("_paired", F.lit(True)), [*on, "_salt"], how)
-    spare_repeat = F.col("_paired").isNull() & hot_right.holds(key)
-    return joined.where(~spare_repeat).drop("_salt", "_paired")
+    def every_share(self) -> Column:
+        """Repeats a row once for each share of its key."""
+        return F.explode(F.sequence(F.lit(0), self._share_count() - 1))
+
+    def _share_count(self) -> Column:
+        counts = F.map_from_arrays(F.lit(list(self.shares)), F.lit(list(self.shares.values())))
+        return F.when(self.is_hot(), counts[F.xxhash64(*self.key)]).otherwise(1)

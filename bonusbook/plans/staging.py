@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,6 @@ from bonusbook.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a temporary one."""
@@ -20,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="bonusbook-"))
     return context.getCheckpointDir()
@@ -34,8 +32,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a Parquet table in the shared folder.
 
-    The table outlives any executor, and its readers scan only the columns they use. It is removed
-    when the application ends.
+    The table outlives any executor, its size is known, and its readers scan only the columns
+    they use. It is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
@@ -45,16 +43,9 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def caching() -> Iterator[Keep]:
-    """Give a function that caches frames until the block ends, for jobs with several writes."""
-    kept: list[DataFrame] = []
-
-    def keep(rows: DataFrame) -> DataFrame:
-        kept.append(rows)
-        return rows.persist()
-
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors until the block ends. What gets lost is computed again."""
     try:
-        yield keep
+        yield rows.persist()
     finally:
-        for rows in reversed(kept):
-            rows.unpersist()
+        rows.unpersist()

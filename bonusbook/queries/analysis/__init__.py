@@ -17,7 +17,7 @@ def _entries(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
 
 def payout_cube(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bonus cost and variance by region, role and month, with all subtotals."""
-    return breakdowns.cube(_entries(spark, data_dir, rules))
+    return breakdowns.cube(read_inputs(spark, data_dir), rules)
 
 
 def payout_statements(
@@ -35,7 +35,7 @@ def payout_by_assignment(
 ) -> DataFrame:
     """Bonus cost charged to the region and role that each employee held in that month."""
     changes = read_table(spark, data_dir, "employee_changes")
-    return breakdowns.by_assignment(_entries(spark, data_dir, rules), changes, year)
+    return breakdowns.by_assignment(read_inputs(spark, data_dir), changes, rules, year)
 
 
 def attainment_histogram(
@@ -48,7 +48,7 @@ def attainment_histogram(
 def peer_rank(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every employee's annual bonus ranked within the role, and within region and role."""
     totals = ledger.employee_totals(read_inputs(spark, data_dir), rules)
-    return ranking.peer_ranks(ledger.identified(totals))
+    return ranking.peer_ranks(ledger.listed_employees(totals))
 
 
 def plan_costs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

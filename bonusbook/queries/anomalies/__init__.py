@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bonusbook.operators import anomalies, display, ledger, scores
+from bonusbook.operators import anomalies, display, ledger, pricing, scores
 from bonusbook.operators.anomalies import FLAG_COLUMNS, FLAGGED_VALUES
 from bonusbook.operators.ledger import ENTRY_ID
 from bonusbook.plans.staging import staged
@@ -15,11 +15,6 @@ def _staged_payouts(inputs: Inputs, rules: Rules) -> DataFrame:
     return staged(entries.select(*ENTRY_ID, "emp_id", "role", "month", "payout"))
 
 
-def _history(inputs: Inputs, rules: Rules) -> DataFrame:
-    entries = ledger.entries(inputs, rules).select(*ENTRY_ID, *FLAGGED_VALUES)
-    return scores.with_previous_payout(entries, inputs)
-
-
 def group_zscore(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every payout scored against the payouts of the same role."""
     return scores.with_zscore(_staged_payouts(read_inputs(spark, data_dir), rules))
@@ -27,9 +22,7 @@ def group_zscore(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
 
 def period_change(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every payout's relative change from the employee's previous paid month."""
-    change = scores.payout_change().cast("double").alias("mom_change")
-    history = _history(read_inputs(spark, data_dir), rules)
-    return history.select(*ENTRY_ID, "emp_id", "month", "payout", "prev_payout", change)
+    return scores.period_changes(anomalies.payout_history(read_inputs(spark, data_dir), rules))
 
 
 def payout_outliers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -40,21 +33,20 @@ def payout_outliers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 
 def mom_spikes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Flags on payouts that jump from the employee's previous paid month."""
-    history = _history(read_inputs(spark, data_dir), rules)
+    history = anomalies.payout_history(read_inputs(spark, data_dir), rules)
     return anomalies.mom_spikes(history, rules).select(*FLAG_COLUMNS)
 
 
 def quality_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags on raw sales whose amount is missing or negative."""
-    inputs = read_inputs(spark, data_dir)
-    flags = anomalies.missing_sales(inputs).unionByName(anomalies.negative_sales(inputs))
-    return flags.select(*FLAG_COLUMNS)
+    return anomalies.bad_amounts(read_inputs(spark, data_dir)).select(*FLAG_COLUMNS)
 
 
 def anomaly_feed(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All flags in one feed: outliers, spikes, missing amounts and negative amounts."""
     inputs = read_inputs(spark, data_dir)
-    return anomalies.feed(anomalies.all_flags(staged(_history(inputs, rules)), inputs, rules))
+    history = staged(anomalies.payout_history(inputs, rules))
+    return anomalies.feed(staged(anomalies.all_flags(history, inputs, rules)))
 
 
 def display_anomaly_table(
@@ -69,9 +61,9 @@ def anomaly_watchlist(
 ) -> DataFrame:
     """The flagged employees with their flag counts, annual payout and variance."""
     inputs = read_inputs(spark, data_dir)
-    history = staged(_history(inputs, rules))
+    history = staged(anomalies.payout_history(inputs, rules))
     flags = anomalies.all_flags(history, inputs, rules)
-    return anomalies.watchlist(flags, ledger.with_variance(history, rules))
+    return anomalies.watchlist(flags, pricing.with_variance(history, rules))
 
 
 def clipped_outliers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -16,7 +16,7 @@ EXAMPLE_SEARCHES = ("aE", "OUTH", "e10", "É", "%", "")
 
 def _employee_years(spark: SparkSession, data_dir: str, rules: Rules, *figures: str) -> DataFrame:
     totals = ledger.employee_totals(read_inputs(spark, data_dir), rules)
-    return ledger.identified(totals).select(*EMPLOYEE_COLUMNS, *figures)
+    return ledger.listed_employees(totals).select(*EMPLOYEE_COLUMNS, *figures)
 
 
 def search_employees(

@@ -1,31 +1,34 @@
 """DuckDB SQL that states what a query returns, independently of how Spark computes it.
 
-Each file in ``sql`` holds one SELECT over the raw tables. A line such as ``-- uses: ledger`` names
-other files whose results it reads as tables.
+Each ``.sql`` file lies beside its query and holds one SELECT over the raw tables. A line such as
+``-- uses: ledger`` names other files whose results it reads as tables.
 """
 
-from importlib import resources
+from functools import cache
+from pathlib import Path
 
 _USES = "-- uses:"
 
 
-def _text(name: str) -> str:
-    return resources.files(__package__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
+@cache
+def _statements() -> dict[str, str]:
+    files = Path(__file__).parent.glob("*/*.sql")
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
 def _used_by(name: str) -> list[str]:
     """The files that ``name`` reads, directly or not, each after those that it reads itself."""
-    lines = (line for line in _text(name).splitlines() if line.startswith(_USES))
+    lines = (line for line in _statements()[name].splitlines() if line.startswith(_USES))
     direct = [used for line in lines for used in line.removeprefix(_USES).split()]
     return list(dict.fromkeys(each for used in direct for each in [*_used_by(used), used]))
 
 
 def has_expected_sql(name: str) -> bool:
     """Whether SQL can state the result of the query with this name."""
-    return resources.files(__package__).joinpath(f"sql/{name}.sql").is_file()
+    return name in _statements()
 
 
 def expected_sql(name: str) -> str:
     """One self-contained statement that computes the result of the query with this name."""
-    tables = ",\n".join(f"{each} AS (\n{_text(each)})" for each in [*_used_by(name), name])
+    tables = ",\n".join(f"{each} AS (\n{_statements()[each]})" for each in [*_used_by(name), name])
     return f"WITH {tables}\nSELECT * FROM {name}"

@@ -48,5 +48,4 @@ def generate_dataset(
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real sales with known defects planted in them, to prove that the checks catch them."""
-    sales = read_dataset(spark, data_dir, SALES).select(SALES.row_id, *SALES.columns)
-    return synthetic.plant_defects(sales)
+    return synthetic.plant_defects(SALES.own_columns(read_dataset(spark, data_dir, SALES)))

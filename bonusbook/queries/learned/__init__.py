@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.models import estimates, sale_errors, seasonality, segments, unusual_payouts
-from bonusbook.operators import ledger
-from bonusbook.operators.audit_trail import first_figures
+from bonusbook.operators.cleaning import first_figures
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.datasets import SALES, TARGETS
 from bonusbook.sources.inputs import read_dataset, read_inputs
@@ -50,6 +49,4 @@ def learned_anomaly_score(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Every payout ranked by how unusual it is for role, season, target and history together."""
-    inputs = read_inputs(spark, data_dir)
-    hot = inputs.hot_in_targets | inputs.hot_in_employees
-    return unusual_payouts.score_payouts(ledger.entries(inputs, rules), hot)
+    return unusual_payouts.score_payouts(read_inputs(spark, data_dir), rules)

@@ -12,7 +12,7 @@ from bonusbook.sources.tables import store_table
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values in each column of the three inputs."""
-    return validation.missing_profile(read_inputs(spark, data_dir))
+    return validation.missing_profile(validation.cell_counts(read_inputs(spark, data_dir)))
 
 
 def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +43,7 @@ def invalid_samples(
 def validation_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five kinds of data problem, each with its count and what is done about it."""
     inputs = read_inputs(spark, data_dir)
-    return validation.checklist(
-        validation.missing_profile(inputs),
-        validation.duplicate_counts(validation.copy_groups(inputs)),
-        validation.invalid_counts(inputs),
-    )
+    return validation.checklist(validation.cell_counts(inputs), validation.copy_groups(inputs))
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +69,11 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_disposition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Record for every raw sale whether it was paid or why not, and quarantine the unpaid ones."""
+    """Say for every raw sale whether it was paid or why not, and quarantine the unpaid ones."""
     folder = output_dir or new_folder(spark, "disposition")
     trail = audit_trail.sales_disposition(read_inputs(spark, data_dir), rules)
-    stored = store_table(trail, f"{folder}/audit_trail")
-    store_table(audit_trail.unpaid(stored), f"{folder}/quarantine")
-    return stored
+    store_table(audit_trail.unpaid(trail), f"{folder}/quarantine")
+    return trail
 
 
 def conflicting_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +86,11 @@ def coverage_gaps(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     return audit_trail.coverage_gaps(read_inputs(spark, data_dir), rules)
 
 
+def repeated_payouts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The sales paid more than once because their target or employee repeats, with the excess."""
+    return audit_trail.repeated_payouts(read_inputs(spark, data_dir), rules)
+
+
 def frequent_submitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared accounts and runaway senders: the ids behind a thousandth of all sales or more."""
     return sketches.frequent_submitters(read_dataset(spark, data_dir, SALES))

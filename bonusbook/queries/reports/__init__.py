@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.jobs.documents import DEFAULT_LIST_LENGTH, DocumentStore
-from bonusbook.jobs.reports import KEY_FIGURES, run_reports, stored_figures
+from bonusbook.jobs.reports import KEY_FIGURES, PayoutRun, stored_figures
 from bonusbook.operators import anomalies, display
 from bonusbook.plans.staging import new_folder
 from bonusbook.rules import DEFAULT_RULES, Rules
@@ -24,7 +24,7 @@ def _write(
     spark: SparkSession, data_dir: str, output_dir: str | None, rules: Rules, reports: Sequence[str]
 ) -> ReportStore:
     store = ReportStore(spark, output_dir or new_folder(spark, "reports"))
-    run_reports(read_inputs(spark, data_dir), rules, store.write, reports)
+    PayoutRun(read_inputs(spark, data_dir), rules, reports).deliver_to(store.write)
     return store
 
 
@@ -64,6 +64,14 @@ def anomaly_report(
     return anomalies.flat_summary(store.summary(ANOMALIES))
 
 
+def stored_anomalies(
+    spark: SparkSession, reports_dir: str, severity: str = anomalies.ANY_SEVERITY
+) -> DataFrame:
+    """The flags of one severity, or ALL, from the anomaly report that an earlier run wrote."""
+    flags = ReportStore(spark, reports_dir).read(ANOMALIES)["anomalies"]
+    return anomalies.of_severity(flags, severity)
+
+
 def filter_anomalies(
     spark: SparkSession,
     data_dir: str,
@@ -73,15 +81,19 @@ def filter_anomalies(
 ) -> DataFrame:
     """Write the anomaly report and read the flags of one severity, or ALL, back from it."""
     store = _write(spark, data_dir, output_dir, rules, [ANOMALIES])
-    return anomalies.of_severity(store.read(ANOMALIES)["anomalies"], severity)
+    return stored_anomalies(spark, store.folder, severity)
+
+
+def stored_dashboard(spark: SparkSession, reports_dir: str) -> DataFrame:
+    """The dashboard's cards from the four reports that earlier runs wrote."""
+    return display.dashboard_cards(stored_figures(ReportStore(spark, reports_dir)))
 
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Bring the four stored reports up to date and work out the dashboard's cards from them."""
-    store = _write(spark, data_dir, output_dir, rules, REPORTS)
-    return display.dashboard_cards(stored_figures(store))
+    return stored_dashboard(spark, _write(spark, data_dir, output_dir, rules, REPORTS).folder)
 
 
 def report_documents(
@@ -93,5 +105,5 @@ def report_documents(
 ) -> DataFrame:
     """Write each report as one nested JSON file for a browser, with long lists cut short."""
     store = DocumentStore(spark, output_dir or new_folder(spark, "documents"), list_length)
-    run_reports(read_inputs(spark, data_dir), rules, store.write)
-    return store.read()
+    PayoutRun(read_inputs(spark, data_dir), rules).deliver_to(store.write)
+    return store.read_texts()

@@ -1,6 +1,7 @@
-"""The streaming jobs, run until they have caught up.
+"""The streaming jobs.
 
-Called again with the same ``output_dir``, each takes in only the files that are new.
+Each runs until it has caught up or, given an ``interval`` such as "5 minutes", until it is stopped.
+Called again with the same ``output_dir``, it takes in only the files that are new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,54 +16,66 @@ from bonusbook.streaming.payouts import MonthlyReconciliation, PayoutLedger, Spi
 
 
 def stream_payout_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Pay the sales as they arrive and return the stored ledger."""
     folder = output_dir or new_folder(spark, "ledger-stream")
     job = PayoutLedger(folder, read_inputs(spark, data_dir), rules)
-    return job.catch_up(stream_table(spark, data_dir, SALES.table))
+    return job.run(stream_table(spark, data_dir, SALES.table), interval)
 
 
 def stream_mom_spikes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Raise, revise and withdraw spike alerts as sales arrive, and return the open ones."""
     folder = output_dir or new_folder(spark, "spike-stream")
     job = SpikeAlerts(folder, read_inputs(spark, data_dir), rules)
-    return job.catch_up(stream_table(spark, data_dir, SALES.table))
+    return job.run(stream_table(spark, data_dir, SALES.table), interval)
 
 
 def stream_recon_by_month(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep actual against expected cost per month current as both sales and targets arrive."""
     folder = output_dir or new_folder(spark, "reconciliation-stream")
     job = MonthlyReconciliation(folder, read_dataset(spark, data_dir, EMPLOYEES), rules)
     sales = stream_table(spark, data_dir, SALES.table)
     targets = stream_table(spark, data_dir, TARGETS.table)
-    return job.catch_up(job.arrivals(sales, targets))
+    return job.run(job.arrivals(sales, targets), interval)
 
 
 def stream_quality_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Raise an alert for each bad sale as it arrives and return all alerts so far."""
     folder = output_dir or new_folder(spark, "alert-stream")
     job = QualityAlerts(folder, read_dataset(spark, data_dir, EMPLOYEES))
-    return job.catch_up(stream_table(spark, data_dir, SALES.table))
+    return job.run(stream_table(spark, data_dir, SALES.table), interval)
 
 
 def stream_daily_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the volume and quality of the incoming sales per day current."""
     job = DailyIntake(output_dir or new_folder(spark, "intake-stream"), spark)
-    return job.catch_up(stream_table(spark, data_dir, SALES.table))
+    return job.run(stream_table(spark, data_dir, SALES.table), interval)
 
 
 def stream_csv_uploads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Take in the branch offices' CSV files as they arrive and return the load log."""
     job = UploadIntake(output_dir or new_folder(spark, "upload-stream"), spark)
-    return job.catch_up(stream_table(spark, data_dir, "csv_uploads"))
+    return job.run(stream_table(spark, data_dir, "csv_uploads"), interval)

@@ -27,9 +27,9 @@ def incremental_incentives(
 ) -> DataFrame:
     """Merge the sales into a stored ledger batch by batch, skipping batches already applied."""
     inputs = read_inputs(spark, data_dir)
-    stored = StoredLedger(spark, output_dir or new_folder(spark, "ledger"))
+    stored = StoredLedger(output_dir or new_folder(spark, "ledger"), inputs, rules)
     for batch, sales in enumerate(split_by_submission(inputs.sales, cutoffs)):
-        stored.apply(batch, sales, inputs, rules)
+        stored.apply(batch, sales)
     return stored.entries().drop("region", "role")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.jobs import warehouse as jobs
-from bonusbook.operators import views
+from bonusbook.operators import ledger, standing_reports, views
 from bonusbook.plans.staging import new_folder
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.catalog import INCENTIVES_TABLE, Warehouse
@@ -32,60 +32,69 @@ def materialize_incentives(
     return warehouse.read(INCENTIVES_TABLE).drop("incentive_id")
 
 
-def _publish(spark: SparkSession, data_dir: str, rules: Rules) -> dict[str, DataFrame]:
-    return views.publish(views.star_join(read_inputs(spark, data_dir)), rules)
+def _published(spark: SparkSession, data_dir: str, rules: Rules, view: str) -> DataFrame:
+    views.publish(views.view_rows(read_inputs(spark, data_dir), rules))
+    return spark.table(view)
+
+
+def _employee_totals(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return views.employee_totals(read_inputs(spark, data_dir), rules)
+
+
+def _month_totals(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return ledger.totals(views.view_rows(read_inputs(spark, data_dir), rules), "month")
 
 
 def v_incentive_calc(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the views and return the one that pays every valid sale, repeats included."""
-    return _publish(spark, data_dir, rules)[views.PAYOUT_VIEW]
+    return _published(spark, data_dir, rules, views.PAYOUT_VIEW)
 
 
 def v_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the views and return the one with actual and expected pay for every valid sale."""
-    return _publish(spark, data_dir, rules)[views.RECONCILIATION_VIEW]
+    return _published(spark, data_dir, rules, views.RECONCILIATION_VIEW)
 
 
 def sql_payout_by_employee(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each employee's annual totals and mean bonus rate over the payout view."""
-    return views.PAYOUT_BY_EMPLOYEE.run(_publish(spark, data_dir, rules))
+    return standing_reports.payout_by_employee(_employee_totals(spark, data_dir, rules))
 
 
 def sql_payout_by_region(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Headcount, totals and mean bonus rate per region over the payout view."""
-    return views.PAYOUT_BY_REGION.run(_publish(spark, data_dir, rules))
+    return standing_reports.payout_by_region(_employee_totals(spark, data_dir, rules))
 
 
 def sql_payout_by_month(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The monthly bonus trend over the payout view."""
-    return views.PAYOUT_BY_MONTH.run(_publish(spark, data_dir, rules))
+    return standing_reports.payout_by_month(_month_totals(spark, data_dir, rules))
 
 
 def sql_top_performers(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The ten highest annual payouts over the payout view."""
-    return views.TOP_PERFORMERS.run(_publish(spark, data_dir, rules))
+    return standing_reports.top_performers(_employee_totals(spark, data_dir, rules))
 
 
 def sql_recon_by_employee(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each employee's annual variance over the reconciliation view, largest gap first."""
-    return views.RECON_BY_EMPLOYEE.run(_publish(spark, data_dir, rules))
+    return standing_reports.recon_by_employee(_employee_totals(spark, data_dir, rules))
 
 
 def sql_recon_by_month(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Actual against expected bonus cost per month over the reconciliation view."""
-    return views.RECON_BY_MONTH.run(_publish(spark, data_dir, rules))
+    return standing_reports.recon_by_month(_month_totals(spark, data_dir, rules))
 
 
 def sql_reports_run(

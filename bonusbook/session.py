@@ -1,10 +1,20 @@
-"""A Spark session with settings that suit these jobs. No result depends on them."""
+"""A Spark session with settings that suit these jobs. Any other session gives the same results."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can only be chosen before the session starts.
+STARTUP_SETTINGS = {
+    # The jobs run unattended, so they serve no web page unless asked to.
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A payout run compiles more than the hundred classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+# These apply where the cluster has no setting of its own.
+ADAPTIVE_SETTINGS = {
     # Split skewed join partitions even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition is measured to be this small.
@@ -15,10 +25,11 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. ``settings`` and the cluster's own win over the recommended ones."""
-    builder = SparkSession.builder.appName("bonusbook").config(map=dict(settings or {}))
+    """Get or create a session. ``settings`` win over the ones above."""
+    builder = SparkSession.builder.appName("bonusbook")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    for name, value in ADAPTIVE_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

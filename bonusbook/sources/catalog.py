@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.functions.money import MONEY, RATE
 from bonusbook.sources.datasets import DATASETS, Dataset
+from bonusbook.sources.inputs import Inputs
 
 INCENTIVES_TABLE = "incentives"
 
@@ -38,7 +39,7 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, database: str | None = None) -> Warehouse:
-        """Create the database and its tables where absent. It is named after the folder by default."""
+        """Create the database and its tables where absent. By default the folder names it."""
         name = database or f"bonusbook_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
         warehouse = cls(spark, folder, name)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_literal(folder)}")
@@ -57,6 +58,10 @@ class Warehouse:
         """What a table holds now."""
         return self.spark.table(self.name_of(table))
 
+    def inputs(self) -> Inputs:
+        """The loaded rows, for running any job or view on data that meets every constraint."""
+        return Inputs(*(self.read(dataset.name) for dataset in DATASETS))
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table, matching columns by name."""
         rows.select(*self.read(table).columns).write.insertInto(self.name_of(table), overwrite=True)

@@ -40,21 +40,25 @@ class Dataset:
         typed = (f"{name} {MONEY if name == self.amount else 'string'}" for name in self.columns)
         return ", ".join([f"{self.row_id} bigint", *typed])
 
-    def in_common_layout(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the columns shared by all datasets, so that they can be listed together."""
+    def own_columns(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with just the row id and the business columns."""
+        return rows.select(self.row_id, *self.columns)
+
+    def in_common_layout(self, rows: DataFrame, *more: str) -> DataFrame:
+        """``rows`` in the columns that let all datasets be listed together, and any ``more``."""
         absent = F.lit(None).cast("string")
         return rows.select(
             F.lit(self.name).alias("dataset"),
             F.col(self.row_id).alias("row_id"),
             *(name if name in self.columns else absent.alias(name) for name in TEXT_COLUMNS),
             (F.col(self.amount) if self.amount else money(None)).alias("amount"),
+            *more,
         )
 
     def from_common_layout(self, rows: DataFrame) -> DataFrame:
         """This dataset's share of ``rows`` in its own columns."""
         names = {"row_id": self.row_id, "amount": self.amount or "amount"}
-        own = rows.where(F.col("dataset") == self.name).withColumnsRenamed(names)
-        return own.select(self.row_id, *self.columns)
+        return self.own_columns(rows.where(F.col("dataset") == self.name).withColumnsRenamed(names))
 
 
 EMPLOYEES = Dataset(

@@ -23,9 +23,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``."""
-    system, location = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match ``pattern``."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
     return [found.getPath().toString() for found in system.globStatus(location) or []]
 
 

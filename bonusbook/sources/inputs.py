@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bonusbook.plans.skew import HotKeys, find_hot_keys
+from bonusbook.functions.conditions import filled
+from bonusbook.plans.skew import KeyLoad
 from bonusbook.sources import csv_files, filesystem
 from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES, TARGETS, Dataset
 from bonusbook.sources.tables import read_table, table_path
@@ -16,7 +17,8 @@ from bonusbook.sources.tables import read_table, table_path
 class Inputs:
     """The three raw inputs, each with its row id and business columns.
 
-    Each is checked for hot employee ids the first time a join needs to know.
+    Each is checked for hot keys at most once, however many joins it takes part in. Null keys only
+    matter among the sales, since no join keeps a target or a master row without a key.
     """
 
     employees: DataFrame
@@ -27,24 +29,29 @@ class Inputs:
         return zip(DATASETS, (self.employees, self.sales, self.targets), strict=True)
 
     @cached_property
-    def hot_in_employees(self) -> HotKeys:
-        """The ids that the master repeats very often."""
-        return hot_ids(EMPLOYEES, self.employees)
+    def employee_load(self) -> KeyLoad:
+        """Finds the ids that the master repeats very often."""
+        return key_load(EMPLOYEES, self.employees.where(filled(*EMPLOYEES.key)))
 
     @cached_property
-    def hot_in_sales(self) -> HotKeys:
-        """The ids with very many sales, such as a house account."""
-        return hot_ids(SALES, self.sales)
+    def sales_load(self) -> KeyLoad:
+        """Finds the ids and months with very many sales, such as those of a house account."""
+        return key_load(SALES, self.sales)
 
     @cached_property
-    def hot_in_targets(self) -> HotKeys:
-        """The ids with very many targets."""
-        return hot_ids(TARGETS, self.targets)
+    def target_load(self) -> KeyLoad:
+        """Finds the ids and months with very many targets."""
+        return key_load(TARGETS, self.targets.where(filled(*TARGETS.key)))
 
+    @property
+    def ledger_loads(self) -> tuple[KeyLoad, KeyLoad]:
+        """What can make an id hot in the ledger. Sales cannot, as one per month is kept."""
+        return self.target_load, self.employee_load
 
-def hot_ids(dataset: Dataset, rows: DataFrame) -> HotKeys:
-    """The employee ids that hold too many of a dataset's rows for one task."""
-    return find_hot_keys(rows, "emp_id", [dataset.row_id])
+
+def key_load(dataset: Dataset, rows: DataFrame) -> KeyLoad:
+    """How the rows of a dataset are spread over its key."""
+    return KeyLoad(rows, dataset.key, [dataset.row_id])
 
 
 def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.functions.money import MONEY, RATE
+from bonusbook.settings import STREAM_BATCH_BYTES
 from bonusbook.sources import filesystem
 
-BATCH_BYTES_SETTING = "spark.bonusbook.streamBatchBytes"
-DEFAULT_BATCH_BYTES = 256 * 2**30
-
 SCHEMAS = {
     "employees": "emp_row bigint, emp_id string, name string, region string, role string",
     "sales_actuals": (
@@ -36,6 +34,9 @@ SCHEMAS = {
     "lineitem": "l_suppkey bigint, l_extendedprice double, l_shipdate timestamp_ntz",
 }
 
+# By default Spark ignores a file that is delivered with a date a week before the newest one's.
+_ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -53,9 +54,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is given as a pattern.
         path = table_path(data_dir, "{" + table + "}")
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    limits = {"maxBytesPerTrigger": STREAM_BATCH_BYTES.of(spark), "maxFileAge": _ANY_FILE_AGE}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(path)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from bonusbook.functions.csv_text import is_amount, null_if_missing, split_fields, unquote
 from bonusbook.functions.money import MONEY, total
-from bonusbook.plans.combine import union_all
 from bonusbook.sources.datasets import DATASETS, TEXT_COLUMNS
 from bonusbook.sources.inputs import Inputs
 
@@ -52,9 +51,10 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """
     header = F.transform(split_fields(F.regexp_extract("content", _HEADER_LINE, 1)), unquote)
     files = uploads.withColumn("header", header).withColumn("layout", _layout())
-    lines = files.select(
-        "file_id", "dataset", "layout", F.posexplode(F.split("content", _LINE_END)).alias("n", "line")
-    ).where(F.col("line") != "")
+    all_lines = F.posexplode(F.split("content", _LINE_END)).alias("index", "line")
+    lines = files.select("file_id", "dataset", "layout", all_lines).where(
+        (F.col("index") > 0) & (F.col("line") != "")
+    )
 
     # A column that the dataset or a short line lacks lies outside the fields, which gives null.
     texts = {
@@ -74,7 +74,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .withColumn("status", status)
         .select(
             "file_id",
-            (F.col("n") + 1).cast("bigint").alias("line_no"),
+            (F.col("index") + 1).cast("bigint").alias("line_no"),
             "dataset",
             "status",
             *(F.when(readable, F.col(name)).alias(name) for name in TEXT_COLUMNS),
@@ -111,10 +111,7 @@ def with_is_current(files: DataFrame) -> DataFrame:
 def load_log(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file, its lines of each status and the sum of its amounts. Empty files show zeros."""
     files = uploads.select("file_id", "dataset", "file_name")
-    counts = (F.count_if(F.col("status") == code).alias(name) for name, code in _LINE_COUNTS.items())
-    per_file = (
-        union_all([lines, files.select("file_id")])
-        .groupBy("file_id")
-        .agg(*counts, total("amount").alias("total_amount"))
-    )
-    return files.join(per_file, "file_id")
+    status = F.col("status")
+    counts = (F.count_if(status == code).alias(name) for name, code in _LINE_COUNTS.items())
+    per_file = lines.groupBy("file_id").agg(*counts, total("amount").alias("total_amount"))
+    return files.join(per_file, "file_id", "left").fillna(0, [*_LINE_COUNTS, "total_amount"])

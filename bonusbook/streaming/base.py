@@ -34,7 +34,7 @@ class StreamingJob(ABC):
         writer = self.writer(stream).foreachBatch(self.process).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Work off all rows that have arrived and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
+        """:meth:`start` the job, wait until it ends and return the result."""
+        self.start(stream, interval).awaitTermination()
         return self.result()

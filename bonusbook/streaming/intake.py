@@ -6,27 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bonusbook.functions.domains import outside
+from bonusbook.functions.conditions import outside
 from bonusbook.functions.money import MONEY, total
 from bonusbook.incremental.batch_log import BatchLog
-from bonusbook.operators.constraints import with_known_employee
-from bonusbook.operators.validation import failing_rows
+from bonusbook.operators.pairing import with_master_rows
+from bonusbook.plans.combine import once_per_match
 from bonusbook.plans.concurrency import run_together
-from bonusbook.plans.staging import caching
+from bonusbook.plans.joins import narrowed_to_batch
+from bonusbook.plans.staging import cached
 from bonusbook.rules import MONTHS
 from bonusbook.sources import uploads
 from bonusbook.sources.datasets import SALES
-from bonusbook.sources.inputs import hot_ids
+from bonusbook.sources.inputs import key_load
 from bonusbook.streaming.base import StreamingJob
 
+_ALERTS = f"sale_id bigint, rule string, emp_id string, month string, sales {MONEY}"
+_DAYS = (
+    "submitted_on date, n_rows bigint, missing_amounts bigint, negative_amounts bigint, "
+    f"invalid_months bigint, valid_sales {MONEY}"
+)
+_READABLE_LINES = (
+    "file_id bigint, line_no bigint, dataset string, emp_id string, name string, region string, "
+    f"role string, month string, amount {MONEY}"
+)
+_REJECTED_LINES = "file_id bigint, line_no bigint, dataset string, status string, line string"
+_LOAD_LOG = (
+    "file_id bigint, dataset string, file_name string, ok_lines bigint, bad_header_lines bigint, "
+    f"extra_field_lines bigint, bad_amount_lines bigint, total_amount {MONEY}"
+)
+
 
 class QualityAlerts(StreamingJob):
     """Appends an alert for each rule that an arriving sale fails."""
 
     def __init__(self, folder: str, employees: DataFrame) -> None:
         super().__init__(folder)
-        schema = f"sale_id bigint, rule string, emp_id string, month string, sales {MONEY}"
-        self._alerts = BatchLog(employees.sparkSession, f"{folder}/alerts", schema)
+        self._alerts = BatchLog(employees.sparkSession, f"{folder}/alerts", _ALERTS)
         self._employees = employees
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -34,13 +49,14 @@ class QualityAlerts(StreamingJob):
             "missing_amount": F.col("sales").isNull(),
             "negative_amount": F.col("sales") < 0,
             "invalid_month": outside("month", MONTHS),
-            "unknown_employee": ~F.col("known_employee"),
+            "unknown_employee": F.col("master_rows") == 0,
         }
-        sales = with_known_employee(rows, self._employees, hot_ids(SALES, rows))
-        self._alerts.append(batch, failing_rows(sales, failures, "rule"))
+        employees = narrowed_to_batch(self._employees, rows, ["emp_id"])
+        sales = with_master_rows(rows, employees, [key_load(SALES, rows)])
+        self._alerts.append(batch, once_per_match(sales, failures, "rule"))
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("batch")
+        return self._alerts.read()
 
 
 class DailyIntake(StreamingJob):
@@ -52,11 +68,7 @@ class DailyIntake(StreamingJob):
 
     def __init__(self, folder: str, spark: SparkSession) -> None:
         super().__init__(folder)
-        schema = (
-            "submitted_on date, n_rows bigint, missing_amounts bigint, negative_amounts bigint, "
-            f"invalid_months bigint, valid_sales {MONEY}"
-        )
-        self._days = BatchLog(spark, f"{folder}/days", schema)
+        self._days = BatchLog(spark, f"{folder}/days", _DAYS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         amount = F.col("sales")
@@ -74,10 +86,10 @@ class DailyIntake(StreamingJob):
             # Spark saves the state as the rows are read, so even a stored batch must be read.
             rows.write.format("noop").mode("append").save()
         else:
-            self._days.append(batch, rows)
+            self._days.restate(batch, rows)
 
     def result(self) -> DataFrame:
-        return self._days.read_last()
+        return self._days.read()
 
 
 class UploadIntake(StreamingJob):
@@ -85,28 +97,18 @@ class UploadIntake(StreamingJob):
 
     def __init__(self, folder: str, spark: SparkSession) -> None:
         super().__init__(folder)
-        line = "file_id bigint, line_no bigint, dataset string"
-        values = f"emp_id string, name string, region string, role string, month string, amount {MONEY}"
-        log = (
-            "file_id bigint, dataset string, file_name string, ok_lines bigint, "
-            "bad_header_lines bigint, extra_field_lines bigint, bad_amount_lines bigint, "
-            f"total_amount {MONEY}"
-        )
-        self.lines = BatchLog(spark, f"{folder}/lines", f"{line}, {values}")
-        self.quarantine = BatchLog(
-            spark, f"{folder}/quarantine", f"{line}, status string, line string"
-        )
-        self._load_log = BatchLog(spark, f"{folder}/load_log", log)
+        self.lines = BatchLog(spark, f"{folder}/lines", _READABLE_LINES)
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", _REJECTED_LINES)
+        self._load_log = BatchLog(spark, f"{folder}/load_log", _LOAD_LOG)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with caching() as keep:
-            lines = keep(uploads.parse_uploads(rows))
-            self.lines.append(batch, uploads.readable_lines(lines))
+        with cached(uploads.parse_uploads(rows)) as lines:
             run_together(
                 rows.sparkSession,
+                partial(self.lines.append, batch, uploads.readable_lines(lines)),
                 partial(self.quarantine.append, batch, uploads.rejected_lines(lines)),
-                partial(self._load_log.append, batch, uploads.load_log(rows, lines)),
             )
+            self._load_log.append(batch, uploads.load_log(rows, lines))
 
     def result(self) -> DataFrame:
-        return uploads.with_is_current(self._load_log.read().drop("batch"))
+        return uploads.with_is_current(self._load_log.read())

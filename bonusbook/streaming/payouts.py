@@ -3,75 +3,83 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.money import MONEY
+from bonusbook.functions.money import MONEY, total_or_null
 from bonusbook.incremental.batch_log import BatchLog
 from bonusbook.incremental.stored_ledger import StoredLedger
 from bonusbook.operators import views
-from bonusbook.operators.ledger import ENTRY_ID
-from bonusbook.operators.scores import is_spike, payout_change, with_previous_payout
+from bonusbook.operators.scores import is_spike, period_changes, with_previous_payout
 from bonusbook.plans.combine import union_all
-from bonusbook.plans.skew import salted_join
+from bonusbook.plans.joins import balanced_join, narrowed_to_batch
 from bonusbook.rules import Rules
-from bonusbook.sources.datasets import SALES, TARGETS
+from bonusbook.sources.datasets import EMPLOYEE_MONTH, SALES, TARGETS
 from bonusbook.sources.inputs import Inputs
 from bonusbook.streaming.base import StreamingJob
 
+_ALERT_CHANGES = (
+    "sale_id bigint, target_id bigint, emp_row bigint, emp_id string, month string, "
+    f"payout {MONEY}, prev_payout {MONEY}, mom_change double, change bigint"
+)
+_ARRIVALS = f"dataset string, row_id bigint, emp_id string, month string, amount {MONEY}"
+# The monthly totals, and the column of the view's rows that each of them sums.
+_MONTH_TOTALS = {
+    "total_actual": "payout",
+    "total_expected": "expected_payout",
+    "total_variance": "variance",
+}
+
 
 class PayoutLedger(StreamingJob):
     """Keeps a stored ledger current. It takes the targets and employees from ``inputs``."""
 
     def __init__(self, folder: str, inputs: Inputs, rules: Rules) -> None:
         super().__init__(folder)
-        self._ledger = StoredLedger(inputs.targets.sparkSession, f"{folder}/ledger")
-        self._inputs, self._rules = inputs, rules
+        self.ledger = StoredLedger(f"{folder}/ledger", inputs, rules)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._ledger.apply(batch, rows, self._inputs, self._rules)
+        self.ledger.apply(batch, rows)
 
     def result(self) -> DataFrame:
-        return self._ledger.entries()
+        return self.ledger.entries()
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    """The alerts whose changes do not cancel out, with what remains of them."""
+    alert = [name for name in changes.columns if name != "change"]
+    summed = changes.groupBy(*alert).agg(F.sum("change").alias("change"))
+    return summed.where(F.col("change") != 0)
 
 
-class SpikeAlerts(PayoutLedger):
+class SpikeAlerts(StreamingJob):
     """Keeps the open month-over-month alerts current on top of a stored ledger.
 
     Only the employees whose ledger a batch changed are looked at again. The log records an alert
     with ``change`` +1 when it is raised and -1 when it is withdrawn; a revision is one of each.
     """
 
-    _ALERT = (*ENTRY_ID, "emp_id", "month", "payout", "prev_payout", "mom_change")
-
     def __init__(self, folder: str, inputs: Inputs, rules: Rules) -> None:
-        super().__init__(folder, inputs, rules)
-        schema = (
-            "sale_id bigint, target_id bigint, emp_row bigint, emp_id string, month string, "
-            f"payout {MONEY}, prev_payout {MONEY}, mom_change double, change bigint"
-        )
-        self.alert_log = BatchLog(inputs.targets.sparkSession, f"{folder}/alerts", schema)
+        super().__init__(folder)
+        self.ledger = StoredLedger(f"{folder}/ledger", inputs, rules)
+        self.alert_log = BatchLog(inputs.targets.sparkSession, f"{folder}/alerts", _ALERT_CHANGES)
+        self._inputs, self._rules = inputs, rules
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        super().process(rows, batch)
+        self.ledger.apply(batch, rows)
         if self.alert_log.has(batch):
             return
-        touched = self._ledger.choices(batch).select("emp_id").distinct()
-        hot = self._inputs.hot_in_targets | self._inputs.hot_in_employees
-
-        def of_touched(stored: DataFrame) -> DataFrame:
-            return salted_join(stored, touched, ["emp_id"], hot_left=hot)
-
-        history = with_previous_payout(of_touched(self._ledger.entries()), self._inputs)
-        due = history.where(is_spike(self._rules)).withColumns(
-            {"mom_change": payout_change().cast("double"), "change": F.lit(1)}
-        )
-        undone = of_touched(self.alert_log.read()).withColumn("change", -F.col("change"))
-        self.alert_log.append(batch, self._net(union_all([due, undone])))
+        added = self.ledger.added_by(batch)
+        history = with_previous_payout(self._of_touched(self.ledger.entries(), added), self._inputs)
+        due = period_changes(history.where(is_spike(self._rules))).withColumn("change", F.lit(1))
+        logged = self._of_touched(self.alert_log.read(), added)
+        undone = logged.withColumn("change", -F.col("change"))
+        self.alert_log.append(batch, _net(due.unionByName(undone)))
 
     def result(self) -> DataFrame:
-        return self._net(self.alert_log.read()).drop("change")
+        return _net(self.alert_log.read()).drop("change")
 
-    def _net(self, changes: DataFrame) -> DataFrame:
-        summed = changes.groupBy(*self._ALERT).agg(F.sum("change").alias("change"))
-        return summed.where(F.col("change") != 0)
+    def _of_touched(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        key = ["emp_id"]
+        nearby, touched = narrowed_to_batch(stored, added, key), added.select(key).distinct()
+        return balanced_join(nearby, touched, key, left_loads=self._inputs.ledger_loads)
 
 
 class MonthlyReconciliation(StreamingJob):
@@ -82,18 +90,11 @@ class MonthlyReconciliation(StreamingJob):
     as Parquet instead, and each batch adds just the pairs that have a new row in them.
     """
 
-    _TOTALS = {
-        "total_actual": "actual_payout",
-        "total_expected": "expected_payout",
-        "total_variance": "variance",
-    }
-
     def __init__(self, folder: str, employees: DataFrame, rules: Rules) -> None:
         super().__init__(folder)
         spark = employees.sparkSession
-        arrivals = f"dataset string, row_id bigint, emp_id string, month string, amount {MONEY}"
-        totals = ", ".join(f"{name} {MONEY}" for name in self._TOTALS)
-        self._arrivals = BatchLog(spark, f"{folder}/arrivals", arrivals)
+        totals = ", ".join(f"{name} {MONEY}" for name in _MONTH_TOTALS)
+        self._arrivals = BatchLog(spark, f"{folder}/arrivals", _ARRIVALS)
         self._months = BatchLog(spark, f"{folder}/months", f"month string, n_rows bigint, {totals}")
         self._employees, self._rules = employees, rules
 
@@ -103,29 +104,30 @@ class MonthlyReconciliation(StreamingJob):
         return SALES.in_common_layout(sales).unionByName(TARGETS.in_common_layout(targets))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._arrivals.append(batch, rows)
         if self._months.has(batch):
             return
-        new = self._arrivals.read([batch])
-        old = self._arrivals.read([done for done in self._arrivals.batches() if done < batch])
-        added = [self._pairs(new, old.unionByName(new)), self._pairs(old, new)]
+        self._arrivals.append(batch, rows)
+        new = self._arrivals.read_batches([batch])
+        old = narrowed_to_batch(self._arrivals.read(through=batch - 1), new, EMPLOYEE_MONTH)
+        employees = narrowed_to_batch(self._employees, new, ["emp_id"])
+        of_new_sales = self._pairs(employees, new, old.unionByName(new))
+        of_new_targets = self._pairs(employees, old, new)
         months = (
-            union_all([self._months.read_last(), *added])
+            union_all([self._months.read(), of_new_sales, of_new_targets])
             .groupBy("month")
             .agg(
                 F.sum("n_rows").alias("n_rows"),
-                *(F.sum(name).cast(MONEY).alias(name) for name in self._TOTALS),
+                *(total_or_null(name).alias(name) for name in _MONTH_TOTALS),
             )
         )
-        self._months.append(batch, months)
+        self._months.restate(batch, months)
 
     def result(self) -> DataFrame:
-        return self._months.read_last()
-
-    def _pairs(self, with_sales: DataFrame, with_targets: DataFrame) -> DataFrame:
-        sales = SALES.from_common_layout(with_sales)
-        targets = TARGETS.from_common_layout(with_targets)
-        star = views.star_join(Inputs(self._employees, sales, targets))
-        amounts = (F.col(column).alias(name) for name, column in self._TOTALS.items())
-        view = views.reconciliation_view(star, self._rules)
-        return view.select("month", F.lit(1).alias("n_rows"), *amounts)
+        return self._months.read()
+
+    def _pairs(self, employees: DataFrame, sales_in: DataFrame, targets_in: DataFrame) -> DataFrame:
+        """What the sales among some arrivals add to the totals with the targets among others."""
+        sales, targets = SALES.from_common_layout(sales_in), TARGETS.from_common_layout(targets_in)
+        rows = views.view_rows(Inputs(employees, sales, targets), self._rules)
+        amounts = (F.col(column).alias(name) for name, column in _MONTH_TOTALS.items())
+        return rows.select("month", F.lit(1).alias("n_rows"), *amounts)
