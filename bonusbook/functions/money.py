@@ -29,14 +29,23 @@ def cents(amount: Column, rounding: Rounding = F.bround) -> Column:
     return rounding(amount, 2).cast(MONEY)
 
 
+def in_cents(amount: Column | str) -> Column:
+    """An amount as a whole number of cents."""
+    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("bigint")
+
+
+def from_cents(whole_cents: Column) -> Column:
+    """A whole number of cents as an amount."""
+    return (whole_cents * CENT).cast(MONEY)
+
+
 def total_or_null(amount: Column | str) -> Column:
     """The sum of the non-null amounts, null if there are none.
 
-    It is taken in whole cents. Spark would widen a decimal sum beyond 64 bits, which is three
-    times slower to add up and to shuffle.
+    It is taken in whole cents. Spark would widen a decimal sum beyond 64 bits, which is slower
+    to add up and larger to shuffle.
     """
-    column = F.col(amount) if isinstance(amount, str) else amount
-    return (F.sum((column * 100).cast("bigint")) * CENT).cast(MONEY)
+    return from_cents(F.sum(in_cents(amount)))
 
 
 def total(amount: Column | str) -> Column:

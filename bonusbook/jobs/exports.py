@@ -17,7 +17,7 @@ def export_inputs(inputs: Inputs, folder: str) -> None:
     run_together(inputs.sales.sparkSession, *writes)
 
 
-def generate_inputs(
+def write_test_set(
     spark: SparkSession, employee_count: int, folder: str, seed: int = synthetic.DEFAULT_SEED
 ) -> DataFrame:
     """Write a test set with known defects and return its sales with their employee and target."""

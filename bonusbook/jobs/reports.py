@@ -70,7 +70,7 @@ class PayoutRun:
     def _stage_ledger(self) -> DataFrame:
         if ANOMALIES in self._reports:
             return staged(anomalies.payout_history(self._inputs, self._rules))
-        entries = ledger.entries(self._inputs, self._rules)
+        entries = ledger.entries(self._inputs, self._rules, by_employee=True)
         return staged(entries.select(*EMPLOYEE_COLUMNS, "month", "sales", "target"))
 
     def _entries(self) -> DataFrame:

@@ -10,7 +10,7 @@ from bonusbook.functions.money import total
 from bonusbook.operators import constraints, ledger, standing_reports, views
 from bonusbook.plans.combine import union_all
 from bonusbook.plans.concurrency import run_together
-from bonusbook.plans.staging import cached, staged
+from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
 from bonusbook.sources.catalog import INCENTIVES_TABLE, Warehouse, quarantine_table
 from bonusbook.sources.datasets import (
@@ -29,10 +29,13 @@ def load(inputs: Inputs, warehouse: Warehouse) -> None:
     """Store the raw rows that meet every constraint and quarantine the others with the reason."""
 
     def store(dataset: Dataset, judged: DataFrame) -> None:
+        # Judging the rows twice costs less than caching them in between.
         is_sound = F.col("outcome") == constraints.LOADED
-        with cached(judged):
-            warehouse.replace(dataset.name, judged.where(is_sound))
-            warehouse.replace(quarantine_table(dataset), judged.where(~is_sound))
+        run_together(
+            warehouse.spark,
+            partial(warehouse.replace, dataset.name, judged.where(is_sound)),
+            partial(warehouse.replace, quarantine_table(dataset), judged.where(~is_sound)),
+        )
 
     def store_facts(dataset: Dataset, rows: DataFrame) -> None:
         store(dataset, constraints.judge_facts(dataset, rows, warehouse.read(EMPLOYEES.name)))

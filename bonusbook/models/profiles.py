@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bonusbook.operators.cleaning import first_figures
 from bonusbook.plans.staging import staged
 from bonusbook.rules import MONTHS
 
@@ -11,6 +12,15 @@ MONTH_NUMBERS = range(1, len(MONTHS) + 1)
 ATTAINMENT_CAP = 2.0
 
 
+def employee_months(sales: DataFrame, targets: DataFrame) -> DataFrame:
+    """The first sale and target per employee and ``month_no``, each employee's rows together.
+
+    With twelve rows at most no employee can be hot, and shuffling the narrow rows is cheaper than
+    shuffling half-filled arrays.
+    """
+    return first_figures(sales, targets).repartition("emp_id")
+
+
 def is_usable() -> Column:
     """Whether a month has a valid sale and a positive target."""
     return (F.col("sales") >= 0) & (F.col("target") > 0)
@@ -29,13 +39,12 @@ def capped_attainment() -> Column:
 def yearly_profiles(months: DataFrame, *aggregates: Column, **values: Column) -> DataFrame:
     """Stage one row per employee, with an array of twelve per named value and any ``aggregates``.
 
-    ``months`` has at most one row per ``emp_id`` and ``month_no``. No employee can therefore be
-    hot, and shuffling the narrow rows is cheaper than shuffling half-filled arrays.
+    Should ``months`` repeat a ``month_no`` of an employee, its highest value counts.
     """
 
     def by_month(name: str) -> Column:
         slots = ", ".join(f"max(if(month_no = {number}, {name}, NULL))" for number in MONTH_NUMBERS)
         return F.expr(f"array({slots})").alias(name)
 
-    employees = months.withColumns(values).repartition("emp_id").groupBy("emp_id")
+    employees = months.withColumns(values).groupBy("emp_id")
     return staged(employees.agg(*map(by_month, values), *aggregates))

@@ -2,25 +2,30 @@
 
 from itertools import pairwise
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.functions.months import month_number
 from bonusbook.models.expectation import Expectation, surprise
 from bonusbook.models.moments import logistic, weighted_sum
-from bonusbook.models.profiles import attainment, capped_attainment, yearly_profiles
-from bonusbook.operators.cleaning import first_figures
+from bonusbook.models.profiles import (
+    attainment,
+    capped_attainment,
+    employee_months,
+    yearly_profiles,
+)
 from bonusbook.plans.joins import balanced_join
-from bonusbook.plans.staging import cached
+from bonusbook.plans.staging import cached, staged
 from bonusbook.sources.inputs import Inputs
 
 TEST_EVERY = 4
 
 # The surprises between which the learned response is linear, above and below the expectation.
 _KNOTS = (0.1, 0.25, 0.4, 0.7, 1.2, 2.0)
-_REGULARISATION = 1e-3
+_REGULARISATION = 1e-4
+_TOLERANCE = 1e-3
 
 _FEATURES = {
     "is_missing": "sales IS NULL",
@@ -47,12 +52,14 @@ def verdicts(audits: DataFrame) -> DataFrame:
 def _learn(examples: DataFrame) -> Column:
     """The error probability as an expression over the features."""
     vector = array_to_vector(F.array(*_FEATURES)).alias("features")
-    with cached(examples.select(vector, F.col("label").cast("double"))) as training:
+    with cached(staged(examples).select(vector, F.col("label").cast("double"))) as training:
         count, errors = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if errors in (0, count):
             # One kind of verdict says nothing about what tells sales apart.
             return F.lit((errors + 1) / (count + 2))
-        model = LogisticRegression(regParam=_REGULARISATION).fit(training)
+        # With so few features, Newton steps need a fraction of the passes that gradient steps do.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION)
+        model = regression.setTol(_TOLERANCE).fit(training)
     weights = dict(zip(_FEATURES, model.coefficients.toArray(), strict=True))
     return logistic(weighted_sum(weights) + model.intercept)
 
@@ -64,7 +71,7 @@ def score_sales(inputs: Inputs, audits: DataFrame) -> DataFrame:
     suggest. The verdicts on every fourth sale are kept out of it, as ``TEST``, to measure it by.
     """
     profiles = yearly_profiles(
-        first_figures(inputs.sales, inputs.targets),
+        employee_months(inputs.sales, inputs.targets),
         attainment=capped_attainment(),
         targets=F.col("target"),
         first_ids=F.col("sale_id"),

@@ -90,8 +90,8 @@ def _flag(rows: DataFrame, *detectors: _Detector) -> DataFrame:
 
 def payout_history(inputs: Inputs, rules: Rules) -> DataFrame:
     """What the detectors need of the ledger, with each row's ``prev_payout``."""
-    entries = ledger.entries(inputs, rules).select(*ENTRY_ID, *FLAGGED_VALUES)
-    return scores.with_previous_payout(entries, inputs)
+    entries = ledger.entries(inputs, rules, by_employee=True)
+    return scores.with_previous_payout(entries.select(*ENTRY_ID, *FLAGGED_VALUES), inputs)
 
 
 def payout_outliers(entries: DataFrame, rules: Rules) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bonusbook.functions.conditions import filled
 from bonusbook.functions.money import MONEY, ceil_divide, total
 from bonusbook.functions.months import month_number
 from bonusbook.operators import ledger, pricing
 from bonusbook.operators.pairing import join_employees, with_master_rows
 from bonusbook.plans.joins import balanced_join
+from bonusbook.plans.skew import gathered_by
 from bonusbook.rules import MONTHS, Rules
 from bonusbook.sources.datasets import EMPLOYEE_MONTH
 from bonusbook.sources.inputs import Inputs
@@ -20,26 +22,27 @@ LAST_BUCKET = 201
 def _cube_base(inputs: Inputs, rules: Rules) -> DataFrame:
     """The ledger's totals per region and role, for each month and for ``all_months``.
 
-    An id that the master lists once is in one region and role, so within a month it can simply be
-    counted. Only the other ids, and those of the whole year, keep a ``person`` to be told apart
-    by. That leaves about one row per employee.
+    A distinct count would carry every ledger row into all eight subtotals. But an id that the
+    master lists once is in one region and role, so it can be ``counted`` here. Only the other ids
+    keep a ``person`` to be told apart by.
     """
-    sales = pricing.priced(ledger.payable_sales(inputs), rules)
+    loads = [inputs.target_load]
+    sales = pricing.priced(gathered_by(ledger.payable_sales(inputs), ["emp_id"], loads), rules)
     any_target = F.min("target_id").alias("target_id")
     months = sales.groupBy(*EMPLOYEE_MONTH).agg(*ledger.additive_figures(), any_target)
-    loads = [inputs.target_load]
-    rows = join_employees(with_master_rows(months, inputs.employees, loads), inputs, loads)
+
     all_months = F.col("all_months")
-    may_recur = all_months | (F.col("master_rows") > 1)
-    return ledger.roll_up(
-        rows.withColumn("all_months", F.explode(F.lit([False, True]))),
-        "region",
-        "role",
-        all_months,
-        F.when(~all_months, F.col("month")).alias("month"),
-        F.when(may_recur, F.col("emp_id")).alias("person"),
-        counted=F.count_if(~may_recur),
+    periods = (
+        join_employees(with_master_rows(months, inputs.employees, loads), inputs, loads)
+        .withColumn("person", F.when(F.col("master_rows") > 1, F.col("emp_id")))
+        .withColumn("all_months", F.explode(F.lit([False, True])))
+        .withColumn("month", F.when(~all_months, F.col("month")))
     )
+    cell = ("region", "role", "all_months", "month", "person")
+    # An employee has one row in a month, but several in the year, which count as one.
+    merged = ledger.roll_up(periods, *cell, F.when(all_months, F.col("emp_id")), n=F.count("*"))
+    people = F.when(filled("person"), 0).when(all_months, 1).otherwise(F.col("n"))
+    return ledger.roll_up(merged, *cell, counted=F.sum(people))
 
 
 def cube(inputs: Inputs, rules: Rules) -> DataFrame:

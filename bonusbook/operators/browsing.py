@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from bonusbook.plans.ordering import numbered
+from bonusbook.plans.ordering import Order, numbered
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 
 
@@ -25,16 +25,21 @@ def search(employee_rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     )
 
 
-def with_sort_position(
-    employee_rows: DataFrame, column: str, name: str, *, ascending: bool = True
-) -> DataFrame:
-    """Add ``name``: each row's place from 1 when the whole table is sorted by ``column``.
+def sort_order(employee_rows: DataFrame, column: str, *, ascending: bool = True) -> Order:
+    """The order of the table by one column. Ties go to the higher bonus, then by id and name.
 
-    Text is sorted as in a dictionary, by letters first and then by accents and case. Ties go to
-    the higher bonus, so a page can be read later with a filter on the position.
+    Text is sorted as in a dictionary, by letters first and then by accents and case.
     """
+    if column not in employee_rows.columns:
+        raise ValueError(f"column must be one of {employee_rows.columns}, got {column!r}")
     key = F.col(column)
     if isinstance(employee_rows.schema[column].dataType, StringType):
         key = F.collate(key, "UNICODE")
-    order = [key.asc() if ascending else key.desc(), F.desc("total_payout"), *EMPLOYEE_COLUMNS]
-    return numbered(employee_rows, order, name)
+    return [key.asc() if ascending else key.desc(), F.desc("total_payout"), *EMPLOYEE_COLUMNS]
+
+
+def with_sort_position(
+    employee_rows: DataFrame, column: str, name: str, *, ascending: bool = True
+) -> DataFrame:
+    """Add ``name``: each row's place from 1 in a :func:`sort_order`, to read pages by."""
+    return numbered(employee_rows, sort_order(employee_rows, column, ascending=ascending), name)

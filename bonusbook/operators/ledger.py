@@ -13,6 +13,7 @@ from bonusbook.functions.money import Rounding, ratio, total_or_null
 from bonusbook.operators.cleaning import clean_sales
 from bonusbook.operators.pairing import join_employees, join_targets
 from bonusbook.operators.pricing import priced
+from bonusbook.plans.skew import gathered_by
 from bonusbook.rules import Rules
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 from bonusbook.sources.inputs import Inputs
@@ -34,9 +35,15 @@ def payable_sales(inputs: Inputs) -> DataFrame:
     return join_targets(clean_sales(inputs.sales), inputs)
 
 
-def entries(inputs: Inputs, rules: Rules) -> DataFrame:
-    """The ledger: one row per paid sale, target and master row, with their ids and values."""
-    return priced(join_employees(payable_sales(inputs), inputs, [inputs.target_load]), rules)
+def entries(inputs: Inputs, rules: Rules, *, by_employee: bool = False) -> DataFrame:
+    """The ledger: one row per paid sale, target and master row, with their ids and values.
+
+    ``by_employee`` keeps each employee's rows together, for steps that work through their year.
+    """
+    sales, loads = payable_sales(inputs), [inputs.target_load]
+    if by_employee:
+        sales = gathered_by(sales, ["emp_id"], loads)
+    return priced(join_employees(sales, inputs, loads), rules)
 
 
 def additive_figures() -> list[Column]:

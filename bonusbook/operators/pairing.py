@@ -44,6 +44,9 @@ def with_master_rows(
 
 
 def narrowed_to_sales(inputs: Inputs, sales: DataFrame) -> Inputs:
-    """The inputs for one batch of sales, less most targets and employees that it cannot meet."""
+    """The inputs less most of the targets and employees that a batch of sales cannot meet."""
     employees = narrowed_to_batch(inputs.employees, sales, EMPLOYEES.key)
-    return Inputs(employees, sales, narrowed_to_batch(inputs.targets, sales, TARGETS.key))
+    targets = narrowed_to_batch(inputs.targets, sales, TARGETS.key)
+    # Unchanged inputs keep what is known about their hot keys.
+    unchanged = employees is inputs.employees and targets is inputs.targets
+    return inputs if unchanged else Inputs(employees, inputs.sales, targets)

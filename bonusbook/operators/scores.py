@@ -119,5 +119,10 @@ def clipped_outliers(
             break
         unflagged = with_group_figures(roles, intervals).where(stays)
 
-    flagged = with_group_figures(roles, union_all(passes)).where(was_tested & ~stays)
-    return flagged.select(*entries.columns, "round_no", _zscore().alias("zscore"))
+    test = F.struct("round_no", "mean", "deviation", "old_low", "old_high", "low", "high")
+    last_interval = (F.max("low").alias("low"), F.min("high").alias("high"))
+    tests = F.collect_list(test).alias("tests")
+    outcome = union_all(passes).groupBy("role").agg(*last_interval, tests)
+    flagged = with_group_figures(roles, outcome).where(~stays)
+    by_pass = flagged.select(*entries.columns, F.inline("tests")).where(was_tested & ~stays)
+    return by_pass.select(*entries.columns, "round_no", _zscore().alias("zscore"))

@@ -6,22 +6,39 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bonusbook.functions.conditions import filled
-from bonusbook.functions.money import MONEY, ceil_divide, cents, fraction, total
+from bonusbook.functions.money import (
+    MONEY,
+    ceil_divide,
+    cents,
+    fraction,
+    from_cents,
+    in_cents,
+    total,
+)
 from bonusbook.rules import Rules
 
 BUDGET_PCT = Decimal("90")
 MOST_PLANS = 500
 
 _BASIS_POINTS = 10_000
-_PLAN_RESULTS = f"array<struct<plan_id bigint, plan_name string, rows_above bigint, paid {MONEY}>>"
+_PLAN_RESULTS = "array<struct<plan_id bigint, plan_name string, rows_above bigint, paid bigint>>"
 
 
 def _under_plan(plan: Row) -> Column:
-    """An aggregate with what a group of ledger rows comes to under one plan."""
-    above = F.col("sales") > F.col("target") * fraction(plan.threshold_pct)
-    rate = F.when(above, fraction(plan.above_pct)).otherwise(fraction(plan.base_pct))
-    paid = total(cents(F.col("sales") * rate))
-    return F.struct(F.lit(plan.plan_id), F.lit(plan.plan_name), F.count_if(above), paid)
+    """An aggregate with what some ledger rows, given in whole cents, come to under one plan.
+
+    Integers are several times faster here than decimals. Amounts are split at a round number of
+    cents so that no product overflows; splitting at 2000 also leaves the first part even, so the
+    second alone decides which way a half goes.
+    """
+    threshold, above, base = (
+        int(pct * 10) for pct in (plan.threshold_pct, plan.above_pct, plan.base_pct)
+    )
+    is_above = f"sales > target div 1000 * {threshold} + floor(target % 1000 * {threshold} / 1000)"
+    per_mille = f"if({is_above}, {above}, {base})"
+    paid = f"sales div 2000 * 2 * {per_mille} + bigint(rint(sales % 2000 * {per_mille} / 1000))"
+    figures = (F.expr(f"count_if({is_above})"), F.expr(f"sum({paid})"))
+    return F.struct(F.lit(plan.plan_id), F.lit(plan.plan_name), *figures)
 
 
 def plan_costs(entries: DataFrame, plans: DataFrame) -> DataFrame:
@@ -32,9 +49,13 @@ def plan_costs(entries: DataFrame, plans: DataFrame) -> DataFrame:
     listed = plans.take(MOST_PLANS + 1)
     if len(listed) > MOST_PLANS:
         raise ValueError(f"Price at most {MOST_PLANS} plans in one run.")
-    years = entries.groupBy("emp_id", "region").agg(
-        total("payout").alias("payout"),
-        F.array(*map(_under_plan, listed)).cast(_PLAN_RESULTS).alias("plans"),
+    years = (
+        entries.withColumns({name: in_cents(name) for name in ("sales", "target", "payout")})
+        .groupBy("emp_id", "region")
+        .agg(
+            F.sum("payout").alias("payout"),
+            F.array(*map(_under_plan, listed)).cast(_PLAN_RESULTS).alias("plans"),
+        )
     )
     change = F.col("paid") - F.col("payout")
     return (
@@ -42,8 +63,8 @@ def plan_costs(entries: DataFrame, plans: DataFrame) -> DataFrame:
         .groupBy("plan_id", "plan_name", "region")
         .agg(
             F.sum("rows_above").alias("rows_above"),
-            total("paid").alias("plan_payout"),
-            total(change).alias("cost_change"),
+            from_cents(F.sum("paid")).alias("plan_payout"),
+            from_cents(F.sum(change)).alias("cost_change"),
             F.count_if(change > 0).alias("winners"),
             F.count_if(change < 0).alias("losers"),
         )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.plans.combine import union_all
-from bonusbook.plans.sizing import estimated_bytes, is_small, task_count
+from bonusbook.plans.sizing import estimated_bytes, is_small
 from bonusbook.plans.skew import KeyLoad, Salt
-from bonusbook.settings import HASHED_BYTES_PER_TASK
 
 # A bitmap of 64 million bits. Ten million keys still leave six in seven of them clear.
 _BITMAP_WORDS = 2**20
@@ -60,8 +59,6 @@ def balanced_join(
         paired = balanced_join(left, right, on, right_loads=right_loads, **options)
         return union_all([paired, balanced_join(left, keys, on, "left_anti", **options)])
 
-    spark = left.sparkSession
-    fits_in_memory = estimated_bytes(right) <= HASHED_BYTES_PER_TASK.of(spark) * task_count(spark)
     salts = []
     if left_salt:
         left = left.withColumn("_left_share", left_salt.own_share())
@@ -71,8 +68,6 @@ def balanced_join(
         left = left.withColumn("_right_share", right_salt.every_share())
         right = right.withColumn("_right_share", right_salt.own_share())
         salts.append("_right_share")
-    if fits_in_memory:
-        right = right.hint("shuffle_hash")
     return equi_join(left, right, [*on, *salts], how, match_nulls=match_nulls).drop(*salts)
 
 

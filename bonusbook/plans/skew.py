@@ -125,3 +125,11 @@ class Salt:
     def _share_count(self) -> Column:
         counts = F.map_from_arrays(F.lit(list(self.shares)), F.lit(list(self.shares.values())))
         return F.when(self.is_hot(), counts[F.xxhash64(*self.key)]).otherwise(1)
+
+
+def gathered_by(rows: DataFrame, key: Sequence[str], loads: Sequence[KeyLoad]) -> DataFrame:
+    """Bring each key's rows together now, while they are narrow, unless one of the keys is hot.
+
+    The joins, aggregates and windows on that key which follow then all share this one shuffle.
+    """
+    return rows if Salt.of(key, loads) else rows.repartition(*key)

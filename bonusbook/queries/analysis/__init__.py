@@ -24,7 +24,8 @@ def payout_statements(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Monthly statements per employee, with the year to date and the run of months above target."""
-    return breakdowns.statements(_entries(spark, data_dir, rules))
+    entries = ledger.entries(read_inputs(spark, data_dir), rules, by_employee=True)
+    return breakdowns.statements(entries)
 
 
 def payout_by_assignment(
@@ -53,8 +54,8 @@ def peer_rank(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES)
 
 def plan_costs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each candidate rate plan priced on the year's sales, with who would gain or lose."""
-    plans = read_table(spark, data_dir, "bonus_plans")
-    return what_if.plan_costs(_entries(spark, data_dir, rules), plans)
+    entries = ledger.entries(read_inputs(spark, data_dir), rules, by_employee=True)
+    return what_if.plan_costs(entries, read_table(spark, data_dir, "bonus_plans"))
 
 
 def budget_target_uplift(

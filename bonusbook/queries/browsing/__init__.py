@@ -36,6 +36,18 @@ def sort_employees(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
     return browsing.with_sort_position(by_sales, "name", "name_position")
 
 
+def employees_sorted_by(
+    spark: SparkSession,
+    data_dir: str,
+    column: str,
+    ascending: bool = True,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The employees' annual totals in order of any of their columns."""
+    years = incentives_by_employee(spark, data_dir, rules)
+    return years.orderBy(*browsing.sort_order(years, column, ascending=ascending))
+
+
 def display_employee_table(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

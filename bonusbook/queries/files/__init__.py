@@ -7,13 +7,19 @@ from bonusbook.operators import synthetic
 from bonusbook.plans.combine import union_all
 from bonusbook.plans.staging import new_folder
 from bonusbook.rules import DEFAULT_RULES, Rules
-from bonusbook.sources import uploads
+from bonusbook.sources import filesystem, uploads
 from bonusbook.sources.csv_files import read_export
 from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES
 from bonusbook.sources.inputs import read_dataset, read_inputs
 from bonusbook.sources.tables import read_table
 
 
+def _csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    if output_dir and filesystem.is_same_path(spark, output_dir, data_dir):
+        raise ValueError(f"Writing CSV files to {output_dir} could replace the inputs.")
+    return output_dir or new_folder(spark, "csv")
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the uploaded CSV files as typed rows, with unreadable ones marked."""
     lines = uploads.parse_uploads(read_table(spark, data_dir, "csv_uploads"))
@@ -30,11 +36,18 @@ def csv_payout_run(
 
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the three inputs as headed CSV and return what reading them back gives."""
-    folder = output_dir or new_folder(spark, "export")
+    folder = _csv_folder(spark, data_dir, output_dir)
     exports.export_inputs(read_inputs(spark, data_dir), folder)
     return union_all(each.in_common_layout(read_export(spark, folder, each)) for each in DATASETS)
 
 
+def generate_inputs(
+    spark: SparkSession, output_dir: str, employee_count: int, seed: int = synthetic.DEFAULT_SEED
+) -> DataFrame:
+    """Write a CSV test set of any size, with known defects, and return its sales."""
+    return exports.write_test_set(spark, employee_count, output_dir, seed)
+
+
 def generate_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -43,7 +56,7 @@ def generate_dataset(
 ) -> DataFrame:
     """Write a CSV test set with as many employees as the real master and return its sales."""
     size = read_dataset(spark, data_dir, EMPLOYEES).count()
-    return exports.generate_inputs(spark, size, output_dir or new_folder(spark, "generated"), seed)
+    return generate_inputs(spark, _csv_folder(spark, data_dir, output_dir), size, seed)
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:

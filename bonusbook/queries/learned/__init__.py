@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.models import estimates, sale_errors, seasonality, segments, unusual_payouts
-from bonusbook.operators.cleaning import first_figures
+from bonusbook.models.profiles import employee_months
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.datasets import SALES, TARGETS
 from bonusbook.sources.inputs import read_dataset, read_inputs
@@ -12,7 +12,7 @@ from bonusbook.sources.tables import read_table
 
 def _months(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_dataset(spark, data_dir, SALES)
-    return first_figures(sales, read_dataset(spark, data_dir, TARGETS))
+    return employee_months(sales, read_dataset(spark, data_dir, TARGETS))
 
 
 def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:

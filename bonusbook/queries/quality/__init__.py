@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bonusbook.operators import audit_trail, constraints, sketches, validation
+from bonusbook.operators import audit_trail, constraints, repairs, sketches, validation
 from bonusbook.plans.staging import new_folder
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.datasets import SALES
@@ -91,6 +91,11 @@ def repeated_payouts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     return audit_trail.repeated_payouts(read_inputs(spark, data_dir), rules)
 
 
+def key_repairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The sales unpaid only for a misspelt id or month, with the spelling meant and the bonus."""
+    return repairs.key_repairs(read_inputs(spark, data_dir), rules)
+
+
 def frequent_submitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared accounts and runaway senders: the ids behind a thousandth of all sales or more."""
     return sketches.frequent_submitters(read_dataset(spark, data_dir, SALES))

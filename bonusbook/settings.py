@@ -18,9 +18,7 @@ class Setting:
 
 
 # A table up to this size on disk is light work for one task, and may be broadcast.
-SMALL_TABLE_BYTES = Setting("spark.bonusbook.smallTableBytes", 2 * 2**20)
-# A join hashes rather than sorts a table if each task gets no more than this much of it.
-HASHED_BYTES_PER_TASK = Setting("spark.bonusbook.hashedBytesPerTask", 4 * 2**20)
+SMALL_TABLE_BYTES = Setting("spark.bonusbook.smallTableBytes", 8 * 2**20)
 # A key with this many rows is dealt out over several tasks.
 HOT_KEY_ROWS = Setting("spark.bonusbook.hotKeyRows", 100_000)
 # A stream works off a backlog in batches of at most this size.
