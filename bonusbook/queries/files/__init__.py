@@ -15,9 +15,10 @@ from bonusbook.sources.tables import read_table
 
 
 def _csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    if output_dir and filesystem.is_same_path(spark, output_dir, data_dir):
-        raise ValueError(f"Writing CSV files to {output_dir} could replace the inputs.")
-    return output_dir or new_folder(spark, "csv")
+    folder = output_dir or new_folder(spark, "csv")
+    if filesystem.absolute(spark, folder) == filesystem.absolute(spark, data_dir):
+        raise ValueError(f"Writing CSV files to {folder} could replace the inputs.")
+    return folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

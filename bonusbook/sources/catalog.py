@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.functions.money import MONEY, RATE
+from bonusbook.sources import filesystem
 from bonusbook.sources.datasets import DATASETS, Dataset
 from bonusbook.sources.inputs import Inputs
 
@@ -40,9 +41,14 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, database: str | None = None) -> Warehouse:
         """Create the database and its tables where absent. By default the folder names it."""
+        # Spark would take a relative location to lie in its own warehouse folder.
+        folder = filesystem.absolute(spark, folder)
         name = database or f"bonusbook_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
         warehouse = cls(spark, folder, name)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_literal(folder)}")
+        location = spark.catalog.getDatabase(f"`{name}`").locationUri
+        if filesystem.absolute(spark, location) != folder:
+            raise ValueError(f"The database {name} already lies at {location}, not at {folder}.")
         for table, schema in TABLES.items():
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {warehouse.name_of(table)} ({schema}) "

@@ -23,10 +23,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_same_path(spark: SparkSession, path: str, other: str) -> bool:
-    """Whether two paths, either of which may be relative, name the same place."""
-    located = (_locate(spark, each) for each in (path, other))
-    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+def absolute(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:

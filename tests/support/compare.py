@@ -17,6 +17,11 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in listed)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows.sparkSession.sql("EXPLAIN SELECT * FROM {rows}", rows=rows).first()[0]
+
+
 def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:

@@ -10,7 +10,7 @@ import pytest
 
 from bonusbook.queries.expected import has_expected_sql
 from bonusbook.queries.listing import QUERIES
-from tests.support.compare import bag, expected_rows, expected_types
+from tests.support.compare import bag, expected_rows, expected_types, plan_of
 
 # The session and the data folder of each scenario, by the names of their fixtures.
 SCENARIOS = {
@@ -35,8 +35,7 @@ def scenario(request) -> Iterator[tuple[str, dict[str, Future[Outcome]]]]:
 
     def run(query: str) -> Outcome:
         result = QUERIES[query](spark, data_dir)
-        plan = spark.sql("EXPLAIN SELECT * FROM {result}", result=result).first()[0]
-        return Outcome(result.dtypes, bag(result), plan)
+        return Outcome(result.dtypes, bag(result), plan_of(result))
 
     cases = (test.callspec.params for test in request.session.items if test.module is request.module)
     selected = [case["query"] for case in cases if case["scenario"] == request.param]
