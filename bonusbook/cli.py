@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from decimal import Decimal, InvalidOperation
@@ -90,6 +91,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("bonusbook").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
     try:
         result = QUERIES[options.query](spark, **arguments)

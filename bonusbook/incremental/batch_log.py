@@ -60,7 +60,7 @@ class BatchLog:
         return self._read(self._batch_paths(batches))
 
     def _finished(self, kind: str) -> list[int]:
-        markers = filesystem.glob(self.spark, self.folder, f"{kind}-*/_SUCCESS")
+        markers = filesystem.glob(self.spark, f"{self.folder}/{kind}-*/_SUCCESS")
         return [int(marker.split("/")[-2].split("-")[-1]) for marker in markers]
 
     def _path(self, kind: str, batch: int) -> str:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.functions.months import month_name
@@ -21,6 +21,17 @@ _LEAST_ERROR = 0.01
 _LOGISTIC_SCALE = math.sqrt(3) / math.pi
 
 
+def _share_above_target(expected: Column, scale: float) -> Column:
+    """How much of the expected sales comes from the outcomes that beat the target.
+
+    It is more than the chance of beating it, since those outcomes are also the larger ones. The
+    formula is the partial mean of a logistic distribution of attainment.
+    """
+    margin = (expected - 1) / scale
+    mean_excess = scale * (F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))))
+    return F.least(F.try_divide(logistic(margin) + mean_excess, expected), F.lit(1.0))
+
+
 def forecast(months: DataFrame, rules: Rules, month: str = "Dec") -> DataFrame:
     """Each employee's sales, chance of beating the target and bonus in ``month``.
 
@@ -44,8 +55,10 @@ def forecast(months: DataFrame, rules: Rules, month: str = "Dec") -> DataFrame:
 
     expected = F.col("expected_attainment")
     sales = expected * F.col("target").cast("double")
-    hit = logistic((expected - 1) / (max(model.error, _LEAST_ERROR) * _LOGISTIC_SCALE))
-    rate = float(rules.base_pct / 100) + hit * float((rules.above_pct - rules.base_pct) / 100)
+    scale = max(model.error, _LEAST_ERROR) * _LOGISTIC_SCALE
+    hit = logistic((expected - 1) / scale)
+    premium = float((rules.above_pct - rules.base_pct) / 100)
+    rate = float(rules.base_pct / 100) + premium * _share_above_target(expected, scale)
     return model.predict(employees.withColumn("month_no", F.lit(month_no))).select(
         "emp_id",
         "target",

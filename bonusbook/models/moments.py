@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A weight for each of some columns, by name.
+Weights = dict[str, float]
+
 
 def product_sums(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray]:
     """The row count, and the matrix with the summed product of every two of the columns."""
@@ -17,7 +20,7 @@ def product_sums(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarr
     return count, matrix
 
 
-def ridge_fit(rows: DataFrame, prior: dict[str, float], label: str) -> tuple[dict[str, float], float]:
+def ridge_fit(rows: DataFrame, prior: Weights, label: str) -> tuple[Weights, float]:
     """Least-squares weights for the columns in ``prior``, and the fit's root mean squared error.
 
     The weights are pulled towards the prior, which only matters when there are few rows.
@@ -30,7 +33,7 @@ def ridge_fit(rows: DataFrame, prior: dict[str, float], label: str) -> tuple[dic
     return dict(zip(prior, weights.tolist(), strict=True)), error
 
 
-def weighted_sum(weights: dict[str, float]) -> Column:
+def weighted_sum(weights: Weights) -> Column:
     """The sum of the named columns, each times its weight."""
     return F.expr(" + ".join(f"{float(weight)!r}D * {name}" for name, weight in weights.items()))
 

@@ -24,7 +24,8 @@ TEST_EVERY = 4
 
 # The surprises between which the learned response is linear, above and below the expectation.
 _KNOTS = (0.1, 0.25, 0.4, 0.7, 1.2, 2.0)
-_REGULARISATION = 1e-4
+# The pull of the weights towards zero, which fades as the verdicts grow in number.
+_PRIOR_STRENGTH = 0.3
 _TOLERANCE = 1e-3
 
 _FEATURES = {
@@ -58,8 +59,9 @@ def _learn(examples: DataFrame) -> Column:
             # One kind of verdict says nothing about what tells sales apart.
             return F.lit((errors + 1) / (count + 2))
         # With so few features, Newton steps need a fraction of the passes that gradient steps do.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION)
-        model = regression.setTol(_TOLERANCE).fit(training)
+        model = GeneralizedLinearRegression(
+            family="binomial", regParam=_PRIOR_STRENGTH / count, tol=_TOLERANCE
+        ).fit(training)
     weights = dict(zip(_FEATURES, model.coefficients.toArray(), strict=True))
     return logistic(weighted_sum(weights) + model.intercept)
 
@@ -82,8 +84,10 @@ def score_sales(inputs: Inputs, audits: DataFrame) -> DataFrame:
     def with_features(sales: DataFrame) -> DataFrame:
         slot = F.col("month_no") - 1
         rows = balanced_join(sales, histories, ["emp_id"], "left", left_loads=[inputs.sales_load])
-        rows = rows.withColumn("month_no", month_number()).withColumns(
-            {"target": F.get("targets", slot), "is_repeat": F.get("first_ids", slot) != F.col("sale_id")}
+        rows = (
+            rows.withColumn("month_no", month_number())
+            .withColumn("target", F.get("targets", slot))
+            .withColumn("is_repeat", F.get("first_ids", slot) != F.col("sale_id"))
         )
         rows = expectation.predict(rows).withColumn(
             "surprise", F.when(F.col("sales") > 0, surprise(attainment()))

@@ -14,14 +14,15 @@ from bonusbook.functions.months import month_name
 from bonusbook.models.profiles import is_usable, yearly_profiles
 from bonusbook.rules import MONTHS
 
-TOLERANCE = 1e-9
+# The error shrinks about a hundredfold with each pass, so it ends well below this last step.
+TOLERANCE = 1e-7
 MOST_PASSES = 100
 
 _SLOTS = range(len(MONTHS))
 
 
 def _flows(years: DataFrame, factors: np.ndarray) -> dict[int, list[float]]:
-    """For each month with data, its sales times each month's target over the year's fitted weight."""
+    """How each month's sales would be shared out over the year, before the factors are applied."""
     weight = " + ".join(f"nvl(targets[{slot}] * factors[{slot}], 0)" for slot in _SLOTS)
     months = (
         years.select(F.col("target").cast("array<double>").alias("targets"), "sales")

@@ -17,8 +17,9 @@ _MOST_STARTS = 10
 def _fit(profiles: DataFrame, count: int, start: int) -> KMeansModel:
     """K-means on weighted profiles. After a failed start the centres begin on distinct rows."""
     init_mode = "random" if start else "k-means||"
-    k_means = KMeans(k=count, weightCol="count", initMode=init_mode, seed=start, maxIter=100, tol=1e-3)
-    return k_means.fit(profiles)
+    return KMeans(
+        k=count, weightCol="count", initMode=init_mode, seed=start, maxIter=100, tol=1e-3
+    ).fit(profiles)
 
 
 def attainment_segments(months: DataFrame, count: int = SEGMENT_COUNT) -> DataFrame:

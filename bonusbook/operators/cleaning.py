@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bonusbook.functions.conditions import filled
@@ -40,15 +40,16 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     return valid_amounts(dedupe_first(sales, EMPLOYEE_MONTH, "sale_id", ["sales"]))
 
 
-def first_figures(sales: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per employee and calendar ``month_no``, the first sale and the first target with their ids.
+def calendar_months(*tables: DataFrame) -> GroupedData:
+    """The rows of several tables, grouped by employee and calendar ``month_no``.
 
-    Either may be absent. Both tables go through one aggregate, so no join is needed and no
-    employee ends up with more than twelve rows.
+    One aggregate then does the work of a full join, and leaves no employee more than twelve rows.
     """
-    return (
-        union_all([sales, targets])
-        .where(filled("emp_id") & F.col("month").isin(*MONTHS))
-        .groupBy("emp_id", month_number().alias("month_no"))
-        .agg(*first_row("sale_id", "sales"), *first_row("target_id", "target"))
-    )
+    rows = union_all(tables).where(filled("emp_id") & F.col("month").isin(*MONTHS))
+    return rows.groupBy("emp_id", month_number().alias("month_no"))
+
+
+def first_figures(sales: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per employee and ``month_no``, the first sale and the first target. Either may be absent."""
+    months = calendar_months(sales, targets)
+    return months.agg(*first_row("sale_id", "sales"), *first_row("target_id", "target"))

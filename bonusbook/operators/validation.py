@@ -24,7 +24,11 @@ _CHECKLIST = {
     "missing": ("Missing Values", "sales.csv", "Rows excluded from incentive calculation"),
     "duplicates": ("Duplicate Rows", "sales.csv", "Duplicates dropped (keep first occurrence)"),
     "negative_sales": ("Negative Sales", "sales.csv", "Flagged as anomaly, excluded from payout"),
-    "invalid_regions": ("Invalid Regions", "employees.csv", f"Checked against: {'/'.join(REGIONS)}"),
+    "invalid_regions": (
+        "Invalid Regions",
+        "employees.csv",
+        f"Checked against: {'/'.join(REGIONS)}",
+    ),
     "invalid_roles": ("Invalid Roles", "employees.csv", f"Checked against: {'/'.join(ROLES)}"),
 }
 _VALUES = (*TEXT_COLUMNS, "amount")

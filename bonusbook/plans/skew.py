@@ -4,7 +4,6 @@ Whether a key counts as hot only decides where its rows are processed, never wha
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,7 +22,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Any key beyond these holds under a thousandth of the rows and takes the ordinary path.
 _MOST_HOT_KEYS = 1_000
 # Shares land on tasks at random, so many small ones spread more evenly than a few large ones.
-_SHARES_PER_TASK_LOAD = 8
+_SHARES_OF_A_JUST_HOT_KEY = 32
+_MOST_SHARES_PER_TASK = 16
 
 
 class HotKey(NamedTuple):
@@ -73,10 +73,10 @@ class KeyLoad:
             .take(_MOST_HOT_KEYS * len(keys))
         )
         _log.info("Found %d hot values of %s in rows with %s", len(hottest), self.key, self.row_id)
-        tasks = task_count(spark)
+        most_shares = _MOST_SHARES_PER_TASK * task_count(spark)
 
         def shares(count: int) -> int:
-            return math.ceil(min(count / hot_count, tasks) * _SHARES_PER_TASK_LOAD)
+            return min(_SHARES_OF_A_JUST_HOT_KEY * count // hot_count, most_shares)
 
         return [
             HotKey(keys[key_no], digest, has_null, shares(count))

@@ -1,5 +1,6 @@
 """Computing a result once when several steps need it."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from bonusbook.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a temporary one."""
@@ -25,8 +28,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/bonusbook/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for a job that was given no folder to write to."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _log.info("No output folder was given, so %s is used", folder)
+    return folder
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -36,10 +41,9 @@ def staged(rows: DataFrame) -> DataFrame:
     they use. It is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
-    filesystem.remove_on_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = f"{filesystem.make_scratch_folder(spark, shared_folder(spark))}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

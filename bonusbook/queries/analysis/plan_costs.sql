@@ -1,9 +1,11 @@
 -- uses: ledger
 WITH priced AS (
     SELECT *, sales > target::DECIMAL(28, 2) * threshold_pct * 0.01 AS above,
-           round_even(sales::DECIMAL(28, 2) * if(above, above_pct, base_pct) * 0.01, 2) AS under_plan
+           round_even(sales::DECIMAL(28, 2) * if(above, above_pct, base_pct) * 0.01, 2)
+               AS under_plan
     FROM (
-        SELECT *, unnest((SELECT list(plan) FROM bonus_plans AS plan), recursive := true) FROM ledger
+        SELECT *, unnest((SELECT list(plan) FROM bonus_plans AS plan), recursive := true)
+        FROM ledger
     )
 ), years AS (
     SELECT plan_id, plan_name, region, emp_id, count(*) FILTER (above) AS above,

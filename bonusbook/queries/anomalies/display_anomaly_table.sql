@@ -11,7 +11,8 @@ SELECT severity,
        coalesce(nullif(region, ''), '–') AS region,
        coalesce(nullif(role, ''), '–') AS role,
        coalesce(month, '–') AS month,
-       coalesce(if(sales < 0, '$-', '$') || format('{:,}', round(abs(sales))::BIGINT), '—') AS sales,
+       coalesce(if(sales < 0, '$-', '$') || format('{:,}', round(abs(sales))::BIGINT), '—')
+           AS sales,
        format('${:,}', round(payout)::BIGINT) AS payout,
        anomaly_detail
 FROM anomaly_feed

@@ -6,7 +6,8 @@ SELECT emp_id, name, region, role,
        if(total_variance < 0, '$-', '+$')
            || format('{:,}', round(abs(total_variance))::BIGINT) AS variance,
        coalesce(
-           if(variance_pct < 0, '', '+') || replace(variance_pct::DECIMAL(30, 1) || '%', '.0%', '%'),
+           if(variance_pct < 0, '', '+')
+               || replace(variance_pct::DECIMAL(30, 1) || '%', '.0%', '%'),
            '–'
        ) AS variance_pct,
        status

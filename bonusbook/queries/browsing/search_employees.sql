@@ -5,4 +5,6 @@ FROM (
            emp_id, name, region, role, total_payout
     FROM employee_years
 )
-WHERE list_bool_or([contains(lower(field), lower(search_text)) FOR field IN [emp_id, name, region, role]])
+WHERE list_bool_or(
+    [contains(lower(field), lower(search_text)) FOR field IN [emp_id, name, region, role]]
+)

@@ -15,5 +15,6 @@ WITH months AS (
     WHERE now.sales >= 0
 )
 SELECT *, lag(payout) OVER (PARTITION BY l_suppkey ORDER BY period_start) AS prev_payout,
-       coalesce(prev_payout > 0 AND payout > prev_payout::DECIMAL(30, 2) * 2.5005, false) AS is_spike
+       coalesce(prev_payout > 0 AND payout > prev_payout::DECIMAL(30, 2) * 2.5005, false)
+           AS is_spike
 FROM paid

@@ -1,6 +1,8 @@
 -- uses: first_sales ledger
 WITH paid AS (
-    SELECT sale_id, sum(payout) AS payout, count(emp_row) AS master_rows FROM ledger GROUP BY sale_id
+    SELECT sale_id, sum(payout) AS payout, count(emp_row) AS master_rows
+    FROM ledger
+    GROUP BY sale_id
 )
 SELECT sale.sale_id, sale.emp_id, sale.month, sale.sales, kept.sale_id AS first_sale_id,
        CASE WHEN sale.emp_id IS NULL OR sale.month IS NULL THEN 'NO_KEY'

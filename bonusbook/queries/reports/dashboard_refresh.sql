@@ -17,7 +17,9 @@ FROM (
             WHEN abs(amount) >= 1000 THEN (abs(amount) * 0.001)::DECIMAL(18, 1) || 'K'
             ELSE format('{:,}', round(abs(amount))::BIGINT)
         END
-        FOR amount IN [grand_total_payout, grand_actual_payout, grand_expected_payout, grand_variance]
+        FOR amount IN [
+            grand_total_payout, grand_actual_payout, grand_expected_payout, grand_variance
+        ]
     ] AS compact
     FROM report_figures
 )

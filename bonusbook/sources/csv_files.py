@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bonusbook.functions.csv_text import null_if_missing
 from bonusbook.functions.money import MONEY
 from bonusbook.plans.ordering import numbered_by_slice
+from bonusbook.plans.staging import staged
 from bonusbook.sources.datasets import Dataset
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -20,7 +22,7 @@ def csv_path(folder: str, dataset: Dataset) -> str:
 
 def write_csv(rows: DataFrame, folder: str, dataset: Dataset) -> None:
     """Export a dataset with its row ids, replacing an earlier export. Null is an empty field."""
-    rows.select(dataset.row_id, *dataset.columns).write.options(
+    dataset.own_columns(rows).write.options(
         **_DIALECT,
         lineSep="\n",
         emptyValue="",
@@ -32,32 +34,37 @@ def write_csv(rows: DataFrame, folder: str, dataset: Dataset) -> None:
 
 def read_export(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Only empty text changes: it comes back null."""
-    reader = spark.read.options(
-        **_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(csv_path(folder, dataset), dataset.schema)
 
 
+def _read_foreign(spark: SparkSession, path: str, header: list[str], dataset: Dataset) -> DataFrame:
+    """Read files from another tool, numbering the rows in file order if they have no ids.
+
+    Words such as ``NA`` and amounts that are no number become null, so validation reports them as
+    missing. Only names may hold line breaks, which lets Spark split large files of sales.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine="name" in header, enforceSchema=False)
+    texts = reader.csv(path, StructType([StructField(name, StringType()) for name in header]))
+    values = {name: null_if_missing(F.col(name)) for name in dataset.columns}
+    if dataset.amount:
+        values[dataset.amount] = F.col(dataset.amount).try_cast(MONEY)
+    rows = texts.withColumns(values)
+    if dataset.row_id in header:
+        return staged(rows.withColumn(dataset.row_id, F.col(dataset.row_id).cast("bigint")))
+    file_split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return numbered_by_slice(rows, file_split, dataset.row_id)
+
+
 def read_csv(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    """Read an export, or files from another tool that hold just the business columns.
+    """Parse an export, or any files whose header has the business columns, and stage the rows.
 
-    The latter may order their columns freely. Their rows get ids in file order, which decides
-    which of two sales for a month is paid. Words such as ``NA`` and amounts that are no number
-    become null, so validation reports them as missing. Only names may hold line breaks, which
-    lets Spark split large files of sales and targets.
+    Without a column of row ids, the order of the lines decides which of two sales is the first.
     """
     path = csv_path(folder, dataset)
     header = spark.read.options(**_DIALECT).csv(path).columns
     if header == [dataset.row_id, *dataset.columns]:
-        return read_export(spark, folder, dataset)
-    if sorted(header) != sorted(dataset.columns):
+        return staged(read_export(spark, folder, dataset))
+    if not set(dataset.columns) <= set(header):
         raise ValueError(f"{path} has the columns {header}, expected {list(dataset.columns)}.")
-
-    reader = spark.read.options(**_DIALECT, multiLine="name" in header, enforceSchema=False)
-    texts = reader.csv(path, ", ".join(f"{name} string" for name in header))
-    values = {name: null_if_missing(F.col(name)) for name in header}
-    if dataset.amount:
-        values[dataset.amount] = F.col(dataset.amount).try_cast(MONEY)
-    file_split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    rows = numbered_by_slice(texts.withColumns(values), file_split, dataset.row_id)
-    return rows.select(dataset.row_id, *dataset.columns)
+    return dataset.own_columns(_read_foreign(spark, path, header, dataset))

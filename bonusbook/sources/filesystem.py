@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark is configured for."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -29,9 +30,9 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match ``pattern``."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``."""
+    system, location = _locate(spark, pattern)
     return [found.getPath().toString() for found in system.globStatus(location) or []]
 
 
@@ -42,7 +43,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def remove_on_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application has just made removed when it ends."""
-    system, location = _locate(spark, scratch_folder)
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder below ``parent``, which is removed when this application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder

@@ -1,5 +1,6 @@
 """The four reports on disk: a folder per report and section, holding one JSON record per line."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -12,6 +13,8 @@ from bonusbook.functions.money import MONEY, RATE
 from bonusbook.plans.concurrency import run_together
 from bonusbook.sources import filesystem
 
+_log = logging.getLogger(__name__)
+
 VALIDATION = "validation"
 INCENTIVES = "incentives"
 RECONCILIATION = "reconciliation"
@@ -127,6 +130,7 @@ class ReportStore:
         )
         run_together(self.spark, *writes)
         self._write_section(report, last, sections[last])
+        _log.info("Wrote the %s report to %s", report, self.folder)
 
     def summary(self, report: str) -> DataFrame:
         """The one-row summary of a report, checked to be there and to be readable."""

@@ -63,10 +63,12 @@ class Month(NamedTuple):
 
 def read_tables(data_dir: str) -> Tables:
     """The three inputs of a data folder as tuples."""
-    return {
-        name: [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
-        for name in ("employees", "sales_actuals", "sales_targets")
-    }
+
+    def rows(table: str) -> list[tuple]:
+        records = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+        return [tuple(record.values()) for record in records]
+
+    return {table: rows(table) for table in ("employees", "sales_actuals", "sales_targets")}
 
 
 def grouped(rows: Sequence, key) -> dict:

@@ -177,12 +177,14 @@ def dirty_year(seed: int = 1) -> Tables:
     listed = [*year.ids[:-4], *year.ids[-3:], *year.ids[4:9], *["E003"] * 24, *["E004"] * 3]
     shared = [("E004", "May")] * 20
     sales = year.figures([("E001", "Jan")] * 300 + shared)
+    corrections = with_ids([year.correction() for _ in range(300)])
+    changes = with_ids([year.employee_change() for _ in range(150)])
     tables = {
         "employees": with_ids([(year.spoil(e, ODD_IDS), *year.person()) for e in listed]),
         "sales_actuals": with_ids([(*sale, year.time()) for sale in sales]),
         "sales_targets": with_ids(year.figures([("E002", "Feb")] * 300 + shared)),
-        "sales_corrections": year.redelivered(with_ids([year.correction() for _ in range(300)])),
-        "employee_changes": year.redelivered(with_ids([year.employee_change() for _ in range(150)])),
+        "sales_corrections": year.redelivered(corrections),
+        "employee_changes": year.redelivered(changes),
         "sale_audits": with_ids([year.audit() for _ in range(200)]),
         "lineitem": [year.order_line() for _ in range(600)],
         "bonus_plans": with_ids(

@@ -79,8 +79,8 @@ def test_changed_limits_are_applied_and_quoted(spark, example_dir):
 
 
 def test_feed_comes_by_type(spark_at_scale, dirty_dir):
-    types = [flag.anomaly_type for flag in anomalies.anomaly_feed(spark_at_scale, dirty_dir).collect()]
-    assert [code for code, _ in groupby(types)] == [
+    feed = anomalies.anomaly_feed(spark_at_scale, dirty_dir).collect()
+    assert [code for code, _ in groupby(flag.anomaly_type for flag in feed)] == [
         "PAYOUT_OUTLIER",
         "MOM_SPIKE",
         "MISSING_VALUE",

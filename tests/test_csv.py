@@ -54,8 +54,8 @@ def test_uploads_are_parsed_like_a_csv_reader_would(spark, request, folder):
 
 def test_stray_quotes_do_not_stop_the_read(spark, tmp_path):
     # Deliberately corrupted lines, made up for the test.
-    lines = ["emp_id,month,sales", '"B1,Jan,5', 'B"1,Jan,5', '"B1"x,Jan,5', '"' * 99_999, "B2,Jan,5"]
-    upload = (1, "sales", "sales.csv", None, "\n".join(lines))
+    stray = ['"B1,Jan,5', 'B"1,Jan,5', '"B1"x,Jan,5', '"' * 99_999]
+    upload = (1, "sales", "sales.csv", None, "\n".join(["emp_id,month,sales", *stray, "B2,Jan,5"]))
     parsed = files.csv_scan(spark, write_tables(tmp_path, csv_uploads=[upload])).collect()
     assert [line.line_no for line in parsed] == [2, 3, 4, 5, 6]
     assert (parsed[-1].status, parsed[-1].amount) == ("OK", 5)
@@ -121,6 +121,18 @@ def test_files_from_other_tools_are_typed_by_their_header(spark, tmp_path):
     assert employees.collect() == [(1, "E1", "Lee,\nKim", None, "AE")]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "sale_id,emp_id,month,sales\r\n9,E1,Jan,5\r\n4,E1,Jan,7\r\n",
+        "emp_id,sent by,month,sales,sale_id\nE1,Jo,Jan,5,9\nE1,Jo,Jan,7,4\n",
+    ],
+)
+def test_row_ids_in_a_file_go_before_its_order(spark, tmp_path, text):
+    (tmp_path / "sales.csv").write_bytes(text.encode())
+    assert payouts.clean_sales(spark, str(tmp_path)).collect() == [(4, "E1", "Jan", 7)]
+
+
 def test_file_order_survives_splitting(spark_at_scale, tmp_path):
     (tmp_path / "sales.csv").mkdir()
     for name, amounts in {"a.csv": range(1, 40), "b.csv": range(40, 6001)}.items():

@@ -74,7 +74,7 @@ def test_the_audit_sample_takes_its_share_of_every_stratum(spark, data_dir, entr
     sample = analysis.audit_sample(spark, data_dir).collect()
 
     assert Counter((row.region, row.role) for row in sample) == quotas
-    shown = bag((*entry[:4], entry.region, entry.role, entry.month, entry.payout) for entry in entries)
+    shown = bag((*e[:4], e.region, e.role, e.month, e.payout) for e in entries)
     assert bag(row[:8] for row in sample) <= shown
     for row in sample:
         stratum = (row.region, row.role)

@@ -37,7 +37,8 @@ def scenario(request) -> Iterator[tuple[str, dict[str, Future[Outcome]]]]:
         result = QUERIES[query](spark, data_dir)
         return Outcome(result.dtypes, bag(result), plan_of(result))
 
-    cases = (test.callspec.params for test in request.session.items if test.module is request.module)
+    tests = request.session.items
+    cases = (test.callspec.params for test in tests if test.module is request.module)
     selected = [case["query"] for case in cases if case["scenario"] == request.param]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield data_dir, {query: pool.submit(run, query) for query in selected}

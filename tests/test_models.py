@@ -121,6 +121,8 @@ def test_forecast_beats_the_target(spark, medium_dir):
     rows = learned.payout_forecast(spark, medium_dir).where("actual_sales IS NOT NULL").collect()
     assert _error_against_target(rows, "actual_sales", "predicted_sales") <= 0.9
     assert area_under_roc([(r.hit_probability, r.actual_sales > r.target) for r in rows]) >= 0.7
+    paid = sum(float(r.actual_sales) * (0.1 if r.actual_sales > r.target else 0.05) for r in rows)
+    assert sum(row.predicted_payout for row in rows) == pytest.approx(paid, rel=0.07)
 
 
 def test_imputation_covers_the_gaps_and_ignores_what_it_estimates(
@@ -217,7 +219,8 @@ def test_too_few_verdicts_still_give_probabilities(spark, tmp_path, verdicts):
 
 
 def test_every_payout_is_ranked_by_its_score(spark_at_scale, dirty_dir):
-    rows = learned.learned_anomaly_score(spark_at_scale, dirty_dir).orderBy("anomaly_rank").collect()
+    ranked = learned.learned_anomaly_score(spark_at_scale, dirty_dir)
+    rows = ranked.orderBy("anomaly_rank").collect()
     assert bag(row[:3] for row in rows) == bag(e[:3] for e in brute_force.ledger(dirty_year()))
     assert [row.anomaly_rank for row in rows] == list(range(1, len(rows) + 1))
     scores = [row.anomaly_score for row in rows]

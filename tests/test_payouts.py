@@ -40,7 +40,7 @@ def test_view_pays_repeats_drops_strangers_and_rounds_halves_up(spark, example_d
 
 
 def test_every_sale_is_accounted_for(spark, example_dir, tmp_path):
-    trail = quality.sales_disposition(spark, example_dir, str(tmp_path)).orderBy("sale_id").collect()
+    trail = sorted(quality.sales_disposition(spark, example_dir, str(tmp_path)).collect())
     assert [sale.outcome for sale in trail] == [
         *("PAID", "MISSING", "CONFLICT", "PAID", "PAID", "COPY"),
         *("PAID", "NEGATIVE", "NO_TARGET", "PAID", "PAID", "PAID_UNKNOWN_EMPLOYEE"),
@@ -114,8 +114,8 @@ def test_a_repair_is_only_offered_for_a_month_without_a_sale(spark, tmp_path):
         ("E1", "Sept", 80),
         ("E1", "Apr.", 90),
     ]
-    targets = [("E1", month, 100) for month in ("Jan", "Feb", "Mar", "Sep", "Sept")]
-    data_dir = write_tables(tmp_path, sales_actuals=with_ids(sales), sales_targets=with_ids(targets))
+    targets = with_ids([("E1", month, 100) for month in ("Jan", "Feb", "Mar", "Sep", "Sept")])
+    data_dir = write_tables(tmp_path, sales_actuals=with_ids(sales), sales_targets=targets)
     assert quality.key_repairs(spark, data_dir).orderBy("sale_id").collect() == [
         (1, "e1 ", "Jan", "E1", "Jan", 200, 100, 20),
         (3, "E1", "02", "E1", "Feb", 50, 100, Decimal("2.5")),

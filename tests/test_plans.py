@@ -60,7 +60,7 @@ def test_salting_changes_no_result(spark_at_scale, how, match_nulls):
 
 @pytest.mark.parametrize(
     ("hot_key", "hot_side", "how"),
-    [("0", "left", "inner"), ("0", "right", "inner"), ("0", "right", "left"), ("NULL", "left", "left")],
+    [(0, "left", "inner"), (0, "right", "inner"), (0, "right", "left"), ("NULL", "left", "left")],
 )
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(cluster, hot_key, hot_side, how):
     skewed = _keyed(cluster, 60_000, f"if(id % 3 = 0, {hot_key}, id)", "skewed_id")
@@ -71,7 +71,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(cluster, hot_ke
 
 
 def test_hot_keys_are_found_at_every_level_of_a_key(cluster):
-    rows = cluster.range(30_000).selectExpr("id", "id % 3 AS emp_id", "if(id % 3 = 0, 0, id) AS month")
+    key = ("id % 3 AS emp_id", "if(id % 3 = 0, 0, id) AS month")
+    rows = cluster.range(30_000).selectExpr("id", *key)
     load = KeyLoad(rows, ["emp_id", "month"], ["id"])
     assert len(Salt.of(["emp_id"], [load]).shares) == 3
     assert len(Salt.of(["emp_id", "month"], [load]).shares) == 1

@@ -112,6 +112,6 @@ def test_uploads_are_stored_quarantined_and_logged(spark, tmp_path):
 
     assert bag(load_log) == bag(logged(*upload[:3]) for upload in UPLOADS)
     job = UploadIntake(out, spark)
-    assert bag(job.lines.read()) == bag(line[:3] + line[4:] for line in lines if line.status == "OK")
-    rejected = job.quarantine.read().drop("line")
+    stored, rejected = job.lines.read(), job.quarantine.read().drop("line")
+    assert bag(stored) == bag(line[:3] + line[4:] for line in lines if line.status == "OK")
     assert bag(rejected) == bag(line[:4] for line in lines if line.status != "OK")

@@ -55,7 +55,7 @@ def test_incentives_are_replaced_and_have_unique_ids(spark_at_scale, dirty_dir,
     assert len({row.incentive_id for row in stored} - {None}) == len(stored)
 
 
-def test_standing_reports_are_stored_and_the_views_published(spark, dirty_dir, example_dir, tmp_path):
+def test_reports_are_stored_and_the_views_published(spark, dirty_dir, example_dir, tmp_path):
     queries.sql_reports_run(spark, example_dir, str(tmp_path))
     summary = queries.sql_reports_run(spark, dirty_dir, str(tmp_path)).collect()
     assert len(summary) == 6
