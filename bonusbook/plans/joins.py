@@ -14,6 +14,8 @@ _BITMAP_WORDS = 2**20
 _WORD_BITS = 64
 # Narrowing reads the batch once more, which pays off against a table this many times its size.
 _WORTH_NARROWING = 4
+# A batch beyond this size would set nearly every bit.
+_LARGEST_BATCH_BYTES = 2**30
 
 
 def equi_join(
@@ -88,7 +90,8 @@ def narrowed_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     This spares a small batch the shuffle of a large table. The batch's keys are hashed into a
     bitmap, whose size is fixed, and only that is broadcast.
     """
-    if estimated_bytes(table) < _WORTH_NARROWING * estimated_bytes(batch):
+    size = estimated_bytes(batch)
+    if size > _LARGEST_BATCH_BYTES or size * _WORTH_NARROWING > estimated_bytes(table):
         return table
     word = F.pmod(F.xxhash64(*key), F.lit(_BITMAP_WORDS))
     place = F.pmod(F.hash(*key), F.lit(_WORD_BITS))

@@ -12,14 +12,15 @@ from bonusbook.plans.staging import staged
 Order = Sequence[Column | str]
 
 
-def _position_among_few(order: Order) -> Column:
-    return F.row_number().over(Window.orderBy(*order)).alias("position")
+def _in_one_task(few: DataFrame, order: Order) -> DataFrame:
+    """Sort a few rows and add their ``position``. In one partition Spark's ids have no gaps."""
+    position = (F.monotonically_increasing_id() + 1).cast("int")
+    return few.coalesce(1).sortWithinPartitions(*order).withColumn("position", position)
 
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``. Each task passes on only its own best."""
-    best = rows.orderBy(*order).limit(count)
-    return best.select(_position_among_few(order), "*").orderBy("position")
+    return _in_one_task(rows.orderBy(*order).limit(count), order).select("position", *rows.columns)
 
 
 def with_position(summary: DataFrame, order: Order) -> DataFrame:
@@ -30,7 +31,7 @@ def with_position(summary: DataFrame, order: Order) -> DataFrame:
     """
     lines = staged(summary)
     if is_small(lines):
-        return lines.coalesce(1).select("*", _position_among_few(order)).orderBy("position")
+        return _in_one_task(lines, order)
     placed = numbered(lines, order, "position")
     return placed.withColumn("position", F.col("position").cast("int")).orderBy("position")
 

@@ -50,6 +50,7 @@ class Warehouse:
         if filesystem.absolute(spark, location) != folder:
             raise ValueError(f"The database {name} already lies at {location}, not at {folder}.")
         for table, schema in TABLES.items():
+            filesystem.make_folder(spark, f"{folder}/{table}")
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {warehouse.name_of(table)} ({schema}) "
                 f"USING parquet LOCATION {_literal(f'{folder}/{table}')}"

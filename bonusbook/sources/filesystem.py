@@ -43,6 +43,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder if there is none."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder below ``parent``, which is removed when this application ends."""
     folder = f"{parent}/scratch-{uuid.uuid4().hex}"
