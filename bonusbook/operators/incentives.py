@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from bonusbook.functions.conditions import filled
 from bonusbook.functions.money import percent, total
 from bonusbook.functions.months import month_number
-from bonusbook.operators.ledger import headcount, listed_employees, mean_rate, roll_up
+from bonusbook.operators.ledger import (
+    headcount,
+    largest_first,
+    listed_employees,
+    mean_rate,
+    roll_up,
+)
 from bonusbook.plans.combine import side_by_side
 from bonusbook.plans.ordering import top, with_position
 from bonusbook.rules import MONTHS, Rules
@@ -46,7 +52,7 @@ def by_employee(employee_totals: DataFrame, rules: Rules) -> DataFrame:
         F.col("rows_above").alias("months_above"),
         annual_tier.cast("double").alias("avg_bonus_pct"),
     )
-    return years.orderBy(F.desc("total_payout"), *EMPLOYEE_COLUMNS)
+    return largest_first(years, F.col("total_payout"))
 
 
 def top_performers(employee_totals: DataFrame, count: int = TOP_COUNT) -> DataFrame:

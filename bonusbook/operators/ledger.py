@@ -5,17 +5,17 @@ row of its employee. Without a target it is not paid; without an employee it is
 attributes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bonusbook.functions.conditions import filled
 from bonusbook.functions.money import Rounding, ratio, total_or_null
-from bonusbook.operators.cleaning import clean_sales
+from bonusbook.operators.cleaning import clean_sales, valid_amounts
+from bonusbook.operators.gathering import gather_by_employee
 from bonusbook.operators.pairing import join_employees, join_targets
 from bonusbook.operators.pricing import priced
-from bonusbook.plans.skew import gathered_by
 from bonusbook.rules import Rules
-from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
+from bonusbook.sources.datasets import EMPLOYEE_COLUMNS, EMPLOYEE_MONTH
 from bonusbook.sources.inputs import Inputs
 
 # The ids of an entry's three source rows, which together identify it.
@@ -31,19 +31,21 @@ _MONEY_TOTALS = {
 
 
 def payable_sales(inputs: Inputs) -> DataFrame:
-    """The cleaned sales with their targets. The join reuses the shuffle that cleaning needs."""
-    return join_targets(clean_sales(inputs.sales), inputs)
+    """The cleaned sales with their targets, and as a rule with each employee's rows together."""
+    figures = gather_by_employee(inputs.sales_load, inputs.target_load)
+    if figures is None:
+        return join_targets(clean_sales(inputs.sales), inputs)
+    # A join would shuffle again. Instead a month's targets are sorted behind its sales, where
+    # each picks up the first of them.
+    month = Window.partitionBy(*EMPLOYEE_MONTH).orderBy(F.asc_nulls_last("sale_id"))
+    so_far = month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_sale = {name: F.first(name).over(so_far) for name in ("sale_id", "sales")}
+    return valid_amounts(figures.withColumns(first_sale).where(filled("target_id")))
 
 
-def entries(inputs: Inputs, rules: Rules, *, by_employee: bool = False) -> DataFrame:
-    """The ledger: one row per paid sale, target and master row, with their ids and values.
-
-    ``by_employee`` keeps each employee's rows together, for steps that work through their year.
-    """
-    sales, loads = payable_sales(inputs), [inputs.target_load]
-    if by_employee:
-        sales = gathered_by(sales, ["emp_id"], loads)
-    return priced(join_employees(sales, inputs, loads), rules)
+def entries(inputs: Inputs, rules: Rules) -> DataFrame:
+    """The ledger: one row per paid sale, target and master row, with their ids and values."""
+    return priced(join_employees(payable_sales(inputs), inputs, [inputs.target_load]), rules)
 
 
 def additive_figures() -> list[Column]:
@@ -101,3 +103,10 @@ def listed_employees(employee_totals: DataFrame) -> DataFrame:
     """The totals that reports by employee list: those with a known id, name, region and role."""
     known = employee_totals.where(filled(*EMPLOYEE_COLUMNS))
     return known.fillna(0, list(_MONEY_TOTALS))
+
+
+def largest_first(employee_rows: DataFrame, figure: Column) -> DataFrame:
+    """Sort totals per employee by a figure, nulls last and ties by id, name, region and role."""
+    # A sort reads its input twice. Behind this small shuffle, the ledger is only built once.
+    computed = employee_rows.repartition(*EMPLOYEE_COLUMNS)
+    return computed.orderBy(figure.desc_nulls_last(), *EMPLOYEE_COLUMNS)

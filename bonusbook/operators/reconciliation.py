@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bonusbook.functions.money import percent, total
 from bonusbook.operators.incentives import in_calendar_order
-from bonusbook.operators.ledger import listed_employees
+from bonusbook.operators.ledger import largest_first, listed_employees
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 
 
@@ -34,7 +34,7 @@ def by_employee(employee_totals: DataFrame) -> DataFrame:
         percent(variance, F.col("total_expected")).alias("variance_pct"),
         F.when(variance > 0, "OVERPAID").otherwise("UNDERPAID").alias("status"),
     )
-    return years.orderBy(F.abs(variance).desc(), *EMPLOYEE_COLUMNS)
+    return largest_first(years, F.abs(variance))
 
 
 def by_month(entries: DataFrame) -> DataFrame:

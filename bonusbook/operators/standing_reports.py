@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bonusbook.functions.money import percent
 from bonusbook.functions.months import month_number
 from bonusbook.operators.incentives import TOP_COUNT
-from bonusbook.operators.ledger import headcount, mean_rate, roll_up
+from bonusbook.operators.ledger import headcount, largest_first, mean_rate, roll_up
 from bonusbook.plans.ordering import top, with_position
 
 _EMPLOYEE = ("emp_id", "name", "role", "region")
@@ -24,7 +24,7 @@ def _in_calendar_order(months: DataFrame) -> DataFrame:
 def payout_by_employee(employee_totals: DataFrame) -> DataFrame:
     """Each employee's annual totals and mean rate, highest bonus first."""
     years = employee_totals.select(*_EMPLOYEE, *_AMOUNTS, mean_rate(F.round))
-    return years.orderBy(F.desc("total_payout"), *_EMPLOYEE)
+    return largest_first(years, F.col("total_payout"))
 
 
 def payout_by_region(employee_totals: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def recon_by_employee(employee_totals: DataFrame) -> DataFrame:
         variance,
         percent(variance, F.col("total_expected"), F.round).alias("variance_pct"),
     )
-    return years.orderBy(F.abs(variance).desc_nulls_last(), *_EMPLOYEE)
+    return largest_first(years, F.abs(variance))
 
 
 def recon_by_month(month_totals: DataFrame) -> DataFrame:

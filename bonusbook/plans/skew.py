@@ -9,10 +9,9 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from bonusbook.functions.conditions import filled
 from bonusbook.plans.sizing import is_small, task_count
 from bonusbook.settings import HOT_KEY_ROWS
 
@@ -20,19 +19,28 @@ _log = logging.getLogger(__name__)
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Any key beyond these holds under a thousandth of the rows and takes the ordinary path.
-_MOST_HOT_KEYS = 1_000
+_MOST_HEAVY_KEYS = 1_000
+# A key is hot once it would add this much to the rows of an average task.
+_TOLERATED_EXCESS = 0.25
 # Shares land on tasks at random, so many small ones spread more evenly than a few large ones.
 _SHARES_OF_A_JUST_HOT_KEY = 32
 _MOST_SHARES_PER_TASK = 16
 
 
-class HotKey(NamedTuple):
-    """The hash of a hot value of ``columns``, and the number of shares its rows should form."""
+class HeavyKey(NamedTuple):
+    """A key that a sample met more than once.
 
-    columns: tuple[str, ...]
+    Attributes:
+        values: those of the key's leading columns. With none, it stands for the whole table.
+        digest: their hash.
+        rows: the estimated number of its rows.
+        lowest_id: the lowest row id among its sampled rows.
+    """
+
+    values: tuple
     digest: int
-    has_null: bool
-    shares: int
+    rows: float
+    lowest_id: Row
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,38 +57,49 @@ class KeyLoad:
     key: Sequence[str]
     row_id: Sequence[str]
 
+    @property
+    def sampled_share(self) -> float:
+        """The fraction of the rows that the sample takes."""
+        return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS.of(self.rows.sparkSession))
+
     @cached_property
-    def hot_keys(self) -> list[HotKey]:
-        """The keys with at least ``HOT_KEY_ROWS`` rows, going by a sample of the key columns."""
+    def heavy_keys(self) -> list[HeavyKey]:
+        """The keys with the most rows, largest first. A small table is not even sampled."""
         if is_small(self.rows):
             return []
-        spark = self.rows.sparkSession
-        hot_rows = HOT_KEY_ROWS.of(spark)
-        hot_count = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-        keys = [tuple(self.key[: last + 1]) for last in range(len(self.key))]
-        hashed = (
-            F.struct(F.xxhash64(*key).alias("digest"), (~filled(*key)).alias("has_null"))
-            for key in keys
-        )
-        hottest = (
-            self.rows.select(*self.key)
-            .sample(hot_count / hot_rows, seed=0)
-            .select(F.posexplode(F.array(*hashed)).alias("key_no", "value"))
-            .groupBy("key_no", "value.digest", "value.has_null")
-            .count()
-            .where(F.col("count") >= hot_count)
-            .orderBy(F.desc("count"))
-            .take(_MOST_HOT_KEYS * len(keys))
+        share, width = self.sampled_share, len(self.key)
+        heaviest = (
+            self.rows.select(*self.key, F.struct(*self.row_id).alias("_id"))
+            .sample(share, seed=0)
+            .rollup(*self.key)
+            .agg(F.grouping_id(), F.count("*").alias("_count"), F.min("_id"))
+            .where(F.col("_count") > 1)
+            # The hash skips nulls, so a column that is rolled up leaves that of the leading ones.
+            .withColumn("_digest", F.xxhash64(*self.key))
+            .orderBy(F.desc("_count"))
+            .take(_MOST_HEAVY_KEYS * width)
         )
-        _log.info("Found %d hot values of %s in rows with %s", len(hottest), self.key, self.row_id)
-        most_shares = _MOST_SHARES_PER_TASK * task_count(spark)
+        return [
+            HeavyKey(tuple(values[: width - rolled_up.bit_count()]), digest, count / share, lowest)
+            for *values, rolled_up, count, lowest, digest in heaviest
+        ]
 
-        def shares(count: int) -> int:
-            return min(_SHARES_OF_A_JUST_HOT_KEY * count // hot_count, most_shares)
+    @cached_property
+    def hot_rows(self) -> float:
+        """The number of rows from which a key of this table is hot."""
+        spark = self.rows.sparkSession
+        all_rows = max((heavy.rows for heavy in self.heavy_keys), default=0)
+        return max(HOT_KEY_ROWS.of(spark), _TOLERATED_EXCESS * all_rows / task_count(spark))
 
+    def hot_keys(self, columns: Sequence[str], *, nulls: bool = False) -> list[HeavyKey]:
+        """The hot values of some leading columns; those with a null part only with ``nulls``."""
+        if tuple(columns) != tuple(self.key[: len(columns)]):
+            raise ValueError(f"{columns} is not a leading part of {self.key}.")
         return [
-            HotKey(keys[key_no], digest, has_null, shares(count))
-            for key_no, digest, has_null, count in hottest
+            heavy
+            for heavy in self.heavy_keys
+            if len(heavy.values) == len(columns) and heavy.rows >= self.hot_rows
+            if nulls or None not in heavy.values
         ]
 
 
@@ -101,10 +120,12 @@ class Salt:
         shares: dict[int, int] = {}
         row_id: set[str] = set()
         for load in loads:
-            for hot in load.hot_keys:
-                if hot.columns == tuple(key) and (nulls or not hot.has_null):
-                    shares[hot.digest] = max(hot.shares, shares.get(hot.digest, 1))
-                    row_id.update(load.row_id)
+            for hot in load.hot_keys(key, nulls=nulls):
+                _log.info("Spreading the about %d rows of %s over many tasks", hot.rows, hot.values)
+                wanted = int(_SHARES_OF_A_JUST_HOT_KEY * hot.rows / load.hot_rows)
+                most = _MOST_SHARES_PER_TASK * task_count(load.rows.sparkSession)
+                shares[hot.digest] = max(min(wanted, most), shares.get(hot.digest, 1))
+                row_id.update(load.row_id)
         return cls(tuple(key), tuple(sorted(row_id)), shares)
 
     def __bool__(self) -> bool:
@@ -125,11 +146,3 @@ class Salt:
     def _share_count(self) -> Column:
         counts = F.map_from_arrays(F.lit(list(self.shares)), F.lit(list(self.shares.values())))
         return F.when(self.is_hot(), counts[F.xxhash64(*self.key)]).otherwise(1)
-
-
-def gathered_by(rows: DataFrame, key: Sequence[str], loads: Sequence[KeyLoad]) -> DataFrame:
-    """Bring each key's rows together now, while they are narrow, unless one of the keys is hot.
-
-    The joins, aggregates and windows on that key which follow then all share this one shuffle.
-    """
-    return rows if Salt.of(key, loads) else rows.repartition(*key)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.operators import browsing, display, ledger
+from bonusbook.plans.staging import staged
 from bonusbook.queries.payouts import incentives_by_employee, incentives_by_role, recon_by_employee
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
@@ -31,7 +32,7 @@ def search_employees(
 
 def sort_employees(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every employee's place by sales and by name, for paging through the whole table."""
-    years = _employee_years(spark, data_dir, rules, "total_sales", "total_payout")
+    years = staged(_employee_years(spark, data_dir, rules, "total_sales", "total_payout"))
     by_sales = browsing.with_sort_position(years, "total_sales", "sales_position", ascending=False)
     return browsing.with_sort_position(by_sales, "name", "name_position")
 

@@ -19,7 +19,7 @@ class Setting:
 
 # A table up to this size on disk is light work for one task, and may be broadcast.
 SMALL_TABLE_BYTES = Setting("spark.bonusbook.smallTableBytes", 8 * 2**20)
-# A key with this many rows is dealt out over several tasks.
+# A key with fewer rows than this is never dealt out over several tasks.
 HOT_KEY_ROWS = Setting("spark.bonusbook.hotKeyRows", 100_000)
 # A stream works off a backlog in batches of at most this size.
 STREAM_BATCH_BYTES = Setting("spark.bonusbook.streamBatchBytes", 256 * 2**30)

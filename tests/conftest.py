@@ -29,7 +29,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark) -> SparkSession:
-    """A session that plans small tables like huge ones: no broadcasts, and 15 rows are hot."""
+    """A session that plans small tables like huge ones: no broadcasts, and 15 rows can be hot."""
     session = spark.newSession()
     session.conf.set(SMALL_TABLE_BYTES.name, "0")
     session.conf.set(HOT_KEY_ROWS.name, "15")
@@ -56,6 +56,12 @@ def dirty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("dirty"), **dirty_year())
 
 
+@pytest.fixture(scope="session")
+def house_account_dir(spark, tmp_path_factory) -> str:
+    """Another dirty year, in which no id is hot among the targets."""
+    return write_tables(tmp_path_factory.mktemp("house"), **dirty_year(seed=2, hot_targets=0))
+
+
 @pytest.fixture(scope="session")
 def example_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("example"), **WORKED_EXAMPLE)

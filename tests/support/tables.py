@@ -168,10 +168,10 @@ class _DirtyYear:
         return feed + self.draw.choices(feed, k=len(feed) // 5)
 
 
-def dirty_year(seed: int = 1) -> Tables:
+def dirty_year(seed: int = 1, *, hot_targets: int = 300) -> Tables:
     """All tables but the uploads, with nulls, ties, repeats and a third of the rows on one key.
 
-    E001 is hot among the sales, E002 among the targets, E003 in the master and E004 in all three.
+    E001 is hot among the sales, E002 among the targets and E003 in the master. E004 repeats in all.
     """
     year = _DirtyYear(seed)
     listed = [*year.ids[:-4], *year.ids[-3:], *year.ids[4:9], *["E003"] * 24, *["E004"] * 3]
@@ -182,7 +182,7 @@ def dirty_year(seed: int = 1) -> Tables:
     tables = {
         "employees": with_ids([(year.spoil(e, ODD_IDS), *year.person()) for e in listed]),
         "sales_actuals": with_ids([(*sale, year.time()) for sale in sales]),
-        "sales_targets": with_ids(year.figures([("E002", "Feb")] * 300 + shared)),
+        "sales_targets": with_ids(year.figures([("E002", "Feb")] * hot_targets + shared)),
         "sales_corrections": year.redelivered(corrections),
         "employee_changes": year.redelivered(changes),
         "sale_audits": with_ids([year.audit() for _ in range(200)]),

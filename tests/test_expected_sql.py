@@ -17,6 +17,7 @@ SCENARIOS = {
     "sample": ("spark", "sample_dir"),
     "dirty": ("spark", "dirty_dir"),
     "dirty_at_scale": ("spark_at_scale", "dirty_dir"),
+    "house_account_at_scale": ("spark_at_scale", "house_account_dir"),
     "empty": ("spark", "empty_dir"),
 }
 UNSCALABLE_STEP = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")

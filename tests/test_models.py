@@ -186,7 +186,8 @@ def test_there_are_as_many_segments_as_distinct_years_allow(spark, tmp_path, lev
 def test_every_sale_is_scored_without_the_test_verdicts(spark, spark_at_scale, dirty_dir, tmp_path):
     tables = dirty_year()
     audits = sorted(tables["sale_audits"])
-    labels = {sale_id: verdict for _, sale_id, _, verdict, _ in audits if verdict is not None}
+    verdicts = ((sale_id, is_error) for _, sale_id, _, is_error, _ in audits)
+    labels = dict(verdict for verdict in verdicts if None not in verdict)
 
     def split(sale_id):
         return "UNLABELLED" if sale_id not in labels else "TRAIN" if sale_id % 4 else "TEST"

@@ -6,6 +6,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from bonusbook import Inputs
+from bonusbook.operators import ledger
+from bonusbook.operators.cleaning import clean_sales
+from bonusbook.operators.gathering import gather_by_employee
 from bonusbook.plans import joins, ordering, staging
 from bonusbook.plans.concurrency import once, run_together
 from bonusbook.plans.skew import KeyLoad, Salt
@@ -83,13 +87,45 @@ def test_a_table_is_only_broadcast_while_it_is_small(spark, cluster, sample_dir)
     assert "Broadcast" not in plan_of(payouts.incentive_detail(cluster, sample_dir))
 
 
-def test_the_ledger_and_its_history_take_four_shuffles(cluster, sample_dir):
-    """One for each input, and one that brings the months of an employee together."""
-    for query in (payouts.incentive_detail, anomalies.period_change):
-        plan = plan_of(query(cluster, sample_dir))
-        assert plan.count("Exchange") == 4
-        assert "partial_min_by" in plan
-        assert "submitted_at" not in plan
+@pytest.mark.parametrize(
+    "query", [payouts.incentive_detail, payouts.top_performers, anomalies.period_change]
+)
+def test_no_input_is_shuffled_twice(cluster, sample_dir, query):
+    """One shuffle for the sales and targets together, and one for the master."""
+    plan = plan_of(query(cluster, sample_dir))
+    assert plan.count("Exchange") == 2
+    assert "submitted_at" not in plan
+
+
+def _with_house_account(spark, house_month, sale_id="id"):
+    """Inputs in which a third of the sales are booked to one id."""
+    key = ("string(id div 12) AS emp_id", "string(id % 12) AS month")
+    amount = "CAST(id AS decimal(18,2))"
+    sales = spark.range(60_000).selectExpr(
+        f"{sale_id} AS sale_id",
+        "string(if(id % 3 = 0, 0, id div 12)) AS emp_id",
+        f"string(if(id % 3 = 0, {house_month}, id % 12)) AS month",
+        f"{amount} AS sales",
+    )
+    targets = spark.range(60_000).selectExpr("id AS target_id", *key, f"{amount} AS target")
+    return Inputs(spark.range(0), sales, targets)
+
+
+@pytest.mark.parametrize("sale_id", ["id", "-id", "struct(id % 7 AS file_id, id AS line_no)"])
+def test_a_house_account_is_thinned_without_losing_a_first_sale(cluster, sale_id):
+    inputs = _with_house_account(cluster, "nullif(id % 13, 12)", sale_id)
+    figures = gather_by_employee(inputs.sales_load, inputs.target_load)
+    assert figures.where("emp_id = '0'").count() < 500
+    assert _largest_share(figures) < 1.5 / TASKS
+
+    payable = ledger.payable_sales(inputs)
+    joined = clean_sales(inputs.sales).join(inputs.targets, ["emp_id", "month"])
+    assert bag(payable) == bag(joined.select(payable.columns))
+
+
+def test_an_id_with_countless_months_is_not_gathered_in_one_task(cluster):
+    inputs = _with_house_account(cluster, "id")
+    assert gather_by_employee(inputs.sales_load, inputs.target_load) is None
 
 
 def test_narrowing_keeps_every_match_and_little_else(spark):
