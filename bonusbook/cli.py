@@ -63,7 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in QUERIES.items():
         purpose = inspect.getdoc(query)
-        command = commands.add_parser(name, parents=[shared], help=purpose, description=purpose)
+        command = commands.add_parser(
+            name, parents=[shared], help=purpose.splitlines()[0], description=purpose
+        )
         for parameter in _parameters(name):
             if parameter.annotation is Rules:
                 for rule, default in asdict(DEFAULT_RULES).items():

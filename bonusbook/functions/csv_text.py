@@ -12,6 +12,11 @@ _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _AMOUNT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
 
+def split_lines(text: Column) -> Column:
+    """The lines of a text without their ends, which may be LF or CRLF."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, untrimmed and with their quotes still on."""
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
@@ -21,7 +26,8 @@ def split_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """The text of a field without its outer quotes and with inner ones single again."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(is_quoted, inner).otherwise(field)
 
 
 def null_if_missing(text: Column) -> Column:

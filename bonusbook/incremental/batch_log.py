@@ -1,5 +1,6 @@
 """A Parquet table that grows by whole, numbered batches."""
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ class BatchLog:
 
     def last_batch(self) -> int:
         """The number of the last finished batch or snapshot; -1 for a new log."""
-        return max(self._finished("*"), default=-1)
+        return max(self._last(_BATCH), self._last(_SNAPSHOT))
 
     def has(self, batch: int) -> bool:
         """Whether a batch is finished."""
@@ -45,13 +46,13 @@ class BatchLog:
 
     def restate(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table as of a batch, unless that has been done."""
-        if batch not in self._finished(_SNAPSHOT):
+        if not self._is_finished(_SNAPSHOT, batch):
             self._write(self._path(_SNAPSHOT, batch), rows)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as of a finished batch, by default the last."""
         last = self.last_batch() if through is None else through
-        base = max((batch for batch in self._finished(_SNAPSHOT) if batch <= last), default=-1)
+        base = self._last(_SNAPSHOT, through=last)
         snapshot = [self._path(_SNAPSHOT, base)] if base >= 0 else []
         return self._read(snapshot + self._batch_paths(range(base + 1, last + 1)))
 
@@ -59,9 +60,15 @@ class BatchLog:
         """Just the rows that the given finished batches added."""
         return self._read(self._batch_paths(batches))
 
-    def _finished(self, kind: str) -> list[int]:
-        markers = filesystem.glob(self.spark, f"{self.folder}/{kind}-*/_SUCCESS")
-        return [int(marker.split("/")[-2].split("-")[-1]) for marker in markers]
+    def _is_finished(self, kind: str, batch: int) -> bool:
+        return filesystem.exists(self.spark, f"{self._path(kind, batch)}/_SUCCESS")
+
+    def _last(self, kind: str, through: float = math.inf) -> int:
+        for name in filesystem.names_last_first(self.spark, f"{self.folder}/{kind}-*"):
+            batch = int(name.removeprefix(f"{kind}-"))
+            if batch <= through and self._is_finished(kind, batch):
+                return batch
+        return -1
 
     def _path(self, kind: str, batch: int) -> str:
         return f"{self.folder}/{kind}-{batch:08d}"

@@ -50,8 +50,8 @@ class PayoutRun:
             raise ValueError(f"Unknown reports {sorted(unknown)}; choose from {REPORTS}.")
         self._spark = inputs.sales.sparkSession
         self._inputs, self._rules, self._reports = inputs, rules, reports
-        self._ledger = once(self._stage_ledger)
-        self._employee_totals = once(self._stage_employee_totals)
+        self._ledger = once(self._build_ledger)
+        self._subtotals = once(lambda: ledger.staged_subtotals(self._entries()))
 
     def deliver_to(self, write: Callable[[str, Sections], None]) -> None:
         """Hand each report's name and sections to ``write``, such as ``ReportStore.write``."""
@@ -67,18 +67,17 @@ class PayoutRun:
 
         run_together(self._spark, *(partial(deliver, report) for report in self._reports))
 
-    def _stage_ledger(self) -> DataFrame:
+    def _build_ledger(self) -> DataFrame:
+        """The ledger with the columns that the chosen reports need, staged if it is read twice."""
         if ANOMALIES in self._reports:
             return staged(anomalies.payout_history(self._inputs, self._rules))
         entries = ledger.entries(self._inputs, self._rules)
-        return staged(entries.select(*EMPLOYEE_COLUMNS, "month", "sales", "target"))
+        rows = entries.select(*EMPLOYEE_COLUMNS, "month", "sales", "target")
+        return staged(rows) if INCENTIVES in self._reports else rows
 
     def _entries(self) -> DataFrame:
         return priced(self._ledger(), self._rules)
 
-    def _stage_employee_totals(self) -> DataFrame:
-        return staged(ledger.totals(self._entries(), *EMPLOYEE_COLUMNS))
-
     def _validation(self) -> Sections:
         cells, groups = run_together(
             self._spark,
@@ -99,9 +98,9 @@ class PayoutRun:
         by_month, by_region = run_together(
             self._spark,
             lambda: incentives.by_month(entries),
-            lambda: incentives.by_region(self._employee_totals()),
+            lambda: incentives.by_region(self._subtotals().by_employee),
         )
-        totals = self._employee_totals()
+        totals = self._subtotals().by_employee
         return {
             "kpis": incentives.kpis(totals, self._inputs.employees),
             "by_employee": incentives.by_employee(totals, self._rules),
@@ -112,13 +111,11 @@ class PayoutRun:
         }
 
     def _reconciliation(self) -> Sections:
-        by_month, totals = run_together(
-            self._spark, lambda: reconciliation.by_month(self._entries()), self._employee_totals
-        )
+        employee_totals, month_totals = self._subtotals()
         return {
-            "summary": reconciliation.summary(totals),
-            "by_employee": reconciliation.by_employee(totals),
-            "by_month": by_month,
+            "summary": reconciliation.summary(employee_totals),
+            "by_employee": reconciliation.by_employee(employee_totals),
+            "by_month": reconciliation.by_month(month_totals),
         }
 
     def _anomalies(self) -> Sections:

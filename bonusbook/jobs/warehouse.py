@@ -10,17 +10,9 @@ from bonusbook.functions.money import total
 from bonusbook.operators import constraints, ledger, standing_reports, views
 from bonusbook.plans.combine import union_all
 from bonusbook.plans.concurrency import run_together
-from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
 from bonusbook.sources.catalog import INCENTIVES_TABLE, Warehouse, quarantine_table
-from bonusbook.sources.datasets import (
-    DATASETS,
-    EMPLOYEE_COLUMNS,
-    EMPLOYEES,
-    SALES,
-    TARGETS,
-    Dataset,
-)
+from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES, TARGETS, Dataset
 from bonusbook.sources.inputs import Inputs
 from bonusbook.sources.tables import store_table
 
@@ -73,10 +65,7 @@ def run_standing_reports(inputs: Inputs, rules: Rules, folder: str) -> DataFrame
     """
     rows = views.view_rows(inputs, rules)
     views.publish(rows)
-    grains = rows.groupingSets([EMPLOYEE_COLUMNS, ["month"]], *EMPLOYEE_COLUMNS, "month")
-    subtotals = staged(grains.agg(*ledger.additive_figures()))
-    employees = subtotals.where(F.col("month").isNull())
-    months = subtotals.where(F.col("month").isNotNull())
+    employees, months = ledger.staged_subtotals(rows)
 
     def store(report: Callable[[DataFrame], DataFrame], totals: DataFrame, paid: str) -> DataFrame:
         name = f"sql_{report.__name__}"

@@ -34,8 +34,7 @@ _LEAST_VARIANCE = 1e-4
 def _with_gaps(inputs: Inputs, rules: Rules) -> DataFrame:
     entries = staged(ledger.entries(inputs, rules).select(*SHOWN_COLUMNS))
     rows = entries.withColumn("month_no", month_number())
-    months = rows.groupBy("emp_id", "month_no").agg(F.avg(capped_attainment()).alias("attained"))
-    profiles = yearly_profiles(months, attainment=F.col("attained"))
+    profiles = yearly_profiles(rows, attainment=capped_attainment())
     expectation = Expectation.for_gaps(profiles)
 
     # The logarithm of an amount that is not positive is null, which keeps it out of the means.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bonusbook.functions.conditions import filled
-from bonusbook.functions.money import MONEY, ceil_divide, total
+from bonusbook.functions.money import ceil_divide, from_cents, in_cents, total
 from bonusbook.functions.months import month_number
 from bonusbook.operators import ledger, pricing
 from bonusbook.operators.pairing import join_employees, with_master_rows
@@ -75,20 +75,19 @@ def statements(entries: DataFrame) -> DataFrame:
         .groupBy(*EMPLOYEE_MONTH)
         .agg(*(total(name).alias(name) for name in amounts))
         .withColumn("month_no", month_number())
-        .withColumn("above", (F.col("target") > 0) & (F.col("sales") > F.col("target")))
     )
     in_order = Window.partitionBy("emp_id").orderBy("month_no")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    month_no, above = F.col("month_no"), F.col("above")
-    continues = F.lag(F.when(above, month_no)).over(in_order).eqNullSafe(month_no - 1)
-    running = {f"ytd_{name}": F.sum(name).over(so_far).cast(MONEY) for name in amounts}
-    run_start = F.max(F.when(~F.col("continues"), month_no)).over(so_far)
-    return months.withColumns({"continues": continues, **running}).select(
-        *EMPLOYEE_MONTH,
-        *amounts,
-        *running,
-        F.when(above, month_no - run_start + 1).otherwise(0).alias("streak"),
+    year_to_date = (
+        from_cents(F.sum(in_cents(name)).over(so_far)).alias(f"ytd_{name}") for name in amounts
     )
+    # Each month is a bit. The highest one that is not above target, or is absent, ended a run.
+    bit = F.expr("shiftleft(1, month_no)")
+    is_above = (F.col("target") > 0) & (F.col("sales") > F.col("target"))
+    breaks = (2 * bit - 1) - F.sum(F.when(is_above, bit).otherwise(0)).over(so_far)
+    last_break = F.length(F.bin(breaks)) - 1
+    streak = (F.col("month_no") - last_break).alias("streak")
+    return months.select(*EMPLOYEE_MONTH, *amounts, *year_to_date, streak)
 
 
 def attainment_histogram(entries: DataFrame) -> DataFrame:
@@ -134,14 +133,15 @@ def by_assignment(
     rows = balanced_join(
         entries, _assignments(changes, year), ["emp_id"], "left", left_loads=inputs.ledger_loads
     )
-    begun = F.filter("assignments", lambda assignment: assignment["from_month"] <= month_number())
+    begun = F.filter("assignments", lambda each: each["from_month"] <= F.col("month_no"))
     held = F.col("held")
     charged_to = (
         F.when(held.isNull(), F.col(name)).otherwise(held[name]).alias(name)
         for name in ("region", "role")
     )
     return (
-        rows.withColumn("held", F.array_max(begun))
+        rows.withColumn("month_no", month_number())
+        .withColumn("held", F.array_max(begun))
         .groupBy("month", *charged_to)
         .agg(ledger.headcount().alias("headcount"), total("payout").alias("total_payout"))
     )

@@ -1,9 +1,11 @@
 """Bringing the sales and targets of each employee together in a single shuffle.
 
 Pairing them by employee and month would take one shuffle, and anything per employee a second one
-of the same size. Shuffling by employee alone serves both, provided that no id is hot. A house
-account is hot, but nearly all its rows can be left behind: a sale cannot be the first of its month
-if the sample that found the account met an earlier one.
+of the same size. Shuffling by employee alone serves both, provided that no id is hot.
+
+A house account is hot, but cleaning keeps only the first sale of each of its months. The sample
+that found the account also met an early sale of each month, and no sale entered after that one can
+be the first. Those are filtered out at the scan. This is exact whichever rows the sample met.
 """
 
 import json

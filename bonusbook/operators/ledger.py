@@ -5,6 +5,8 @@ row of its employee. Without a target it is not paid; without an employee it is
 attributes.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from bonusbook.operators.cleaning import clean_sales, valid_amounts
 from bonusbook.operators.gathering import gather_by_employee
 from bonusbook.operators.pairing import join_employees, join_targets
 from bonusbook.operators.pricing import priced
+from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS, EMPLOYEE_MONTH
 from bonusbook.sources.inputs import Inputs
@@ -99,6 +102,21 @@ def employee_totals(inputs: Inputs, rules: Rules) -> DataFrame:
     return totals_by_employee(priced(payable_sales(inputs), rules), inputs)
 
 
+class Subtotals(NamedTuple):
+    """The :func:`totals` of the same rows per employee and per month."""
+
+    by_employee: DataFrame
+    by_month: DataFrame
+
+
+def staged_subtotals(rows: DataFrame) -> Subtotals:
+    """Work out both sets of totals now, in one pass over priced rows that have their employee."""
+    grains = rows.groupingSets([EMPLOYEE_COLUMNS, ["month"]], *EMPLOYEE_COLUMNS, "month")
+    both = staged(grains.agg(*additive_figures()))
+    # A sale without a month is never paid, so a null month marks the totals of an employee.
+    return Subtotals(both.where(~filled("month")), both.where(filled("month")))
+
+
 def listed_employees(employee_totals: DataFrame) -> DataFrame:
     """The totals that reports by employee list: those with a known id, name, region and role."""
     known = employee_totals.where(filled(*EMPLOYEE_COLUMNS))

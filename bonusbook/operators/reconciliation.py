@@ -37,14 +37,12 @@ def by_employee(employee_totals: DataFrame) -> DataFrame:
     return largest_first(years, F.abs(variance))
 
 
-def by_month(entries: DataFrame) -> DataFrame:
+def by_month(month_totals: DataFrame) -> DataFrame:
     """Actual and expected cost per month. A row without a target adds to the actual cost only."""
-    months = entries.groupBy("month").agg(
-        total("payout").alias("total_actual"),
-        total("expected_payout").alias("total_expected"),
-        total("variance").alias("total_variance"),
+    months = month_totals.select(
+        "month", F.col("total_payout").alias("total_actual"), "total_expected", "total_variance"
     )
-    return in_calendar_order(months)
+    return in_calendar_order(months.fillna(0))
 
 
 def summary(employee_totals: DataFrame) -> DataFrame:

@@ -73,15 +73,18 @@ def cell_counts(inputs: Inputs) -> DataFrame:
     return union_all(counts(dataset, rows) for dataset, rows in inputs)
 
 
+def _all_missing() -> Column:
+    return F.aggregate(F.map_values("missing"), F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n)
+
+
 def missing_profile(cells: DataFrame) -> DataFrame:
     """Null cells per business column that has any. A dataset without them still gets a line."""
     with_nulls = F.map_filter("missing", lambda _, count: count > 0)
-    in_all = F.aggregate(F.map_values("missing"), F.lit(0).cast("bigint"), lambda a, b: a + b)
     return cells.select(
         "dataset",
         F.explode_outer(with_nulls).alias("column_name", "count"),
         F.zeroifnull("count").alias("missing"),
-        in_all.alias("total_missing"),
+        _all_missing().alias("total_missing"),
     ).drop("count")
 
 
@@ -162,15 +165,9 @@ def invalid_samples(inputs: Inputs, size: int = INVALID_SAMPLE_SIZE) -> DataFram
 
 def _issue_counts(cells: DataFrame, groups: DataFrame) -> DataFrame:
     """Lines whose ``count`` adds up, per ``rule``, to the missing, duplicate or invalid entries."""
-    missing = missing_profile(cells).withColumnRenamed("missing", "count")
-    duplicates = groups.withColumn("count", F.col("n") - 1)
-    return union_all(
-        [
-            missing.select(F.lit("missing").alias("rule"), "count"),
-            duplicates.select(F.lit("duplicates").alias("rule"), "count"),
-            invalid_counts(cells),
-        ]
-    )
+    by_rule = F.map_concat("invalid", F.create_map(F.lit("missing"), _all_missing()))
+    copies = groups.select(F.lit("duplicates").alias("rule"), (F.col("n") - 1).alias("count"))
+    return cells.select(F.explode(by_rule).alias("rule", "count")).unionByName(copies)
 
 
 def _issues_where(condition: Column) -> Column:

@@ -15,10 +15,13 @@ from bonusbook.functions.money import (
     in_cents,
     total,
 )
+from bonusbook.plans.combine import union_all
+from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
 
 BUDGET_PCT = Decimal("90")
-MOST_PLANS = 500
+# Spark stops compiling an aggregate that has more than about a hundred columns.
+PLANS_PER_PASS = 25
 
 _BASIS_POINTS = 10_000
 _PLAN_RESULTS = "array<struct<plan_id bigint, plan_name string, rows_above bigint, paid bigint>>"
@@ -41,21 +44,10 @@ def _under_plan(plan: Row) -> Column:
     return F.struct(F.lit(plan.plan_id), F.lit(plan.plan_name), *figures)
 
 
-def plan_costs(entries: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per candidate plan and region: its cost, the change, and who gains or loses over the year.
-
-    The hand-kept plans become columns of one aggregate, so no ledger row is repeated.
-    """
-    listed = plans.take(MOST_PLANS + 1)
-    if len(listed) > MOST_PLANS:
-        raise ValueError(f"Price at most {MOST_PLANS} plans in one run.")
-    years = (
-        entries.withColumns({name: in_cents(name) for name in ("sales", "target", "payout")})
-        .groupBy("emp_id", "region")
-        .agg(
-            F.sum("payout").alias("payout"),
-            F.array(*map(_under_plan, listed)).cast(_PLAN_RESULTS).alias("plans"),
-        )
+def _costs_of(rows_in_cents: DataFrame, plans: list[Row]) -> DataFrame:
+    years = rows_in_cents.groupBy("emp_id", "region").agg(
+        F.sum("payout").alias("payout"),
+        F.array(*map(_under_plan, plans)).cast(_PLAN_RESULTS).alias("plans"),
     )
     change = F.col("paid") - F.col("payout")
     return (
@@ -71,6 +63,22 @@ def plan_costs(entries: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
+def plan_costs(entries: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per candidate plan and region: its cost, the change, and who gains or loses over the year.
+
+    The plans are a short list kept by hand. They become columns of one aggregate, so no ledger row
+    is repeated; a longer list takes several passes.
+    """
+    listed = plans.collect()
+    amounts = (in_cents(name).alias(name) for name in ("sales", "target", "payout"))
+    rows = entries.select("emp_id", "region", *amounts)
+    if len(listed) <= PLANS_PER_PASS:
+        return _costs_of(rows, listed)
+    rows = staged(rows)
+    starts = range(0, len(listed), PLANS_PER_PASS)
+    return union_all(_costs_of(rows, listed[start : start + PLANS_PER_PASS]) for start in starts)
+
+
 def _savings_by_uplift(entries: DataFrame, rules: Rules) -> DataFrame:
     """Per region and ``uplift_bp``, the rows that drop to the base rate exactly there.
 

@@ -73,7 +73,8 @@ def recon_by_employee(
 
 def recon_by_month(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Actual against expected bonus cost per month."""
-    return reconciliation.by_month(ledger.entries(read_inputs(spark, data_dir), rules))
+    entries = ledger.entries(read_inputs(spark, data_dir), rules)
+    return reconciliation.by_month(ledger.totals(entries, "month"))
 
 
 def multi_year_payouts(

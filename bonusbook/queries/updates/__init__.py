@@ -25,7 +25,10 @@ def incremental_incentives(
     rules: Rules = DEFAULT_RULES,
     cutoffs: Sequence[str] = CLOSING_DATES,
 ) -> DataFrame:
-    """Merge the sales into a stored ledger batch by batch, skipping batches already applied."""
+    """Merge the sales into a stored ledger batch by batch, skipping batches already applied.
+
+    For sales that keep coming after the last batch, use ``stream_payout_ledger``.
+    """
     inputs = read_inputs(spark, data_dir)
     stored = StoredLedger(output_dir or new_folder(spark, "ledger"), inputs, rules)
     for batch, sales in enumerate(split_by_submission(inputs.sales, cutoffs)):

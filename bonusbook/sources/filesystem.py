@@ -1,6 +1,7 @@
 """Paths on whichever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -30,10 +31,10 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``."""
+def names_last_first(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match ``pattern``, in descending order."""
     system, location = _locate(spark, pattern)
-    return [found.getPath().toString() for found in system.globStatus(location) or []]
+    return (found.getPath().getName() for found in reversed(system.globStatus(location) or []))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

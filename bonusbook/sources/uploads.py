@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.csv_text import is_amount, null_if_missing, split_fields, unquote
+from bonusbook.functions.csv_text import (
+    is_amount,
+    null_if_missing,
+    split_fields,
+    split_lines,
+    unquote,
+)
 from bonusbook.functions.money import MONEY, total
 from bonusbook.sources.datasets import DATASETS, TEXT_COLUMNS
 from bonusbook.sources.inputs import Inputs
@@ -15,7 +21,6 @@ BAD_AMOUNT = "BAD_AMOUNT"
 
 LINE_COLUMNS = ("file_id", "line_no", "dataset", "status", *TEXT_COLUMNS, "amount")
 
-_LINE_END = r"\r?\n"
 # The first line without its byte-order mark and its line end.
 _HEADER_LINE = r"\A\x{FEFF}?([^\n]*?)(?:\r?\n|\z)"
 _LINE_COUNTS = {
@@ -51,16 +56,14 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """
     header = F.transform(split_fields(F.regexp_extract("content", _HEADER_LINE, 1)), unquote)
     files = uploads.withColumn("header", header).withColumn("layout", _layout())
-    all_lines = F.posexplode(F.split("content", _LINE_END)).alias("index", "line")
+    all_lines = F.posexplode(split_lines(F.col("content"))).alias("index", "line")
     lines = files.select("file_id", "dataset", "layout", all_lines).where(
         (F.col("index") > 0) & (F.col("line") != "")
     )
 
     # A column that the dataset or a short line lacks lies outside the fields, which gives null.
-    texts = {
-        name: null_if_missing(unquote(F.get("fields", F.col("layout")[name])))
-        for name in (*TEXT_COLUMNS, "amount")
-    }
+    columns = (*TEXT_COLUMNS, "amount")
+    texts = {name: unquote(F.get("fields", F.col("layout")[name])) for name in columns}
     status = (
         F.when(F.col("layout").isNull(), BAD_HEADER)
         .when(F.size("fields") > F.col("layout.width"), EXTRA_FIELDS)
@@ -71,6 +74,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     return (
         lines.withColumn("fields", split_fields(F.col("line")))
         .withColumns(texts)
+        .withColumns({name: null_if_missing(F.col(name)) for name in columns})
         .withColumn("status", status)
         .select(
             "file_id",

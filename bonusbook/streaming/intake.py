@@ -1,7 +1,5 @@
 """Watching the quality of sales and branch files as they come in."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +9,6 @@ from bonusbook.functions.money import MONEY, total
 from bonusbook.incremental.batch_log import BatchLog
 from bonusbook.operators.pairing import with_master_rows
 from bonusbook.plans.combine import once_per_match
-from bonusbook.plans.concurrency import run_together
 from bonusbook.plans.joins import narrowed_to_batch
 from bonusbook.plans.staging import cached
 from bonusbook.rules import MONTHS
@@ -103,11 +100,8 @@ class UploadIntake(StreamingJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(uploads.parse_uploads(rows)) as lines:
-            run_together(
-                rows.sparkSession,
-                partial(self.lines.append, batch, uploads.readable_lines(lines)),
-                partial(self.quarantine.append, batch, uploads.rejected_lines(lines)),
-            )
+            self.lines.append(batch, uploads.readable_lines(lines))
+            self.quarantine.append(batch, uploads.rejected_lines(lines))
             self._load_log.append(batch, uploads.load_log(rows, lines))
 
     def result(self) -> DataFrame:

@@ -5,9 +5,11 @@ from decimal import Decimal
 import pytest
 
 from bonusbook import Rules
+from bonusbook.operators.what_if import PLANS_PER_PASS
 from bonusbook.queries import analysis, browsing, payouts, quality, warehouse
 from bonusbook.rules import MONTHS
-from tests.support.tables import from_months, with_ids, write_tables
+from tests.support.compare import bag, expected_rows
+from tests.support.tables import dirty_year, from_months, with_ids, write_tables
 
 
 def _by_month(rows, column):
@@ -90,6 +92,12 @@ def test_the_largest_amount_is_priced_exactly(spark, tmp_path):
     assert [str(plan.plan_payout) for plan in costs] == ["999999999999999.98", "499999999999999.99"]
 
 
+def test_a_long_list_of_plans_is_priced_in_full(spark, tmp_path):
+    plans = with_ids([(f"plan {n}", n / 10, 9 + n, 80.5 + n) for n in range(PLANS_PER_PASS + 2)])
+    data_dir = write_tables(tmp_path, **{**dirty_year(), "bonus_plans": plans})
+    assert bag(analysis.plan_costs(spark, data_dir)) == expected_rows("plan_costs", data_dir)
+
+
 @pytest.mark.parametrize(
     ("sales", "target", "expected"),
     [
