@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.models.profiles import capped_attainment, is_usable, yearly_profiles
-from bonusbook.plans.staging import cached
+from bonusbook.plans.staging import staged
 from bonusbook.rules import MONTHS
 
 SEGMENT_COUNT = 4
@@ -36,13 +36,13 @@ def attainment_segments(months: DataFrame, count: int = SEGMENT_COUNT) -> DataFr
     ).where(F.col("usable_months") == len(MONTHS))
     features = array_to_vector(F.col("attainment")).alias("features")
 
-    with cached(years.groupBy("attainment").count().select(features, "count")) as distinct:
-        attainable = min(count, distinct.count())
-        if attainable < 2:
-            return years.select("emp_id", "mean_attainment", F.lit(0).alias("segment"))
-        for start in range(_MOST_STARTS):
-            model = _fit(distinct, attainable, start)
-            if all(model.summary.clusterSizes):
-                break
+    distinct = staged(years.groupBy("attainment").count()).select(features, "count")
+    attainable = min(count, distinct.count())
+    if attainable < 2:
+        return years.select("emp_id", "mean_attainment", F.lit(0).alias("segment"))
+    for start in range(_MOST_STARTS):
+        model = _fit(distinct, attainable, start)
+        if all(model.summary.clusterSizes):
+            break
     assigned = model.transform(years.select("emp_id", "mean_attainment", features))
     return assigned.select("emp_id", "mean_attainment", F.col("prediction").alias("segment"))

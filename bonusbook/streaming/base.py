@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamingJob(ABC):
@@ -24,14 +24,10 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The stream whose batches go to :meth:`process`."""
-        return stream.writeStream
-
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new rows every ``interval``, or without one work off the backlog and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(stream).foreachBatch(self.process).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bonusbook.functions.conditions import outside
 from bonusbook.functions.money import MONEY, total
@@ -59,31 +58,37 @@ class QualityAlerts(StreamingJob):
 class DailyIntake(StreamingJob):
     """Counts the sales, and the bad ones among them, by the day they were submitted.
 
-    The state is one row per day, so it needs no watermark and the whole of it is restated after
-    each batch.
+    Each batch's counts are added to the stored ones. That is one row per day, so no watermark is
+    needed to keep it small, and a row counts on its own day however late it comes.
     """
 
     def __init__(self, folder: str, spark: SparkSession) -> None:
         super().__init__(folder)
         self._days = BatchLog(spark, f"{folder}/days", _DAYS)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def process(self, rows: DataFrame, batch: int) -> None:
+        if self._days.has(batch):
+            return
         amount = F.col("sales")
-        days = stream.groupBy(F.col("submitted_at").cast("date").alias("submitted_on")).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(amount.isNull()).alias("missing_amounts"),
-            F.count_if(amount < 0).alias("negative_amounts"),
-            F.count_if(outside("month", MONTHS)).alias("invalid_months"),
+        counts = {
+            "n_rows": F.count("*"),
+            "missing_amounts": F.count_if(amount.isNull()),
+            "negative_amounts": F.count_if(amount < 0),
+            "invalid_months": F.count_if(outside("month", MONTHS)),
+        }
+        arrived = rows.groupBy(F.col("submitted_at").cast("date").alias("submitted_on")).agg(
+            *(count.alias(name) for name, count in counts.items()),
             total(F.when(amount >= 0, amount)).alias("valid_sales"),
         )
-        return days.writeStream.outputMode("complete")
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        if self._days.has(batch):
-            # Spark saves the state as the rows are read, so even a stored batch must be read.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self._days.restate(batch, rows)
+        days = (
+            arrived.unionByName(self._days.read())
+            .groupBy("submitted_on")
+            .agg(
+                *(F.sum(name).alias(name) for name in counts),
+                total("valid_sales").alias("valid_sales"),
+            )
+        )
+        self._days.restate(batch, days)
 
     def result(self) -> DataFrame:
         return self._days.read()
