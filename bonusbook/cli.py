@@ -4,11 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import fields
 from decimal import Decimal, InvalidOperation
 
 from bonusbook.queries.listing import QUERIES
-from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.rules import Rules
 from bonusbook.session import build_session
 from bonusbook.sources.reports import ReportUnavailableError
 
@@ -38,12 +38,23 @@ _OPTION_KINDS = {
 }
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    if default is inspect.Parameter.empty:
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.annotation is Rules:
+        group = command.add_argument_group("rates and limits")
+        for rule in fields(Rules):
+            meaning = f"{rule.metadata['meaning']} (default: %(default)s)"
+            group.add_argument(_flag(rule.name), type=_decimal, default=rule.default, help=meaning)
+        return
+    if parameter.default is inspect.Parameter.empty:
         presence = {"required": True}
     else:
-        presence = {"default": default, "help": "default: %(default)s"}
-    parser.add_argument(f"--{name.replace('_', '-')}", **_OPTION_KINDS.get(kind, {}), **presence)
+        presence = {"default": parameter.default, "help": "default: %(default)s"}
+    kind = _OPTION_KINDS.get(parameter.annotation, {})
+    command.add_argument(_flag(parameter.name), **kind, **presence)
 
 
 def _parameters(query: str) -> list[inspect.Parameter]:
@@ -67,18 +78,14 @@ def build_parser() -> argparse.ArgumentParser:
             name, parents=[shared], help=purpose.splitlines()[0], description=purpose
         )
         for parameter in _parameters(name):
-            if parameter.annotation is Rules:
-                for rule, default in asdict(DEFAULT_RULES).items():
-                    _add_option(command, rule, Decimal, default)
-            else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+            _add_options(command, parameter)
     return parser
 
 
 def _arguments(options: argparse.Namespace) -> dict[str, object]:
     def value(parameter: inspect.Parameter) -> object:
         if parameter.annotation is Rules:
-            return Rules(**{rule: getattr(options, rule) for rule in asdict(DEFAULT_RULES)})
+            return Rules(**{rule.name: getattr(options, rule.name) for rule in fields(Rules)})
         return getattr(options, parameter.name)
 
     return {parameter.name: value(parameter) for parameter in _parameters(options.query)}

@@ -40,6 +40,13 @@ def load(inputs: Inputs, warehouse: Warehouse) -> None:
     )
 
 
+def define_views(warehouse: Warehouse, rules: Rules) -> None:
+    """Store the payout and reconciliation views over the loaded rows, for all SQL users."""
+    tables = {dataset.name: warehouse.name_of(dataset.name) for dataset in DATASETS}
+    for view, query in views.definitions(**tables, rules=rules).items():
+        warehouse.define_view(view, query)
+
+
 def outcome_counts(warehouse: Warehouse) -> DataFrame:
     """How many rows of each dataset are stored, or quarantined for each reason."""
 

@@ -15,6 +15,8 @@ from bonusbook.plans.staging import staged
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 
 _BANDS_PER_TASK = 4
+# The edges of the bands become part of the plan, which should stay small.
+_MOST_BANDS = 10_000
 
 
 def _band_edges(rows: DataFrame, column: str, bands: int) -> list[float]:
@@ -62,7 +64,7 @@ def peer_ranks(employee_rows: DataFrame) -> DataFrame:
     """
     payout = F.col("total_payout")
     rows = staged(employee_rows.select(*EMPLOYEE_COLUMNS, payout))
-    bands = _BANDS_PER_TASK * task_count(rows.sparkSession)
+    bands = min(_BANDS_PER_TASK * task_count(rows.sparkSession), _MOST_BANDS)
     banded = rows.withColumn("band", _band(payout, _band_edges(rows, "total_payout", bands)))
     groups = KeyLoad(banded, ["role", "region", "band"], EMPLOYEE_COLUMNS)
     placed = with_group_figures(groups, staged(_band_offsets(banded)))

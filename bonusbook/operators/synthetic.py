@@ -10,6 +10,7 @@ from bonusbook.functions.draws import pick, uniform
 from bonusbook.functions.money import MONEY, money
 from bonusbook.functions.months import month_names
 from bonusbook.plans.ordering import numbered
+from bonusbook.plans.sizing import task_count
 from bonusbook.rules import MONTHS, REGIONS, ROLES
 
 DEFAULT_SEED = 42
@@ -21,6 +22,8 @@ TARGET_RANGES = {"SDR": (20_000, 35_000), "AE": (40_000, 70_000), "Manager": (80
 # Sales range from 80% of the lowest target to 130% of the highest.
 SALES_RANGE_PCT = (80, 130)
 
+_EMPLOYEES_PER_TASK = 400_000
+
 
 @dataclass(frozen=True)
 class Defects:
@@ -40,7 +43,9 @@ DEFAULT_DEFECTS = Defects()
 
 def employees(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Employees 1 to ``count``, spread evenly over the regions and roles."""
-    return spark.range(1, count + 1).select(
+    cores = min(spark.sparkContext.defaultParallelism, task_count(spark))
+    tasks = max(cores, count // _EMPLOYEES_PER_TASK)
+    return spark.range(1, count + 1, numPartitions=tasks).select(
         F.col("id").alias("emp_row"),
         F.format_string("E%03d", "id").alias("emp_id"),
         F.format_string("Employee %d", "id").alias("name"),

@@ -7,7 +7,7 @@ first of its month, leave out unknown employees and round halves away from zero.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.money import MONEY, cents, total
+from bonusbook.functions.money import MONEY, RATE, cents, total
 from bonusbook.operators import ledger, pricing
 from bonusbook.operators.cleaning import valid_amounts
 from bonusbook.operators.pairing import join_employees, join_targets, with_master_rows
@@ -63,6 +63,32 @@ def publish(rows: DataFrame) -> None:
     reconciliation.createOrReplaceTempView(RECONCILIATION_VIEW)
 
 
+def definitions(employees: str, sales: str, targets: str, rules: Rules) -> dict[str, str]:
+    """The same two views as SQL over the named tables, which is the form a catalog can store."""
+    rows = f"""
+        SELECT *, if(sales > target, {rules.above_pct:f}, {rules.base_pct:f}) AS pct,
+               sales * pct * 0.01 AS actual,
+               target * {rules.expected_pct:f} * 0.01 AS expected
+        FROM {sales} JOIN {targets} USING (emp_id, month) JOIN {employees} USING (emp_id)
+        WHERE sales >= 0
+    """
+    return {
+        PAYOUT_VIEW: f"""
+            SELECT emp_id, name, region, role, month, sales, target,
+                   CAST(pct AS {RATE}) AS bonus_pct,
+                   CAST(round(actual, 2) AS {MONEY}) AS payout
+            FROM ({rows})
+        """,
+        RECONCILIATION_VIEW: f"""
+            SELECT emp_id, name, region, role, month, sales AS actual_sales, target AS target_sales,
+                   CAST(round(actual, 2) AS {MONEY}) AS actual_payout,
+                   CAST(round(expected, 2) AS {MONEY}) AS expected_payout,
+                   CAST(round(actual - expected, 2) AS {MONEY}) AS variance
+            FROM ({rows})
+        """,
+    }
+
+
 def ledger_view_gap(inputs: Inputs, rules: Rules) -> DataFrame:
     """The employee ids for which the ledger and the payout view differ in rows or in money.
 

@@ -15,6 +15,7 @@ from bonusbook.sources.reports import (
     INCENTIVES,
     RECONCILIATION,
     REPORTS,
+    SECTIONS,
     VALIDATION,
     ReportStore,
 )
@@ -64,11 +65,19 @@ def anomaly_report(
     return anomalies.flat_summary(store.summary(ANOMALIES))
 
 
+def stored_section(spark: SparkSession, reports_dir: str, report: str, section: str) -> DataFrame:
+    """One section, such as by_region of incentives, of a report that an earlier run wrote."""
+    if section not in SECTIONS.get(report, {}):
+        known = [f"{name} {part}" for name, parts in SECTIONS.items() for part in parts]
+        raise ValueError(f"Unknown report and section; choose from {known}.")
+    return ReportStore(spark, reports_dir).read(report)[section]
+
+
 def stored_anomalies(
     spark: SparkSession, reports_dir: str, severity: str = anomalies.ANY_SEVERITY
 ) -> DataFrame:
     """The flags of one severity, or ALL, from the anomaly report that an earlier run wrote."""
-    flags = ReportStore(spark, reports_dir).read(ANOMALIES)["anomalies"]
+    flags = stored_section(spark, reports_dir, ANOMALIES, "anomalies")
     return anomalies.of_severity(flags, severity)
 
 

@@ -11,11 +11,16 @@ from bonusbook.sources.inputs import read_inputs
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
     """Load the rows that meet every constraint, quarantine the rest and count each outcome."""
     warehouse = Warehouse.open(spark, output_dir or new_folder(spark, "warehouse"), database)
     jobs.load(read_inputs(spark, data_dir), warehouse)
+    jobs.define_views(warehouse, rules)
     return jobs.outcome_counts(warehouse)
 
 

@@ -1,6 +1,6 @@
 """The bonus scheme: its valid values, rates and alert limits."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 from decimal import Decimal
 
 # The valid regions, roles and month names. They are compared exactly, case included.
@@ -9,32 +9,28 @@ ROLES = ("SDR", "AE", "Manager")
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
+def _rule(default: str, meaning: str) -> Decimal:
+    return field(default=Decimal(default), metadata={"meaning": meaning})
+
+
 @dataclass(frozen=True)
 class Rules:
-    """Rates and limits of one run. Numbers and numeric strings are turned into decimals.
-
-    Attributes:
-        above_pct: percent of the whole amount paid when sales exceed the target.
-        base_pct: percent paid otherwise.
-        expected_pct: percent of the target that reconciliation expects to be paid.
-        zscore_limit: standard deviations from the role's mean beyond which a payout is flagged.
-        spike_limit: rise over the previous payout beyond which it is flagged; 1.5 is +150%.
-    """
-
-    above_pct: Decimal = Decimal("10")
-    base_pct: Decimal = Decimal("5")
-    expected_pct: Decimal = Decimal("5")
-    zscore_limit: Decimal = Decimal("2.5")
-    spike_limit: Decimal = Decimal("1.5")
+    """Rates and limits of one run. Numbers and numeric strings are turned into decimals."""
+
+    above_pct: Decimal = _rule("10", "percent of the whole amount paid when it exceeds the target")
+    base_pct: Decimal = _rule("5", "percent paid otherwise")
+    expected_pct: Decimal = _rule("5", "percent of the target that is expected to be paid")
+    zscore_limit: Decimal = _rule("2.5", "standard deviations beyond which a payout is an outlier")
+    spike_limit: Decimal = _rule("1.5", "relative rise beyond which a payout is a spike")
 
     def __post_init__(self) -> None:
-        for field in fields(self):
-            value = Decimal(str(getattr(self, field.name)))
+        for rule in fields(self):
+            value = Decimal(str(getattr(self, rule.name)))
             if not value.is_finite() or value < 0:
-                raise ValueError(f"{field.name} must be zero or more, got {value}")
-            if field.name.endswith("_pct") and (value >= 1000 or value != round(value, 1)):
-                raise ValueError(f"{field.name} must be below 1000 in steps of 0.1, got {value}")
-            object.__setattr__(self, field.name, value)
+                raise ValueError(f"{rule.name} must be zero or more, got {value}")
+            if rule.name.endswith("_pct") and (value >= 1000 or value != round(value, 1)):
+                raise ValueError(f"{rule.name} must be below 1000 in steps of 0.1, got {value}")
+            object.__setattr__(self, rule.name, value)
 
 
 DEFAULT_RULES = Rules()

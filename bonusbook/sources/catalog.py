@@ -73,6 +73,10 @@ class Warehouse:
         """Make ``rows`` the whole content of a table, matching columns by name."""
         rows.select(*self.read(table).columns).write.insertInto(self.name_of(table), overwrite=True)
 
+    def define_view(self, view: str, query: str) -> None:
+        """Store a view beside the tables, replacing an earlier one of that name."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

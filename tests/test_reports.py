@@ -59,7 +59,8 @@ def spare_store(store, tmp_path):
     ],
 )
 def test_section_holds_the_rows_of_the_last_run(store, dirty_dir, report, section, query):
-    assert bag(store.read(report)[section]) == expected_rows(query, dirty_dir)
+    rows = reports.stored_section(store.spark, store.folder, report, section)
+    assert bag(rows) == expected_rows(query, dirty_dir)
 
 
 def test_every_rule_is_counted(store):

@@ -1,6 +1,7 @@
 """Generated test sets and planted defects."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -62,11 +63,10 @@ def test_the_checks_find_exactly_the_planted_defects(spark, folder, generated):
     assert {(flag.emp_id, flag.month) for flag in serious} == set(OVERWRITTEN)
 
 
-def test_the_seed_alone_decides_the_rows(spark, generated, tmp_path):
-    other = spark.newSession()
-    other.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
-    assert bag(files.generate_inputs(other, str(tmp_path), STAFF)) == bag(generated)
-    assert bag(files.generate_inputs(other, str(tmp_path), STAFF, seed=1)) != bag(generated)
+def test_the_seed_alone_decides_the_rows(spark_at_scale, generated, tmp_path):
+    in_other_tasks = partial(files.generate_inputs, spark_at_scale, str(tmp_path), STAFF)
+    assert bag(in_other_tasks()) == bag(generated)
+    assert bag(in_other_tasks(seed=1)) != bag(generated)
 
 
 def test_a_test_set_is_as_large_as_the_master_but_has_room_for_defects(spark, dirty_dir, empty_dir):

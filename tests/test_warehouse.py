@@ -2,20 +2,23 @@
 
 import pytest
 
-from bonusbook.operators import constraints
+from bonusbook import Rules
+from bonusbook.operators import constraints, views
 from bonusbook.queries import warehouse as queries
 from bonusbook.sources.catalog import INCENTIVES_TABLE, Warehouse, quarantine_table
 from bonusbook.sources.datasets import DATASETS
 from bonusbook.sources.inputs import read_dataset
 from tests.support.compare import bag, expected_rows
 
+RULES = Rules(above_pct="12.5", base_pct=5, expected_pct="7.5")
+
 
 @pytest.fixture(scope="module")
 def loaded(spark, dirty_dir, example_dir, tmp_path_factory):
     """The dirty year, loaded over the rows of another load."""
     folder = str(tmp_path_factory.mktemp("warehouse"))
     queries.warehouse_load(spark, example_dir, folder)
-    queries.warehouse_load(spark, dirty_dir, folder)
+    queries.warehouse_load(spark, dirty_dir, folder, RULES)
     return Warehouse.open(spark, folder)
 
 
@@ -36,6 +39,13 @@ def test_every_constraint_holds_after_a_load(loaded):
     assert constraints.primary_key_violations(inputs).where("dataset = 'employees'").isEmpty()
 
 
+@pytest.mark.parametrize("view", [views.PAYOUT_VIEW, views.RECONCILIATION_VIEW])
+def test_a_stored_view_agrees_with_the_one_a_session_publishes(spark, loaded, view):
+    views.publish(views.view_rows(loaded.inputs(), RULES))
+    assert loaded.read(view).dtypes == spark.table(view).dtypes
+    assert bag(loaded.read(view)) == bag(spark.table(view)) != bag([])
+
+
 def test_another_database_on_the_same_folder_finds_the_rows(spark, loaded):
     Warehouse.open(spark, loaded.folder, "reopened")
     assert bag(spark.table("reopened.sales")) == bag(loaded.read("sales"))
