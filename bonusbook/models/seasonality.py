@@ -1,76 +1,104 @@
 """Monthly factors in the model: sales = target x the employee's level x the month's factor.
 
 Given the factors, each level follows from the employee's own year, so only twelve numbers have to
-be found. They are found as in iterative Luce spectral ranking (Maystre and Grossglauser, 2015),
-which needs few passes even when some months share only a few employees with the rest.
+be found. Newton's method finds their logarithms with one aggregate per step. Unlike fitting levels
+and factors in turn, it needs few steps even when some months share only a few employees with the
+rest.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.functions.money import total
 from bonusbook.functions.months import month_name
+from bonusbook.models.moments import product_sums
 from bonusbook.models.profiles import is_usable, yearly_profiles
+from bonusbook.plans.staging import staged
 from bonusbook.rules import MONTHS
 
-# The error shrinks about a hundredfold with each pass, so it ends well below this last step.
-TOLERANCE = 1e-7
-MOST_PASSES = 100
+# Near the solution each step squares the error, so it ends far below the size of the last one.
+SMALLEST_STEP = 1e-5
+MOST_STEPS = 60
+
+_log = logging.getLogger(__name__)
 
-_SLOTS = range(len(MONTHS))
 
+def _overlaps(years: DataFrame, factors: np.ndarray) -> np.ndarray:
+    """For every two months, the sum over employees of annual sales times both months' shares.
 
-def _flows(years: DataFrame, factors: np.ndarray) -> dict[int, list[float]]:
-    """How each month's sales would be shared out over the year, before the factors are applied."""
-    weight = " + ".join(f"nvl(targets[{slot}] * factors[{slot}], 0)" for slot in _SLOTS)
-    months = (
-        years.select(F.col("target").cast("array<double>").alias("targets"), "sales")
-        .withColumn("factors", F.lit(factors.tolist()))
-        .withColumn("weight", F.expr(weight))
-        .select("targets", "weight", F.posexplode("sales").alias("slot", "amount"))
-        .where(F.col("amount").isNotNull())
-        .withColumn("share", F.try_divide(F.col("amount").cast("double"), "weight"))
+    A share is the part of the employee's year that the factors assign to the month. The shares
+    add up to 1, so each row of the result adds up to its month's fitted sales.
+    """
+    weights = F.zip_with(
+        "target", F.lit(factors.tolist()), lambda target, factor: F.zeroifnull(target) * factor
     )
-    sums = ", ".join(f"nvl(sum(share * targets[{slot}]), 0)" for slot in _SLOTS)
-    return dict(months.groupBy("slot").agg(F.expr(f"array({sums})")).collect())
-
-
-def _balance(flows: dict[int, list[float]]) -> np.ndarray:
-    """The factors, averaging 1, at which every month's fitted sales equal its actual ones."""
-    seen = sorted(flows)
-    matrix = np.array([flows[slot] for slot in seen])[:, seen]
-    np.fill_diagonal(matrix, 0.0)
-    equations = np.diag(matrix.sum(axis=0)) - matrix
-    equations /= np.maximum(np.abs(equations).max(axis=1, keepdims=True), np.finfo(float).tiny)
-    system = np.vstack([equations, np.ones(len(seen))])
-    wanted = np.append(np.zeros(len(seen)), len(seen))
-    factors = np.zeros(len(MONTHS))
-    factors[seen] = np.linalg.lstsq(system, wanted, rcond=None)[0].clip(min=0.0)
+    annual_weight = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    shares = (
+        years.where(F.col("annual_sales") > 0)
+        .withColumn("weights", weights)
+        .withColumn("scale", F.sqrt("annual_sales") / annual_weight)
+        .selectExpr(*(f"weights[{slot}] * scale AS {month}" for slot, month in enumerate(MONTHS)))
+    )
+    return product_sums(shares, MONTHS)[1]
+
+
+def _newton_step(overlaps: np.ndarray, actual: np.ndarray) -> np.ndarray:
+    """The change in the log factors that would, to first order, fit every month's sales."""
+    between = overlaps - np.diag(overlaps.diagonal())
+    slopes = np.diag(between.sum(axis=1)) - between
+    # Each equation is taken relative to its month's size, so that a huge month drowns no other.
+    fitted = overlaps.sum(axis=1)
+    size = np.maximum(actual, fitted)
+    return np.linalg.lstsq(slopes / size[:, None], (actual - fitted) / size, rcond=1e-13)[0]
+
+
+def _fit(years: DataFrame, actual: np.ndarray) -> np.ndarray:
+    """Factors, adding up to 1, at which every month's fitted sales equal its ``actual`` ones."""
+    sold = actual > 0
+    factors = sold / sold.sum()
+    for _ in range(MOST_STEPS):
+        step = _newton_step(_overlaps(years, factors)[np.ix_(sold, sold)], actual[sold])
+        length = np.ptp(step)
+        # Shortened like this, a step always improves the fit (Sun and Tran-Dinh, 2019).
+        factors[sold] *= np.exp(step * (np.log1p(length) / length if length else 1))
+        factors /= factors.sum()
+        if length < SMALLEST_STEP:
+            return factors
+    _log.warning("The seasonal factors did not settle; the sales may allow no exact fit.")
     return factors
 
 
 def seasonal_factors(months: DataFrame) -> DataFrame:
     """Per month with usable data: its employees, its totals and its ``factor``.
 
-    ``months`` holds the first sale and target per employee and month.
+    ``months`` holds the first sale and target per employee and month. The factors average 1.
     """
-    years = yearly_profiles(months.where(is_usable()), sales=F.col("sales"), target=F.col("target"))
-    factors = np.ones(len(MONTHS))
-    for _ in range(MOST_PASSES):
-        flows = _flows(years, factors)
-        previous, factors = factors, _balance(flows) if flows else factors
-        if np.abs(factors - previous).max() < TOLERANCE:
-            break
-
-    usable = years.select(F.posexplode(F.arrays_zip("sales", "target"))).where("col.sales >= 0")
-    totals = usable.groupBy((F.col("pos") + 1).alias("month_no")).agg(
-        F.count("*").alias("n_employees"),
-        total("col.sales").alias("total_sales"),
-        total("col.target").alias("total_target"),
+    years = yearly_profiles(
+        months.where(is_usable()),
+        F.sum(F.col("sales").cast("double")).alias("annual_sales"),
+        sales=F.col("sales"),
+        target=F.col("target"),
+    )
+    slots = years.select(F.posexplode(F.arrays_zip("sales", "target")).alias("slot", "month"))
+    totals = staged(
+        slots.where(F.col("month.sales").isNotNull())
+        .groupBy((F.col("slot") + 1).alias("month_no"))
+        .agg(
+            F.count("*").alias("n_employees"),
+            total("month.sales").alias("total_sales"),
+            total("month.target").alias("total_target"),
+        )
     )
+    sales = dict(totals.select("month_no", "total_sales").collect())
+    actual = np.array([float(sales.get(slot + 1, 0)) for slot in range(len(MONTHS))])
+    factors = _fit(years, actual) * len(sales) if actual.any() else np.ones(len(MONTHS))
     return totals.orderBy("month_no").select(
         month_name().alias("month"),
-        *totals.columns[1:],
+        "n_employees",
+        "total_sales",
+        "total_target",
         F.element_at(F.lit(factors.tolist()), F.col("month_no")).alias("factor"),
     )

@@ -99,6 +99,26 @@ def test_seasons_are_told_from_staff_who_barely_overlap(spark, tmp_path):
     assert {row.month: row.factor for row in rows} == pytest.approx(factors, abs=1e-7)
 
 
+def test_seasonal_factors_fit_sales_that_placeholders_dominate(spark, tmp_path):
+    draw = random.Random(5)
+    amounts = [1] * 3 + [1000] * 90 + [10**13] * 2
+    sales, targets = (np.array(draw.choices(amounts, k=1200)).reshape(100, 12) for _ in range(2))
+    months = [(f"E{n}", MONTHS[m], sales[n, m], targets[n, m]) for n, m in np.ndindex(100, 12)]
+    rows = learned.seasonal_factors(spark, write_tables(tmp_path, **from_months(*months))).collect()
+
+    factors = np.array([row.factor for row in rows])
+    levels = sales.sum(axis=1) / (targets @ factors)
+    assert factors * (levels @ targets) == pytest.approx(sales.sum(axis=0), rel=1e-7)
+    assert factors.mean() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("amounts", [[5], [0, 0], [5, 9]], ids=["one", "no sales", "unconnected"])
+def test_months_that_cannot_be_compared_get_equal_factors(spark, tmp_path, amounts):
+    months = [(f"E{n}", MONTHS[n], sales, 10) for n, sales in enumerate(amounts)]
+    rows = learned.seasonal_factors(spark, write_tables(tmp_path, **from_months(*months))).collect()
+    assert [row.factor for row in rows] == [1] * len(amounts)
+
+
 def test_forecast_covers_those_with_a_history_and_ignores_december(
     spark, spark_at_scale, dirty_dir, dirty_years, tmp_path
 ):
