@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     # The jobs run unattended, so they serve no web page unless asked to.
     "spark.ui.enabled": "false",
-    # Recording the Python line behind every column doubles the time it takes to build a plan.
+    # Recording the Python line behind every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A payout run compiles more than the hundred classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
