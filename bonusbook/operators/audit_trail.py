@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from bonusbook.functions.conditions import filled
 from bonusbook.functions.money import MONEY, cents, money, total
-from bonusbook.functions.months import month_name, month_names
+from bonusbook.functions.months import month_name
 from bonusbook.operators import ledger, pricing
-from bonusbook.operators.cleaning import calendar_months, first_row
+from bonusbook.operators.cleaning import first_figures, first_row
 from bonusbook.operators.pairing import join_targets, with_master_rows
 from bonusbook.plans.combine import union_all
 from bonusbook.plans.joins import balanced_join
 from bonusbook.plans.staging import staged
-from bonusbook.rules import Rules
+from bonusbook.rules import MONTHS, Rules
 from bonusbook.sources.datasets import EMPLOYEE_MONTH, SALES
 from bonusbook.sources.inputs import Inputs
 
@@ -102,7 +102,8 @@ def conflicting_submissions(sales: DataFrame) -> DataFrame:
 
 def coverage_gaps(inputs: Inputs, rules: Rules) -> DataFrame:
     """The months in which an employee of the master earns nothing, with the pay expected there."""
-    due = inputs.employees.select("emp_row", "emp_id", F.explode(month_names()).alias("month"))
+    calendar = F.explode(F.sequence(F.lit(1), F.lit(len(MONTHS)))).alias("month_no")
+    due = inputs.employees.where(filled("emp_id")).select("emp_id", calendar).distinct()
     no_sale, no_target = F.col("sale_id").isNull(), F.col("target_id").isNull()
     reason = (
         F.when(no_sale & no_target, "NO_DATA")
@@ -111,12 +112,10 @@ def coverage_gaps(inputs: Inputs, rules: Rules) -> DataFrame:
         .when(F.col("sales").isNull(), "MISSING")
         .when(F.col("sales") < 0, "NEGATIVE")
     )
+    # Both sides are already partitioned by employee and month, so merging them moves no row.
+    figures = first_figures(inputs.sales, inputs.targets).hint("merge")
     return (
-        calendar_months(inputs.sales, inputs.targets, due)
-        .agg(
-            *first_row("sale_id", "sales"), *first_row("target_id", "target"), *first_row("emp_row")
-        )
-        .where(filled("emp_row"))
+        due.join(figures, ["emp_id", "month_no"], "left")
         .select(
             "emp_id",
             month_name().alias("month"),
