@@ -14,9 +14,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all of ``rows`` are light work for one task, and so can also be broadcast."""
-    return estimated_bytes(rows) <= SMALL_TABLE_BYTES.of(rows.sparkSession)
+def is_small(rows: DataFrame, times: int = 1) -> bool:
+    """Whether ``rows``, taken that many times, are light work for one task or for a broadcast."""
+    return estimated_bytes(rows) * times <= SMALL_TABLE_BYTES.of(rows.sparkSession)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -51,11 +51,13 @@ class KeyLoad:
         rows: the table.
         key: the columns that it is joined on. Every leading part of them is a key too.
         row_id: the columns that tell the rows of one key apart.
+        fan_out: how many rows each of its rows usually turns into, and so counts as.
     """
 
     rows: DataFrame
     key: Sequence[str]
     row_id: Sequence[str]
+    fan_out: int = 1
 
     @property
     def sampled_share(self) -> float:
@@ -65,7 +67,7 @@ class KeyLoad:
     @cached_property
     def heavy_keys(self) -> list[HeavyKey]:
         """The keys with the most rows, largest first. A small table is not even sampled."""
-        if is_small(self.rows):
+        if is_small(self.rows, self.fan_out):
             return []
         share, width = self.sampled_share, len(self.key)
         heaviest = (
@@ -79,8 +81,9 @@ class KeyLoad:
             .orderBy(F.desc("_count"))
             .take(_MOST_HEAVY_KEYS * width)
         )
+        weight = self.fan_out / share
         return [
-            HeavyKey(tuple(values[: width - rolled_up.bit_count()]), digest, count / share, lowest)
+            HeavyKey(tuple(values[: width - rolled_up.bit_count()]), digest, count * weight, lowest)
             for *values, rolled_up, count, lowest, digest in heaviest
         ]
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.functions.conditions import filled
 from bonusbook.plans.skew import KeyLoad
+from bonusbook.rules import MONTHS
 from bonusbook.sources import csv_files, filesystem
 from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES, TARGETS, Dataset
 from bonusbook.sources.tables import read_table, table_path
@@ -30,8 +31,9 @@ class Inputs:
 
     @cached_property
     def employee_load(self) -> KeyLoad:
-        """Finds the ids that the master repeats very often."""
-        return key_load(EMPLOYEES, self.employees.where(filled(*EMPLOYEES.key)))
+        """Finds the ids that the master repeats very often. Each row meets a year of sales."""
+        listed = self.employees.where(filled(*EMPLOYEES.key))
+        return KeyLoad(listed, EMPLOYEES.key, [EMPLOYEES.row_id], fan_out=len(MONTHS))
 
     @cached_property
     def sales_load(self) -> KeyLoad:

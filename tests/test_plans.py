@@ -12,6 +12,7 @@ from bonusbook.operators.cleaning import clean_sales
 from bonusbook.operators.gathering import gather_by_employee
 from bonusbook.plans import joins, ordering, staging
 from bonusbook.plans.concurrency import once, run_together
+from bonusbook.plans.sizing import is_small
 from bonusbook.plans.skew import KeyLoad, Salt
 from bonusbook.queries import anomalies, payouts
 from bonusbook.settings import HOT_KEY_ROWS, SMALL_TABLE_BYTES
@@ -82,6 +83,12 @@ def test_hot_keys_are_found_at_every_level_of_a_key(cluster):
     assert len(Salt.of(["emp_id", "month"], [load]).shares) == 1
 
 
+def test_an_id_in_a_small_master_is_hot_if_a_year_of_sales_makes_it_so(spark):
+    master = spark.range(45_000).selectExpr("id AS emp_row", "string(id * sign(id % 3)) AS emp_id")
+    assert is_small(master)
+    assert len(Salt.of(["emp_id"], [Inputs(master, None, None).employee_load]).shares) == 1
+
+
 def test_a_table_is_only_broadcast_while_it_is_small(spark, cluster, sample_dir):
     assert "BroadcastHashJoin" in plan_of(payouts.incentive_detail(spark, sample_dir))
     assert "Broadcast" not in plan_of(payouts.incentive_detail(cluster, sample_dir))
