@@ -37,11 +37,16 @@ def names_last_first(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (found.getPath().getName() for found in reversed(system.globStatus(location) or []))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, replacing the one that is there."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing the one that is there."""
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, replacing the one that is there."""
+    write_bytes(spark, path, text.encode())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
