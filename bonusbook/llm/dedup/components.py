@@ -1,0 +1,73 @@
+"""Connected components: of a few links in memory, and of any number across the cluster."""
+
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bonusbook.llm.common.tasks import Batches, Columns, per_task, settled
+
+
+def smallest_linked(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the smallest that the links from ``ones`` to ``others`` reach."""
+    labels = np.arange(size)
+    while (labels[ones] != labels[others]).any():
+        ends = labels[ones], labels[others]
+        np.minimum.at(labels, np.maximum(*ends), np.minimum(*ends))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+    return labels
+
+
+def spanning_links(ones: np.ndarray, others: np.ndarray) -> Columns:
+    """Links that connect the same nodes with no link to spare: each ``node`` to a smaller ``other``."""
+    nodes, numbers = np.unique(np.concatenate([ones, others]), return_inverse=True)
+    smallest = nodes[smallest_linked(len(nodes), numbers[: len(ones)], numbers[len(ones) :])]
+    return {"node": nodes[nodes != smallest], "other": smallest[nodes != smallest]}
+
+
+def _thinned(batches: Batches) -> Iterator[Columns]:
+    return (spanning_links(batch["node"].to_numpy(), batch["other"].to_numpy()) for batch in batches)
+
+
+def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their ``label``, where ``labels`` has that ``node``."""
+    renames = labels.select(F.col("node").alias(column), F.col("label").alias("renamed"))
+    return (
+        rows.join(renames, column, "left")
+        .withColumn(column, F.coalesce("renamed", column))
+        .drop("renamed")
+    )
+
+
+def then(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The labels that come from applying ``first`` and then ``second``."""
+    return relabelled(first, "label", second).unionByName(second.join(first, "node", "left_anti"))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """A ``label`` for each ``node`` of the links to ``other``: one node of its component.
+
+    In every turn each node moves to the foremost of itself and its neighbours, and links within
+    one node are dropped. The first turn ranks nodes by number, which finishes stars at once. Later
+    ones rank by a new hash, which shrinks any graph by a constant factor. Hubs are reduced by
+    partial aggregation, and each turn is stored, so nothing is lost with an executor.
+    """
+    links, moves = settled(per_task(links, _thinned, "node long, other long")), []
+    for turn in count():
+        ends = F.array("node", "other")
+        neighbours = links.select(ends.alias("ends"), F.explode(ends).alias("node")).select(
+            "node", F.explode("ends").alias("near")
+        )
+        rank = F.xxhash64("near", F.lit(turn)) if turn else F.col("near")
+        moves.append(settled(neighbours.groupBy("node").agg(F.min_by("near", rank).alias("label"))))
+        moved = relabelled(relabelled(links, "node", moves[-1]), "other", moves[-1])
+        links = settled(moved.where(F.col("node") != F.col("other")).distinct())
+        if links.isEmpty():
+            break
+    labels = moves.pop()
+    while moves:
+        labels = settled(relabelled(moves.pop(), "label", labels))
+    return labels
