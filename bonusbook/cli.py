@@ -44,10 +44,11 @@ def _flag(name: str) -> str:
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is Rules:
-        group = command.add_argument_group("rates and limits")
+        group = command.add_argument_group("rates, limits and valid values")
         for rule in fields(Rules):
             meaning = f"{rule.metadata['meaning']} (default: %(default)s)"
-            group.add_argument(_flag(rule.name), type=_decimal, default=rule.default, help=meaning)
+            kind = _OPTION_KINDS[Decimal if rule.type is Decimal else Sequence[str]]
+            group.add_argument(_flag(rule.name), **kind, default=rule.default, help=meaning)
         return
     if parameter.default is inspect.Parameter.empty:
         presence = {"required": True}

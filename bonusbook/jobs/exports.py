@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.operators import synthetic
 from bonusbook.plans.concurrency import run_together
+from bonusbook.rules import Rules
 from bonusbook.sources.csv_files import write_csv
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 from bonusbook.sources.inputs import Inputs
@@ -18,11 +19,11 @@ def export_inputs(inputs: Inputs, folder: str) -> None:
 
 
 def write_test_set(
-    spark: SparkSession, employee_count: int, folder: str, seed: int = synthetic.DEFAULT_SEED
+    spark: SparkSession, employee_count: int, folder: str, seed: int, rules: Rules
 ) -> DataFrame:
     """Write a test set with known defects and return its sales with their employee and target."""
-    staff = synthetic.employees(spark, max(employee_count, synthetic.FEWEST_EMPLOYEES), seed)
-    months = synthetic.employee_months(staff, seed)
+    staff = synthetic.employees(spark, max(employee_count, synthetic.FEWEST_EMPLOYEES), seed, rules)
+    months = synthetic.employee_months(staff, seed, rules)
     sales = synthetic.plant_defects(months)
     export_inputs(Inputs(employees=staff, sales=sales, targets=months), folder)
     return sales.select("sale_id", *EMPLOYEE_COLUMNS, "month", "sales", "target")

@@ -81,7 +81,7 @@ class PayoutRun:
     def _validation(self) -> Sections:
         cells, groups = run_together(
             self._spark,
-            partial(staged, validation.cell_counts(self._inputs)),
+            partial(staged, validation.cell_counts(self._inputs, self._rules)),
             partial(staged, validation.copy_groups(self._inputs)),
         )
         return {
@@ -90,7 +90,7 @@ class PayoutRun:
             "duplicates/counts": validation.duplicate_counts(groups),
             "duplicates/sample": validation.duplicate_sample(self._inputs, groups),
             "invalid_entries/counts": validation.invalid_counts(cells),
-            "invalid_entries/rows": validation.invalid_entries(self._inputs),
+            "invalid_entries/rows": validation.invalid_entries(self._inputs, self._rules),
         }
 
     def _incentives(self) -> Sections:

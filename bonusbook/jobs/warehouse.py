@@ -17,7 +17,7 @@ from bonusbook.sources.inputs import Inputs
 from bonusbook.sources.tables import store_table
 
 
-def load(inputs: Inputs, warehouse: Warehouse) -> None:
+def load(inputs: Inputs, warehouse: Warehouse, rules: Rules) -> None:
     """Store the raw rows that meet every constraint and quarantine the others with the reason."""
 
     def store(dataset: Dataset, judged: DataFrame) -> None:
@@ -30,9 +30,10 @@ def load(inputs: Inputs, warehouse: Warehouse) -> None:
         )
 
     def store_facts(dataset: Dataset, rows: DataFrame) -> None:
-        store(dataset, constraints.judge_facts(dataset, rows, warehouse.read(EMPLOYEES.name)))
+        employees = warehouse.read(EMPLOYEES.name)
+        store(dataset, constraints.judge_facts(dataset, rows, employees, rules))
 
-    store(EMPLOYEES, constraints.judge_employees(inputs.employees))
+    store(EMPLOYEES, constraints.judge_employees(inputs.employees, rules))
     run_together(
         warehouse.spark,
         partial(store_facts, SALES, inputs.sales),

@@ -95,8 +95,8 @@ def payout_history(inputs: Inputs, rules: Rules) -> DataFrame:
 
 
 def payout_outliers(entries: DataFrame, rules: Rules) -> DataFrame:
-    """Flag payouts far from their role's mean. ``entries`` should be staged."""
-    return _flag(scores.with_zscore(entries), _outliers(rules))
+    """Flag payouts far from their peers' mean. ``entries`` should be staged."""
+    return _flag(scores.with_zscore(entries, rules), _outliers(rules))
 
 
 def mom_spikes(history: DataFrame, rules: Rules) -> DataFrame:
@@ -113,7 +113,7 @@ def bad_amounts(inputs: Inputs) -> DataFrame:
 
 def all_flags(history: DataFrame, inputs: Inputs, rules: Rules) -> DataFrame:
     """The flags of all four detectors, none merged. ``history`` should be staged."""
-    on_payouts = _flag(scores.with_zscore(history), _outliers(rules), _spikes(rules))
+    on_payouts = _flag(scores.with_zscore(history, rules), _outliers(rules), _spikes(rules))
     return on_payouts.unionByName(bad_amounts(inputs))
 
 

@@ -8,7 +8,7 @@ from bonusbook.operators.cleaning import dedupe_first
 from bonusbook.operators.pairing import with_master_rows
 from bonusbook.plans.combine import once_per_match, union_all
 from bonusbook.plans.joins import balanced_join
-from bonusbook.rules import REGIONS, ROLES
+from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.datasets import EMPLOYEES, Dataset
 from bonusbook.sources.inputs import Inputs, key_load
 
@@ -20,11 +20,11 @@ def null_failures(dataset: Dataset) -> dict[str, Column]:
     return {name: F.col(name).isNull() for name in dataset.required}
 
 
-def check_failures(dataset: Dataset) -> dict[str, Column]:
+def check_failures(dataset: Dataset, rules: Rules) -> dict[str, Column]:
     """By column, the condition that breaks its CHECK constraint. As in SQL, a null passes."""
     failures = {
-        "region": ~F.col("region").isin(*REGIONS),
-        "role": ~F.col("role").isin(*ROLES),
+        "region": ~F.col("region").isin(*rules.regions),
+        "role": ~F.col("role").isin(*rules.roles),
         "sales": F.col("sales") < 0,
         "target": F.col("target") <= 0,
     }
@@ -53,11 +53,13 @@ def not_null_violations(inputs: Inputs) -> DataFrame:
     return nulls.select("dataset", "row_id", "column_name")
 
 
-def check_violations(inputs: Inputs) -> DataFrame:
+def check_violations(inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every value that breaks a CHECK constraint."""
     broken = F.col("column_name")
     bad_text = F.when(broken == "region", F.col("region")).when(broken == "role", F.col("role"))
-    values = union_all(_violations(each, rows, check_failures(each)) for each, rows in inputs)
+    values = union_all(
+        _violations(dataset, rows, check_failures(dataset, rules)) for dataset, rows in inputs
+    )
     return values.select(
         "dataset",
         "row_id",
@@ -84,15 +86,16 @@ def foreign_key_violations(inputs: Inputs) -> DataFrame:
     ).select("dataset", "row_id", "emp_id", "month", "amount")
 
 
-def _own_fault(dataset: Dataset) -> Column:
+def _own_fault(dataset: Dataset, rules: Rules) -> Column:
     """The first kind of constraint that a row breaks by itself, or null."""
     lacks_value = any_of(null_failures(dataset).values())
-    return F.when(lacks_value, "NOT_NULL").when(any_of(check_failures(dataset).values()), "CHECK")
+    fails_check = any_of(check_failures(dataset, rules).values())
+    return F.when(lacks_value, "NOT_NULL").when(fails_check, "CHECK")
 
 
-def judge_employees(employees: DataFrame) -> DataFrame:
+def judge_employees(employees: DataFrame, rules: Rules) -> DataFrame:
     """Add the ``outcome`` of loading each master row. Of an id's sound rows the first one loads."""
-    fault = _own_fault(EMPLOYEES)
+    fault = _own_fault(EMPLOYEES, rules)
     firsts = dedupe_first(employees.where(fault.isNull()), ["emp_id"], "emp_row", [])
     loaded = firsts.select("emp_row", F.lit(LOADED).alias("outcome"))
     return employees.join(loaded, "emp_row", "left").withColumn(
@@ -100,11 +103,13 @@ def judge_employees(employees: DataFrame) -> DataFrame:
     )
 
 
-def judge_facts(dataset: Dataset, rows: DataFrame, loaded_employees: DataFrame) -> DataFrame:
+def judge_facts(
+    dataset: Dataset, rows: DataFrame, loaded_employees: DataFrame, rules: Rules
+) -> DataFrame:
     """Add the ``outcome`` of loading each sale or target after the employees."""
     by_employee = F.when(F.col("master_rows") > 0, LOADED).otherwise("FOREIGN_KEY")
     return with_master_rows(rows, loaded_employees, [key_load(dataset, rows)]).select(
         dataset.row_id,
         *dataset.columns,
-        F.coalesce(_own_fault(dataset), by_employee).alias("outcome"),
+        F.coalesce(_own_fault(dataset, rules), by_employee).alias("outcome"),
     )

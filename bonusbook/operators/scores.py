@@ -1,4 +1,4 @@
-"""How far a payout lies from those of its role, and from the employee's previous one."""
+"""How far a payout lies from those of its peers, and from the employee's previous one."""
 
 import math
 
@@ -37,13 +37,15 @@ def _zscore() -> Column:
     return F.rint(F.rint(exact * _NOISE_SCALE) / (_NOISE_SCALE / 1000)) / 1000 + 0.0
 
 
-def with_zscore(entries: DataFrame) -> DataFrame:
-    """Add each payout's ``zscore`` within its role; null without a role or without any spread.
+def with_zscore(entries: DataFrame, rules: Rules) -> DataFrame:
+    """Add each payout's ``zscore`` among its peers, by default those of the same role.
 
-    This reads ``entries`` twice, so they should be staged.
+    It is null if a peer column is, or if the peers have no spread. This reads ``entries`` twice,
+    so they should be staged.
     """
-    by_role = staged(entries.where(filled("role")).groupBy("role").agg(*_spread()))
-    scored = with_group_figures(KeyLoad(entries, ["role"], ENTRY_ID), by_role, "left")
+    peers = rules.peer_columns
+    spreads = staged(entries.where(filled(*peers)).groupBy(*peers).agg(*_spread()))
+    scored = with_group_figures(KeyLoad(entries, peers, ENTRY_ID), spreads, "left")
     return scored.select(*entries.columns, _zscore().alias("zscore"))
 
 
@@ -84,11 +86,12 @@ def _reach(rules: Rules) -> float:
 
 
 def _narrow(unflagged: DataFrame, rules: Rules) -> DataFrame:
-    """One pass: for each role in which it flags a payout, the old interval and the new one."""
+    """One pass: for each peer group in which it flags a payout, the old and new intervals."""
     payout = F.col("payout").cast("double")
     reach = F.col("deviation") * _reach(rules)
     return (
-        unflagged.groupBy("role", F.col("low").alias("old_low"), F.col("high").alias("old_high"))
+        unflagged.withColumnsRenamed({"low": "old_low", "high": "old_high"})
+        .groupBy(*rules.peer_columns, "old_low", "old_high")
         .agg(*_spread(), F.min(payout).alias("least"), F.max(payout).alias("most"))
         .withColumn("low", F.greatest("old_low", F.col("mean") - reach))
         .withColumn("high", F.least("old_high", F.col("mean") + reach))
@@ -101,11 +104,11 @@ def clipped_outliers(
 ) -> DataFrame:
     """Repeat the z-score test without the rows it has flagged, until it flags no more.
 
-    The unflagged payouts of a role always form one interval. So a pass only has to narrow two
-    bounds per role, which is an aggregate over two columns, and no row is marked until the end.
+    The unflagged payouts of a peer group always form one interval. So a pass only has to narrow
+    two bounds per group, which is a small aggregate, and no row is marked until the end.
     ``entries`` are read once per pass and should be staged.
     """
-    roles = KeyLoad(entries.where(filled("role")), ["role"], ENTRY_ID)
+    peers = KeyLoad(entries.where(filled(*rules.peer_columns)), rules.peer_columns, ENTRY_ID)
     payout = F.col("payout").cast("double")
     stays = payout.between(F.col("low"), F.col("high"))
     was_tested = payout.between(F.col("old_low"), F.col("old_high"))
@@ -117,12 +120,12 @@ def clipped_outliers(
         passes.append(intervals.withColumn("round_no", F.lit(pass_no)))
         if intervals.isEmpty():
             break
-        unflagged = with_group_figures(roles, intervals).where(stays)
+        unflagged = with_group_figures(peers, intervals).where(stays)
 
     test = F.struct("round_no", "mean", "deviation", "old_low", "old_high", "low", "high")
     last_interval = (F.max("low").alias("low"), F.min("high").alias("high"))
     tests = F.collect_list(test).alias("tests")
-    outcome = union_all(passes).groupBy("role").agg(*last_interval, tests)
-    flagged = with_group_figures(roles, outcome).where(~stays)
+    outcome = union_all(passes).groupBy(*peers.key).agg(*last_interval, tests)
+    flagged = with_group_figures(peers, outcome).where(~stays)
     by_pass = flagged.select(*entries.columns, F.inline("tests")).where(was_tested & ~stays)
     return by_pass.select(*entries.columns, "round_no", _zscore().alias("zscore"))

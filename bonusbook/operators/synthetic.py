@@ -11,14 +11,12 @@ from bonusbook.functions.money import MONEY, money
 from bonusbook.functions.months import month_names
 from bonusbook.plans.ordering import numbered
 from bonusbook.plans.sizing import task_count
-from bonusbook.rules import MONTHS, REGIONS, ROLES
+from bonusbook.rules import DEFAULT_RULES, MONTHS, Rules
 
 DEFAULT_SEED = 42
 # The defects are planted on employees up to the twelfth.
 FEWEST_EMPLOYEES = 12
 
-# Monthly targets in dollars per role: the lowest, and the bound that they stay below.
-TARGET_RANGES = {"SDR": (20_000, 35_000), "AE": (40_000, 70_000), "Manager": (80_000, 120_000)}
 # Sales range from 80% of the lowest target to 130% of the highest.
 SALES_RANGE_PCT = (80, 130)
 
@@ -41,7 +39,9 @@ class Defects:
 DEFAULT_DEFECTS = Defects()
 
 
-def employees(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def employees(
+    spark: SparkSession, count: int, seed: int = DEFAULT_SEED, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Employees 1 to ``count``, spread evenly over the regions and roles."""
     cores = min(spark.sparkContext.defaultParallelism, task_count(spark))
     tasks = max(cores, count // _EMPLOYEES_PER_TASK)
@@ -49,30 +49,35 @@ def employees(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> Data
         F.col("id").alias("emp_row"),
         F.format_string("E%03d", "id").alias("emp_id"),
         F.format_string("Employee %d", "id").alias("name"),
-        pick(REGIONS, uniform(seed, "region", "id")).alias("region"),
-        pick(ROLES, uniform(seed, "role", "id")).alias("role"),
+        pick(rules.regions, uniform(seed, "region", "id")).alias("region"),
+        pick(rules.roles, uniform(seed, "role", "id")).alias("role"),
     )
 
 
-def _whole_dollars(draw: Column, low_pct: int = 100, high_pct: int = 100) -> Column:
+def _whole_dollars(rules: Rules, draw: Column, low_pct: int = 100, high_pct: int = 100) -> Column:
     """An amount drawn from the target range of the row's role, its ends scaled by percentages."""
+    ranges = {role: bounds for role, *bounds in rules.target_ranges}
+    if lacking := set(rules.roles) - set(ranges):
+        raise ValueError(f"target_ranges has none for the roles {sorted(lacking)}.")
 
     def end(index: int, pct: int) -> Column:
-        ends = F.lit([bounds[index] * pct // 100 for bounds in TARGET_RANGES.values()])
-        return F.map_from_arrays(F.lit(list(TARGET_RANGES)), ends)[F.col("role")]
+        ends = F.lit([bounds[index] * pct // 100 for bounds in ranges.values()])
+        return F.map_from_arrays(F.lit(list(ranges)), ends)[F.col("role")]
 
     low, high = end(0, low_pct), end(1, high_pct)
     return (low + F.floor(draw * (high - low))).cast(MONEY)
 
 
-def employee_months(staff: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def employee_months(
+    staff: DataFrame, seed: int = DEFAULT_SEED, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Twelve rows per employee with a target and, drawn independently of it, a sale."""
     row_id = (F.col("emp_row") - 1) * len(MONTHS) + F.col("month_index") + 1
     figures = {
         "target_id": row_id,
-        "target": _whole_dollars(uniform(seed, "target", row_id)),
+        "target": _whole_dollars(rules, uniform(seed, "target", row_id)),
         "sale_id": row_id,
-        "sales": _whole_dollars(uniform(seed, "sales", row_id), *SALES_RANGE_PCT),
+        "sales": _whole_dollars(rules, uniform(seed, "sales", row_id), *SALES_RANGE_PCT),
     }
     grid = staff.select("*", F.posexplode(month_names()).alias("month_index", "month"))
     return grid.withColumns(figures).drop("month_index")

@@ -12,7 +12,7 @@ from bonusbook.functions.formats import or_dash, trimmed
 from bonusbook.plans.combine import once_per_match, union_all
 from bonusbook.plans.joins import equi_join
 from bonusbook.plans.ordering import top
-from bonusbook.rules import MONTHS, REGIONS, ROLES
+from bonusbook.rules import MONTHS, Rules
 from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES, TEXT_COLUMNS, Dataset
 from bonusbook.sources.inputs import Inputs
 
@@ -24,12 +24,8 @@ _CHECKLIST = {
     "missing": ("Missing Values", "sales.csv", "Rows excluded from incentive calculation"),
     "duplicates": ("Duplicate Rows", "sales.csv", "Duplicates dropped (keep first occurrence)"),
     "negative_sales": ("Negative Sales", "sales.csv", "Flagged as anomaly, excluded from payout"),
-    "invalid_regions": (
-        "Invalid Regions",
-        "employees.csv",
-        f"Checked against: {'/'.join(REGIONS)}",
-    ),
-    "invalid_roles": ("Invalid Roles", "employees.csv", f"Checked against: {'/'.join(ROLES)}"),
+    "invalid_regions": ("Invalid Regions", "employees.csv", "Checked against: {regions}"),
+    "invalid_roles": ("Invalid Roles", "employees.csv", "Checked against: {roles}"),
 }
 _VALUES = (*TEXT_COLUMNS, "amount")
 
@@ -39,7 +35,7 @@ def is_negative_sale() -> Column:
     return (F.col("sales") < 0) & filled("emp_id", "month")
 
 
-def rule_failures(dataset: Dataset) -> dict[str, Column]:
+def rule_failures(dataset: Dataset, rules: Rules) -> dict[str, Column]:
     """By the name of each rule for a dataset, the condition under which a row fails it."""
     if dataset == SALES:
         return {
@@ -48,8 +44,8 @@ def rule_failures(dataset: Dataset) -> dict[str, Column]:
         }
     if dataset == EMPLOYEES:
         return {
-            "invalid_regions": outside("region", REGIONS),
-            "invalid_roles": outside("role", ROLES),
+            "invalid_regions": outside("region", rules.regions),
+            "invalid_roles": outside("role", rules.roles),
         }
     return {}
 
@@ -59,7 +55,7 @@ def _counts_by_name(conditions: dict[str, Column]) -> Column:
     return F.map_from_arrays(F.lit(list(conditions)), counts).cast("map<string, bigint>")
 
 
-def cell_counts(inputs: Inputs) -> DataFrame:
+def cell_counts(inputs: Inputs, rules: Rules) -> DataFrame:
     """Per dataset, its ``missing`` cells by column and its ``invalid`` rows by rule, as maps."""
 
     def counts(dataset: Dataset, rows: DataFrame) -> DataFrame:
@@ -67,7 +63,7 @@ def cell_counts(inputs: Inputs) -> DataFrame:
         return rows.agg(
             F.lit(dataset.name).alias("dataset"),
             _counts_by_name(nulls).alias("missing"),
-            _counts_by_name(rule_failures(dataset)).alias("invalid"),
+            _counts_by_name(rule_failures(dataset, rules)).alias("invalid"),
         )
 
     return union_all(counts(dataset, rows) for dataset, rows in inputs)
@@ -133,17 +129,17 @@ def duplicate_sample(
     return samples.select("dataset", "position", "row_id", *_VALUES)
 
 
-def invalid_entries(inputs: Inputs) -> DataFrame:
+def invalid_entries(inputs: Inputs, rules: Rules) -> DataFrame:
     """Every raw row with a negative amount or an unknown region, role or month, once per rule."""
     offenders = union_all(
         dataset.in_common_layout(once_per_match(rows, failures, "rule"), "rule")
         for dataset, rows in inputs
-        if (failures := rule_failures(dataset))
+        if (failures := rule_failures(dataset, rules))
     )
     return offenders.select("rule", "row_id", *TEXT_COLUMNS, F.col("amount").alias("sales"))
 
 
-def invalid_samples(inputs: Inputs, size: int = INVALID_SAMPLE_SIZE) -> DataFrame:
+def invalid_samples(inputs: Inputs, rules: Rules, size: int = INVALID_SAMPLE_SIZE) -> DataFrame:
     """The first offenders of each rule as display text, next to the rule's full count."""
 
     def sample(rule: str, offenders: DataFrame) -> DataFrame:
@@ -159,7 +155,7 @@ def invalid_samples(inputs: Inputs, size: int = INVALID_SAMPLE_SIZE) -> DataFram
     return union_all(
         sample(rule, dataset.in_common_layout(rows.where(failure)))
         for dataset, rows in inputs
-        for rule, failure in rule_failures(dataset).items()
+        for rule, failure in rule_failures(dataset, rules).items()
     )
 
 
@@ -185,18 +181,19 @@ def summary(cells: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def checklist(cells: DataFrame, groups: DataFrame) -> DataFrame:
+def checklist(cells: DataFrame, groups: DataFrame, rules: Rules) -> DataFrame:
     """Five kinds of problem with their counts and what the payout run does about them.
 
     The first two lines count all three datasets.
     """
+    valid = {"regions": "/".join(rules.regions), "roles": "/".join(rules.roles)}
     lines = [
         F.struct(
             F.lit(position).alias("position"),
             F.lit(name).alias("check_name"),
             F.lit(file_name).alias("dataset"),
             _issues_where(F.col("rule") == rule).alias("issue_count"),
-            F.lit(action).alias("action_taken"),
+            F.lit(action.format(**valid)).alias("action_taken"),
         )
         for position, (rule, (name, file_name, action)) in enumerate(_CHECKLIST.items(), start=1)
     ]

@@ -12,12 +12,13 @@ from bonusbook.sources.inputs import Inputs, read_inputs
 
 def _staged_payouts(inputs: Inputs, rules: Rules) -> DataFrame:
     entries = ledger.entries(inputs, rules)
-    return staged(entries.select(*ENTRY_ID, "emp_id", "role", "month", "payout"))
+    shown = dict.fromkeys(["emp_id", "role", "month", "payout", *rules.peer_columns])
+    return staged(entries.select(*ENTRY_ID, *shown))
 
 
 def group_zscore(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every payout scored against the payouts of the same role."""
-    return scores.with_zscore(_staged_payouts(read_inputs(spark, data_dir), rules))
+    """Every payout scored against those of its peers, by default the same role."""
+    return scores.with_zscore(_staged_payouts(read_inputs(spark, data_dir), rules), rules)
 
 
 def period_change(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -43,10 +43,14 @@ def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def generate_inputs(
-    spark: SparkSession, output_dir: str, employee_count: int, seed: int = synthetic.DEFAULT_SEED
+    spark: SparkSession,
+    output_dir: str,
+    employee_count: int,
+    seed: int = synthetic.DEFAULT_SEED,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write a CSV test set of any size, with known defects, and return its sales."""
-    return exports.write_test_set(spark, employee_count, output_dir, seed)
+    return exports.write_test_set(spark, employee_count, output_dir, seed, rules)
 
 
 def generate_dataset(
@@ -54,10 +58,11 @@ def generate_dataset(
     data_dir: str,
     output_dir: str | None = None,
     seed: int = synthetic.DEFAULT_SEED,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write a CSV test set with as many employees as the real master and return its sales."""
     size = read_dataset(spark, data_dir, EMPLOYEES).count()
-    return generate_inputs(spark, _csv_folder(spark, data_dir, output_dir), size, seed)
+    return generate_inputs(spark, _csv_folder(spark, data_dir, output_dir), size, seed, rules)
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from bonusbook.sources.tables import store_table
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values in each column of the three inputs."""
-    return validation.missing_profile(validation.cell_counts(read_inputs(spark, data_dir)))
+    cells = validation.cell_counts(read_inputs(spark, data_dir), DEFAULT_RULES)
+    return validation.missing_profile(cells)
 
 
 def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +29,28 @@ def duplicate_sample(
     return validation.duplicate_sample(inputs, validation.copy_groups(inputs), size)
 
 
-def invalid_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_entries(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw row with a negative amount or an unknown region, role or month."""
-    return validation.invalid_entries(read_inputs(spark, data_dir))
+    return validation.invalid_entries(read_inputs(spark, data_dir), rules)
 
 
 def invalid_samples(
-    spark: SparkSession, data_dir: str, size: int = validation.INVALID_SAMPLE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    size: int = validation.INVALID_SAMPLE_SIZE,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The first offenders of each validation rule, with the full count."""
-    return validation.invalid_samples(read_inputs(spark, data_dir), size)
+    return validation.invalid_samples(read_inputs(spark, data_dir), rules, size)
 
 
-def validation_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_checklist(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Five kinds of data problem, each with its count and what is done about it."""
     inputs = read_inputs(spark, data_dir)
-    return validation.checklist(validation.cell_counts(inputs), validation.copy_groups(inputs))
+    cells, groups = validation.cell_counts(inputs, rules), validation.copy_groups(inputs)
+    return validation.checklist(cells, groups, rules)
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +63,9 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.not_null_violations(read_inputs(spark, data_dir))
 
 
-def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_violations(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every region, role, sale or target that the warehouse schema does not allow."""
-    return constraints.check_violations(read_inputs(spark, data_dir))
+    return constraints.check_violations(read_inputs(spark, data_dir), rules)
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,10 @@ def full_payout_run(
 
 
 def validation_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the report on missing, repeated and invalid entries and return its summary."""
-    return _write(spark, data_dir, output_dir, DEFAULT_RULES, [VALIDATION]).summary(VALIDATION)
+    return _write(spark, data_dir, output_dir, rules, [VALIDATION]).summary(VALIDATION)
 
 
 def incentive_report(

@@ -19,7 +19,7 @@ def warehouse_load(
 ) -> DataFrame:
     """Load the rows that meet every constraint, quarantine the rest and count each outcome."""
     warehouse = Warehouse.open(spark, output_dir or new_folder(spark, "warehouse"), database)
-    jobs.load(read_inputs(spark, data_dir), warehouse)
+    jobs.load(read_inputs(spark, data_dir), warehouse, rules)
     jobs.define_views(warehouse, rules)
     return jobs.outcome_counts(warehouse)
 

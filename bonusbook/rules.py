@@ -1,36 +1,79 @@
 """The bonus scheme: its valid values, rates and alert limits."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, fields
 from decimal import Decimal
+from typing import Any, NamedTuple
 
 # The valid regions, roles and month names. They are compared exactly, case included.
 REGIONS = ("North", "South", "East", "West")
 ROLES = ("SDR", "AE", "Manager")
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+# Monthly targets in dollars per role: the lowest, and the bound that they stay below.
+TARGET_RANGES = ("SDR:20000:35000", "AE:40000:70000", "Manager:80000:120000")
+
+_PEER_CHOICES = ("region", "role", "month")
+
+
+class TargetRange(NamedTuple):
+    """The monthly targets of a role in test data: from ``low`` dollars to just below ``high``."""
+
+    role: str
+    low: int
+    high: int
+
+    @classmethod
+    def of(cls, given: str | Sequence) -> "TargetRange":
+        """A range from its three values, or from ``ROLE:LOW:HIGH``."""
+        parts = given.rsplit(":", 2) if isinstance(given, str) else given
+        if len(parts) != 3 or not 0 < int(parts[1]) < int(parts[2]):
+            raise ValueError(f"expected ROLE:LOW:HIGH with 0 < LOW < HIGH, got {given!r}")
+        return cls(parts[0], int(parts[1]), int(parts[2]))
 
 
 def _rule(default: str, meaning: str) -> Decimal:
     return field(default=Decimal(default), metadata={"meaning": meaning})
 
 
+def _listed(default: tuple[str, ...], meaning: str) -> Any:
+    return field(default=default, metadata={"meaning": meaning})
+
+
+def _number(name: str, given: object) -> Decimal:
+    value = Decimal(str(given))
+    if not value.is_finite() or value < 0:
+        raise ValueError(f"{name} must be zero or more, got {value}")
+    if name.endswith("_pct") and (value >= 1000 or value != round(value, 1)):
+        raise ValueError(f"{name} must be below 1000 in steps of 0.1, got {value}")
+    return value
+
+
+def _values(name: str, given: Sequence) -> tuple:
+    if isinstance(given, str) or not given:
+        raise ValueError(f"{name} must be a list of one value or more, got {given!r}")
+    return tuple(dict.fromkeys(map(TargetRange.of, given) if name == "target_ranges" else given))
+
+
 @dataclass(frozen=True)
 class Rules:
-    """Rates and limits of one run. Numbers and numeric strings are turned into decimals."""
+    """The settings of one run. Numbers and numeric strings are turned into decimals."""
 
     above_pct: Decimal = _rule("10", "percent of the whole amount paid when it exceeds the target")
     base_pct: Decimal = _rule("5", "percent paid otherwise")
     expected_pct: Decimal = _rule("5", "percent of the target that is expected to be paid")
     zscore_limit: Decimal = _rule("2.5", "standard deviations beyond which a payout is an outlier")
     spike_limit: Decimal = _rule("1.5", "relative rise beyond which a payout is a spike")
+    regions: Sequence[str] = _listed(REGIONS, "the valid regions")
+    roles: Sequence[str] = _listed(ROLES, "the valid roles")
+    peer_columns: Sequence[str] = _listed(("role",), "what the payouts scored together share")
+    target_ranges: Sequence[TargetRange] = _listed(TARGET_RANGES, "ROLE:LOW:HIGH for test data")
 
     def __post_init__(self) -> None:
         for rule in fields(self):
-            value = Decimal(str(getattr(self, rule.name)))
-            if not value.is_finite() or value < 0:
-                raise ValueError(f"{rule.name} must be zero or more, got {value}")
-            if rule.name.endswith("_pct") and (value >= 1000 or value != round(value, 1)):
-                raise ValueError(f"{rule.name} must be below 1000 in steps of 0.1, got {value}")
-            object.__setattr__(self, rule.name, value)
+            checked = _number if rule.type is Decimal else _values
+            object.__setattr__(self, rule.name, checked(rule.name, getattr(self, rule.name)))
+        if not set(self.peer_columns) <= set(_PEER_CHOICES):
+            raise ValueError(f"peer_columns must be among {_PEER_CHOICES}: {self.peer_columns}")
 
 
 DEFAULT_RULES = Rules()
