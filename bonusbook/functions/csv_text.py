@@ -3,11 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The status of a line that was read, and the reasons why one may not be.
+OK = "OK"
+BAD_HEADER = "BAD_HEADER"
+EXTRA_FIELDS = "EXTRA_FIELDS"
+BAD_AMOUNT = "BAD_AMOUNT"
+BAD_ROW_ID = "BAD_ROW_ID"
+
 # What spreadsheets and export tools write for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
 
 # A comma, then either a quoted field with its inner quotes doubled or all up to the next comma.
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# Whole fields, and then one whose closing quote is still to come.
+_OPEN_QUOTE = r'\A(?:"(?:[^"]++|"")*+",|(?!")[^,]*+,)*+"(?:[^"]++|"")*+\z'
 # An amount that decimal(18,2) holds without rounding.
 _AMOUNT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
@@ -38,3 +47,8 @@ def null_if_missing(text: Column) -> Column:
 def is_amount(text: Column) -> Column:
     """Whether the text is a plain amount: no currency sign, separator or fraction of a cent."""
     return text.rlike(_AMOUNT)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)

@@ -16,7 +16,6 @@ from bonusbook.functions.months import month_number
 from bonusbook.operators import anomalies, validation
 from bonusbook.plans.concurrency import run_together
 from bonusbook.plans.ordering import Order
-from bonusbook.rules import DEFAULT_RULES
 from bonusbook.sources import filesystem
 from bonusbook.sources.datasets import DATASETS
 from bonusbook.sources.reports import (
@@ -71,7 +70,7 @@ def _invalid_entries(sections: Sections, length: int) -> Document:
     counts = dict(sections["invalid_entries/counts"].collect())
     part = {}
     for dataset in DATASETS:
-        for rule in validation.rule_failures(dataset, DEFAULT_RULES):
+        for rule in filter(counts.__contains__, validation.rule_names(dataset)):
             offenders = sections["invalid_entries/rows"].where(F.col("rule") == rule)
             records = _first_records(offenders, ["row_id"], length, *dataset.columns)
             part[rule] = {"count": counts[rule], "rows": records}

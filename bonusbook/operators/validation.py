@@ -12,7 +12,7 @@ from bonusbook.functions.formats import or_dash, trimmed
 from bonusbook.plans.combine import once_per_match, union_all
 from bonusbook.plans.joins import equi_join
 from bonusbook.plans.ordering import top
-from bonusbook.rules import MONTHS, Rules
+from bonusbook.rules import DEFAULT_RULES, MONTHS, Rules
 from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES, TEXT_COLUMNS, Dataset
 from bonusbook.sources.inputs import Inputs
 
@@ -27,6 +27,7 @@ _CHECKLIST = {
     "invalid_regions": ("Invalid Regions", "employees.csv", "Checked against: {regions}"),
     "invalid_roles": ("Invalid Roles", "employees.csv", "Checked against: {roles}"),
 }
+_UNREADABLE = "unreadable_"
 _VALUES = (*TEXT_COLUMNS, "amount")
 
 
@@ -50,6 +51,15 @@ def rule_failures(dataset: Dataset, rules: Rules) -> dict[str, Column]:
     return {}
 
 
+def _unreadable_rule() -> Column:
+    return F.concat(F.lit(_UNREADABLE), "dataset")
+
+
+def rule_names(dataset: Dataset) -> list[str]:
+    """The rules for a dataset. The last is that its lines can be read, and is only for CSV."""
+    return [*rule_failures(dataset, DEFAULT_RULES), f"{_UNREADABLE}{dataset.name}"]
+
+
 def _counts_by_name(conditions: dict[str, Column]) -> Column:
     counts = F.array(*map(F.count_if, conditions.values()))
     return F.map_from_arrays(F.lit(list(conditions)), counts).cast("map<string, bigint>")
@@ -66,7 +76,14 @@ def cell_counts(inputs: Inputs, rules: Rules) -> DataFrame:
             _counts_by_name(rule_failures(dataset, rules)).alias("invalid"),
         )
 
-    return union_all(counts(dataset, rows) for dataset, rows in inputs)
+    cells = union_all(counts(dataset, rows) for dataset, rows in inputs)
+    if inputs.unreadable is None:
+        return cells
+    set_aside = inputs.unreadable.groupBy("dataset").count()
+    unreadable = F.create_map(_unreadable_rule(), F.zeroifnull("count"))
+    return cells.join(set_aside, "dataset", "left").select(
+        "dataset", "missing", F.map_concat("invalid", unreadable).alias("invalid")
+    )
 
 
 def _all_missing() -> Column:
@@ -130,12 +147,17 @@ def duplicate_sample(
 
 
 def invalid_entries(inputs: Inputs, rules: Rules) -> DataFrame:
-    """Every raw row with a negative amount or an unknown region, role or month, once per rule."""
+    """Every raw row with a negative amount or an unknown region, role or month, once per rule.
+
+    The lines of CSV inputs that could not be read are listed too.
+    """
     offenders = union_all(
         dataset.in_common_layout(once_per_match(rows, failures, "rule"), "rule")
         for dataset, rows in inputs
         if (failures := rule_failures(dataset, rules))
     )
+    if inputs.unreadable is not None:
+        offenders = union_all([offenders, inputs.unreadable.withColumn("rule", _unreadable_rule())])
     return offenders.select("rule", "row_id", *TEXT_COLUMNS, F.col("amount").alias("sales"))
 
 

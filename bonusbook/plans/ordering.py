@@ -41,6 +41,11 @@ def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return numbered_by_slice(rows.orderBy(*order), F.spark_partition_id(), name)
 
 
+def file_split() -> Column:
+    """The part of a file that a row was read from, as a slice for :func:`numbered_by_slice`."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start")
+
+
 def numbered_by_slice(rows: DataFrame, slice_id: Column, name: str) -> DataFrame:
     """Number rows from 1 that already lie in order in slices, each read by a single task.
 

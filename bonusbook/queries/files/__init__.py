@@ -8,7 +8,7 @@ from bonusbook.plans.combine import union_all
 from bonusbook.plans.staging import new_folder
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources import filesystem, uploads
-from bonusbook.sources.csv_files import read_export
+from bonusbook.sources.csv_files import parse_lines
 from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES
 from bonusbook.sources.inputs import read_dataset, read_inputs
 from bonusbook.sources.tables import read_table
@@ -39,7 +39,7 @@ def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Export the three inputs as headed CSV and return what reading them back gives."""
     folder = _csv_folder(spark, data_dir, output_dir)
     exports.export_inputs(read_inputs(spark, data_dir), folder)
-    return union_all(each.in_common_layout(read_export(spark, folder, each)) for each in DATASETS)
+    return union_all(each.in_common_layout(parse_lines(spark, folder, each)) for each in DATASETS)
 
 
 def generate_inputs(

@@ -25,7 +25,10 @@ def _write(
     spark: SparkSession, data_dir: str, output_dir: str | None, rules: Rules, reports: Sequence[str]
 ) -> ReportStore:
     store = ReportStore(spark, output_dir or new_folder(spark, "reports"))
-    PayoutRun(read_inputs(spark, data_dir), rules, reports).deliver_to(store.write)
+    inputs = read_inputs(spark, data_dir)
+    if VALIDATION in reports:
+        store.quarantine(inputs.unreadable)
+    PayoutRun(inputs, rules, reports).deliver_to(store.write)
     return store
 
 

@@ -1,18 +1,38 @@
 """Headed, comma-separated UTF-8 files, with quotes doubled as RFC 4180 has it."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from bonusbook.functions.csv_text import null_if_missing
+from bonusbook.functions import csv_text
 from bonusbook.functions.money import MONEY
-from bonusbook.plans.ordering import numbered_by_slice
+from bonusbook.plans.ordering import file_split, numbered_by_slice
 from bonusbook.plans.staging import staged
+from bonusbook.sources import filesystem
 from bonusbook.sources.datasets import Dataset
 
+_log = logging.getLogger(__name__)
+
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-# A file whose fields may hold line breaks is read by one task, so exports are cut to this size.
+# A file whose fields hold line breaks is read by one task, so exports are cut to this size.
 _ROWS_PER_FILE = 5_000_000
+# An empty file that marks a folder as written here, where words such as NA mean what they say.
+_EXPORT_MARKER = "_EXPORT"
+# Spark puts a line here if it has more or fewer fields than the header.
+_MISFIT = "_misfit"
+
+
+class ParsedCsv(NamedTuple):
+    """A dataset's ``rows``, and its ``unreadable`` lines in the common layout.
+
+    Those also have the ``line`` itself and a ``status`` that says what is wrong with it.
+    """
+
+    rows: DataFrame
+    unreadable: DataFrame
 
 
 def csv_path(folder: str, dataset: Dataset) -> str:
@@ -22,6 +42,7 @@ def csv_path(folder: str, dataset: Dataset) -> str:
 
 def write_csv(rows: DataFrame, folder: str, dataset: Dataset) -> None:
     """Export a dataset with its row ids, replacing an earlier export. Null is an empty field."""
+    path = csv_path(folder, dataset)
     dataset.own_columns(rows).write.options(
         **_DIALECT,
         lineSep="\n",
@@ -29,42 +50,74 @@ def write_csv(rows: DataFrame, folder: str, dataset: Dataset) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_ROWS_PER_FILE,
-    ).csv(csv_path(folder, dataset), mode="overwrite")
-
+    ).csv(path, mode="overwrite")
+    filesystem.write_text(rows.sparkSession, f"{path}/{_EXPORT_MARKER}", "")
 
-def read_export(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    """Read back what :func:`write_csv` wrote. Only empty text changes: it comes back null."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(csv_path(folder, dataset), dataset.schema)
 
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(csv_text.ends_inside_quotes(F.col("value"))).isEmpty()
 
-def _read_foreign(spark: SparkSession, path: str, header: list[str], dataset: Dataset) -> DataFrame:
-    """Read files from another tool, numbering the rows in file order if they have no ids.
 
-    Words such as ``NA`` and amounts that are no number become null, so validation reports them as
-    missing. Only names may hold line breaks, which lets Spark split large files of sales.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine="name" in header, enforceSchema=False)
-    texts = reader.csv(path, StructType([StructField(name, StringType()) for name in header]))
-    values = {name: null_if_missing(F.col(name)) for name in dataset.columns}
+def _status(dataset: Dataset, header: list[str]) -> Column:
+    too_long = F.size(csv_text.split_fields(F.col(_MISFIT))) > len(header)
+    status = F.when(too_long, csv_text.EXTRA_FIELDS)
     if dataset.amount:
-        values[dataset.amount] = F.col(dataset.amount).try_cast(MONEY)
-    rows = texts.withColumns(values)
+        status = status.when(~csv_text.is_amount(F.col(dataset.amount)), csv_text.BAD_AMOUNT)
     if dataset.row_id in header:
-        return staged(rows.withColumn(dataset.row_id, F.col(dataset.row_id).cast("bigint")))
-    file_split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return numbered_by_slice(rows, file_split, dataset.row_id)
+        status = status.when(F.col(dataset.row_id).try_cast("bigint").isNull(), csv_text.BAD_ROW_ID)
+    return status.otherwise(csv_text.OK)
 
 
-def read_csv(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    """Parse an export, or any files whose header has the business columns, and stage the rows.
+def parse_lines(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+    """Every line with its typed values and ``status``, and the ``line`` itself unless that is OK.
 
-    Without a column of row ids, the order of the lines decides which of two sales is the first.
+    Lines are judged as those of the uploads are: a short one ends in nulls, and words such as
+    ``NA`` are null, except in an export. Spark splits the files among tasks unless some name, or
+    some text of an export, does hold a line break; then each file has a task.
     """
     path = csv_path(folder, dataset)
     header = spark.read.options(**_DIALECT).csv(path).columns
-    if header == [dataset.row_id, *dataset.columns]:
-        return staged(read_export(spark, folder, dataset))
     if not set(dataset.columns) <= set(header):
         raise ValueError(f"{path} has the columns {header}, expected {list(dataset.columns)}.")
-    return dataset.own_columns(_read_foreign(spark, path, header, dataset))
+    is_export = filesystem.exists(spark, f"{path}/{_EXPORT_MARKER}")
+    texts = spark.read.options(
+        **_DIALECT,
+        multiLine=(is_export or "name" in dataset.columns) and _has_line_breaks(spark, path),
+        enforceSchema=False,
+        columnNameOfCorruptRecord=_MISFIT,
+    ).csv(path, StructType([StructField(name, StringType()) for name in [*header, _MISFIT]]))
+
+    own = [name for name in (dataset.row_id, *dataset.columns) if name in header]
+    rebuilt = F.to_csv(F.struct("*").dropFields(_MISFIT), {"escape": '"'})
+    lines = texts.select(
+        *(name if is_export else csv_text.null_if_missing(F.col(name)).alias(name) for name in own),
+        _MISFIT,
+        F.coalesce(_MISFIT, rebuilt).alias("line"),
+        file_split().alias("split"),
+    ).withColumn("status", _status(dataset, header))
+    types = {dataset.row_id: "bigint", dataset.amount: MONEY}
+    return (
+        lines.withColumns({name: F.col(name).try_cast(types[name]) for name in types if name in own})
+        .withColumn("line", F.when(F.col("status") != csv_text.OK, F.col("line")))
+        .drop(_MISFIT)
+    )
+
+
+def read_csv(spark: SparkSession, folder: str, dataset: Dataset) -> ParsedCsv:
+    """Parse and stage a dataset's files. A bad line is set aside, and never stops the read.
+
+    Without a column of row ids, the order of the lines decides which of two sales is the first.
+    """
+    lines = parse_lines(spark, folder, dataset)
+    if dataset.row_id in lines.columns:
+        lines = staged(lines.drop("split"))
+    else:
+        lines = numbered_by_slice(lines, F.col("split"), dataset.row_id)
+    is_read = F.col("status") == csv_text.OK
+    unreadable = dataset.in_common_layout(lines.where(~is_read), "status", "line")
+    if count := unreadable.count():
+        _log.warning("%d lines of %s cannot be read and are set aside", count, dataset.name)
+    no_amount = F.lit(None).cast(MONEY)
+    return ParsedCsv(
+        dataset.own_columns(lines.where(is_read)), unreadable.withColumn("amount", no_amount)
+    )

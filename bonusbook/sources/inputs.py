@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.functions.conditions import filled
+from bonusbook.plans.combine import union_all
 from bonusbook.plans.skew import KeyLoad
 from bonusbook.rules import MONTHS
 from bonusbook.sources import csv_files, filesystem
@@ -20,11 +21,13 @@ class Inputs:
 
     Each is checked for hot keys at most once, however many joins it takes part in. Null keys only
     matter among the sales, since no join keeps a target or a master row without a key.
+    ``unreadable`` has the lines of CSV inputs that were set aside, as ``ParsedCsv`` gives them.
     """
 
     employees: DataFrame
     sales: DataFrame
     targets: DataFrame
+    unreadable: DataFrame | None = None
 
     def __iter__(self) -> Iterator[tuple[Dataset, DataFrame]]:
         return zip(DATASETS, (self.employees, self.sales, self.targets), strict=True)
@@ -56,14 +59,20 @@ def key_load(dataset: Dataset, rows: DataFrame) -> KeyLoad:
     return KeyLoad(rows, dataset.key, [dataset.row_id])
 
 
+def _read(spark: SparkSession, folder: str, dataset: Dataset) -> tuple[DataFrame, DataFrame | None]:
+    has_table = filesystem.exists(spark, table_path(folder, dataset.table))
+    if not has_table and filesystem.exists(spark, csv_files.csv_path(folder, dataset)):
+        return csv_files.read_csv(spark, folder, dataset)
+    return read_table(spark, folder, dataset.table), None
+
+
 def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """One input from its Parquet table or, where the folder has only that, its headed CSV."""
-    has_table = filesystem.exists(spark, table_path(data_dir, dataset.table))
-    if not has_table and filesystem.exists(spark, csv_files.csv_path(data_dir, dataset)):
-        return csv_files.read_csv(spark, data_dir, dataset)
-    return read_table(spark, data_dir, dataset.table)
+    return _read(spark, data_dir, dataset)[0]
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """All three inputs from a folder of Parquet tables or headed CSV files."""
-    return Inputs(*(read_dataset(spark, data_dir, dataset) for dataset in DATASETS))
+    tables, set_aside = zip(*(_read(spark, data_dir, dataset) for dataset in DATASETS), strict=True)
+    unreadable = [lines for lines in set_aside if lines is not None]
+    return Inputs(*tables, union_all(unreadable) if unreadable else None)

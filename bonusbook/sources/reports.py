@@ -90,6 +90,9 @@ SECTIONS = {
     },
 }
 REPORTS = tuple(SECTIONS)
+# Where a run on CSV inputs keeps the lines that it could not read.
+_QUARANTINE = (VALIDATION, "quarantine")
+_UNREADABLE_LINES = "dataset string, row_id bigint, status string, line string"
 
 Sections = Mapping[str, DataFrame]
 
@@ -132,6 +135,17 @@ class ReportStore:
         self._write_section(report, last, sections[last])
         _log.info("Wrote the %s report to %s", report, self.folder)
 
+    def quarantine(self, lines: DataFrame | None) -> None:
+        """Keep the unreadable lines of CSV inputs, in place of those of an earlier run."""
+        if lines is not None:
+            self._write_section(*_QUARANTINE, lines.select("dataset", "row_id", "status", "line"))
+        elif filesystem.exists(self.spark, self.path(*_QUARANTINE)):
+            self._write_section(*_QUARANTINE, self.spark.range(0))
+
+    def quarantined(self) -> DataFrame:
+        """The lines that the last validation of CSV inputs set aside, each with the reason."""
+        return self.spark.read.json(self.path(*_QUARANTINE), _UNREADABLE_LINES, mode="FAILFAST")
+
     def summary(self, report: str) -> DataFrame:
         """The one-row summary of a report, checked to be there and to be readable."""
         path = self.path(report, summary_section(report))

@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.functions.csv_text import (
+    BAD_AMOUNT,
+    BAD_HEADER,
+    EXTRA_FIELDS,
+    OK,
     is_amount,
     null_if_missing,
     split_fields,
@@ -14,11 +18,6 @@ from bonusbook.functions.money import MONEY, total
 from bonusbook.sources.datasets import DATASETS, TEXT_COLUMNS
 from bonusbook.sources.inputs import Inputs
 
-OK = "OK"
-BAD_HEADER = "BAD_HEADER"
-EXTRA_FIELDS = "EXTRA_FIELDS"
-BAD_AMOUNT = "BAD_AMOUNT"
-
 LINE_COLUMNS = ("file_id", "line_no", "dataset", "status", *TEXT_COLUMNS, "amount")
 
 # The first line without its byte-order mark and its line end.
