@@ -5,50 +5,80 @@ from pyspark.sql import functions as F
 
 from bonusbook.functions.conditions import filled
 from bonusbook.functions.months import month_name
-from bonusbook.operators.cleaning import clean_sales, dedupe_first, first_figures
+from bonusbook.operators.cleaning import clean_sales, first_figures, first_row
 from bonusbook.operators.pricing import with_bonus
 from bonusbook.rules import MONTHS, Rules
 from bonusbook.sources.datasets import EMPLOYEE_MONTH, SALES
 from bonusbook.sources.inputs import Inputs
 
+# The year that a month such as Mar-25 must name, since the tables hold a single one.
+PLAN_YEAR = 2025
+
+_FULL_NAMES = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
+# Small letters, each with its accented forms and its Cyrillic and Greek look-alikes.
+_LOOK_ALIKES = {
+    "a": "àáâäаα",
+    "c": "çс",
+    "e": "èéêëеε",
+    "m": "мμ",
+    "o": "òóôöоο",
+    "p": "рρ",
+    "u": "ùúûü",
+    "y": "у",
+}
+
+
+def _folded(column: str) -> Column:
+    """A text trimmed, in lower case and with plain Latin letters for those that resemble them."""
+    plain = "".join(letter * len(alikes) for letter, alikes in _LOOK_ALIKES.items())
+    return F.translate(F.lower(F.trim(column)), "".join(_LOOK_ALIKES.values()), plain)
+
 
 def _meant_id() -> Column:
-    return F.upper(F.trim("emp_id"))
+    """The id in capitals, with its ``E`` restored if only the digits were sent."""
+    return F.upper(F.regexp_replace(_folded("emp_id"), r"\A(?=[0-9]+\z)", "e"))
 
 
-def _meant_month() -> Column:
-    """The month that a text such as ``JAN``, ``Sept``, ``Mar-25`` or ``09`` stands for, or null."""
-    text = F.lower(F.trim("month"))
-    readings = (
-        F.when(text.startswith(name.lower()) | text.isin(f"{number}", f"{number:02d}"), name)
-        for number, name in enumerate(MONTHS, start=1)
-    )
-    return F.coalesce(*readings)
+def _meant_month(plan_year: int) -> Column:
+    """The month that a whole text such as ``JAN``, ``Sept.``, ``Mar-25`` or ``09`` is, or null."""
+    ending = rf"\.?(?:[-/ ](?:{plan_year}|{plan_year % 100:02d}))?\z"
+    months = {"sept": "Sep"}
+    for number, (name, full_name) in enumerate(zip(MONTHS, _FULL_NAMES, strict=True), start=1):
+        months |= dict.fromkeys([name.lower(), full_name.lower(), f"{number}", f"{number:02d}"], name)
+    by_spelling = F.map_from_arrays(F.lit(list(months)), F.lit(list(months.values())))
+    return F.try_element_at(by_spelling, F.regexp_replace(_folded("month"), ending, ""))
 
 
 def _misspelt(rows: DataFrame) -> DataFrame:
-    return rows.where((F.col("emp_id") != _meant_id()) | ~F.col("month").isin(*MONTHS))
+    is_odd_id = ~F.col("emp_id").rlike(r"\AE[0-9]+\z") & (F.col("emp_id") != _meant_id())
+    return rows.where(is_odd_id | ~F.col("month").isin(*MONTHS))
 
 
-def key_repairs(inputs: Inputs, rules: Rules) -> DataFrame:
+def key_repairs(inputs: Inputs, rules: Rules, plan_year: int = PLAN_YEAR) -> DataFrame:
     """The unpaid sales that a corrected spelling would pay, and the bonus they are owed.
 
-    A repair is only offered for a month that has a target and no sale under its right spelling,
-    so applying them all pays no month twice. The first sale and the first target count.
+    A repair is only offered for a month that has a target, no sale under its right spelling and
+    no payout under any other, so applying them all pays no month twice. The first sale and the
+    first target count.
     """
-    paid_as_spelt = _misspelt(inputs.targets).select(*EMPLOYEE_MONTH).distinct()
-    unpaid = (
+    meant = {"meant_emp_id": _meant_id(), "meant_month": _meant_month(plan_year)}
+    odd_targets = _misspelt(inputs.targets).groupBy(*EMPLOYEE_MONTH).count()
+    unpaid_months = (
         clean_sales(_misspelt(inputs.sales))
-        .join(paid_as_spelt, list(EMPLOYEE_MONTH), "left_anti")
-        .withColumns({"meant_emp_id": _meant_id(), "meant_month": _meant_month()})
+        .join(odd_targets, list(EMPLOYEE_MONTH), "left")
+        .withColumns(meant)
+        .groupBy(*meant)
+        .agg(*first_row(SALES.row_id, *SALES.columns), F.count("count").alias("paid_spellings"))
+        .where(F.col("paid_spellings") == 0)
     )
-    meant = ["meant_emp_id", "meant_month"]
     open_months = (
         first_figures(inputs.sales, inputs.targets)
         .where(~filled("sale_id"))
         .select(F.col("emp_id").alias("meant_emp_id"), month_name().alias("meant_month"), "target")
     )
-    repaired = dedupe_first(unpaid, meant, SALES.row_id, SALES.columns).join(open_months, meant)
-    return with_bonus(repaired, rules).select(
+    return with_bonus(unpaid_months.join(open_months, list(meant)), rules).select(
         SALES.row_id, *EMPLOYEE_MONTH, *meant, "sales", "target", F.col("payout").alias("owed")
     )

@@ -98,9 +98,14 @@ def repeated_payouts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     return audit_trail.repeated_payouts(read_inputs(spark, data_dir), rules)
 
 
-def key_repairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def key_repairs(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    plan_year: int = repairs.PLAN_YEAR,
+) -> DataFrame:
     """The sales unpaid only for a misspelt id or month, with the spelling meant and the bonus."""
-    return repairs.key_repairs(read_inputs(spark, data_dir), rules)
+    return repairs.key_repairs(read_inputs(spark, data_dir), rules, plan_year)
 
 
 def frequent_submitters(spark: SparkSession, data_dir: str) -> DataFrame:
