@@ -55,6 +55,24 @@ def _newton_step(overlaps: np.ndarray, actual: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(slopes / size[:, None], (actual - fitted) / size, rcond=1e-13)[0]
 
 
+def _has_single_solution(years: DataFrame, sold: np.ndarray) -> bool:
+    """Whether sales could be shifted from any month with some to any other, through employees.
+
+    An employee can pass them from a month in which they sold to any month in which they have a
+    target. Without such chains the factors are not determined, or drift apart for ever.
+    """
+    passes = (
+        years.select(F.posexplode("sales").alias("source", "amount"), "target")
+        .where(F.col("amount") > 0)
+        .select("source", F.posexplode("target").alias("sink", "quota"))
+        .where(F.col("quota") > 0)
+    )
+    reaches = np.eye(len(MONTHS), dtype=bool)
+    for source, sink in passes.select("source", "sink").distinct().collect():
+        reaches[source, sink] = True
+    return bool(np.linalg.matrix_power(reaches[np.ix_(sold, sold)], len(MONTHS)).all())
+
+
 def _fit(years: DataFrame, actual: np.ndarray) -> np.ndarray:
     """Factors, adding up to 1, at which every month's fitted sales equal its ``actual`` ones."""
     sold = actual > 0
@@ -67,14 +85,17 @@ def _fit(years: DataFrame, actual: np.ndarray) -> np.ndarray:
         factors /= factors.sum()
         if length < SMALLEST_STEP:
             return factors
-    _log.warning("The seasonal factors did not settle; the sales may allow no exact fit.")
+    if _has_single_solution(years, sold):
+        raise RuntimeError(f"The seasonal factors did not settle in {MOST_STEPS} steps.")
+    _log.warning("The sales allow no single exact fit, so the seasonal factors only come close.")
     return factors
 
 
 def seasonal_factors(months: DataFrame) -> DataFrame:
     """Per month with usable data: its employees, its totals and its ``factor``.
 
-    ``months`` holds the first sale and target per employee and month. The factors average 1.
+    ``months`` holds the first sale and target per employee and month. The factors average 1. If a
+    single solution exists but is not reached, a ``RuntimeError`` is raised.
     """
     years = yearly_profiles(
         months.where(is_usable()),

@@ -26,7 +26,8 @@ def attainment_segments(months: DataFrame, count: int = SEGMENT_COUNT) -> DataFr
     """The ``segment`` of every employee with twelve usable months, by k-means on the attainments.
 
     ``months`` holds the first sale and target per employee and month. There are fewer than
-    ``count`` segments only if there are fewer distinct years.
+    ``count`` segments only if there are fewer distinct years. A ``RuntimeError`` is raised if
+    every start leaves a segment empty.
     """
     years = yearly_profiles(
         months.where(is_usable()),
@@ -44,5 +45,7 @@ def attainment_segments(months: DataFrame, count: int = SEGMENT_COUNT) -> DataFr
         model = _fit(distinct, attainable, start)
         if all(model.summary.clusterSizes):
             break
+    else:
+        raise RuntimeError(f"K-means left a segment empty in each of {_MOST_STARTS} starts.")
     assigned = model.transform(years.select("emp_id", "mean_attainment", features))
     return assigned.select("emp_id", "mean_attainment", F.col("prediction").alias("segment"))

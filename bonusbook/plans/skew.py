@@ -18,8 +18,8 @@ from bonusbook.settings import HOT_KEY_ROWS
 _log = logging.getLogger(__name__)
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-# Any key beyond these holds under a thousandth of the rows and takes the ordinary path.
-_MOST_HEAVY_KEYS = 1_000
+# How many of the next largest keys are kept besides all those that could be hot.
+_RUNNERS_UP = 1_000
 # A key is hot once it would add this much to the rows of an average task.
 _TOLERATED_EXCESS = 0.25
 # Shares land on tasks at random, so many small ones spread more evenly than a few large ones.
@@ -66,10 +66,15 @@ class KeyLoad:
 
     @cached_property
     def heavy_keys(self) -> list[HeavyKey]:
-        """The keys with the most rows, largest first. A small table is not even sampled."""
+        """The keys with the most rows, largest first. A small table is not even sampled.
+
+        A hot key holds a fixed part of a task's rows, so the number of tasks bounds how many there
+        can be at each level of the key, and none is left out.
+        """
         if is_small(self.rows, self.fan_out):
             return []
         share, width = self.sampled_share, len(self.key)
+        most_hot = int(task_count(self.rows.sparkSession) / _TOLERATED_EXCESS)
         heaviest = (
             self.rows.select(*self.key, F.struct(*self.row_id).alias("_id"))
             .sample(share, seed=0)
@@ -79,7 +84,7 @@ class KeyLoad:
             # The hash skips nulls, so a column that is rolled up leaves that of the leading ones.
             .withColumn("_digest", F.xxhash64(*self.key))
             .orderBy(F.desc("_count"))
-            .take(_MOST_HEAVY_KEYS * width)
+            .take((most_hot + _RUNNERS_UP) * width)
         )
         weight = self.fan_out / share
         return [
@@ -136,16 +141,36 @@ class Salt:
 
     def is_hot(self) -> Column:
         """Whether a row's key is hot; never null."""
-        return F.xxhash64(*self.key).isin(*self.shares)
+        return F.expr(self._is_hot)
 
     def own_share(self) -> Column:
         """A row's share. It follows from the row's id, so a task that is run again agrees."""
-        return F.pmod(F.hash(*self.row_id), self._share_count())
+        return F.expr(self.own_share_sql)
 
     def every_share(self) -> Column:
         """Repeats a row once for each share of its key."""
-        return F.explode(F.sequence(F.lit(0), self._share_count() - 1))
+        return F.expr(self.every_share_sql)
+
+    @property
+    def own_share_sql(self) -> str:
+        """:meth:`own_share` as SQL, which is the form that a stored view needs."""
+        return f"pmod(hash({', '.join(self.row_id) or 0}), {self._share_count})"
+
+    @property
+    def every_share_sql(self) -> str:
+        """:meth:`every_share` as SQL."""
+        return f"explode(sequence(0, {self._share_count} - 1))"
 
-    def _share_count(self) -> Column:
-        counts = F.map_from_arrays(F.lit(list(self.shares)), F.lit(list(self.shares.values())))
-        return F.when(self.is_hot(), counts[F.xxhash64(*self.key)]).otherwise(1)
+    @property
+    def _digest(self) -> str:
+        return f"xxhash64({', '.join(self.key)})"
+
+    @property
+    def _is_hot(self) -> str:
+        listed = ", ".join(f"{digest}L" for digest in self.shares)
+        return f"{self._digest} IN ({listed})" if listed else "false"
+
+    @property
+    def _share_count(self) -> str:
+        counts = ", ".join(f"{digest}L, {count}" for digest, count in self.shares.items())
+        return f"if({self._is_hot}, map({counts})[{self._digest}], 1)" if counts else "1"
