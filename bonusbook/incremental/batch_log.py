@@ -1,20 +1,38 @@
 """A Parquet table that grows by whole, numbered batches."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from bonusbook.plans.combine import no_rows
 from bonusbook.sources import filesystem
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
+# This many folders of one size are merged into one of the next size.
+_MERGE_WIDTH = 8
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def _part(kind: str, batch: int) -> str:
+    return f"{kind}-{batch:08d}"
+
+
+def _merged_part(first: int, last: int) -> str:
+    return f"merged-{first:08d}-to-{last:08d}"
+
+
+def _merge_sizes(first: int, last: int) -> Iterator[int]:
+    """The sizes of the merges that end with batch ``last`` and begin no earlier than ``first``."""
+    size = _MERGE_WIDTH
+    while (last + 1) % size == 0 and last + 1 - size >= first:
+        yield size
+        size *= _MERGE_WIDTH
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """One folder per batch, which counts once Spark has marked its write as successful.
@@ -22,6 +40,9 @@ class BatchLog:
     A batch that failed midway is therefore invisible and is simply written again, and one that
     is offered twice is stored once. A snapshot restates the whole table as of a batch, after which
     readers skip all earlier folders. Finished folders are never touched.
+
+    Every eight batches are also merged into one folder, every eight of those again, and so on.
+    So the folders that a reader opens, and the times a row is copied, grow only logarithmically.
     """
 
     spark: SparkSession
@@ -42,47 +63,66 @@ class BatchLog:
         if batch > due:
             raise ValueError(f"Batch {due} of {self.folder} must come before batch {batch}.")
         if batch == due:
-            self._write(self._path(_BATCH, batch), rows)
+            self._write(_part(_BATCH, batch), rows)
+            if size := max(_merge_sizes(0, batch), default=0):
+                first = batch + 1 - size
+                self._write(_merged_part(first, batch), self._read(self._cover(first, batch)))
 
     def restate(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table as of a batch, unless that has been done."""
-        if not self._is_finished(_SNAPSHOT, batch):
-            self._write(self._path(_SNAPSHOT, batch), rows)
+        if not self._is_finished(_part(_SNAPSHOT, batch)):
+            self._write(_part(_SNAPSHOT, batch), rows)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as of a finished batch, by default the last."""
+        return self._read(self._parts(through))
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """Just the rows that a finished batch added."""
+        return self._read([_part(_BATCH, batch)])
+
+    def read_since(self, first: int) -> DataFrame:
+        """The rows that were added from batch ``first`` on."""
+        return self._read(self._cover(first, self.last_batch()))
+
+    def _parts(self, through: int | None) -> list[str]:
         last = self.last_batch() if through is None else through
         base = self._last(_SNAPSHOT, through=last)
-        snapshot = [self._path(_SNAPSHOT, base)] if base >= 0 else []
-        return self._read(snapshot + self._batch_paths(range(base + 1, last + 1)))
+        return ([_part(_SNAPSHOT, base)] if base >= 0 else []) + self._cover(base + 1, last)
 
-    def read_batches(self, batches: Iterable[int]) -> DataFrame:
-        """Just the rows that the given finished batches added."""
-        return self._read(self._batch_paths(batches))
+    def _cover(self, first: int, last: int) -> list[str]:
+        """The fewest finished folders that hold exactly these batches."""
+        parts = []
+        while last >= first:
+            merges = {size: _merged_part(last + 1 - size, last) for size in _merge_sizes(first, last)}
+            size = max((size for size in merges if self._is_finished(merges[size])), default=1)
+            parts.append(merges.get(size, _part(_BATCH, last)))
+            last -= size
+        return parts
 
-    def _is_finished(self, kind: str, batch: int) -> bool:
-        return filesystem.exists(self.spark, f"{self._path(kind, batch)}/_SUCCESS")
+    def _is_finished(self, part: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.folder}/{part}/_SUCCESS")
 
     def _last(self, kind: str, through: float = math.inf) -> int:
         for name in filesystem.names_last_first(self.spark, f"{self.folder}/{kind}-*"):
             batch = int(name.removeprefix(f"{kind}-"))
-            if batch <= through and self._is_finished(kind, batch):
+            if batch <= through and self._is_finished(name):
                 return batch
         return -1
 
-    def _path(self, kind: str, batch: int) -> str:
-        return f"{self.folder}/{kind}-{batch:08d}"
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
-    def _batch_paths(self, batches: Iterable[int]) -> list[str]:
-        return [self._path(_BATCH, batch) for batch in batches]
+    def _writer(self, part: str, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format("parquet").mode("overwrite")
+        return writer.options(path=f"{self.folder}/{part}", **_WRITE_MARKER)
 
-    def _write(self, path: str, rows: DataFrame) -> None:
-        stored = rows.select(*StructType.fromDDL(self.schema).names)
-        stored.write.options(**_WRITE_MARKER).parquet(path, mode="overwrite")
+    def _write(self, part: str, rows: DataFrame) -> None:
+        self._writer(part, rows.select(self._columns)).save()
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        if paths:
+    def _read(self, parts: list[str]) -> DataFrame:
+        if parts:
+            paths = (f"{self.folder}/{part}" for part in parts)
             return self.spark.read.schema(self.schema).parquet(*paths)
-        fields = StructType.fromDDL(self.schema)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-        return self.spark.range(1).select(*nulls).limit(0)
+        return no_rows(self.spark, StructType.fromDDL(self.schema))

@@ -49,8 +49,7 @@ class MergedTable:
 
     def rows(self) -> DataFrame:
         """The table as it stands. The change id is that of the winner, null if untouched."""
-        pending = range(self._copies.last_batch(), self._changes.last_batch() + 1)
-        latest = self._feed.latest(self._changes.read_batches(pending))
+        latest = self._feed.latest(self._changes.read_since(self._copies.last_batch()))
         return self._feed.applied_to(self._copies.read(), latest)
 
     def quarantined(self) -> DataFrame:

@@ -8,73 +8,99 @@ from pyspark.sql import functions as F
 from bonusbook.functions.conditions import filled
 from bonusbook.functions.money import MONEY
 from bonusbook.incremental.batch_log import BatchLog
+from bonusbook.incremental.employee_log import EmployeeLog, FixedTable
 from bonusbook.operators.cleaning import first_row
-from bonusbook.operators.pairing import join_employees, join_targets, narrowed_to_sales
+from bonusbook.operators.pairing import join_employees, join_targets
 from bonusbook.operators.pricing import payout_if_valid
 from bonusbook.plans.combine import union_all
-from bonusbook.plans.joins import narrowed_to_batch
+from bonusbook.plans.joins import balanced_join
+from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
-from bonusbook.sources.datasets import EMPLOYEE_MONTH, SALES
+from bonusbook.sources.datasets import EMPLOYEE_MONTH, EMPLOYEES, SALES, TARGETS
 from bonusbook.sources.inputs import Inputs
 
 _FIRST_SALES = (
     "sale_id bigint, target_id bigint, emp_row bigint, emp_id string, region string, role string, "
     f"month string, sales {MONEY}, target {MONEY}, payout {MONEY}, replaces bigint"
 )
+_MERGED_DAYS = "day date, n_rows bigint, fingerprint bigint"
+
+
+def _paid(firsts: DataFrame) -> DataFrame:
+    return _standing(firsts).where(filled("payout"))
+
+
+def _standing(firsts: DataFrame) -> DataFrame:
+    displaced = firsts.where(filled("replaces")).select(F.col("replaces").alias("sale_id"))
+    return firsts.drop("replaces").join(displaced.distinct(), "sale_id", "left_anti")
 
 
 class StoredLedger:
     """The ledger of all sales so far, against the targets and employees of ``inputs``.
 
     The log ``first_sales`` has the entries of each sale that became the first of its employee and
-    month. Unpaid ones are there too, without a payout, since they keep blocking later sales.
-    The log ``replaced`` lists those that a lower id has displaced since. The ledger is the one
-    less the other, so a batch writes no more sales than it brings.
+    month. Unpaid ones are there too, without a payout, since they keep blocking later sales. A
+    sale that displaces an earlier first names it in ``replaces``. So a batch writes no more sales
+    than it brings, and it shuffles only the stored rows of its own employees and months.
     """
 
     def __init__(self, folder: str, inputs: Inputs, rules: Rules) -> None:
-        spark = inputs.targets.sparkSession
+        spark, path = inputs.targets.sparkSession, f"{folder}/first_sales"
         self._inputs, self._rules = inputs, rules
-        self._firsts = BatchLog(spark, f"{folder}/first_sales", _FIRST_SALES)
-        self._replaced = BatchLog(spark, f"{folder}/replaced", "sale_id bigint")
+        self._firsts = EmployeeLog(spark, path, _FIRST_SALES, lambda _: inputs.ledger_loads)
+        self._targets = FixedTable(folder, TARGETS, inputs.target_load)
+        self._employees = FixedTable(folder, EMPLOYEES, inputs.employee_load)
+        self._days = BatchLog(spark, f"{folder}/merged_days", _MERGED_DAYS)
 
     def apply(self, batch: int, sales: DataFrame) -> None:
-        """Merge a batch of raw sales. One that is applied is skipped, one half done is finished."""
-        if self._replaced.has(batch):
-            return
+        """Merge raw sales as the batch with this number, unless that one has been applied."""
         if not self._firsts.has(batch):
             self._firsts.append(batch, self._new_entries(sales.where(filled(*EMPLOYEE_MONTH))))
-        displaced = self.added_by(batch).select(F.col("replaces").alias("sale_id"))
-        self._replaced.append(batch, displaced.where(filled("sale_id")).distinct())
+
+    def merge_unseen(self, sales: DataFrame) -> None:
+        """Merge, as the next batch, the sales of each day that has not been merged as it is now.
+
+        A day of submission is known by a fingerprint of its sales, so finding nothing new costs a
+        scan and writes nothing. The days are recorded last; merging a sale again is harmless.
+        """
+        day = F.col("submitted_at") if "submitted_at" in sales.columns else F.lit(None)
+        dated = sales.select(SALES.row_id, *SALES.columns, day.cast("date").alias("day"))
+        fingerprint = F.bit_xor(F.xxhash64(SALES.row_id, *SALES.columns)).alias("fingerprint")
+        offered = dated.groupBy("day").agg(F.count("*").alias("n_rows"), fingerprint)
+        unseen = staged(offered.subtract(self._days.read()))
+        if not unseen.isEmpty():
+            news = balanced_join(dated, unseen, ["day"], "left_semi", match_nulls=True)
+            self.apply(self._firsts.last_batch() + 1, staged(news))
+            self._days.append(self._days.last_batch() + 1, unseen)
 
     def added_by(self, batch: int) -> DataFrame:
         """The rows of those sales of a batch that became the first of their month."""
-        return self._firsts.read_batches([batch])
+        return self._firsts.read_batch(batch)
 
     def entries(self) -> DataFrame:
-        """The ledger after the last batch that was applied in full."""
-        return self._current_firsts().where(filled("payout")).drop("replaces")
+        """The ledger after the last batch."""
+        return _paid(self._firsts.read())
 
-    def compact(self) -> None:
-        """Rewrite the batches so far as one snapshot, which is then read without a join."""
-        last = self._replaced.last_batch()
-        if last >= 0:
-            self._firsts.restate(last, self._current_firsts())
-            self._replaced.restate(last, self._replaced.read().limit(0))
+    def entries_of(self, rows: DataFrame) -> DataFrame:
+        """The :meth:`entries` of just the employees that occur in ``rows``."""
+        return _paid(self._firsts.matching(rows, ["emp_id"]))
 
-    def _current_firsts(self) -> DataFrame:
-        last = self._replaced.last_batch()
-        return self._firsts.read(last).join(self._replaced.read(last), "sale_id", "left_anti")
+    def compact(self) -> None:
+        """Rewrite the batches so far as one snapshot, without the sales that were displaced."""
+        if (last := self._firsts.last_batch()) >= 0:
+            nothing = F.lit(None).cast("bigint")
+            self._firsts.restate(last, _standing(self._firsts.read()).withColumn("replaces", nothing))
 
     def _new_entries(self, sales: DataFrame) -> DataFrame:
-        inputs = narrowed_to_sales(self._inputs, sales)
-        with_targets = join_targets(self._new_firsts(sales), inputs, how="left")
-        rows = join_employees(with_targets, inputs, [inputs.target_load])
+        inputs, firsts = self._inputs, self._new_firsts(sales)
+        targets, employees = self._targets.matching(sales), self._employees.matching(sales)
+        with_targets = join_targets(firsts, inputs, how="left", among=targets)
+        rows = join_employees(with_targets, inputs, [inputs.target_load], among=employees)
         return rows.withColumn("payout", F.when(filled("target_id"), payout_if_valid(self._rules)))
 
     def _new_firsts(self, sales: DataFrame) -> DataFrame:
         """The sales that open a month or beat its stored first, whose id is in ``replaces``."""
-        stored = narrowed_to_batch(self._firsts.read(), sales, EMPLOYEE_MONTH)
+        stored = self._firsts.matching(sales, EMPLOYEE_MONTH)
         held = stored.select(*EMPLOYEE_MONTH, F.col("sale_id").alias("held_id"))
         contests = (
             union_all([SALES.own_columns(sales), held])
@@ -85,7 +111,12 @@ class StoredLedger:
 
 
 def split_by_submission(sales: DataFrame, cutoffs: Sequence[str]) -> list[DataFrame]:
-    """The sales submitted before each of the ascending cutoffs, and then all others."""
+    """The sales submitted before each of the ascending cutoffs, and then all others.
+
+    Sales that carry no times, as those from CSV files, are a single batch.
+    """
+    if "submitted_at" not in sales.columns:
+        return [sales]
     batches, rest = [], sales
     for cutoff in cutoffs:
         in_time = F.col("submitted_at") < F.lit(cutoff).cast("timestamp_ntz")

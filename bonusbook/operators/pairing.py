@@ -1,6 +1,7 @@
 """Pairing sales with their targets and employees. Text compares exactly and nulls never pair.
 
 ``loads`` names the tables whose hot keys carry over into the rows that are being paired.
+``among`` may hold just those targets or master rows that the rows can meet.
 """
 
 from collections.abc import Sequence
@@ -8,27 +9,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.plans.joins import balanced_join, narrowed_to_batch
+from bonusbook.plans.joins import balanced_join
 from bonusbook.plans.skew import KeyLoad
 from bonusbook.sources.datasets import EMPLOYEE_MONTH, EMPLOYEES, TARGETS
 from bonusbook.sources.inputs import Inputs
 
 
 def join_targets(
-    sales: DataFrame, inputs: Inputs, loads: Sequence[KeyLoad] = (), how: str = "inner"
+    sales: DataFrame,
+    inputs: Inputs,
+    loads: Sequence[KeyLoad] = (),
+    how: str = "inner",
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each sale with every target of its employee and month."""
-    targets = TARGETS.own_columns(inputs.targets)
+    targets = TARGETS.own_columns(inputs.targets if among is None else among)
     return balanced_join(
         sales, targets, EMPLOYEE_MONTH, how, left_loads=loads, right_loads=[inputs.target_load]
     )
 
 
 def join_employees(
-    rows: DataFrame, inputs: Inputs, loads: Sequence[KeyLoad] = (), how: str = "left"
+    rows: DataFrame,
+    inputs: Inputs,
+    loads: Sequence[KeyLoad] = (),
+    how: str = "left",
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each row with every master row of its employee."""
-    employees = EMPLOYEES.own_columns(inputs.employees)
+    employees = EMPLOYEES.own_columns(inputs.employees if among is None else among)
     return balanced_join(
         rows, employees, ["emp_id"], how, left_loads=loads, right_loads=[inputs.employee_load]
     )
@@ -41,12 +50,3 @@ def with_master_rows(
     listed = employees.groupBy("emp_id").agg(F.count("*").alias("master_rows"))
     marked = balanced_join(rows, listed, ["emp_id"], "left", left_loads=loads)
     return marked.fillna(0, "master_rows")
-
-
-def narrowed_to_sales(inputs: Inputs, sales: DataFrame) -> Inputs:
-    """The inputs less most of the targets and employees that a batch of sales cannot meet."""
-    employees = narrowed_to_batch(inputs.employees, sales, EMPLOYEES.key)
-    targets = narrowed_to_batch(inputs.targets, sales, TARGETS.key)
-    # Unchanged inputs keep what is known about their hot keys.
-    unchanged = employees is inputs.employees and targets is inputs.targets
-    return inputs if unchanged else Inputs(employees, inputs.sales, targets)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from threading import Lock
 from typing import TypeVar
@@ -15,10 +16,11 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run the actions side by side, so that a small write does not leave the cluster idle.
 
-    They keep the caller's job group. All of them finish before the first failure is raised.
+    They keep the caller's job group and context. All finish before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [action.result() for action in running]
 
 

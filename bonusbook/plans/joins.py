@@ -14,8 +14,6 @@ _BITMAP_WORDS = 2**20
 _WORD_BITS = 64
 # Narrowing reads the batch once more, which pays off against a table this many times its size.
 _WORTH_NARROWING = 4
-# A batch beyond this size would set nearly every bit.
-_LARGEST_BATCH_BYTES = 2**30
 
 
 def equi_join(
@@ -84,14 +82,18 @@ def with_group_figures(members: KeyLoad, figures: DataFrame, how: str = "inner")
     )
 
 
+def is_worth_narrowing(table: DataFrame, batch: DataFrame) -> bool:
+    """Whether shuffling the whole table would cost several times what the batch itself does."""
+    return estimated_bytes(batch) * _WORTH_NARROWING <= estimated_bytes(table)
+
+
 def narrowed_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows of ``table`` whose key occurs in ``batch``, and perhaps some others.
 
     This spares a small batch the shuffle of a large table. The batch's keys are hashed into a
     bitmap, whose size is fixed, and only that is broadcast.
     """
-    size = estimated_bytes(batch)
-    if size > _LARGEST_BATCH_BYTES or size * _WORTH_NARROWING > estimated_bytes(table):
+    if not is_worth_narrowing(table, batch):
         return table
     word = F.pmod(F.xxhash64(*key), F.lit(_BITMAP_WORDS))
     place = F.pmod(F.hash(*key), F.lit(_WORD_BITS))

@@ -11,6 +11,7 @@ from bonusbook.operators.cleaning import dedupe_first
 from bonusbook.plans.staging import new_folder
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.datasets import EMPLOYEES, SALES
+from bonusbook.sources.filesystem import scratch_released
 from bonusbook.sources.inputs import read_dataset, read_inputs
 from bonusbook.sources.tables import read_table
 
@@ -25,14 +26,15 @@ def incremental_incentives(
     rules: Rules = DEFAULT_RULES,
     cutoffs: Sequence[str] = CLOSING_DATES,
 ) -> DataFrame:
-    """Merge the sales into a stored ledger batch by batch, skipping batches already applied.
+    """Merge the sales into a stored ledger batch by batch, skipping those that it already has.
 
-    For sales that keep coming after the last batch, use ``stream_payout_ledger``.
+    Run again on the same ``output_dir``, it takes in whatever sales were added, however late.
     """
     inputs = read_inputs(spark, data_dir)
     stored = StoredLedger(output_dir or new_folder(spark, "ledger"), inputs, rules)
-    for batch, sales in enumerate(split_by_submission(inputs.sales, cutoffs)):
-        stored.apply(batch, sales)
+    for sales in split_by_submission(inputs.sales, cutoffs):
+        with scratch_released(spark):
+            stored.merge_unseen(sales)
     return stored.entries().drop("region", "role")
 
 

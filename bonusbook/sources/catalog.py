@@ -45,7 +45,7 @@ class Warehouse:
         folder = filesystem.absolute(spark, folder)
         name = database or f"bonusbook_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
         warehouse = cls(spark, folder, name)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_literal(folder)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {sql_literal(folder)}")
         location = spark.catalog.getDatabase(f"`{name}`").locationUri
         if filesystem.absolute(spark, location) != folder:
             raise ValueError(f"The database {name} already lies at {location}, not at {folder}.")
@@ -53,7 +53,7 @@ class Warehouse:
             filesystem.make_folder(spark, f"{folder}/{table}")
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {warehouse.name_of(table)} ({schema}) "
-                f"USING parquet LOCATION {_literal(f'{folder}/{table}')}"
+                f"USING parquet LOCATION {sql_literal(f'{folder}/{table}')}"
             )
         return warehouse
 
@@ -78,5 +78,6 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
 
 
-def _literal(text: str) -> str:
+def sql_literal(text: str) -> str:
+    """A text quoted for a SQL statement."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

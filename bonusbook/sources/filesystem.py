@@ -2,11 +2,14 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_scratch_of_block: ContextVar[list[str]] = ContextVar("scratch_of_block")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,6 +52,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder if there is none."""
     system, location = _locate(spark, path)
@@ -61,4 +71,20 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _scratch_of_block.get([]).append(folder)
     return folder
+
+
+@contextmanager
+def scratch_released(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made within the block as soon as it ends."""
+    made: list[str] = []
+    outer = _scratch_of_block.set(made)
+    try:
+        yield
+    finally:
+        _scratch_of_block.reset(outer)
+        for folder in made:
+            system, location = _locate(spark, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)

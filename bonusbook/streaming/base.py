@@ -5,12 +5,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from bonusbook.sources.filesystem import scratch_released
+
 
 class StreamingJob(ABC):
     """Keeps stored results under ``folder`` current, next to the stream's checkpoint.
 
     After a stop Spark offers the unfinished batch again under its old number. Results are stored
-    in batch logs under that number, so no row is lost or counted twice.
+    in batch logs under that number, so no row is lost or counted twice. The tables that a batch
+    stages are removed when it ends.
     """
 
     def __init__(self, folder: str) -> None:
@@ -27,10 +30,14 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new rows every ``interval``, or without one work off the backlog and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self._process_and_release).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
         """:meth:`start` the job, wait until it ends and return the result."""
         self.start(stream, interval).awaitTermination()
         return self.result()
+
+    def _process_and_release(self, rows: DataFrame, batch: int) -> None:
+        with scratch_released(rows.sparkSession):
+            self.process(rows, batch)

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from bonusbook.functions.conditions import outside
 from bonusbook.functions.money import MONEY, total
 from bonusbook.incremental.batch_log import BatchLog
+from bonusbook.incremental.employee_log import FixedTable
 from bonusbook.operators.pairing import with_master_rows
 from bonusbook.plans.combine import once_per_match
-from bonusbook.plans.joins import narrowed_to_batch
 from bonusbook.plans.staging import cached
 from bonusbook.rules import MONTHS
 from bonusbook.sources import uploads
-from bonusbook.sources.datasets import SALES
+from bonusbook.sources.datasets import EMPLOYEES, SALES
 from bonusbook.sources.inputs import key_load
 from bonusbook.streaming.base import StreamingJob
 
@@ -38,7 +38,7 @@ class QualityAlerts(StreamingJob):
     def __init__(self, folder: str, employees: DataFrame) -> None:
         super().__init__(folder)
         self._alerts = BatchLog(employees.sparkSession, f"{folder}/alerts", _ALERTS)
-        self._employees = employees
+        self._employees = FixedTable(folder, EMPLOYEES, key_load(EMPLOYEES, employees))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         failures = {
@@ -47,8 +47,7 @@ class QualityAlerts(StreamingJob):
             "invalid_month": outside("month", MONTHS),
             "unknown_employee": F.col("master_rows") == 0,
         }
-        employees = narrowed_to_batch(self._employees, rows, ["emp_id"])
-        sales = with_master_rows(rows, employees, [key_load(SALES, rows)])
+        sales = with_master_rows(rows, self._employees.matching(rows), [key_load(SALES, rows)])
         self._alerts.append(batch, once_per_match(sales, failures, "rule"))
 
     def result(self) -> DataFrame:

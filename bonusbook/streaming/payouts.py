@@ -1,25 +1,30 @@
 """Paying, flagging and reconciling while the sales are still coming in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bonusbook.functions.conditions import filled
 from bonusbook.functions.money import MONEY, total_or_null
 from bonusbook.incremental.batch_log import BatchLog
+from bonusbook.incremental.employee_log import EmployeeLog, FixedTable
 from bonusbook.incremental.stored_ledger import StoredLedger
 from bonusbook.operators import views
+from bonusbook.operators.cleaning import valid_amounts
 from bonusbook.operators.scores import is_spike, period_changes, with_previous_payout
 from bonusbook.plans.combine import union_all
-from bonusbook.plans.joins import balanced_join, narrowed_to_batch
+from bonusbook.plans.skew import KeyLoad
+from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
-from bonusbook.sources.datasets import EMPLOYEE_MONTH, SALES, TARGETS
-from bonusbook.sources.inputs import Inputs
+from bonusbook.sources.datasets import EMPLOYEE_MONTH, EMPLOYEES, SALES, TARGETS, Dataset
+from bonusbook.sources.inputs import Inputs, key_load
 from bonusbook.streaming.base import StreamingJob
 
 _ALERT_CHANGES = (
     "sale_id bigint, target_id bigint, emp_row bigint, emp_id string, month string, "
     f"payout {MONEY}, prev_payout {MONEY}, mom_change double, change bigint"
 )
-_ARRIVALS = f"dataset string, row_id bigint, emp_id string, month string, amount {MONEY}"
 # The monthly totals, and the column of the view's rows that each of them sums.
 _MONTH_TOTALS = {
     "total_actual": "payout",
@@ -59,7 +64,8 @@ class SpikeAlerts(StreamingJob):
     def __init__(self, folder: str, inputs: Inputs, rules: Rules) -> None:
         super().__init__(folder)
         self.ledger = StoredLedger(f"{folder}/ledger", inputs, rules)
-        self.alert_log = BatchLog(inputs.targets.sparkSession, f"{folder}/alerts", _ALERT_CHANGES)
+        spark, path = inputs.targets.sparkSession, f"{folder}/alerts"
+        self.alert_log = EmployeeLog(spark, path, _ALERT_CHANGES, lambda _: inputs.ledger_loads)
         self._inputs, self._rules = inputs, rules
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -67,19 +73,18 @@ class SpikeAlerts(StreamingJob):
         if self.alert_log.has(batch):
             return
         added = self.ledger.added_by(batch)
-        history = with_previous_payout(self._of_touched(self.ledger.entries(), added), self._inputs)
+        history = with_previous_payout(self.ledger.entries_of(added), self._inputs)
         due = period_changes(history.where(is_spike(self._rules))).withColumn("change", F.lit(1))
-        logged = self._of_touched(self.alert_log.read(), added)
+        logged = self.alert_log.matching(added, ["emp_id"])
         undone = logged.withColumn("change", -F.col("change"))
         self.alert_log.append(batch, _net(due.unionByName(undone)))
 
     def result(self) -> DataFrame:
         return _net(self.alert_log.read()).drop("change")
 
-    def _of_touched(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        key = ["emp_id"]
-        nearby, touched = narrowed_to_batch(stored, added, key), added.select(key).distinct()
-        return balanced_join(nearby, touched, key, left_loads=self._inputs.ledger_loads)
+
+def _loads_of(dataset: Dataset, rows: DataFrame) -> list[KeyLoad]:
+    return [key_load(dataset, rows)]
 
 
 class MonthlyReconciliation(StreamingJob):
@@ -87,16 +92,20 @@ class MonthlyReconciliation(StreamingJob):
 
     A sale may wait for its target for any length of time. A join of two streams would hold both
     tables in executor state for good, a hot key's rows all in one place. So arrivals are stored
-    as Parquet instead, and each batch adds just the pairs that have a new row in them.
+    in buckets instead, and each batch adds just the pairs that have a new row in them.
     """
 
     def __init__(self, folder: str, employees: DataFrame, rules: Rules) -> None:
         super().__init__(folder)
         spark = employees.sparkSession
         totals = ", ".join(f"{name} {MONEY}" for name in _MONTH_TOTALS)
-        self._arrivals = BatchLog(spark, f"{folder}/arrivals", _ARRIVALS)
+        self._sales, self._targets = (
+            EmployeeLog(spark, f"{folder}/{each.name}", each.schema, partial(_loads_of, each))
+            for each in (SALES, TARGETS)
+        )
         self._months = BatchLog(spark, f"{folder}/months", f"month string, n_rows bigint, {totals}")
-        self._employees, self._rules = employees, rules
+        self._employees = FixedTable(folder, EMPLOYEES, key_load(EMPLOYEES, employees))
+        self._rules = rules
 
     @staticmethod
     def arrivals(sales: DataFrame, targets: DataFrame) -> DataFrame:
@@ -106,12 +115,15 @@ class MonthlyReconciliation(StreamingJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         if self._months.has(batch):
             return
-        self._arrivals.append(batch, rows)
-        new = self._arrivals.read_batches([batch])
-        old = narrowed_to_batch(self._arrivals.read(through=batch - 1), new, EMPLOYEE_MONTH)
-        employees = narrowed_to_batch(self._employees, new, ["emp_id"])
-        of_new_sales = self._pairs(employees, new, old.unionByName(new))
-        of_new_targets = self._pairs(employees, old, new)
+        keyed = rows.where(filled(*EMPLOYEE_MONTH))
+        self._sales.append(batch, valid_amounts(SALES.from_common_layout(keyed)))
+        self._targets.append(batch, TARGETS.from_common_layout(keyed))
+        sales, targets = self._sales.read_batch(batch), self._targets.read_batch(batch)
+        old_sales = staged(self._sales.matching(targets, EMPLOYEE_MONTH, through=batch - 1))
+        old_targets = staged(self._targets.matching(sales, EMPLOYEE_MONTH, through=batch - 1))
+        employees = self._employees.matching(keyed)
+        of_new_sales = self._pairs(Inputs(employees, sales, old_targets.unionByName(targets)))
+        of_new_targets = self._pairs(Inputs(employees, old_sales, targets))
         months = (
             union_all([self._months.read(), of_new_sales, of_new_targets])
             .groupBy("month")
@@ -125,9 +137,8 @@ class MonthlyReconciliation(StreamingJob):
     def result(self) -> DataFrame:
         return self._months.read()
 
-    def _pairs(self, employees: DataFrame, sales_in: DataFrame, targets_in: DataFrame) -> DataFrame:
-        """What the sales among some arrivals add to the totals with the targets among others."""
-        sales, targets = SALES.from_common_layout(sales_in), TARGETS.from_common_layout(targets_in)
-        rows = views.view_rows(Inputs(employees, sales, targets), self._rules)
+    def _pairs(self, inputs: Inputs) -> DataFrame:
+        """What some sales add to the totals with some targets."""
+        rows = views.view_rows(inputs, self._rules)
         amounts = (F.col(column).alias(name) for name, column in _MONTH_TOTALS.items())
         return rows.select("month", F.lit(1).alias("n_rows"), *amounts)

@@ -3,7 +3,9 @@
 from contextlib import AbstractContextManager
 from unittest import mock
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from bonusbook.incremental.batch_log import BatchLog
 
 
 class SimulatedStop(Exception):
@@ -12,11 +14,11 @@ class SimulatedStop(Exception):
 
 def stop_before_writing(log: str, batch: int) -> AbstractContextManager:
     """Within the block, a job fails when it is about to store a batch in the log of that name."""
-    write = DataFrameWriter.parquet
+    writer = BatchLog._writer
 
-    def write_or_stop(writer: DataFrameWriter, path: str, **options) -> None:
-        if f"/{log}/" in path and path.endswith(f"-{batch:08d}"):
+    def writer_or_stop(stored: BatchLog, part: str, rows: DataFrame) -> DataFrameWriter:
+        if stored.folder.endswith(f"/{log}") and part.endswith(f"-{batch:08d}"):
             raise SimulatedStop
-        write(writer, path, **options)
+        return writer(stored, part, rows)
 
-    return mock.patch.object(DataFrameWriter, "parquet", write_or_stop)
+    return mock.patch.object(BatchLog, "_writer", writer_or_stop)

@@ -70,7 +70,7 @@ def test_a_late_sale_replaces_withdraws_or_releases_a_payout(spark, tmp_path):
 
 def test_the_ledger_goes_on_after_a_stop_in_the_middle_of_a_batch(spark, dirty_dir, tmp_path):
     folder = str(tmp_path / "ledger")
-    with stop_before_writing("replaced", batch=1), pytest.raises(SimulatedStop):
+    with stop_before_writing("first_sales", batch=1), pytest.raises(SimulatedStop):
         updates.incremental_incentives(spark, dirty_dir, folder)
 
     tables = dirty_year()

@@ -30,7 +30,7 @@ def _deliver(data, table, rows):
 @pytest.mark.parametrize(
     ("query", "streamed", "last_log"),
     [
-        (streams.stream_payout_ledger, ["sales_actuals"], "replaced"),
+        (streams.stream_payout_ledger, ["sales_actuals"], "first_sales"),
         (streams.stream_mom_spikes, ["sales_actuals"], "alerts"),
         (streams.stream_recon_by_month, ["sales_actuals", "sales_targets"], "months"),
         (streams.stream_quality_alerts, ["sales_actuals"], "alerts"),
