@@ -1,6 +1,7 @@
 """The payout run: validate, pay, reconcile and flag, with a stored report for each stage."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,10 @@ from bonusbook.operators import anomalies, incentives, ledger, reconciliation, v
 from bonusbook.operators.pricing import priced
 from bonusbook.plans.combine import side_by_side
 from bonusbook.plans.concurrency import once, run_together
+from bonusbook.plans.sizing import is_small
 from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
-from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
-from bonusbook.sources.inputs import Inputs
+from bonusbook.sources.inputs import Inputs, read_inputs
 from bonusbook.sources.reports import (
     ANOMALIES,
     INCENTIVES,
@@ -51,7 +52,8 @@ class PayoutRun:
         self._spark = inputs.sales.sparkSession
         self._inputs, self._rules, self._reports = inputs, rules, reports
         self._ledger = once(self._build_ledger)
-        self._subtotals = once(lambda: ledger.staged_subtotals(self._entries()))
+        self._subtotals = once(self._build_subtotals)
+        self._irregular = once(self._find_irregular)
 
     def deliver_to(self, write: Callable[[str, Sections], None]) -> None:
         """Hand each report's name and sections to ``write``, such as ``ReportStore.write``."""
@@ -69,11 +71,19 @@ class PayoutRun:
 
     def _build_ledger(self) -> DataFrame:
         """The ledger with the columns that the chosen reports need, staged if it is read twice."""
-        if ANOMALIES in self._reports:
+        if ANOMALIES in self._reports or INCENTIVES in self._reports:
             return staged(anomalies.payout_history(self._inputs, self._rules))
-        entries = ledger.entries(self._inputs, self._rules)
-        rows = entries.select(*EMPLOYEE_COLUMNS, "month", "sales", "target")
-        return staged(rows) if INCENTIVES in self._reports else rows
+        return ledger.entries(self._inputs, self._rules)
+
+    def _build_subtotals(self) -> ledger.Subtotals:
+        # Counting marks needs no shuffle of the ledger, as counting distinct ids would.
+        people = F.count_if("opens_month").alias("employees_paid")
+        return ledger.staged_subtotals(self._entries(), *[people] * (INCENTIVES in self._reports))
+
+    def _find_irregular(self) -> Inputs:
+        """The inputs with only those sales that validation or the detectors report one by one."""
+        sales = validation.irregular_sales(self._inputs.sales, self._rules)
+        return replace(self._inputs, sales=sales if is_small(sales) else staged(sales))
 
     def _entries(self) -> DataFrame:
         return priced(self._ledger(), self._rules)
@@ -81,7 +91,7 @@ class PayoutRun:
     def _validation(self) -> Sections:
         cells, groups = run_together(
             self._spark,
-            partial(staged, validation.cell_counts(self._inputs, self._rules)),
+            lambda: staged(validation.cell_counts(self._irregular(), self._rules)),
             partial(staged, validation.copy_groups(self._inputs)),
         )
         return {
@@ -90,24 +100,18 @@ class PayoutRun:
             "duplicates/counts": validation.duplicate_counts(groups),
             "duplicates/sample": validation.duplicate_sample(self._inputs, groups),
             "invalid_entries/counts": validation.invalid_counts(cells),
-            "invalid_entries/rows": validation.invalid_entries(self._inputs, self._rules),
+            "invalid_entries/rows": validation.invalid_entries(self._irregular(), self._rules),
         }
 
     def _incentives(self) -> Sections:
-        entries = self._entries()
-        by_month, by_region = run_together(
-            self._spark,
-            lambda: incentives.by_month(entries),
-            lambda: incentives.by_region(self._subtotals().by_employee),
-        )
-        totals = self._subtotals().by_employee
+        totals, month_totals = self._subtotals()
         return {
             "kpis": incentives.kpis(totals, self._inputs.employees),
             "by_employee": incentives.by_employee(totals, self._rules),
-            "by_region": by_region,
-            "by_month": by_month,
+            "by_region": incentives.by_region(totals),
+            "by_month": incentives.by_month_of_totals(month_totals),
             "by_role": incentives.by_role(totals),
-            "detail_records": incentives.detail(entries),
+            "detail_records": incentives.detail(self._entries()),
         }
 
     def _reconciliation(self) -> Sections:
@@ -119,8 +123,23 @@ class PayoutRun:
         }
 
     def _anomalies(self) -> Sections:
-        flags = staged(anomalies.all_flags(self._ledger(), self._inputs, self._rules))
-        return {"summary": anomalies.summary(flags), "anomalies": anomalies.feed(flags)}
+        flags = anomalies.feed(anomalies.all_flags(self._ledger(), self._irregular(), self._rules))
+        return {"summary": anomalies.summary(flags), "anomalies": flags}
+
+
+def write_reports(
+    store: ReportStore, data_dir: str, rules: Rules, reports: Sequence[str] = REPORTS
+) -> Inputs:
+    """Replace the chosen reports with those on a data folder, and return the inputs it has.
+
+    All of them are withdrawn first, so a run that fails cannot leave old and new ones side by side.
+    """
+    store.withdraw(*reports)
+    inputs = read_inputs(store.spark, data_dir)
+    if VALIDATION in reports:
+        store.quarantine(inputs.unreadable)
+    PayoutRun(inputs, rules, reports).deliver_to(store.write)
+    return inputs
 
 
 def stored_figures(store: ReportStore) -> DataFrame:

@@ -17,7 +17,8 @@ from bonusbook.operators import ledger, scores
 from bonusbook.operators.ledger import ENTRY_ID
 from bonusbook.operators.pairing import join_employees
 from bonusbook.operators.validation import is_negative_sale
-from bonusbook.plans.combine import once_per_match
+from bonusbook.plans.combine import once_per_match, union_all
+from bonusbook.plans.staging import staged_parts
 from bonusbook.rules import Rules
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 from bonusbook.sources.inputs import Inputs
@@ -118,10 +119,10 @@ def all_flags(history: DataFrame, inputs: Inputs, rules: Rules) -> DataFrame:
 
 
 def feed(flags: DataFrame) -> DataFrame:
-    """The flags for reading: by type, and within a type in the order the sales were entered."""
+    """The flags for reading, one type after the other. They are staged by type, not sorted."""
     codes = F.lit([kind.code for kind in ANOMALY_TYPES])
-    by_type = F.array_position(codes, F.col("anomaly_type"))
-    return flags.orderBy(by_type, *ENTRY_ID).select(*FLAG_COLUMNS)
+    by_type = F.array_position(codes, F.col("anomaly_type")) - 1
+    return union_all(staged_parts(flags.select(*FLAG_COLUMNS), by_type, len(ANOMALY_TYPES)))
 
 
 def of_severity(flags: DataFrame, severity: str) -> DataFrame:

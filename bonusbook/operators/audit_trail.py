@@ -1,5 +1,7 @@
 """What cleaning and joining settle silently: which rows go unpaid or are paid twice, and why."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,19 +63,23 @@ def _later_sales(inputs: Inputs, firsts: DataFrame) -> DataFrame:
     return rivals.where(F.col("sale_id") != F.col("first_sale_id")).withColumn("outcome", outcome)
 
 
-def sales_disposition(inputs: Inputs, rules: Rules) -> DataFrame:
+class Disposition(NamedTuple):
+    """The raw sales that reached the ledger, and those that did not."""
+
+    paid: DataFrame
+    unpaid: DataFrame
+
+
+def sales_disposition(inputs: Inputs, rules: Rules) -> Disposition:
     """Every raw sale with the first sale of its month, its ``outcome`` and what it was paid."""
     firsts = staged(_settle_first_sales(inputs, rules))
     keyless = inputs.sales.where(~filled(*EMPLOYEE_MONTH)).withColumn("outcome", F.lit("NO_KEY"))
     others = union_all([_later_sales(inputs, firsts), keyless]).withColumn("payout", money(0))
-    return union_all([firsts.withColumn("first_sale_id", F.col("sale_id")), others]).select(
-        SALES.row_id, *SALES.columns, "first_sale_id", "outcome", "payout"
-    )
-
-
-def unpaid(disposition: DataFrame) -> DataFrame:
-    """The rows of :func:`sales_disposition` that did not reach the ledger."""
-    return disposition.where(~F.col("outcome").isin(*PAID_OUTCOMES))
+    firsts = firsts.withColumn("first_sale_id", F.col("sale_id"))
+    is_paid = F.col("outcome").isin(*PAID_OUTCOMES)
+    columns = [SALES.row_id, *SALES.columns, "first_sale_id", "outcome", "payout"]
+    unpaid = union_all([firsts.where(~is_paid), others])
+    return Disposition(firsts.where(is_paid).select(columns), unpaid.select(columns))
 
 
 def conflicting_submissions(sales: DataFrame) -> DataFrame:

@@ -84,6 +84,13 @@ def by_month(entries: DataFrame) -> DataFrame:
     return in_calendar_order(months)
 
 
+def by_month_of_totals(month_totals: DataFrame) -> DataFrame:
+    """:func:`by_month` from the ledger's totals per month, which must have ``employees_paid``."""
+    names = {"total_sales": "monthly_sales", "total_payout": "monthly_payout"}
+    months = month_totals.select("month", *names, "employees_paid")
+    return in_calendar_order(months.withColumnsRenamed(names))
+
+
 def kpis(employee_totals: DataFrame, employees: DataFrame) -> DataFrame:
     """The headline figures over the whole ledger, and the size of the master, paid or not."""
     paid = roll_up(employee_totals).select(

@@ -109,12 +109,12 @@ class Subtotals(NamedTuple):
     by_month: DataFrame
 
 
-def staged_subtotals(rows: DataFrame) -> Subtotals:
-    """Work out both sets of totals now, in one pass over priced rows that have their employee."""
+def staged_subtotals(rows: DataFrame, *more: Column) -> Subtotals:
+    """Work out both sets of totals, and any ``more`` aggregates, in one pass over priced rows."""
     grains = rows.groupingSets([EMPLOYEE_COLUMNS, ["month"]], *EMPLOYEE_COLUMNS, "month")
-    both = staged(grains.agg(*additive_figures()))
     # A sale without a month is never paid, so a null month marks the totals of an employee.
-    return Subtotals(both.where(~filled("month")), both.where(filled("month")))
+    grain = filled("month").cast("int")
+    return Subtotals(*staged_parts(grains.agg(*additive_figures(), *more), grain, 2))
 
 
 def listed_employees(employee_totals: DataFrame) -> DataFrame:

@@ -55,9 +55,17 @@ def is_outlier(rules: Rules) -> Column:
 
 
 def with_previous_payout(entries: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add ``prev_payout``, that of the employee's preceding ledger row. Gaps are skipped."""
+    """Add ``prev_payout``, that of the employee's preceding ledger row. Gaps are skipped.
+
+    ``opens_month`` marks the first row of each sale, which is one for each employee and month.
+    """
     order = [month_number().asc_nulls_last(), *ENTRY_ID]
-    return with_previous(entries, "emp_id", order, "payout", "prev_payout", inputs.ledger_loads)
+    paid = entries.withColumn("_paid", F.struct("sale_id", "payout"))
+    return with_previous(paid, "emp_id", order, "_paid", "_before", inputs.ledger_loads).select(
+        *entries.columns,
+        F.col("_before.payout").alias("prev_payout"),
+        (~F.col("sale_id").eqNullSafe(F.col("_before.sale_id"))).alias("opens_month"),
+    )
 
 
 def payout_change() -> Column:

@@ -7,7 +7,7 @@ All counts follow from two frames: :func:`cell_counts`, which takes one scan of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.functions.conditions import filled, outside
+from bonusbook.functions.conditions import any_of, filled, outside
 from bonusbook.functions.formats import or_dash, trimmed
 from bonusbook.plans.combine import once_per_match, union_all
 from bonusbook.plans.joins import equi_join
@@ -60,6 +60,12 @@ def rule_names(dataset: Dataset) -> list[str]:
     return [*rule_failures(dataset, DEFAULT_RULES), f"{_UNREADABLE}{dataset.name}"]
 
 
+def irregular_sales(sales: DataFrame, rules: Rules) -> DataFrame:
+    """The sales with a null or a broken rule: all that counts of cells and lists of them need."""
+    has_fault = ~filled(*SALES.columns) | any_of(rule_failures(SALES, rules).values())
+    return SALES.own_columns(sales).where(has_fault)
+
+
 def _counts_by_name(conditions: dict[str, Column]) -> Column:
     counts = F.array(*map(F.count_if, conditions.values()))
     return F.map_from_arrays(F.lit(list(conditions)), counts).cast("map<string, bigint>")

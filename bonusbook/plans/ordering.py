@@ -27,9 +27,9 @@ def with_position(summary: DataFrame, order: Order) -> DataFrame:
     """Number and sort the lines of a summary.
 
     Every misspelt region or month is a line of its own, so the summary is measured before it is
-    given to a single task.
+    given to a single task, unless it comes from a table that is itself small.
     """
-    lines = staged(summary)
+    lines = summary if is_small(summary) else staged(summary)
     if is_small(lines):
         return _in_one_task(lines, order)
     placed = numbered(lines, order, "position")

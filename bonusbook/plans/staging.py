@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from bonusbook.plans.combine import no_rows
 from bonusbook.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -46,6 +47,19 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def staged_parts(rows: DataFrame, part: Column, count: int) -> list[DataFrame]:
+    """Stage ``rows`` in one pass as ``count`` tables. ``part`` gives each row's, from 0."""
+    spark = rows.sparkSession
+    folder = f"{filesystem.make_scratch_folder(spark, shared_folder(spark))}/rows"
+    rows.withColumn("staged_part", part).write.parquet(folder, partitionBy="staged_part")
+    paths = (f"{folder}/staged_part={number}" for number in range(count))
+    read = spark.read.schema(rows.schema).parquet
+    return [
+        read(path) if filesystem.exists(spark, path) else no_rows(spark, rows.schema)
+        for path in paths
+    ]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors until the block ends. What gets lost is computed again."""

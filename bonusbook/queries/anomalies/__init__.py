@@ -47,7 +47,7 @@ def anomaly_feed(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
     """All flags in one feed: outliers, spikes, missing amounts and negative amounts."""
     inputs = read_inputs(spark, data_dir)
     history = staged(anomalies.payout_history(inputs, rules))
-    return anomalies.feed(staged(anomalies.all_flags(history, inputs, rules)))
+    return anomalies.feed(anomalies.all_flags(history, inputs, rules))
 
 
 def display_anomaly_table(

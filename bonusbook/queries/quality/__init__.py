@@ -78,9 +78,8 @@ def sales_disposition(
 ) -> DataFrame:
     """Say for every raw sale whether it was paid or why not, and quarantine the unpaid ones."""
     folder = output_dir or new_folder(spark, "disposition")
-    trail = audit_trail.sales_disposition(read_inputs(spark, data_dir), rules)
-    store_table(audit_trail.unpaid(trail), f"{folder}/quarantine")
-    return trail
+    paid, unpaid = audit_trail.sales_disposition(read_inputs(spark, data_dir), rules)
+    return paid.unionByName(store_table(unpaid, f"{folder}/quarantine"))
 
 
 def conflicting_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.jobs.documents import DEFAULT_LIST_LENGTH, DocumentStore
-from bonusbook.jobs.reports import KEY_FIGURES, PayoutRun, stored_figures
+from bonusbook.jobs.reports import KEY_FIGURES, PayoutRun, stored_figures, write_reports
 from bonusbook.operators import anomalies, display
 from bonusbook.plans.staging import new_folder
 from bonusbook.rules import DEFAULT_RULES, Rules
@@ -25,10 +25,7 @@ def _write(
     spark: SparkSession, data_dir: str, output_dir: str | None, rules: Rules, reports: Sequence[str]
 ) -> ReportStore:
     store = ReportStore(spark, output_dir or new_folder(spark, "reports"))
-    inputs = read_inputs(spark, data_dir)
-    if VALIDATION in reports:
-        store.quarantine(inputs.unreadable)
-    PayoutRun(inputs, rules, reports).deliver_to(store.write)
+    write_reports(store, data_dir, rules, reports)
     return store
 
 

@@ -90,6 +90,10 @@ SECTIONS = {
     },
 }
 REPORTS = tuple(SECTIONS)
+# A small file in each report's folder says whether the report may be read.
+_STATE = "_STATE"
+_WITHDRAWN = "withdrawn"
+_COMPLETE = "complete"
 # Where a run on CSV inputs keeps the lines that it could not read.
 _QUARANTINE = (VALIDATION, "quarantine")
 _UNREADABLE_LINES = "dataset string, row_id bigint, status string, line string"
@@ -117,22 +121,21 @@ class ReportStore:
         """The folder of one section."""
         return f"{self.folder}/{report}/{section}"
 
+    def withdraw(self, *reports: str) -> None:
+        """Have readers refuse these reports until they are written again."""
+        for report in reports:
+            filesystem.write_text(self.spark, self.path(report, _STATE), _WITHDRAWN)
+
     def write(self, report: str, sections: Sections) -> None:
         """Replace a report.
 
-        Its summary is emptied first and written last. A run that stops midway therefore leaves
-        a report that readers refuse, not an old summary over new rows.
+        It is withdrawn first and marked as complete last. A run that stops midway therefore
+        leaves a report that readers refuse, not an old summary over new rows.
         """
-        last = summary_section(report)
-        if filesystem.exists(self.spark, self.path(report, last)):
-            self._write_section(report, last, sections[last].limit(0))
-        writes = (
-            partial(self._write_section, report, section, sections[section])
-            for section in SECTIONS[report]
-            if section != last
-        )
+        self.withdraw(report)
+        writes = (partial(self._write_section, report, s, sections[s]) for s in SECTIONS[report])
         run_together(self.spark, *writes)
-        self._write_section(report, last, sections[last])
+        filesystem.write_text(self.spark, self.path(report, _STATE), _COMPLETE)
         _log.info("Wrote the %s report to %s", report, self.folder)
 
     def quarantine(self, lines: DataFrame | None) -> None:
@@ -148,7 +151,10 @@ class ReportStore:
 
     def summary(self, report: str) -> DataFrame:
         """The one-row summary of a report, checked to be there and to be readable."""
-        path = self.path(report, summary_section(report))
+        path, state = self.path(report, summary_section(report)), self.path(report, _STATE)
+        has_state = filesystem.exists(self.spark, state)
+        if has_state and filesystem.read_text(self.spark, state) != _COMPLETE:
+            raise ReportUnavailableError(f"The {report} report is incomplete at {path}.")
         if not filesystem.exists(self.spark, path):
             raise ReportUnavailableError(f"The {report} report is missing from {self.folder}.")
         summary = self._read_section(report, summary_section(report))
