@@ -21,13 +21,10 @@ def load(inputs: Inputs, warehouse: Warehouse, rules: Rules) -> None:
     """Store the raw rows that meet every constraint and quarantine the others with the reason."""
 
     def store(dataset: Dataset, judged: DataFrame) -> None:
-        # Judging the rows twice costs less than caching them in between.
-        is_sound = F.col("outcome") == constraints.LOADED
-        run_together(
-            warehouse.spark,
-            partial(warehouse.replace, dataset.name, judged.where(is_sound)),
-            partial(warehouse.replace, quarantine_table(dataset), judged.where(~is_sound)),
-        )
+        if inputs.unreadable is not None:
+            lines = inputs.unreadable.withColumnRenamed("status", "outcome")
+            judged = union_all([judged, dataset.from_common_layout(lines, "outcome")])
+        warehouse.load(dataset, judged, F.col("outcome") == constraints.LOADED)
 
     def store_facts(dataset: Dataset, rows: DataFrame) -> None:
         employees = warehouse.read(EMPLOYEES.name)
@@ -44,7 +41,7 @@ def load(inputs: Inputs, warehouse: Warehouse, rules: Rules) -> None:
 def define_views(warehouse: Warehouse, rules: Rules) -> None:
     """Store the payout and reconciliation views over the loaded rows, for all SQL users."""
     tables = {dataset.name: warehouse.name_of(dataset.name) for dataset in DATASETS}
-    for view, query in views.definitions(**tables, rules=rules).items():
+    for view, query in views.definitions(warehouse.inputs(), rules, **tables).items():
         warehouse.define_view(view, query)
 
 

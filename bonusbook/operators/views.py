@@ -4,6 +4,8 @@ The views answer differently from the ledger on purpose: they pay every valid sa
 first of its month, leave out unknown employees and round halves away from zero.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from bonusbook.functions.money import MONEY, RATE, cents, total
 from bonusbook.operators import ledger, pricing
 from bonusbook.operators.cleaning import valid_amounts
 from bonusbook.operators.pairing import join_employees, join_targets, with_master_rows
+from bonusbook.plans.skew import Salt
 from bonusbook.rules import Rules
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS, EMPLOYEE_MONTH, SALES
 from bonusbook.sources.inputs import Inputs
@@ -63,13 +66,34 @@ def publish(rows: DataFrame) -> None:
     reconciliation.createOrReplaceTempView(RECONCILIATION_VIEW)
 
 
-def definitions(employees: str, sales: str, targets: str, rules: Rules) -> dict[str, str]:
-    """The same two views as SQL over the named tables, which is the form a catalog can store."""
+def _joined_sql(left: str, right: str, on: Sequence[str], salts: tuple[Salt, Salt]) -> str:
+    """An inner join in which each side's hot keys are dealt out into shares by its salt."""
+    shares = []
+    for side, salt in enumerate(salts):
+        if salt:
+            shares.append(f"share_{len(on)}_{side}")
+            ways = salt.own_share_sql, salt.every_share_sql
+            left = f"(SELECT *, {ways[side]} AS {shares[-1]} FROM {left})"
+            right = f"(SELECT *, {ways[1 - side]} AS {shares[-1]} FROM {right})"
+    return f"(SELECT * FROM {left} JOIN {right} USING ({', '.join([*on, *shares])}))"
+
+
+def definitions(
+    inputs: Inputs, rules: Rules, employees: str, sales: str, targets: str
+) -> dict[str, str]:
+    """The same two views as SQL over the named tables, which is the form a catalog can store.
+
+    The keys that are hot in the tables' ``inputs`` are written into the joins, so that they are
+    split for every reader, whatever the settings of their session.
+    """
+    by_id = (Salt.of(["emp_id"], [load]) for load in (inputs.target_load, inputs.employee_load))
+    by_month = (Salt.of(EMPLOYEE_MONTH, [load]) for load in (inputs.sales_load, inputs.target_load))
+    quotas = _joined_sql(targets, employees, ["emp_id"], tuple(by_id))
     rows = f"""
         SELECT *, if(sales > target, {rules.above_pct:f}, {rules.base_pct:f}) AS pct,
                sales * pct * 0.01 AS actual,
                target * {rules.expected_pct:f} * 0.01 AS expected
-        FROM {sales} JOIN {targets} USING (emp_id, month) JOIN {employees} USING (emp_id)
+        FROM {_joined_sql(sales, quotas, EMPLOYEE_MONTH, tuple(by_month))}
         WHERE sales >= 0
     """
     return {

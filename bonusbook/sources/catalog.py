@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from bonusbook.functions.money import MONEY, RATE
 from bonusbook.sources import filesystem
@@ -28,6 +28,11 @@ TABLES = {
         f"bonus_pct {RATE}, payout {MONEY}"
     ),
 }
+# A dataset's table and its quarantine are two partitions of one folder, so one write fills both.
+_FOLDERS = {
+    **{dataset.name: f"{dataset.name}/is_loaded=true" for dataset in DATASETS},
+    **{quarantine_table(dataset): f"{dataset.name}/is_loaded=false" for dataset in DATASETS},
+}
 
 
 @dataclass(frozen=True)
@@ -50,10 +55,11 @@ class Warehouse:
         if filesystem.absolute(spark, location) != folder:
             raise ValueError(f"The database {name} already lies at {location}, not at {folder}.")
         for table, schema in TABLES.items():
-            filesystem.make_folder(spark, f"{folder}/{table}")
+            path = f"{folder}/{_FOLDERS.get(table, table)}"
+            filesystem.make_folder(spark, path)
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {warehouse.name_of(table)} ({schema}) "
-                f"USING parquet LOCATION {sql_literal(f'{folder}/{table}')}"
+                f"USING parquet LOCATION {sql_literal(path)}"
             )
         return warehouse
 
@@ -73,6 +79,15 @@ class Warehouse:
         """Make ``rows`` the whole content of a table, matching columns by name."""
         rows.select(*self.read(table).columns).write.insertInto(self.name_of(table), overwrite=True)
 
+    def load(self, dataset: Dataset, judged: DataFrame, is_loaded: Column) -> None:
+        """Replace a dataset's table and its quarantine, in one pass over rows with an outcome."""
+        rows = judged.select(dataset.row_id, *dataset.columns, "outcome", is_loaded.alias("is_loaded"))
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.folder}/{dataset.name}", mode="overwrite", partitionBy="is_loaded")
+        for table in (dataset.name, quarantine_table(dataset)):
+            filesystem.make_folder(self.spark, f"{self.folder}/{_FOLDERS[table]}")
+            self.spark.catalog.refreshTable(self.name_of(table))
+
     def define_view(self, view: str, query: str) -> None:
         """Store a view beside the tables, replacing an earlier one of that name."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")

@@ -55,10 +55,11 @@ class Dataset:
             *more,
         )
 
-    def from_common_layout(self, rows: DataFrame) -> DataFrame:
-        """This dataset's share of ``rows`` in its own columns."""
+    def from_common_layout(self, rows: DataFrame, *more: str) -> DataFrame:
+        """This dataset's share of ``rows`` in its own columns, and any ``more``."""
         names = {"row_id": self.row_id, "amount": self.amount or "amount"}
-        return self.own_columns(rows.where(F.col("dataset") == self.name).withColumnsRenamed(names))
+        own = rows.where(F.col("dataset") == self.name).withColumnsRenamed(names)
+        return own.select(self.row_id, *self.columns, *more)
 
 
 EMPLOYEES = Dataset(
