@@ -1,11 +1,13 @@
 """Each report as one nested JSON file, small enough for a browser to load.
 
 Spark cuts every list to its first rows before it is fetched, and its full length stands beside
-it. The stored reports remain the complete record.
+it. The stored reports remain the complete record, and ``publishing`` gives complete documents.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial
 from typing import Any
 
@@ -13,11 +15,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bonusbook.functions.months import month_number
-from bonusbook.operators import anomalies, validation
+from bonusbook.operators import validation
+from bonusbook.operators.anomalies import ANOMALY_TYPES
 from bonusbook.plans.concurrency import run_together
 from bonusbook.plans.ordering import Order
 from bonusbook.sources import filesystem
-from bonusbook.sources.datasets import DATASETS
+from bonusbook.sources.datasets import DATASETS, Dataset
 from bonusbook.sources.reports import (
     ANOMALIES,
     INCENTIVES,
@@ -40,6 +43,17 @@ FILE_NAMES = {
 Document = dict[str, Any]
 
 
+def as_json(value: Any) -> str:
+    """Strict JSON in which every amount keeps its exact digits."""
+    if isinstance(value, dict):
+        return "{" + ", ".join(f"{as_json(key)}: {as_json(value[key])}" for key in value) + "}"
+    if isinstance(value, list):
+        return "[" + ", ".join(map(as_json, value)) + "]"
+    if isinstance(value, Decimal):
+        return format(value, "f")
+    return json.dumps(value, ensure_ascii=False, allow_nan=False)
+
+
 def _first_records(rows: DataFrame, order: Order, length: int, *columns: str) -> list[Document]:
     """The first ``length`` rows, whose own values break ties, with all or the given columns."""
     head = rows.orderBy(*order, *rows.columns).limit(length)
@@ -54,32 +68,58 @@ def _missing_values(profile: list[Row]) -> Document:
     return tables
 
 
-def _duplicates(sections: Sections, length: int) -> Document:
+def _duplicates(sections: Sections) -> Document:
     counts = dict(sections["duplicates/counts"].collect())
     part: Document = {}
     for dataset in DATASETS:
         part[dataset.name] = counts[dataset.name]
         if counts[dataset.name]:
             sample = dataset.from_common_layout(sections["duplicates/sample"])
-            records = _first_records(sample, [dataset.row_id], length, *dataset.columns)
-            part[f"{dataset.name}_sample"] = records
+            part[f"{dataset.name}_sample"] = _first_records(
+                sample, [dataset.row_id], validation.DUPLICATE_SAMPLE_SIZE, *dataset.columns
+            )
     return part
 
 
-def _invalid_entries(sections: Sections, length: int) -> Document:
+def summary_part(report: str, sections: Sections) -> Document:
+    """A document that has only the report's summary."""
+    name = summary_section(report)
+    return {name: sections[name].first().asDict(recursive=True)}
+
+
+def validation_document(
+    sections: Sections, listed: Callable[[Dataset, str, DataFrame], Document]
+) -> Document:
+    """The validation report, nested by table and rule. ``listed`` presents a rule's offenders."""
     counts = dict(sections["invalid_entries/counts"].collect())
-    part = {}
-    for dataset in DATASETS:
-        for rule in filter(counts.__contains__, validation.rule_names(dataset)):
-            offenders = sections["invalid_entries/rows"].where(F.col("rule") == rule)
-            records = _first_records(offenders, ["row_id"], length, *dataset.columns)
-            part[rule] = {"count": counts[rule], "rows": records}
-    return part
+
+    def of_rule(dataset: Dataset, rule: str) -> tuple[str, Document]:
+        offenders = sections["invalid_entries/rows"].where(F.col("rule") == rule)
+        return rule, {"count": counts[rule]} | listed(dataset, rule, offenders)
+
+    rules = ((each, rule) for each in DATASETS for rule in validation.rule_names(each))
+    parts = (partial(of_rule, dataset, rule) for dataset, rule in rules if rule in counts)
+    return summary_part(VALIDATION, sections) | {
+        "missing_values": _missing_values(sections["missing_values"].collect()),
+        "duplicates": _duplicates(sections),
+        "invalid_entries": dict(run_together(sections["summary"].sparkSession, *parts)),
+    }
+
+
+def _anomaly_document(sections: Sections, length: int) -> Document:
+    """The flags are cut type by type, so that a common type cannot crowd out the others."""
+    nested, flags = summary_part(ANOMALIES, sections), sections["anomalies"]
+    by_type = (flags.where(F.col("anomaly_type") == kind.code) for kind in ANOMALY_TYPES)
+    cuts = (partial(_first_records, rows, [F.abs("sales").desc()], length) for rows in by_type)
+    return nested | {
+        "anomalies_count": nested["summary"]["total_anomalies"],
+        "counts_by_type": {kind.code: nested["summary"][kind.count_name] for kind in ANOMALY_TYPES},
+        "anomalies": [flag for cut in run_together(flags.sparkSession, *cuts) for flag in cut],
+    }
 
 
 def _list_orders(report: str) -> dict[str, Order]:
     """For each list of a ledger report, the order that puts what matters most first."""
-    by_severity = F.array_position(F.lit(list(anomalies.SEVERITIES)), F.col("severity"))
     return {
         INCENTIVES: {
             "by_employee": [F.desc("total_payout")],
@@ -89,27 +129,26 @@ def _list_orders(report: str) -> dict[str, Order]:
             "detail_records": ["emp_id", month_number().asc_nulls_last()],
         },
         RECONCILIATION: {"by_employee": [F.abs("total_variance").desc()], "by_month": ["position"]},
-        ANOMALIES: {"anomalies": [by_severity, F.abs("sales").desc()]},
     }[report]
 
 
 def document(report: str, sections: Sections, length: int = DEFAULT_LIST_LENGTH) -> Document:
-    """A report as one nested value, with at most ``length`` records in any list."""
-    summary = sections[summary_section(report)]
-    nested = {summary_section(report): summary.first().asDict(recursive=True)}
-    if report == VALIDATION:
-        return nested | {
-            "missing_values": _missing_values(sections["missing_values"].collect()),
-            "duplicates": _duplicates(sections, length),
-            "invalid_entries": _invalid_entries(sections, length),
-        }
+    """A report as one nested value, with at most ``length`` records per list, rule or flag type."""
+
+    def cut_offenders(dataset: Dataset, _: str, offenders: DataFrame) -> Document:
+        return {"rows": _first_records(offenders, ["row_id"], length, *dataset.columns)}
 
     def cut_list(name: str, order: Order) -> Document:
         rows = sections[name]
         return {f"{name}_count": rows.count(), name: _first_records(rows, order, length)}
 
+    if report == VALIDATION:
+        return validation_document(sections, cut_offenders)
+    if report == ANOMALIES:
+        return _anomaly_document(sections, length)
+    nested = summary_part(report, sections)
     cuts = (partial(cut_list, name, order) for name, order in _list_orders(report).items())
-    for part in run_together(summary.sparkSession, *cuts):
+    for part in run_together(sections["by_month"].sparkSession, *cuts):
         nested |= part
     return nested
 
@@ -128,8 +167,7 @@ class DocumentStore:
 
     def write(self, report: str, sections: Sections) -> None:
         """Replace a report's document. Amounts become plain JSON numbers."""
-        nested = document(report, sections, self.list_length)
-        text = json.dumps(nested, default=float, ensure_ascii=False, allow_nan=False)
+        text = as_json(document(report, sections, self.list_length))
         filesystem.write_text(self.spark, self.path(report), text)
 
     def read_texts(self) -> DataFrame:

@@ -168,7 +168,7 @@ def test_long_lists_are_cut_and_counted(documents):
     assert (incentives["detail_records_count"], len(incentives["detail_records"])) == (7, 2)
     assert [line["month"] for line in incentives["by_month"]] == ["Jan", "Feb"]
     assert anomalies["summary"]["severity_breakdown"] == {"HIGH": 1, "MEDIUM": 1, "LOW": 1}
-    assert [flag["severity"] for flag in anomalies["anomalies"]] == ["HIGH", "MEDIUM"]
+    assert [flag["severity"] for flag in anomalies["anomalies"]] == ["MEDIUM", "LOW", "HIGH"]
 
 
 def test_a_list_is_read_back_from_an_indented_document(spark, documents, example_dir, tmp_path):
