@@ -48,7 +48,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         for rule in fields(Rules):
             meaning = f"{rule.metadata['meaning']} (default: %(default)s)"
             kind = _OPTION_KINDS[Decimal if rule.type is Decimal else Sequence[str]]
-            group.add_argument(_flag(rule.name), **kind, default=rule.default, help=meaning)
+            default = getattr(parameter.default, rule.name)
+            group.add_argument(_flag(rule.name), **kind, default=default, help=meaning)
         return
     if parameter.default is inspect.Parameter.empty:
         presence = {"required": True}

@@ -1,12 +1,13 @@
 """Searching and sorting the table of employees' annual totals."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from bonusbook.plans.ordering import Order, numbered
+from bonusbook.plans.ordering import Order, numbered, top
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 
 
@@ -43,3 +44,20 @@ def with_sort_position(
 ) -> DataFrame:
     """Add ``name``: each row's place from 1 in a :func:`sort_order`, to read pages by."""
     return numbered(employee_rows, sort_order(employee_rows, column, ascending=ascending), name)
+
+
+class Request(NamedTuple):
+    """What the table should show: the matches of ``text`` by a column, and perhaps only a few."""
+
+    text: str = ""
+    column: str = "total_payout"
+    ascending: bool = False
+    count: int = 0
+
+
+def answer(employee_rows: DataFrame, request: Request) -> DataFrame:
+    """The rows for a request, each with its ``position``. A ``count`` of 0 gives all of them."""
+    found = search(employee_rows, [request.text]).drop("search_text")
+    order = sort_order(found, request.column, ascending=request.ascending)
+    placed = top(found, order, request.count) if request.count else numbered(found, order, "position")
+    return placed.select(F.col("position").cast("bigint"), *found.columns)

@@ -1,18 +1,31 @@
 """The employee tables of the dashboard: searched, sorted and as text."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bonusbook.jobs.reports import write_reports
 from bonusbook.operators import browsing, display, ledger
-from bonusbook.plans.staging import staged
+from bonusbook.plans.combine import union_all
+from bonusbook.plans.concurrency import run_together
+from bonusbook.plans.staging import new_folder, staged
 from bonusbook.queries.payouts import incentives_by_employee, incentives_by_role, recon_by_employee
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.datasets import EMPLOYEE_COLUMNS
 from bonusbook.sources.inputs import read_inputs
+from bonusbook.sources.reports import INCENTIVES, ReportStore
 
 # One search of each kind: a role, part of a region, part of an id, an accent, a sign, everyone.
 EXAMPLE_SEARCHES = ("aE", "OUTH", "e10", "É", "%", "")
+# Four typical views of the employee table, by name.
+EXAMPLE_REQUESTS = {
+    "top_ten": browsing.Request(count=10),
+    "south_by_name": browsing.Request("south", "name"),
+    "managers_by_target": browsing.Request("MANAGER", "total_target", ascending=True),
+    "all_by_rate": browsing.Request("", "avg_bonus_pct", ascending=True),
+}
 
 
 def _employee_years(spark: SparkSession, data_dir: str, rules: Rules, *figures: str) -> DataFrame:
@@ -68,3 +81,32 @@ def display_recon_table(
 ) -> DataFrame:
     """The employees' reconciliation as export-ready text."""
     return display.reconciliation_table(recon_by_employee(spark, data_dir, rules))
+
+
+def stored_employees(
+    spark: SparkSession,
+    reports_dir: str,
+    text: str = "",
+    column: str = "total_payout",
+    ascending: bool = False,
+    count: int = 0,
+) -> DataFrame:
+    """Search, sort and number the employees of a stored incentive report, or its best ``count``."""
+    years = ReportStore(spark, reports_dir).read(INCENTIVES)["by_employee"]
+    found = browsing.answer(years, browsing.Request(text, column, ascending, count))
+    return found.orderBy("position")
+
+
+def browse_stored_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store the incentive report, and answer four typical requests from it alone."""
+    store = ReportStore(spark, output_dir or new_folder(spark, "reports"))
+    write_reports(store, data_dir, rules, [INCENTIVES])
+    years = staged(store.read(INCENTIVES)["by_employee"])
+
+    def answered(name: str) -> DataFrame:
+        found = browsing.answer(years, EXAMPLE_REQUESTS[name])
+        return found.select(F.lit(name).alias("request"), "*")
+
+    return union_all(run_together(spark, *(partial(answered, name) for name in EXAMPLE_REQUESTS)))

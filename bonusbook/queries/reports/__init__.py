@@ -4,11 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bonusbook.jobs import configured_run
 from bonusbook.jobs.documents import DEFAULT_LIST_LENGTH, DocumentStore
+from bonusbook.jobs.publishing import DEFAULT_PAGE_LENGTH, Publication
 from bonusbook.jobs.reports import KEY_FIGURES, PayoutRun, stored_figures, write_reports
 from bonusbook.operators import anomalies, display
 from bonusbook.plans.staging import new_folder
-from bonusbook.rules import DEFAULT_RULES, Rules
+from bonusbook.rules import DEFAULT_RULES, REGIONS, ROLES, Rules
+from bonusbook.sources.catalog import Warehouse
 from bonusbook.sources.inputs import read_inputs
 from bonusbook.sources.reports import (
     ANOMALIES,
@@ -20,6 +23,11 @@ from bonusbook.sources.reports import (
     ReportStore,
 )
 
+# A company with a fifth region and trainees, which compares payouts within each team.
+EXAMPLE_COMPANY = Rules(
+    regions=(*REGIONS, "Central"), roles=(*ROLES, "Trainee"), peer_columns=("region", "role")
+)
+
 
 def _write(
     spark: SparkSession, data_dir: str, output_dir: str | None, rules: Rules, reports: Sequence[str]
@@ -116,3 +124,38 @@ def report_documents(
     store = DocumentStore(spark, output_dir or new_folder(spark, "documents"), list_length)
     PayoutRun(read_inputs(spark, data_dir), rules).deliver_to(store.write)
     return store.read_texts()
+
+
+def publish_stored_reports(
+    spark: SparkSession, reports_dir: str, output_dir: str, page_length: int = DEFAULT_PAGE_LENGTH
+) -> DataFrame:
+    """Publish the four complete documents from stored reports, and return what they hold."""
+    publication = Publication(spark, output_dir, page_length)
+    publication.publish(ReportStore(spark, reports_dir))
+    return publication.contents()
+
+
+def dashboard_publish_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    page_length: int = DEFAULT_PAGE_LENGTH,
+) -> DataFrame:
+    """One run from the raw inputs to the stored reports and the dashboard's complete documents."""
+    folder = output_dir or new_folder(spark, "dashboard")
+    store = _write(spark, data_dir, f"{folder}/reports", rules, REPORTS)
+    return publish_stored_reports(spark, store.folder, f"{folder}/documents", page_length)
+
+
+def configured_payout_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = EXAMPLE_COMPANY,
+    database: str | None = None,
+) -> DataFrame:
+    """Validate, load, pay and flag under a company's own settings; sum up by region and role."""
+    folder = output_dir or new_folder(spark, "company")
+    warehouse = Warehouse.open(spark, f"{folder}/warehouse", database)
+    return configured_run.run(data_dir, ReportStore(spark, f"{folder}/reports"), warehouse, rules)
