@@ -78,3 +78,22 @@ def with_previous(
     handed_on = queue.select(key, (F.col("_place") + 1).alias("_place"), F.col(value).alias(name))
     hot_rows = queue.join(handed_on, [key, "_place"], "left").drop("_place")
     return rows.where(~salt.is_hot()).withColumn(name, preceding).unionByName(hot_rows)
+
+
+def with_rank(
+    rows: DataFrame, key: str, order: Order, name: str, loads: Sequence[KeyLoad]
+) -> DataFrame:
+    """Add ``name``: each row's place from 1 among those with the same non-null ``key``.
+
+    The rows of hot keys are numbered across the cluster, and then counted from their key's first.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    salt = Salt.of([key], loads)
+    if not salt:
+        return rows.withColumn(name, place)
+    queue = numbered(rows.where(salt.is_hot()), [key, *order], "_place")
+    starts = queue.groupBy(key).agg(F.min("_place").alias("_start"))
+    hot_rows = queue.join(F.broadcast(starts), key).select(
+        *rows.columns, (F.col("_place") - F.col("_start") + 1).cast("int").alias(name)
+    )
+    return rows.where(~salt.is_hot()).withColumn(name, place).unionByName(hot_rows)

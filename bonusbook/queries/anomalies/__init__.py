@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bonusbook.operators import anomalies, display, ledger, pricing, scores
+from bonusbook.operators import anomalies, display, ledger, pricing, scorecard, scores
 from bonusbook.operators.anomalies import FLAG_COLUMNS, FLAGGED_VALUES
 from bonusbook.operators.ledger import ENTRY_ID
 from bonusbook.plans.staging import staged
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.inputs import Inputs, read_inputs
+from bonusbook.sources.tables import read_table
 
 
 def _staged_payouts(inputs: Inputs, rules: Rules) -> DataFrame:
@@ -70,3 +71,11 @@ def anomaly_watchlist(
 def clipped_outliers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Outliers that larger ones hide, found by repeating the test without those already flagged."""
     return scores.clipped_outliers(_staged_payouts(read_inputs(spark, data_dir), rules), rules)
+
+
+def detector_scorecard(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Errors caught against review work, for the outlier and spike detectors at fifty limits."""
+    history = staged(anomalies.payout_history(read_inputs(spark, data_dir), rules))
+    return scorecard.detector_scorecard(history, read_table(spark, data_dir, "sale_audits"), rules)

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bonusbook.operators import audit_trail, constraints, repairs, sketches, validation
+from bonusbook.operators import (
+    audit_trail,
+    constraints,
+    double_credits,
+    repairs,
+    sketches,
+    validation,
+)
 from bonusbook.plans.staging import new_folder
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.datasets import SALES
@@ -110,3 +117,10 @@ def key_repairs(
 def frequent_submitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared accounts and runaway senders: the ids behind a thousandth of all sales or more."""
     return sketches.frequent_submitters(read_dataset(spark, data_dir, SALES))
+
+
+def double_credited_sales(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Groups of employees who report the same amounts month after month, and the bonus on those."""
+    return double_credits.double_credited_sales(read_inputs(spark, data_dir), rules)

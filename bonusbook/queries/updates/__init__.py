@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.incremental.merged_table import MergedTable
 from bonusbook.incremental.stored_ledger import StoredLedger, split_by_submission
+from bonusbook.operators import history, pay_runs
 from bonusbook.operators.changes import EMPLOYEE_CHANGES, SALES_CORRECTIONS, ChangeFeed, true_up
 from bonusbook.operators.cleaning import dedupe_first
 from bonusbook.plans.staging import new_folder
@@ -13,7 +14,7 @@ from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.datasets import EMPLOYEES, SALES
 from bonusbook.sources.filesystem import scratch_released
 from bonusbook.sources.inputs import read_dataset, read_inputs
-from bonusbook.sources.tables import read_table
+from bonusbook.sources.tables import read_table, store_table
 
 # The ledger is closed at mid-year and at year end; a last batch takes the stragglers.
 CLOSING_DATES = ("2025-07-01", "2026-01-01")
@@ -66,3 +67,23 @@ def payout_true_up(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
     """The back pay or clawback per employee and month that the sales corrections cause."""
     corrections = read_table(spark, data_dir, SALES_CORRECTIONS.table)
     return true_up(read_inputs(spark, data_dir), corrections, rules)
+
+
+def employee_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return who held which name, region and role from when to when."""
+    employees = read_dataset(spark, data_dir, EMPLOYEES)
+    changes = read_table(spark, data_dir, EMPLOYEE_CHANGES.table)
+    folder = output_dir or new_folder(spark, "history")
+    return store_table(history.employee_history(employees, changes), f"{folder}/employee_history")
+
+
+def monthly_pay_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store each month's payments in a folder of its own, offsetting what was overpaid before."""
+    corrections = read_table(spark, data_dir, SALES_CORRECTIONS.table)
+    payments = pay_runs.monthly_pay_runs(read_inputs(spark, data_dir), corrections, rules)
+    folder = output_dir or new_folder(spark, "payroll")
+    return store_table(payments, f"{folder}/pay_runs", "run_month")

@@ -58,7 +58,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(path)
 
 
-def store_table(rows: DataFrame, path: str) -> DataFrame:
+def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a job's result as Parquet, replacing that of an earlier run, and read it back."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.parquet(path, mode="overwrite")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored

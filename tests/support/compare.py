@@ -39,6 +39,6 @@ def expected_rows(query: str, data_dir: str) -> Counter:
 
 def expected_types(query: str, data_dir: str) -> list[tuple[str, str]]:
     """The columns of a query's SQL with their types under Spark's names."""
-    spark_names = {"varchar": "string", "integer": "int"}
+    spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
     columns = _connect(data_dir).sql(f"DESCRIBE {expected_sql(query)}").fetchall()
     return [(name, spark_names.get(kind.lower(), kind.lower())) for name, kind, *_ in columns]
