@@ -19,6 +19,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_PARTIAL_FIELDS = {"warc-truncated", "warc-segment-number"}
 _DIGEST_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 _READ_BYTES = 2**14
 
@@ -79,6 +80,18 @@ def _parse_fields(head: bytes) -> dict[str, str]:
     return fields
 
 
+def _checked_payload(fields: dict[str, str], block: bytes) -> bytes:
+    """The block without any HTTP head. Its digest is checked wherever it must be of these bytes."""
+    is_http = fields.get("content-type", "").startswith("application/http") or (
+        fields["warc-type"] in ("response", "revisit") and block.startswith(b"HTTP/")
+    )
+    http_head, _, payload = block.partition(BLANK_LINE) if is_http else (b"", b"", block)
+    is_partial = fields["warc-type"] == "revisit" or _PARTIAL_FIELDS & fields.keys()
+    if not is_partial and b"\ntransfer-encoding:" not in http_head.lower():
+        _check_digest(fields, "warc-payload-digest", payload)
+    return payload
+
+
 def _read_plain(source: pa.NativeFile, offset: int) -> Record:
     head = _read_head(source, offset)
     fields = _parse_fields(head)
@@ -88,13 +101,9 @@ def _read_plain(source: pa.NativeFile, offset: int) -> Record:
         raise _Damage("TRUNCATED")
     if source.read_at(len(BLANK_LINE), block_start + block_size) != BLANK_LINE:
         raise _Damage("BAD_LENGTH")
-    payload = block = source.read_at(block_size, block_start)
+    block = source.read_at(block_size, block_start)
     _check_digest(fields, "warc-block-digest", block)
-    if fields.get("content-type", "").startswith("application/http"):
-        payload = block.partition(BLANK_LINE)[2]
-    if fields["warc-type"] != "revisit" and "warc-block-digest" not in fields:
-        _check_digest(fields, "warc-payload-digest", payload)
-    return Record(offset, end - offset, fields, payload)
+    return Record(offset, end - offset, fields, _checked_payload(fields, block))
 
 
 def _read_member(source: pa.NativeFile, offset: int, max_bytes: int) -> list[Record | Gap]:
