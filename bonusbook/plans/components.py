@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.plans.joins import balanced_join
+from bonusbook.plans.sizing import tasks_for
 from bonusbook.plans.staging import staged
 
 
 def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their ``label``, where staged ``labels`` has that ``node``."""
+    """Replace each ``node`` in ``column`` by its ``label``, if the staged ``labels`` have one."""
     renames = labels.select(F.col("node").alias(column), F.col("label").alias("renamed"))
     renamed = balanced_join(rows, renames, [column], "left")
     return renamed.withColumn(column, F.coalesce("renamed", column)).drop("renamed")
@@ -24,16 +25,16 @@ def component_labels(links: DataFrame) -> DataFrame:
     ones rank by a new hash, which shrinks any graph by a constant factor. Hubs are reduced by
     partial aggregation and adaptive joins, and each turn is staged, so lineage stays short.
     """
-    links, moves = staged(links.hint("rebalance")), []
+    links, moves = staged(links), []
     for turn in count():
-        ends = F.array("node", "other")
+        ends, tasks = F.array("node", "other"), tasks_for(links)
         neighbours = links.select(ends.alias("ends"), F.explode(ends).alias("node")).select(
             "node", F.explode("ends").alias("near")
         )
-        rank = F.xxhash64("near", F.lit(turn)) if turn else F.col("near")
-        moves.append(staged(neighbours.groupBy("node").agg(F.min_by("near", rank).alias("label"))))
+        foremost = F.min_by("near", F.xxhash64("near", F.lit(turn)) if turn else "near")
+        moves.append(staged(neighbours.groupBy("node").agg(foremost.alias("label")).coalesce(tasks)))
         moved = relabelled(relabelled(links, "node", moves[-1]), "other", moves[-1])
-        links = staged(moved.where(F.col("node") != F.col("other")).distinct())
+        links = staged(moved.where(F.col("node") != F.col("other")).distinct().coalesce(tasks))
         if links.isEmpty():
             break
     labels = moves.pop()

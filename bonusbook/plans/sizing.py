@@ -22,3 +22,10 @@ def is_small(rows: DataFrame, times: int = 1) -> bool:
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks, and so files, a result of about this table's size is worth."""
+    spark = table.sparkSession
+    by_size = estimated_bytes(table) // max(SMALL_TABLE_BYTES.of(spark), 1) + 1
+    return min(max(by_size, spark.sparkContext.defaultParallelism), task_count(spark))
