@@ -18,6 +18,7 @@ from bonusbook.llm.common.words import BY_PUNCTUATION, Words, window_hashes
 
 _SPANS = "array<struct<start: int, end: int>>"
 _HITS = f"n_words long, item_ids array<string>, word_spans {_SPANS}, byte_spans {_SPANS}"
+_ALL_HITS = f"array<struct<{_HITS}>>"
 
 
 class _WindowSet:
@@ -119,12 +120,12 @@ def find_contamination(
     causes hits but is not listed. A benchmark with more than ``shard_bytes`` of text is broadcast
     in shards of about that size, each of which costs a pass over the documents.
     """
-    no_hits = F.array().cast(f"array<struct<{_HITS}>>")
-    rows = docs.select(F.struct("*").alias("document"), "text", no_hits.alias("hits"))
+    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_ALL_HITS).alias("hits"))
     for shard, index in enumerate(_indexes(benchmark, window_words, shard_bytes)):
-        rows = settled(rows.drop("text")).withColumn("text", F.col("document.text")) if shard else rows
-        rows = annotated(rows, F.struct(F.array_append("hits", _scan_with(rows, index)).alias("hits")))
-    hits = F.col("hits")
+        rows = (settled(rows) if shard else rows).withColumn("text", F.col("row.text"))
+        so_far = F.array_append("hits", _scan_with(rows, index))
+        rows = annotated(rows, F.struct(so_far.alias("hits"))).drop("text")
+    hits = rows["hits"]
     n_hit = covered(merged(F.flatten(hits["word_spans"])))
     findings = {
         "n_words": hits[0]["n_words"],
@@ -133,11 +134,8 @@ def find_contamination(
         "hit_spans": merged(F.flatten(hits["byte_spans"])),
         "contaminated": n_hit > 0,
     }
-    passed = [name for name in docs.columns if name.lower() not in findings]
-    return rows.select(
-        *(F.col("document")[name].alias(name) for name in passed),
-        *(column.alias(name) for name, column in findings.items()),
-    )
+    passed = {name: rows["row"][name] for name in docs.columns if name.lower() not in findings}
+    return rows.select(*(column.alias(name) for name, column in (passed | findings).items()))
 
 
 def drop_contaminated(findings: DataFrame) -> DataFrame:
