@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from bonusbook.llm.common import files
 from bonusbook.llm.common.columns import digest_of
-from bonusbook.llm.common.tasks import Batches, Columns, in_batches, per_task, text_chunks
+from bonusbook.llm.common.tasks import Batches, Columns, in_batches, per_task, settled, text_chunks
 from bonusbook.llm.formats.warc_salvage import BLANK_LINE, Gap, Record, scan_archive
+from bonusbook.plans.sizing import tasks_for
 from bonusbook.sources.tables import store_table
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -118,14 +119,15 @@ def write_archives(
         digest_of(html).alias("digest"),
     )
     first_page = F.min_by("page", F.when(F.col("page.page_id").isNotNull(), F.col("page")))
-    repeated = (
+    repeated = settled(
         rows.where(F.octet_length("html") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(first_page.alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
+        .coalesce(tasks_for(pages))
     )
     is_first = F.col("page.page_id").eqNullSafe(F.col("first.page_id"))
-    # Adaptive execution splits the partition of a payload that very many pages share.
+    # As the other side is stored, adaptive execution can split a payload that many pages share.
     planned = rows.join(repeated, "digest", "left").select(
         "page", "html", F.when(~is_first, F.col("first")).alias("original")
     )
@@ -198,13 +200,14 @@ def salvage(entries: DataFrame, output_dir: str) -> Salvage:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of its response, and that page's id as ``refers_to``.
 
-    A revisit whose response was lost has nulls there.
+    A revisit whose response was lost has nulls there. ``records`` are read more than once.
     """
     inherited = [name for name in records.columns if name.startswith("payload")]
-    responses = (
+    responses = settled(
         records.where(F.col("record_type") == "response")
         .groupBy(F.col("record_id").alias("response_id"))
         .agg(F.first(F.struct("page_id", *inherited)).alias("response"))
+        .coalesce(tasks_for(records))
     )
     is_revisit = F.col("record_type") == "revisit"
     revisits = (
