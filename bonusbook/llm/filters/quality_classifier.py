@@ -23,8 +23,6 @@ _KNOTS = 17
 _METADATA_BUCKETS = 2**12
 _FIRST_METADATA = features.WORD_FEATURES + features.N_STATISTICS * _KNOTS
 N_FEATURES = _FIRST_METADATA + _METADATA_BUCKETS
-# The value of each statistic and metadata column, beside words that have a length of 1 in all.
-_SIDE_VALUE = 0.25
 
 
 @dataclass(frozen=True)
@@ -32,12 +30,12 @@ class Training:
     """How the machine is fitted: by Adagrad on the log loss, in small batches."""
 
     rank: int = 8
-    epochs: int = 6
-    min_steps: int = 400
+    epochs: int = 4
+    min_steps: int = 200
     batch_rows: int = 128
-    weight_rate: float = 0.5
+    weight_rate: float = 0.1
     factor_rate: float = 0.03
-    penalty: float = 1e-5
+    penalty: float = 1e-4
     seed: int = 0
 
 
@@ -68,7 +66,7 @@ def _feature_rows(texts: list[bytes], metadata: pa.Array) -> SparseRows:
     buckets = metadata.flatten().to_numpy().reshape(len(texts), -1)
     return replace(counts, values=np.sqrt(shares).astype(np.float32)).beside(
         np.hstack([knots, knots + 1, _FIRST_METADATA + buckets]),
-        np.hstack([below + 1 - scaled, scaled - below, np.ones(buckets.shape)]) * _SIDE_VALUE,
+        np.hstack([below + 1 - scaled, scaled - below, np.ones(buckets.shape)]),
     )
 
 
