@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,7 @@ _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _KEY_CHARACTER = "[A-Za-z0-9+/_=-]"
 _CODES = 128
 _START = 0
+_PRIOR_COUNT = 10
 # Log ratios are whole thousandths, so a sum of them is the same in any order.
 _PER_NAT = 1000
 
@@ -77,14 +79,18 @@ class RandomnessModel:
 
 
 def _chain(counts: Counter[int], noise: float) -> dict[int, float]:
-    """The probability of each transition, with a share ``noise`` spread over all characters."""
+    """The probability of each transition, with a share ``noise`` spread over all characters.
+
+    After a rare character, the chain falls back on how common each character is overall.
+    """
+    codes = _ALPHABET.encode()
+    rows = {previous: [counts[previous * _CODES + c] for c in codes] for previous in (_START, *codes)}
+    overall = np.sum(list(rows.values()), axis=0) + 1
     probabilities = {}
-    for previous in (_START, *_ALPHABET.encode()):
-        row = [previous * _CODES + code for code in _ALPHABET.encode()]
-        seen = sum(counts[transition] + 1 for transition in row)
-        for transition in row:
-            share = (counts[transition] + 1) / seen
-            probabilities[transition] = (1 - noise) * share + noise / len(row)
+    for previous, seen in rows.items():
+        smoothed = seen + _PRIOR_COUNT * overall / overall.sum()
+        shares = (1 - noise) * smoothed / smoothed.sum() + noise / len(codes)
+        probabilities |= {previous * _CODES + code: share for code, share in zip(codes, shares)}
     return probabilities
 
 
