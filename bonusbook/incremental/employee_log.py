@@ -67,13 +67,13 @@ class EmployeeLog(BatchLog):
         return int(filesystem.read_text(self.spark, path))
 
     def _stored_salt(self, parts: list[str]) -> Salt:
-        """Has at least as many shares for each id as any of these folders."""
+        """Has at least as many shares for each touched id as any of these folders."""
         shares: dict[int, int] = {}
         for part in parts:
             listed = filesystem.read_text(self.spark, f"{self.folder}/_layout/{part}")
             for digest, count in json.loads(listed):
                 shares[digest] = max(count, shares.get(digest, 1))
-        return Salt(("emp_id",), (), shares)
+        return Salt(("_touched",), (), shares)
 
     def _table_name(self, purpose: str) -> str:
         identity = f"{filesystem.absolute(self.spark, self.folder)} {purpose}"

@@ -121,7 +121,7 @@ def clipped_outliers(
     stays = payout.between(F.col("low"), F.col("high"))
     was_tested = payout.between(F.col("old_low"), F.col("old_high"))
 
-    unflagged = roles.rows.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    unflagged = peers.rows.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     passes = []
     for pass_no in range(1, most_passes + 1):
         intervals = staged(_narrow(unflagged, rules))
