@@ -19,8 +19,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     They keep the caller's job group and context. All finish before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        inherit = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        # Each thread needs a copy of its own of Spark's local properties.
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]
 
 
