@@ -94,7 +94,8 @@ class BatchLog:
         """The fewest finished folders that hold exactly these batches."""
         parts = []
         while last >= first:
-            merges = {size: _merged_part(last + 1 - size, last) for size in _merge_sizes(first, last)}
+            sizes = _merge_sizes(first, last)
+            merges = {size: _merged_part(last + 1 - size, last) for size in sizes}
             size = max((size for size in merges if self._is_finished(merges[size])), default=1)
             parts.append(merges.get(size, _part(_BATCH, last)))
             last -= size

@@ -5,7 +5,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.functions.conditions import filled
@@ -22,6 +22,11 @@ from bonusbook.sources.datasets import Dataset
 _BUCKET_KEY = ("emp_id", "_share")
 
 
+def _period(columns: Sequence[str]) -> Column:
+    """The number of a row's month; 0 if that is misspelt, or not among the columns."""
+    return F.zeroifnull(month_number()) if "month" in columns else F.lit(0)
+
+
 @dataclass(frozen=True)
 class EmployeeLog(BatchLog):
     """A batch log that is bucketed by ``emp_id`` and, within each bucket, sorted by month.
@@ -36,15 +41,17 @@ class EmployeeLog(BatchLog):
 
     loads_of: Callable[[DataFrame], Sequence[KeyLoad]]
 
-    def matching(self, batch: DataFrame, key: Sequence[str], through: int | None = None) -> DataFrame:
-        """The rows of the batch's employees or, if ``key`` has the month, of those months of theirs.
+    def matching(
+        self, batch: DataFrame, key: Sequence[str], through: int | None = None
+    ) -> DataFrame:
+        """The rows of the batch's employees; if ``key`` has the month, only in its months.
 
         All misspelt months count as one. Only the batch's keys are shuffled, and Parquet skips the
         row groups of months that the batch does not touch.
         """
         parts = self._parts(through)
         stored = self._read(parts)
-        period = F.zeroifnull(month_number()) if "month" in key else F.lit(0)
+        period = _period(key)
         months = F.bit_or(F.call_function("shiftleft", F.lit(1), period)).alias("_months")
         touched = batch.where(filled(*key)).groupBy(F.col("emp_id").alias("_touched")).agg(months)
         matches = (F.col("emp_id") == F.col("_touched")) & (F.bit_get("_months", period) == 1)
@@ -87,7 +94,7 @@ class EmployeeLog(BatchLog):
         laid_out = rows.select(
             *self._columns,
             Salt(("emp_id",), tuple(self._columns), shares).own_share().alias("_share"),
-            (F.zeroifnull(month_number()) if "month" in self._columns else F.lit(0)).alias("_period"),
+            _period(self._columns).alias("_period"),
         ).repartition(buckets, *_BUCKET_KEY)
         writer = self._writer(part, laid_out).bucketBy(buckets, *_BUCKET_KEY).sortBy("_period")
         writer.saveAsTable(table, path=filesystem.absolute(self.spark, f"{self.folder}/{part}"))
@@ -103,7 +110,8 @@ class EmployeeLog(BatchLog):
             f"PARTITIONED BY (part) CLUSTERED BY ({', '.join(_BUCKET_KEY)}) INTO {buckets} BUCKETS "
             f"LOCATION {sql_literal(folder)}"
         )
-        places = (f"PARTITION (part = '{p}') LOCATION {sql_literal(f'{folder}/{p}')}" for p in parts)
+        locations = {part: sql_literal(f"{folder}/{part}") for part in parts}
+        places = (f"PARTITION (part = '{part}') LOCATION {locations[part]}" for part in parts)
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(places)}")
         return self.spark.table(table).where(F.col("part").isin(parts))
 

@@ -89,7 +89,8 @@ class StoredLedger:
         """Rewrite the batches so far as one snapshot, without the sales that were displaced."""
         if (last := self._firsts.last_batch()) >= 0:
             nothing = F.lit(None).cast("bigint")
-            self._firsts.restate(last, _standing(self._firsts.read()).withColumn("replaces", nothing))
+            standing = _standing(self._firsts.read())
+            self._firsts.restate(last, standing.withColumn("replaces", nothing))
 
     def _new_entries(self, sales: DataFrame) -> DataFrame:
         inputs, firsts = self._inputs, self._new_firsts(sales)

@@ -124,8 +124,11 @@ class Publication:
     def read_list(self, folder: str, report: str, section: str, keys: Sequence[str]) -> DataFrame:
         """All records of the list that ``keys`` lead to in a document, typed as a ``section``."""
         *parents, name = keys
-        path, records = f"{folder}/{FILE_NAMES[report]}", f"array<struct<{SECTIONS[report][section]}>>"
-        schema = reduce(lambda inner, key: f"{key} struct<{inner}>", parents[::-1], f"{name} {records}")
+        path = f"{folder}/{FILE_NAMES[report]}"
+        records = f"array<struct<{SECTIONS[report][section]}>>"
+        schema = f"{name} {records}"
+        for key in reversed(parents):
+            schema = f"{key} struct<{schema}>"
         first_page = self.spark.read.json(path, schema, mode="FAILFAST")
         parts = [first_page.select(F.inline(".".join(keys)))]
         holder = reduce(getitem, parents, json.loads(filesystem.read_text(self.spark, path)))
@@ -142,7 +145,8 @@ class Publication:
     def _document(self, folder: str, report: str, sections: Sections) -> Document:
         if report == VALIDATION:
             return validation_document(
-                sections, lambda _, rule, rows: self._paged(folder, f"{report}/{rule}", "rows", rows)
+                sections,
+                lambda _, rule, rows: self._paged(folder, f"{report}/{rule}", "rows", rows),
             )
         nested = summary_part(report, sections)
         lists = [name for name in SECTIONS[report] if name not in nested]
@@ -172,7 +176,8 @@ class Publication:
             writer = pages.write.options(maxRecordsPerFile=1, ignoreNullFields=False)
             writer.json(f"{folder}/{place}", mode="overwrite")
             files = filesystem.names_last_first(self.spark, f"{folder}/{place}/part-*")
-        return {name: first_page, f"{name}_pages": [f"{place}/{f}" for f in sorted(files, key=_place)]}
+        later_pages = [f"{place}/{file}" for file in sorted(files, key=_place)]
+        return {name: first_page, f"{name}_pages": later_pages}
 
 
 def _place(file_name: str) -> tuple[int, int]:

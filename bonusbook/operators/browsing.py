@@ -59,5 +59,6 @@ def answer(employee_rows: DataFrame, request: Request) -> DataFrame:
     """The rows for a request, each with its ``position``. A ``count`` of 0 gives all of them."""
     found = search(employee_rows, [request.text]).drop("search_text")
     order = sort_order(found, request.column, ascending=request.ascending)
-    placed = top(found, order, request.count) if request.count else numbered(found, order, "position")
+    count = request.count
+    placed = top(found, order, count) if count else numbered(found, order, "position")
     return placed.select(F.col("position").cast("bigint"), *found.columns)

@@ -20,7 +20,7 @@ RUN_MONTHS = 3
 
 
 def _runs(sales: DataFrame) -> DataFrame:
-    """Each employee's stretches of consecutive months with sales: the first month and the amounts."""
+    """Each employee's stretches of consecutive months with sales: their starts and amounts."""
     calendar_sales = sales.where(filled("emp_id") & F.col("month").isin(*MONTHS))
     usable = clean_sales(calendar_sales).where(F.col("sales") > 0)
     ahead = Window.partitionBy("emp_id").orderBy(month_number()).rangeBetween(0, RUN_MONTHS - 1)

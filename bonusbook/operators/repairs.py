@@ -47,7 +47,8 @@ def _meant_month(plan_year: int) -> Column:
     ending = rf"\.?(?:[-/ ](?:{plan_year}|{plan_year % 100:02d}))?\z"
     months = {"sept": "Sep"}
     for number, (name, full_name) in enumerate(zip(MONTHS, _FULL_NAMES, strict=True), start=1):
-        months |= dict.fromkeys([name.lower(), full_name.lower(), f"{number}", f"{number:02d}"], name)
+        spellings = (name.lower(), full_name.lower(), f"{number}", f"{number:02d}")
+        months |= dict.fromkeys(spellings, name)
     by_spelling = F.map_from_arrays(F.lit(list(months)), F.lit(list(months.values())))
     return F.try_element_at(by_spelling, F.regexp_replace(_folded("month"), ending, ""))
 

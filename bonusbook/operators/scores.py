@@ -98,7 +98,7 @@ def _narrow(unflagged: DataFrame, rules: Rules) -> DataFrame:
     payout = F.col("payout").cast("double")
     reach = F.col("deviation") * _reach(rules)
     return (
-        unflagged.withColumnsRenamed({"low": "old_low", "high": "old_high"})
+        unflagged.withColumns({"old_low": F.col("low"), "old_high": F.col("high")})
         .groupBy(*rules.peer_columns, "old_low", "old_high")
         .agg(*_spread(), F.min(payout).alias("least"), F.max(payout).alias("most"))
         .withColumn("low", F.greatest("old_low", F.col("mean") - reach))

@@ -32,7 +32,8 @@ def component_labels(links: DataFrame) -> DataFrame:
             "node", F.explode("ends").alias("near")
         )
         foremost = F.min_by("near", F.xxhash64("near", F.lit(turn)) if turn else "near")
-        moves.append(staged(neighbours.groupBy("node").agg(foremost.alias("label")).coalesce(tasks)))
+        labels = neighbours.groupBy("node").agg(foremost.alias("label"))
+        moves.append(staged(labels.coalesce(tasks)))
         moved = relabelled(relabelled(links, "node", moves[-1]), "other", moves[-1])
         links = staged(moved.where(F.col("node") != F.col("other")).distinct().coalesce(tasks))
         if links.isEmpty():

@@ -81,7 +81,8 @@ class Warehouse:
 
     def load(self, dataset: Dataset, judged: DataFrame, is_loaded: Column) -> None:
         """Replace a dataset's table and its quarantine, in one pass over rows with an outcome."""
-        rows = judged.select(dataset.row_id, *dataset.columns, "outcome", is_loaded.alias("is_loaded"))
+        columns = (dataset.row_id, *dataset.columns, "outcome")
+        rows = judged.select(*columns, is_loaded.alias("is_loaded"))
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.folder}/{dataset.name}", mode="overwrite", partitionBy="is_loaded")
         for table in (dataset.name, quarantine_table(dataset)):

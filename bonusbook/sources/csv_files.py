@@ -97,7 +97,7 @@ def parse_lines(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame
     ).withColumn("status", _status(dataset, header))
     types = {dataset.row_id: "bigint", dataset.amount: MONEY}
     return (
-        lines.withColumns({name: F.col(name).try_cast(types[name]) for name in types if name in own})
+        lines.withColumns({name: F.col(name).try_cast(types.get(name, "string")) for name in own})
         .withColumn("line", F.when(F.col("status") != csv_text.OK, F.col("line")))
         .drop(_MISFIT)
     )
