@@ -54,7 +54,9 @@ def running_totals(values: Column) -> Column:
 
     def add_from_behind(sums: Column, level: Column) -> Column:
         distance = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+        return F.transform(
+            sums, lambda own, i: own + F.coalesce(F.get(sums, i - distance), F.lit(0))
+        )
 
     def summed(array: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.greatest(F.size(array), F.lit(1))).cast("int"))

@@ -80,7 +80,9 @@ def in_batches(rows: Iterable[dict], size_of: Callable[[dict], int]) -> Iterator
         yield {name: [each[name] for each in waiting] for name in waiting[0]}
 
 
-def per_text(docs: DataFrame, examine: Callable[..., Columns], schema: str, *more: Column) -> Column:
+def per_text(
+    docs: DataFrame, examine: Callable[..., Columns], schema: str, *more: Column
+) -> Column:
     """A struct for each document, from a function that maps texts to columns of equal length.
 
     After a list of texts, ``examine`` gets the same rows of any ``more`` columns as Arrow arrays.
@@ -91,7 +93,8 @@ def per_text(docs: DataFrame, examine: Callable[..., Columns], schema: str, *mor
 
     def examine_texts(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
-        found = (examine(chunk, *(each[rows] for each in others)) for rows, chunk in text_chunks(texts))
+        chunks = text_chunks(texts)
+        found = (examine(chunk, *(each[rows] for each in others)) for rows, chunk in chunks)
         parts = [pa.record_batch(part, schema=fields).to_struct_array() for part in found]
         return pa.concat_arrays(parts)
 

@@ -56,7 +56,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts. Those of text ``i`` run from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The words of several texts. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     content: bytes
     text_starts: np.ndarray

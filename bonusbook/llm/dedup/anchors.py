@@ -2,10 +2,10 @@
 
 Each window of ``length`` bytes is anchored where, among its first ``reach`` positions, the next
 eight bytes have the smallest hash. Equal windows choose equal anchors and neighbouring windows
-mostly share one, so sorting only the suffixes at anchors, about one in ``reach / 2``, loses nothing.
+mostly share one, so sorting only the suffixes at anchors, about one in ``reach / 2``, is enough.
 
 A sorted suffix runs to the end of its last window and carries the bytes back to the start of its
-first. All its windows hold its *core*, the first ``length - reach + 1`` bytes, so only suffixes with
+first. All its windows hold its *core*, the first ``length - reach + 1`` bytes. Only suffixes with
 one core, which are neighbours in the order, can share a window. The first byte of a key tells the
 level, and with it the reach: suffixes with too common a core are split into ones of a smaller
 reach, whose longer cores tell them apart.
@@ -82,7 +82,7 @@ class Anchoring:
             yield Suffix(b"\0" + text[position:end], text[start:position][::-1], text_id, position)
 
     def split_common(self, suffix: Suffix, common_cores: Container[bytes]) -> list[Suffix]:
-        """The suffix itself or, if its core is too common, finer ones that share out its windows."""
+        """The suffix itself or, if its core is too common, finer ones with its windows."""
         level = suffix.key[0] + 1
         if level == len(self.reaches) or self.core(suffix.key) not in common_cores:
             return [suffix]

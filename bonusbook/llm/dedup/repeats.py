@@ -85,9 +85,10 @@ def _plan_ranges(suspects: DataFrame, anchoring: Anchoring, range_size: int) ->
     drawn = per_task(suspects, draw, "key binary, before binary").collect()
     sample = {Suffix(bytes(row.key), bytes(row.before), 0, 0) for row in drawn}
     common: set[bytes] = set()
+    half_a_share = max(_SAMPLES_PER_RANGE / shares / 2, 1)
     for _ in anchoring.reaches[1:]:
         counts = Counter(anchoring.core(suffix.key) for suffix in sample)
-        common |= {core for core, n in counts.items() if n > max(_SAMPLES_PER_RANGE // shares, 2) / 2}
+        common |= {core for core, sampled in counts.items() if sampled > half_a_share}
         finer = (part for suffix in sample for part in anchoring.split_common(suffix, common))
         sample = {part._replace(position=0) for part in finer}
     cores = sorted(anchoring.core(suffix.key) for suffix in sample)
@@ -166,7 +167,8 @@ def _repeated_spans(texts: DataFrame, anchoring: Anchoring, range_size: int) ->
 
 def _exact_copies(texts: DataFrame) -> DataFrame:
     """The ``digest`` and whole ``span`` of each text that several rows have."""
-    sized = texts.select(digest_of(F.col("text")).alias("digest"), F.octet_length("text").alias("n"))
+    digest = digest_of(F.col("text")).alias("digest")
+    sized = texts.select(digest, F.octet_length("text").alias("n"))
     copied = sized.groupBy("digest", "n").count().where(F.col("count") > 1)
     return copied.select("digest", span(F.lit(0), F.col("n")).alias("span"))
 
@@ -183,7 +185,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, range_size: int = 2**1
     in memory at once, and does not change the result.
     """
     texts = docs.select("text").where(F.octet_length("text") >= min_bytes)
-    found = _repeated_spans(texts, Anchoring(min_bytes), range_size).unionByName(_exact_copies(texts))
+    found = _repeated_spans(texts, Anchoring(min_bytes), range_size).union(_exact_copies(texts))
     cuts = settled(found.groupBy("digest").agg(merged(F.collect_list("span")).alias("spans")))
     text, spans = text_of(docs), F.coalesce(cuts["spans"], F.array())
     findings = {

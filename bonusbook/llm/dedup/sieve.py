@@ -69,7 +69,8 @@ def _blocks(batches: Batches, fingerprinter: Fingerprinter) -> Iterator[list[np.
         for rows, texts in text_chunks(batch["text"]):
             prints, places = zip(*fingerprinter(texts))
             lengths = [len(each) for each in prints]
-            waiting.append([np.concatenate(prints), np.repeat(owners[rows], lengths), np.concatenate(places)])
+            holders = np.repeat(owners[rows], lengths)
+            waiting.append([np.concatenate(prints), holders, np.concatenate(places)])
             count += sum(lengths)
             if count >= _BLOCK_OCCURRENCES:
                 yield [np.concatenate(column) for column in zip(*waiting)]
@@ -121,6 +122,7 @@ def sift(
     """
     settings = {"n_buckets": expected // _BUCKET_OCCURRENCES + 1, "want_repeated": want_repeated}
     owned = texts.select(owner_of(F.col("text")).alias("owner"), "text")
-    by_fingerprint = per_task(owned, partial(_deal, fingerprinter=fingerprinter, **settings), _CELLS)
+    deal = partial(_deal, fingerprinter=fingerprinter, **settings)
+    by_fingerprint = per_task(owned, deal, _CELLS)
     by_owner = per_bucket(by_fingerprint, partial(_decide, **settings), _CELLS)
     return per_bucket(by_owner, _gather, "owner long, places array<int>")

@@ -79,7 +79,7 @@ def merge_runs(runs: Sequence[Sorted]) -> Sorted:
     loser_shares = [0] * count
 
     def replay(run: int) -> tuple[int, int]:
-        """Advance a run and play its new head up the tree. While that fills, it waits for a rival."""
+        """Advance a run and play its new head up the tree. At an empty node, the head waits."""
         share, heads[run] = next(runs[run], (_EXHAUSTED, None))
         node = (run + count) >> 1
         while node:

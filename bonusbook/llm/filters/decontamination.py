@@ -84,7 +84,8 @@ def _spans(words: Words, owners: np.ndarray, is_hit: np.ndarray) -> Columns:
     """The runs of hit words in each text."""
     continues = np.zeros(len(is_hit) + 1, bool)
     continues[1:-1] = is_hit[1:] & is_hit[:-1] & (owners[1:] == owners[:-1])
-    firsts, lasts = np.flatnonzero(is_hit & ~continues[:-1]), np.flatnonzero(is_hit & ~continues[1:])
+    firsts = np.flatnonzero(is_hit & ~continues[:-1])
+    lasts = np.flatnonzero(is_hit & ~continues[1:])
     word_spans, byte_spans = [[] for _ in words.counts()], [[] for _ in words.counts()]
     for first, last, owner in zip(firsts, lasts, owners[firsts]):
         word, byte = words.bounds[owner], words.text_starts[owner]
@@ -94,11 +95,12 @@ def _spans(words: Words, owners: np.ndarray, is_hit: np.ndarray) -> Columns:
 
 
 def _indexes(benchmark: DataFrame, size: int, shard_bytes: int) -> Iterator[BenchmarkIndex]:
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
+    with_text = benchmark.dropna(subset="text")
+    items = with_text.select(F.col("item_id").cast("string"), "text").distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_shards = -(-n_bytes // shard_bytes)
     for shard in range(n_shards):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard).collect()
+        rows = items.where(F.pmod(F.hash("item_id", "text"), F.lit(n_shards)) == shard).collect()
         yield BenchmarkIndex([row.item_id for row in rows], [row.text for row in rows], size)
 
 
@@ -149,4 +151,4 @@ def cut_contamination(findings: DataFrame, filler: str = "[removed]") -> DataFra
     The default filler is a word, so that the text on both sides cannot join into a new match.
     """
     cleaned = without(F.col("text"), F.col("hit_spans"), filler)
-    return findings.withColumn("text", F.when(F.col("contaminated"), cleaned).otherwise(F.col("text")))
+    return findings.withColumn("text", F.when(F.col("text").isNotNull(), cleaned))

@@ -118,7 +118,7 @@ def text_features(texts: list[bytes]) -> tuple[SparseRows, np.ndarray]:
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that a classifier is fitted on: labelled ``rows``, and feature ``entries`` in all."""
+    """The most that a classifier is fitted on: labelled ``rows``, and their feature ``entries``."""
 
     rows: int = 20_000
     entries: int = 10_000_000

@@ -7,6 +7,7 @@ n-grams are, on average, under the first. Everything here runs as Spark SQL func
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,7 +149,7 @@ def apply_quality_rules(
 
     measured = annotated(
         docs,
-        let(_words(text), lambda words: let(_hashes(words), lambda hashes: measures(words, hashes))),
+        let(_words(text), lambda words: let(_hashes(words), partial(measures, words))),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive

@@ -10,6 +10,7 @@ import string
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -84,7 +85,7 @@ def _chain(counts: Counter[int], noise: float) -> dict[int, float]:
     After a rare character, the chain falls back on how common each character is overall.
     """
     codes = _ALPHABET.encode()
-    rows = {previous: [counts[previous * _CODES + c] for c in codes] for previous in (_START, *codes)}
+    rows = {last: [counts[last * _CODES + code] for code in codes] for last in (_START, *codes)}
     overall = np.sum(list(rows.values()), axis=0) + 1
     probabilities = {}
     for previous, seen in rows.items():
@@ -95,7 +96,7 @@ def _chain(counts: Counter[int], noise: float) -> dict[int, float]:
 
 
 def fit_randomness(samples: DataFrame, noise: float = 0.05) -> RandomnessModel:
-    """Count both chains over all rows of ``sample`` and ``is_random``; rows with a null are skipped.
+    """Count both chains over all rows of ``sample`` and ``is_random`` that have no null.
 
     Only the counts of character pairs are collected. ``noise`` bounds what one unusual pair can
     prove. With no samples the two chains are equal, and nothing looks random.
@@ -132,7 +133,8 @@ def samples_from_corpus(docs: DataFrame) -> DataFrame:
 
     def ordinary(words: Column, seed: Column) -> Column:
         def word(draw: int) -> Column:
-            return F.get(words, F.pmod(F.hash(seed, F.lit(draw)), F.greatest(F.size(words), F.lit(1))))
+            n_words = F.greatest(F.size(words), F.lit(1))
+            return F.get(words, F.pmod(F.hash(seed, F.lit(draw)), n_words))
 
         number = F.pmod(seed, F.lit(10**18)).cast("string")
         return F.array(
@@ -156,7 +158,7 @@ def samples_from_corpus(docs: DataFrame) -> DataFrame:
 def _spans(
     text: Column, kind: str, pattern: str, secret_of: Callable[[Column], Column], measure: Measure
 ) -> Column:
-    """Where the secrets of one kind lie. ``secret_of`` gives the end of a match, or null to drop it.
+    """Where the secrets of one kind lie. ``secret_of`` gives a match's secret end, or null.
 
     Spark tells no positions of matches, so they are summed from the lengths of the matches and of
     the text between them. That is skipped for the many texts without a secret.
@@ -165,7 +167,8 @@ def _spans(
     def located(matches: Column, secrets: Column) -> Column:
         def span(secret: Column, end: Column) -> Column:
             rank = F.lit(KINDS.index(kind))
-            return F.struct((end - measure(secret)).alias("start"), rank.alias("rank"), end.alias("end"))
+            start = end - measure(secret)
+            return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"))
 
         before = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(before, matches, lambda gap, match: measure(gap) + measure(match))
@@ -175,12 +178,12 @@ def _spans(
 
     return let(
         F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda matches: let(F.transform(matches, secret_of), lambda secrets: located(matches, secrets)),
+        lambda matches: let(F.transform(matches, secret_of), partial(located, matches)),
     )
 
 
 def _all_spans(text: Column, model: RandomnessModel, measure: Measure) -> Column:
-    """The spans of all kinds in order. A random run that a pattern found exactly is not repeated."""
+    """The spans of all kinds in order. A random run that a pattern found exactly is left out."""
 
     def assigned(match: Column) -> Column:
         value = F.regexp_extract(match, _ASSIGNMENT, 2)

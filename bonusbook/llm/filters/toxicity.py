@@ -82,7 +82,7 @@ def _inputs(counts: SparseRows) -> tuple[SparseRows, np.ndarray]:
 
 
 def _telling_words(words: SparseRows, targets: np.ndarray, min_evidence: float) -> np.ndarray:
-    """Whether each bucket is over-represented among the positive rows, by a likelihood-ratio test."""
+    """Whether each bucket is too common among the positive rows, by a likelihood-ratio test."""
     entry_targets = np.repeat(targets, np.diff(words.bounds))
     overall = np.bincount(words.indices, minlength=WORD_FEATURES)
     positive = np.bincount(words.indices, entry_targets, minlength=WORD_FEATURES)
@@ -146,7 +146,7 @@ def _fit(
     sample: DataFrame, categories: Sequence[str], bound: SampleBound, training: Training
 ) -> ClassifierChain:
     texts = sample.select("draw", "targets", "document.text")
-    counted = per_text(texts, lambda chunk: _word_counts(chunk).to_arrow(), features.FEATURE_COLUMNS)
+    counted = per_text(texts, lambda some: _word_counts(some).to_arrow(), features.FEATURE_COLUMNS)
     counts, marks = features.collect_sample(settled(annotated(texts, counted).drop("text")), bound)
     return train(counts, dict(zip(categories, marks.reshape(-1, len(categories)).T)), training)
 
@@ -163,7 +163,8 @@ def fit_chain(
     Put the overall verdict last, so that it can draw on all the others. A category without a
     positive example is never predicted.
     """
-    return _fit(features.labelled_sample(docs, labels, categories, bound), categories, bound, training)
+    sample = features.labelled_sample(docs, labels, categories, bound)
+    return _fit(sample, categories, bound, training)
 
 
 def fit_chain_to_verdicts(
@@ -201,7 +202,8 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
     def verdicts(texts: list[bytes]) -> Columns:
         counts = _word_counts(texts)
         has_words = np.diff(counts.bounds) > 0
-        found = {f"p_{name}": p * has_words for name, p in shared.value.probabilities(counts).items()}
+        by_category = shared.value.probabilities(counts)
+        found = {f"p_{name}": chances * has_words for name, chances in by_category.items()}
         return found | {"flagged": list(found.values())[-1] >= threshold}
 
     schema = ", ".join([*(f"`p_{name}` double" for name in chain.links), "flagged boolean"])

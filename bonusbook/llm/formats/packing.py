@@ -42,7 +42,9 @@ def _cut(
             }
 
 
-def cut_pieces(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, capacity: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, capacity: int
+) -> DataFrame:
     """Tokenise documents, and cut those longer than ``capacity`` into full pieces and a rest.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit

@@ -145,7 +145,7 @@ def _read_files(batches: Batches, folder: str) -> Iterator[Columns]:
             for documents, ids in read_blocks(stream):
                 lengths = documents["n_tokens"].astype(np.int64)
                 yield {
-                    "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["is_null"].copy()),
+                    "doc_id": np.ma.array(documents["doc_id"], mask=documents["is_null"]).copy(),
                     "start": position + bounds_of(lengths)[:-1],
                     "n_tokens": lengths,
                     "ids": id_bytes(ids, lengths),

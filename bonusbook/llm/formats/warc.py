@@ -188,7 +188,7 @@ class Salvage(NamedTuple):
 
 
 def salvage(entries: DataFrame, output_dir: str) -> Salvage:
-    """Store the result of ``scan_archives`` under ``entries``, and its gaps under ``quarantine``."""
+    """Store the rows of ``scan_archives`` under ``entries``, and the gaps under ``quarantine``."""
     stored = store_table(entries, f"{output_dir}/entries")
     is_gap = F.col("problem").isNotNull()
     gaps = stored.where(is_gap).select("file", "offset", "length", "problem")

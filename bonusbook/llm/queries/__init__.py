@@ -125,7 +125,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are 90% alike, directly or through others."""
-    found = find_near_copies(read_documents(spark, data_dir), Similarity(shingle_words=3, percent=90))
+    similarity = Similarity(shingle_words=3, percent=90)
+    found = find_near_copies(read_documents(spark, data_dir), similarity)
     return found.select("doc_id", "n_shingles", "component_id")
 
 
