@@ -51,7 +51,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text"))
         row = row.withField("n_chars", n_chars.otherwise(F.col("row.n_chars")))
-    return secret_scan.redact_secrets(_wrapped(docs), model).select(row.alias("row")).select("row.*")
+    redacted = secret_scan.redact_secrets(_wrapped(docs), model)
+    return redacted.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
