@@ -66,7 +66,7 @@ class BatchLog:
             self._write(_part(_BATCH, batch), rows)
             if size := max(_merge_sizes(0, batch), default=0):
                 first = batch + 1 - size
-                self._write(_merged_part(first, batch), self._read(self._cover(first, batch)))
+                self._merge(_merged_part(first, batch), self._cover(first, batch))
 
     def restate(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table as of a batch, unless that has been done."""
@@ -122,6 +122,9 @@ class BatchLog:
     def _write(self, part: str, rows: DataFrame) -> None:
         self._writer(part, rows.select(self._columns)).save()
 
+    def _merge(self, merged: str, parts: list[str]) -> None:
+        self._write(merged, self._read(parts))
+
     def _read(self, parts: list[str]) -> DataFrame:
         if parts:
             paths = (f"{self.folder}/{part}" for part in parts)

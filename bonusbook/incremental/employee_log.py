@@ -15,11 +15,13 @@ from bonusbook.plans.joins import is_worth_narrowing
 from bonusbook.plans.sizing import is_small, task_count
 from bonusbook.plans.skew import KeyLoad, Salt
 from bonusbook.rules import MONTHS
+from bonusbook.settings import defaulted
 from bonusbook.sources import filesystem
 from bonusbook.sources.catalog import sql_literal
 from bonusbook.sources.datasets import Dataset
 
 _BUCKET_KEY = ("emp_id", "_share")
+_SKIP_UNUSED_BUCKETING = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
 
 
 def _period(columns: Sequence[str]) -> Column:
@@ -87,17 +89,25 @@ class EmployeeLog(BatchLog):
         return f"default.bonusbook_state_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
 
     def _write(self, part: str, rows: DataFrame) -> None:
-        buckets, table = self._bucket_count(), self._table_name(part)
         shares = Salt.of(["emp_id"], self.loads_of(rows)).shares
-        listed = json.dumps(list(shares.items()))
-        filesystem.write_text(self.spark, f"{self.folder}/_layout/{part}", listed)
         laid_out = rows.select(
             *self._columns,
             Salt(("emp_id",), tuple(self._columns), shares).own_share().alias("_share"),
             _period(self._columns).alias("_period"),
-        ).repartition(buckets, *_BUCKET_KEY)
-        writer = self._writer(part, laid_out).bucketBy(buckets, *_BUCKET_KEY).sortBy("_period")
-        writer.saveAsTable(table, path=filesystem.absolute(self.spark, f"{self.folder}/{part}"))
+        )
+        self._store(part, laid_out.repartition(self._bucket_count(), *_BUCKET_KEY), shares)
+
+    def _merge(self, merged: str, parts: list[str]) -> None:
+        """Each task joins the files of one bucket, so nothing is shuffled."""
+        with defaulted(self.spark, _SKIP_UNUSED_BUCKETING, "false"):
+            self._store(merged, self._bucketed(parts).drop("part"), self._stored_salt(parts).shares)
+
+    def _store(self, part: str, rows: DataFrame, shares: dict[int, int]) -> None:
+        table, listed = self._table_name(part), json.dumps(list(shares.items()))
+        filesystem.write_text(self.spark, f"{self.folder}/_layout/{part}", listed)
+        writer = self._writer(part, rows).bucketBy(self._bucket_count(), *_BUCKET_KEY)
+        path = filesystem.absolute(self.spark, f"{self.folder}/{part}")
+        writer.sortBy("_period").saveAsTable(table, path=path)
         # The table is external, so its files stay.
         self.spark.sql(f"DROP TABLE {table}")
 

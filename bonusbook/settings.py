@@ -1,5 +1,7 @@
 """Tuning knobs, read from the session's configuration. No result depends on them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,19 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
+@contextmanager
+def defaulted(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within the block, one of Spark's own settings has this value, unless the user has set it."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 # A table up to this size on disk is light work for one task, and may be broadcast.
 SMALL_TABLE_BYTES = Setting("spark.bonusbook.smallTableBytes", 8 * 2**20)
 # A key with fewer rows than this is never dealt out over several tasks.
