@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType
 
 import bonusbook
 from bonusbook.plans.staging import shared_folder, staged
+from bonusbook.settings import defaulted
 from bonusbook.sources import filesystem
 
 # Texts are worked on in slices of about this size, so that the arrays derived from them stay small.
@@ -46,14 +47,8 @@ def ship_library(spark: SparkSession) -> None:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that led to them."""
-    conf = rows.sparkSession.conf
-    if conf.get(_SHUFFLE_CLEANUP, None) is not None:
+    with defaulted(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return staged(rows)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return staged(rows)
-    finally:
-        conf.unset(_SHUFFLE_CLEANUP)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
