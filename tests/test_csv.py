@@ -4,9 +4,11 @@ from decimal import Decimal
 
 import pytest
 
-from bonusbook.queries import files, payouts
+from bonusbook.queries import files, payouts, reports, warehouse
+from bonusbook.sources.csv_files import parse_lines
 from bonusbook.sources.datasets import EMPLOYEES, SALES
 from bonusbook.sources.inputs import read_dataset
+from bonusbook.sources.reports import ReportStore
 from bonusbook.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import bag
@@ -149,3 +151,51 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "sales.csv").write_text("emp_id,month,revenue\nE1,Jan,5\n")
     with pytest.raises(ValueError, match="revenue"):
         read_dataset(spark, str(tmp_path), SALES)
+
+
+def test_bad_lines_are_quarantined_and_counted_but_never_paid(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    bad_lines = {
+        "1,E1,Jan,1,200.00": "EXTRA_FIELDS",
+        "3,E1,Mar,1e3": "BAD_AMOUNT",
+        "4,E1,Apr,12.345": "BAD_AMOUNT",
+        '5,E1,Apr,"1,200.00"': "BAD_AMOUNT",
+        "x,E1,Apr,5": "BAD_ROW_ID",
+    }
+    lines = {
+        "employees": ["emp_id,name,region,role", 'E1,"Lee, Kim",North,AE'],
+        "sales": [
+            "sale_id,emp_id,month,sales",
+            *bad_lines,
+            *("2,E1,Feb,NA", "6,E1,May,40", "7,E1,Jun"),
+        ],
+        "targets": ["emp_id,month,target", *(f"E1,{m},99" for m in ("Jan", "Mar", "Apr", "May"))],
+    }
+    for name, content in lines.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(content))
+    store = ReportStore(spark, str(tmp_path / "out"))
+
+    figures = reports.full_payout_run(spark, str(tmp_path), store.folder).first()
+    assert figures.grand_total_payout == 2
+    assert (figures.total_missing_values, figures.total_invalid_entries) == (2, 5)
+    assert dict(store.quarantined().select("line", "status").collect()) == bad_lines
+    outcomes = warehouse.warehouse_load(spark, str(tmp_path)).where("dataset = 'sales'")
+    counts = dict(outcomes.drop("dataset").collect())
+    assert counts == {"LOADED": 3, "BAD_AMOUNT": 3, "EXTRA_FIELDS": 1, "BAD_ROW_ID": 1}
+
+
+def test_only_an_export_keeps_the_word_na(spark, tmp_path):
+    employees = with_ids([("E1", "NA", "null", "two\nlines")])
+    files.csv_sink(spark, write_tables(tmp_path / "data", employees=employees), str(tmp_path))
+    assert read_dataset(spark, str(tmp_path), EMPLOYEES).collect() == employees
+
+
+@pytest.mark.parametrize(("dataset", "values"), [(SALES, "Jan,5"), (EMPLOYEES, '"Lee, K",East,AE')])
+def test_one_large_file_with_ids_is_read_by_many_tasks(spark_at_scale, tmp_path, dataset, values):
+    header = ",".join([dataset.row_id, *dataset.columns])
+    lines = [header, *(f"{number},E1,{values}" for number in range(6000))]
+    (tmp_path / f"{dataset.name}.csv").write_text("\n".join(lines))
+    parsed = parse_lines(spark_at_scale, str(tmp_path), dataset).where("status = 'OK'")
+    tasks = bag(parsed.selectExpr("spark_partition_id()"))
+    assert len(tasks) > 8
+    assert tasks.total() == 6000

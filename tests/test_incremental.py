@@ -108,3 +108,32 @@ def test_deliveries_may_overlap_and_come_in_any_order(spark, dirty_dir, tmp_path
         or change.change_type not in ("UPSERT", "DELETE")
     }
     assert bag(table.quarantined()) == bag(unusable)
+
+
+def test_many_batches_are_read_from_few_folders(spark, log):
+    for batch in range(18):
+        log.append(batch, spark.range(batch, batch + 1, numPartitions=1))
+    assert (_ids(log.read()), len(log.read().inputFiles())) == (list(range(18)), 4)
+    assert _ids(log.read(through=9)) == list(range(10))
+    assert _ids(log.read_since(3)) == list(range(3, 18))
+
+
+def test_a_rerun_takes_in_whatever_is_new_and_otherwise_writes_nothing(spark, tmp_path):
+    tables = from_months(*(("E1", month, 0, 1000) for month in ("Jan", "Feb", "Sep")))
+    february, october, ledger = datetime(2025, 2, 1), datetime(2025, 10, 1), tmp_path / "ledger"
+    tables["sales_actuals"] = []
+
+    def paid_after(*sales, cutoffs=updates.CLOSING_DATES):
+        tables["sales_actuals"] += sales
+        data_dir = write_tables(tmp_path / "data", **tables)
+        rows = updates.incremental_incentives(spark, data_dir, str(ledger), cutoffs=cutoffs)
+        return sorted(rows.select("month", "payout").collect())
+
+    assert paid_after((5, "E1", "Jan", 100, february)) == [("Jan", 5)]
+    assert paid_after((6, "E1", "Sep", 200, october)) == [("Jan", 5), ("Sep", 10)]
+    assert paid_after((1, "E1", "Jan", 300, february)) == [("Jan", 15), ("Sep", 10)]
+    everything = [("Feb", 20), ("Jan", 15), ("Sep", 10)]
+    assert paid_after((7, "E1", "Feb", 400, None), cutoffs=["2025-03-01"]) == everything
+    stored = {path: path.stat().st_mtime_ns for path in ledger.rglob("*")}
+    assert paid_after() == everything
+    assert {path: path.stat().st_mtime_ns for path in ledger.rglob("*")} == stored

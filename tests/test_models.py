@@ -268,3 +268,12 @@ def test_unusual_payouts_are_the_ones_that_auditors_found_wrong(spark, medium_di
     audits = read_table(spark, medium_dir, "sale_audits").where("is_error IS NOT NULL")
     audited = learned.learned_anomaly_score(spark, medium_dir).join(audits, "sale_id")
     assert area_under_roc(audited.select("anomaly_score", "is_error").collect()) >= 0.75
+
+
+def test_a_fit_that_could_settle_but_does_not_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("bonusbook.models.seasonality.MOST_STEPS", 1)
+    monkeypatch.setattr("bonusbook.models.segments._MOST_STARTS", 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        learned.seasonal_factors(spark, sample_dir)
+    with pytest.raises(RuntimeError, match="segment empty"):
+        learned.attainment_segments(spark, sample_dir)

@@ -169,3 +169,16 @@ def test_names_sort_as_in_a_dictionary(spark, tmp_path):
 def test_search_has_no_wildcards(spark, example_dir):
     found = browsing.search_employees(spark, example_dir, texts=["A_n", "a.n", "ANN", "ANN", "th"])
     assert sorted(row[:2] for row in found.collect()) == [("ANN", "A1"), ("th", "A1"), ("th", "A2")]
+
+
+def test_repairs_read_whole_texts_and_never_offer_a_paid_month(spark, tmp_path):
+    # Deliberately misspelt keys, made up for the test. The first id starts with a Cyrillic letter.
+    repaired = {("\u0415001", "Jan"): "Jan", ("001", "February"): "Feb", ("E001", "Mär"): "Mar"}
+    refused = ("junk", "declined", "Apr-24", "SEP", "Sept")
+    sales = [(*key, 20) for key in [*repaired, *(("E001", month) for month in refused)]]
+    months = ("Jan", "Feb", "Mar", "Apr", "Jun", "Sep", "Sept", "Dec")
+    targets = with_ids([("E001", month, 100) for month in months])
+    data_dir = write_tables(tmp_path, sales_actuals=with_ids(sales), sales_targets=targets)
+    repairs = quality.key_repairs(spark, data_dir).collect()
+    assert {(row.emp_id, row.month): row.meant_month for row in repairs} == repaired
+    assert {(row.meant_emp_id, row.owed) for row in repairs} == {("E001", 1)}

@@ -11,6 +11,7 @@ from bonusbook.operators import ledger
 from bonusbook.operators.cleaning import clean_sales
 from bonusbook.operators.gathering import gather_by_employee
 from bonusbook.plans import joins, ordering, staging
+from bonusbook.plans.components import component_labels
 from bonusbook.plans.concurrency import once, run_together
 from bonusbook.plans.sizing import is_small
 from bonusbook.plans.skew import KeyLoad, Salt
@@ -185,3 +186,21 @@ def test_actions_overlap_and_share_what_runs_once(spark):
 
     assert run_together(spark, use, use, use) == [7, 7, 7]
     action.assert_called_once()
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark_at_scale):
+    session = spark_at_scale.newSession()
+    session.conf.set(SMALL_TABLE_BYTES.name, "0")
+    session.conf.set(HOT_KEY_ROWS.name, "15")
+    with mock.patch("bonusbook.plans.skew.task_count", return_value=20_000):
+        load = _keyed(session, 100_000, "if(id < 50000, id % 2500, id)", "id")
+        salt = Salt.of(["key"], [load])
+    assert len(salt.shares) == 2500
+    assert load.rows.where(salt.is_hot()).count() == 50_000
+
+
+def test_long_chains_become_one_component_each(spark):
+    links = spark.range(400).selectExpr("id AS node", "id + 2 AS other")
+    labels = dict(component_labels(links).select("node", "label").collect())
+    assert labels[0] != labels[1]
+    assert labels == {node: labels[node % 2] for node in range(402)}

@@ -2,14 +2,18 @@
 
 import json
 import shutil
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from bonusbook.jobs.documents import DocumentStore
-from bonusbook.queries import files, reports
+from bonusbook.jobs.documents import DocumentStore, as_json
+from bonusbook.jobs.publishing import Publication
+from bonusbook.jobs.reports import PayoutRun
+from bonusbook.queries import browsing, files, reports
 from bonusbook.sources.reports import (
     ANOMALIES,
     INCENTIVES,
@@ -20,6 +24,7 @@ from bonusbook.sources.reports import (
     ReportUnavailableError,
 )
 from tests.support.compare import bag, expected_rows
+from tests.support.failures import SimulatedStop
 from tests.support.tables import from_months, write_tables
 
 
@@ -182,3 +187,61 @@ def test_empty_inputs_give_documents_with_empty_lists(spark, empty_dir):
     texts = dict(reports.report_documents(spark, empty_dir).collect())
     incentives = json.loads(texts["incentives.json"])
     assert (incentives["kpis"]["avg_bonus_pct"], incentives["by_employee"]) == (None, [])
+
+
+def test_no_type_of_flag_is_crowded_out_of_its_document(spark, store, dirty_dir, tmp_path):
+    DocumentStore(spark, str(tmp_path), list_length=3).write(ANOMALIES, store.read(ANOMALIES))
+    document = json.loads((tmp_path / "anomalies.json").read_text(encoding="utf-8"))
+    all_flags = bag((flag[-3],) for flag in expected_rows("anomaly_feed", dirty_dir).elements())
+    assert document["counts_by_type"] == {code: count for (code,), count in all_flags.items()}
+    shown = [flag["anomaly_type"] for flag in document["anomalies"]]
+    assert shown == [code for code in document["counts_by_type"] for _ in range(3)]
+
+
+def test_cents_survive_in_amounts_too_large_for_a_float():
+    assert as_json([Decimal("175000000000000.01"), None]) == "[175000000000000.01, null]"
+
+
+def test_a_run_that_fails_before_it_writes_leaves_no_old_report_readable(
+    spark, spare_store, example_dir
+):
+    with mock.patch.object(PayoutRun, "_build_ledger", side_effect=SimulatedStop):
+        with pytest.raises(SimulatedStop):
+            reports.full_payout_run(spark, example_dir, spare_store.folder)
+    with pytest.raises(ReportUnavailableError, match="incentives report is incomplete"):
+        reports.stored_dashboard(spark, spare_store.folder)
+    with pytest.raises(ReportUnavailableError, match="incentives report is incomplete"):
+        browsing.stored_employees(spark, spare_store.folder)
+
+
+def test_the_top_ten_are_served_from_the_stored_report_alone(spark, store, dirty_dir):
+    best = browsing.stored_employees(spark, store.folder, count=10)
+    assert bag(row[:-2] for row in best.collect()) == expected_rows("top_performers", dirty_dir)
+    assert all(store.folder in file for file in best.inputFiles())
+
+
+def test_published_lists_stay_whole_and_in_order_through_a_failed_run(spark, store, tmp_path):
+    def exact(text):
+        return json.loads(text, parse_float=Decimal)
+
+    def published(report, name):
+        folder = tmp_path / exact((tmp_path / "current.json").read_bytes())["folder"]
+        document = exact((folder / f"{report}.json").read_bytes())
+        later = document[f"{name}_pages"]
+        pages = [exact((folder / page).read_bytes())["records"] for page in later]
+        return [document[name], *pages]
+
+    publication = Publication(spark, str(tmp_path), page_length=30)
+    publication.publish(store)
+    with mock.patch("bonusbook.jobs.publishing.validation_document", side_effect=SimulatedStop):
+        with pytest.raises(SimulatedStop):
+            Publication(spark, str(tmp_path)).publish(store)
+
+    for report, name in [(INCENTIVES, "by_employee"), (ANOMALIES, "anomalies")]:
+        parts = sorted(Path(store.path(report, name)).glob("*.json"))
+        stored = [exact(line) for part in parts for line in part.read_bytes().splitlines()]
+        assert len(stored) > 30
+        assert published(report, name) == [stored[i : i + 30] for i in range(0, len(stored), 30)]
+    paged = bag(publication.contents())
+    assert bag(reports.publish_stored_reports(spark, store.folder, str(tmp_path))) == paged
+    assert len(published(ANOMALIES, "anomalies")) == 1

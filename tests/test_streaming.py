@@ -1,10 +1,12 @@
 """Each stream ends at the batch result, however its rows arrive and wherever it is stopped."""
 
 import os
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bonusbook.incremental import employee_log
 from bonusbook.queries import streams
 from bonusbook.rules import DEFAULT_RULES
 from bonusbook.settings import STREAM_BATCH_BYTES
@@ -58,6 +60,20 @@ def test_a_stopped_stream_loses_and_repeats_nothing(spark, tmp_path, query, stre
     assert bag(run_after_delivery(2)) == expected_rows(query.__name__, str(data))
 
 
+@pytest.mark.parametrize("query", [streams.stream_mom_spikes, streams.stream_recon_by_month])
+def test_bucketed_state_with_hot_keys_ends_at_the_batch_result(spark_at_scale, tmp_path, query):
+    data, tables = tmp_path / "data", dirty_year()
+    streamed = ["sales_actuals", "sales_targets"][: 1 + (query is streams.stream_recon_by_month)]
+    for table in {"employees", "sales_targets"} - set(streamed):
+        _deliver(data, table, tables[table])
+    for part in range(3):
+        for table in streamed:
+            _deliver(data, table, tables[table][part::3])
+        with mock.patch.object(employee_log, "is_worth_narrowing", return_value=True):
+            result = query(spark_at_scale, str(data), str(tmp_path / "out"))
+    assert bag(result) == expected_rows(query.__name__, str(data))
+
+
 def test_a_late_month_revises_and_then_withdraws_an_alert(spark, tmp_path):
     amounts = {"Jan": 100, "Feb": 200, "Mar": 400, "Apr": 800}
     tables = from_months(*(("E1", month, sales, 1000) for month, sales in amounts.items()))
