@@ -27,7 +27,11 @@ N_FEATURES = _FIRST_METADATA + _METADATA_BUCKETS
 
 @dataclass(frozen=True)
 class Training:
-    """How the machine is fitted: by Adagrad on the log loss, in small batches."""
+    """How the machine is fitted: by Adagrad on the log loss, in small batches.
+
+    ``inertia`` is the squared gradient that every feature starts with. It keeps rare words from
+    taking large steps, with which the machine would learn single documents by heart.
+    """
 
     rank: int = 8
     epochs: int = 4
@@ -36,6 +40,7 @@ class Training:
     weight_rate: float = 0.1
     factor_rate: float = 0.03
     penalty: float = 1e-4
+    inertia: float = 1e-4
     seed: int = 0
 
 
@@ -95,7 +100,7 @@ def train(rows: SparseRows, targets: np.ndarray, training: Training) -> Factoris
     model = FactorisationMachine(bias, np.zeros(N_FEATURES, np.float32), factors)
     # A column for the weight and one for each factor: the step sizes and the squared gradients.
     rates = np.array([training.weight_rate, *[training.factor_rate] * training.rank])
-    history = np.full((N_FEATURES, len(rates)), 1e-6, np.float32)
+    history = np.full((N_FEATURES, len(rates)), training.inertia, np.float32)
     steps = max(training.epochs * len(rows) // training.batch_rows, training.min_steps)
     for _ in range(steps if len(rows) else 0):
         chosen = random.choice(len(rows), min(training.batch_rows, len(rows)), replace=False)
