@@ -47,7 +47,7 @@ def repeated_spans(texts, length):
 
 
 def benchmark_hits(texts, items, size):
-    """For each text: its words, those inside windows of the (id, text) items, and the items' ids."""
+    """For each text: its words, those inside windows of the (id, text) items, and those ids."""
     owners = defaultdict(set)
     for item_id, text in items:
         if words := _BARE_WORD.findall(_lowered(text)):
@@ -67,7 +67,7 @@ def benchmark_hits(texts, items, size):
 
 def shingles(text, size):
     words = _WORD.findall(_lowered(text))
-    return set(_windows(words, min(size, len(words)))) if words else set()
+    return set(map(" ".join, _windows(words, min(size, len(words))))) if words else set()
 
 
 def near_copy_components(texts, size, percent):
@@ -76,7 +76,8 @@ def near_copy_components(texts, size, percent):
     labels = list(range(len(texts)))
     for i, one in enumerate(sets):
         for j, other in enumerate(sets[:i]):
-            if labels[i] != labels[j] and one and 100 * len(one & other) >= percent * len(one | other):
+            shared = len(one & other)
+            if shared and 100 * shared >= percent * (len(one) + len(other) - shared):
                 low, high = sorted((labels[i], labels[j]))
                 labels = [low if label == high else label for label in labels]
     return labels
