@@ -30,8 +30,12 @@ from bonusbook.llm.common.tasks import (
     text_chunks,
 )
 from bonusbook.llm.dedup import sieve
-from bonusbook.llm.dedup.components import component_labels, relabelled, spanning_links, then
+from bonusbook.llm.dedup.links import spanning_links
 from bonusbook.llm.dedup.token_groups import GROUP_COLUMNS, MAX_MEMBERS, Group, shingle_sets
+from bonusbook.plans.components import component_labels, relabelled
+from bonusbook.plans.joins import balanced_join, with_group_figures
+from bonusbook.plans.sizing import tasks_for
+from bonusbook.plans.skew import KeyLoad
 
 # The sieve sees this much more of each set than a similar set may lack.
 _SIEVE_MARGIN = 0.2
@@ -91,7 +95,7 @@ def _candidates(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         "owner", F.col("places")[0].alias("n_shingles"), F.size("places").alias("n_lone")
     )
     shareable = F.col("n_shingles") - F.coalesce("n_lone", F.lit(0))
-    return settled(
+    return (
         texts.where(F.col("n_shingles") > 0)
         .join(counts, ["owner", "n_shingles"], "left")
         .where(100 * shareable >= similarity.percent * F.col("n_shingles"))
@@ -141,7 +145,7 @@ def _groups(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
     is_first = (F.col("text_digest") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
     members = texts.join(candidates, is_first).select("min_hash", "digest", "text")
     groups = per_task(
-        members.orderBy("min_hash", "digest"),
+        members.orderBy("min_hash", "digest").coalesce(tasks_for(docs)),
         partial(_form_groups, similarity=similarity),
         f"{GROUP_COLUMNS}, digests array<binary>",
     )
@@ -161,6 +165,12 @@ def _list_prefixes(batches: Batches, percent: int) -> Iterator[Columns]:
                 yield prefixes | {"group": np.full(len(roots), number), "node": number + roots}
 
 
+def _with_token_figures(entries: DataFrame, figures: DataFrame) -> DataFrame:
+    """Hand each token's figures back to its entries, of which a huge family gives it very many."""
+    stored = settled(figures.coalesce(tasks_for(entries)))
+    return with_group_figures(KeyLoad(entries, ["token"], ["group", "node"]), stored)
+
+
 def _postings(groups: DataFrame, percent: int) -> DataFrame:
     """The matrix by token, cut down to the entries through which two groups could be linked.
 
@@ -169,13 +179,13 @@ def _postings(groups: DataFrame, percent: int) -> DataFrame:
     entries = groups.select("group", F.explode("tokens").alias("token"))
     frequencies = entries.groupBy("token").count().where(F.col("count") > 1)
     shared = (
-        entries.join(settled(frequencies), "token")
+        entries.join(settled(frequencies.coalesce(tasks_for(groups))), "token")
         .groupBy("group")
         .agg(F.collect_list(F.struct("token", "count")).alias("shared"))
     )
     prefixes = settled(
         per_task(
-            groups.drop("digests").join(shared, "group"),
+            groups.drop("digests").join(shared, "group").coalesce(tasks_for(groups)),
             partial(_list_prefixes, percent=percent),
             "token long, group long, node long, size long, room long",
         )
@@ -188,8 +198,8 @@ def _postings(groups: DataFrame, percent: int) -> DataFrame:
         (F.min("group") < F.max("group")).alias("is_shared"),
     )
     fits = (F.col("room") >= F.col("least_size")) & (F.col("size") <= F.col("most_room"))
-    joined = prefixes.join(by_token.where("is_shared"), "token")
-    return settled(joined.where(fits).select(*prefixes.columns, "hub"))
+    joined = _with_token_figures(prefixes, by_token.where("is_shared"))
+    return settled(joined.where(fits).select(*prefixes.columns, "hub").coalesce(tasks_for(prefixes)))
 
 
 def _unordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -209,8 +219,8 @@ def _unsettled_pairs(postings: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("token")
         .agg(F.max(F.struct("count", "node"))["node"].alias("largest"))
     )
-    seekers = entries.join(largest, "token").where(F.col("node") != F.col("largest")).alias("a")
-    pairs = seekers.join(entries.alias("b"), "token").where(
+    seekers = _with_token_figures(entries, largest).where(F.col("node") != F.col("largest"))
+    pairs = seekers.alias("a").join(entries.alias("b"), "token").where(
         "a.node != b.node AND a.group != b.group AND a.room >= b.size AND b.room >= a.size"
     )
     return _unordered(pairs, "a.group", "b.group").distinct()
@@ -222,7 +232,7 @@ def _open_groups(batches: Batches, percent: int) -> Iterator[Columns]:
         for one, other in zip(batch["one"], batch["other"]):
             here, there = Group.from_row(one).links_to(Group.from_row(other), percent)
             links.append(spanning_links(one["group"].as_py() + here, other["group"].as_py() + there))
-        yield {end: np.concatenate([each[end] for each in links]) for end in ("node", "other")}
+        yield spanning_links(*(np.concatenate([each[end] for each in links]) for end in links[0]))
 
 
 def _links(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -231,25 +241,32 @@ def _links(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     for side in ("one", "other"):
         contents = groups.select(F.col("group").alias(side), stored.alias("stored"))
         pairs = pairs.join(contents, side).withColumn(side, F.col("stored")).drop("stored")
-    return per_task(pairs, partial(_open_groups, percent=percent), "node long, other long")
+    compare = partial(_open_groups, percent=percent)
+    return per_task(pairs.coalesce(tasks_for(groups)), compare, "node long, other long")
 
 
-def _labels(groups: DataFrame, percent: int) -> DataFrame:
-    """The component of every node that is linked to one in another group."""
+def _members_by_component(groups: DataFrame, percent: int) -> DataFrame:
+    """The ``digest`` of each grouped text, and a ``node`` that its whole component shares."""
+    members = groups.select("group", F.inline(F.arrays_zip("digests", "roots"))).select(
+        F.col("digests").alias("digest"), (F.col("group") + F.col("roots")).alias("node")
+    )
     postings = _postings(groups, percent)
     spokes = postings.where(F.col("group") != F.col("hub"))
     to_hubs = spokes.select(F.col("group").alias("one"), F.col("hub").alias("other")).distinct()
     labels = component_labels(_links(to_hubs, groups, percent))
-    tried = _unordered(to_hubs, "one", "other")
-    rest = settled(_unsettled_pairs(postings, labels).join(tried, ["one", "other"], "left_anti"))
+    members = relabelled(members, "node", labels)
+    rest = _unsettled_pairs(postings, labels).subtract(_unordered(spokes, "group", "hub").distinct())
+    rest = settled(rest.coalesce(tasks_for(postings)))
     if rest.isEmpty():
-        return labels
-    return then(labels, component_labels(_links(rest, groups, percent)))
+        return members
+    links = relabelled(relabelled(_links(rest, groups, percent), "node", labels), "other", labels)
+    return relabelled(members, "node", component_labels(links))
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each distinct text: its ``digest``, ``first_id``, ``copies``, ``n_shingles``, and the
-    ``leader`` of its component, which is the text with the smallest id.
+    """Each distinct text's ``digest``, ``first_id`` and ``n_shingles``.
+
+    ``leader`` is the text with the smallest id in its component.
     """
     text = text_of(docs)
     keyed = docs.select(
@@ -259,24 +276,18 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = settled(
         annotated(keyed, sketch)
         .groupBy("digest", "owner", "n_shingles", "min_hash")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id").alias("first_id"))
+        .coalesce(tasks_for(docs))
     )
     groups = _groups(docs, _candidates(docs, texts, similarity), similarity)
-    members = groups.select("group", F.inline(F.arrays_zip("digests", "roots"))).select(
-        F.col("digests").alias("digest"), (F.col("group") + F.col("roots")).alias("node")
-    )
-    placed = settled(
-        relabelled(members, "node", _labels(groups, similarity.percent)).join(
-            texts.select("digest", "first_id"), "digest"
-        )
-    )
+    members = _members_by_component(groups, similarity.percent)
     itself = F.struct(F.col("first_id").isNull().alias("is_null"), "first_id", "digest")
-    leaders = placed.groupBy("node").agg(F.min(itself).alias("leader"))
-    led = placed.join(leaders, "node").select("digest", "leader")
+    components = balanced_join(members, texts, ["digest"]).groupBy("node")
+    leaders = settled(components.agg(F.min(itself).alias("leader")).coalesce(tasks_for(texts)))
     return settled(
-        texts.join(led, "digest", "left").select(
-            "digest", "first_id", "copies", "n_shingles", F.coalesce("leader", itself).alias("leader")
-        )
+        texts.join(balanced_join(members, leaders, ["node"]), "digest", "left")
+        .select("digest", "first_id", "n_shingles", F.coalesce("leader", itself).alias("leader"))
+        .coalesce(tasks_for(texts))
     )
 
 

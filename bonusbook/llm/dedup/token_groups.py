@@ -14,7 +14,7 @@ import pyarrow as pa
 from bonusbook.llm.common.arrays import distinct
 from bonusbook.llm.common.tasks import Columns
 from bonusbook.llm.common.words import BY_WHITE_SPACE, Words, window_hashes
-from bonusbook.llm.dedup.components import smallest_linked
+from bonusbook.llm.dedup.links import smallest_linked
 
 MAX_MEMBERS = 512
 _MAX_CELLS = 2**21
