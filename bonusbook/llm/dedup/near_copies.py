@@ -40,6 +40,7 @@ from bonusbook.plans.skew import KeyLoad
 # The sieve sees this much more of each set than a similar set may lack.
 _SIEVE_MARGIN = 0.2
 _MAX_GROUP_TOKENS = 2**20
+_SKETCH = "n_shingles long, min_hash long"
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def _sketch(texts: list[bytes], similarity: Similarity) -> Columns:
 
 
 def _sifted_tokens(texts: list[bytes], similarity: Similarity) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each text's lowest tokens, spread over all 64 bits again, with its set size as their place."""
+    """Each text's lowest tokens, spread over all 64 bits again. Their place is its set size."""
     limit = np.uint64(int(similarity.sifted_share * 2**32) * 2**32 - 1)
     for tokens in shingle_sets(texts, similarity.shingle_words):
         lowest = tokens[tokens <= limit]
@@ -140,9 +141,9 @@ def _form_groups(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
 
 
 def _groups(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The stored matrix. Ordering by range spreads even one very common min-hash over many tasks."""
+    """The stored matrix. Ordering by range spreads even one common min-hash over many tasks."""
     texts = docs.select(digest_of(text_of(docs)).alias("text_digest"), "doc_id", "text")
-    is_first = (F.col("text_digest") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    is_first = F.expr("text_digest = digest AND doc_id <=> first_id")
     members = texts.join(candidates, is_first).select("min_hash", "digest", "text")
     groups = per_task(
         members.orderBy("min_hash", "digest").coalesce(tasks_for(docs)),
@@ -199,7 +200,8 @@ def _postings(groups: DataFrame, percent: int) -> DataFrame:
     )
     fits = (F.col("room") >= F.col("least_size")) & (F.col("size") <= F.col("most_room"))
     joined = _with_token_figures(prefixes, by_token.where("is_shared"))
-    return settled(joined.where(fits).select(*prefixes.columns, "hub").coalesce(tasks_for(prefixes)))
+    usable = joined.where(fits).select(*prefixes.columns, "hub")
+    return settled(usable.coalesce(tasks_for(prefixes)))
 
 
 def _unordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -231,12 +233,13 @@ def _open_groups(batches: Batches, percent: int) -> Iterator[Columns]:
         links = []
         for one, other in zip(batch["one"], batch["other"]):
             here, there = Group.from_row(one).links_to(Group.from_row(other), percent)
-            links.append(spanning_links(one["group"].as_py() + here, other["group"].as_py() + there))
+            nodes = one["group"].as_py() + here, other["group"].as_py() + there
+            links.append(spanning_links(*nodes))
         yield spanning_links(*(np.concatenate([each[end] for each in links]) for end in links[0]))
 
 
 def _links(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Compare the groups ``one`` and ``other``. A hub is joined last, where its skew can be split."""
+    """Compare the groups ``one`` and ``other``. A hub is joined last, where skew can be split."""
     stored = F.struct("group", "tokens", "bits", "roots")
     for side in ("one", "other"):
         contents = groups.select(F.col("group").alias(side), stored.alias("stored"))
@@ -255,7 +258,8 @@ def _members_by_component(groups: DataFrame, percent: int) -> DataFrame:
     to_hubs = spokes.select(F.col("group").alias("one"), F.col("hub").alias("other")).distinct()
     labels = component_labels(_links(to_hubs, groups, percent))
     members = relabelled(members, "node", labels)
-    rest = _unsettled_pairs(postings, labels).subtract(_unordered(spokes, "group", "hub").distinct())
+    tried = _unordered(spokes, "group", "hub").distinct()
+    rest = _unsettled_pairs(postings, labels).subtract(tried)
     rest = settled(rest.coalesce(tasks_for(postings)))
     if rest.isEmpty():
         return members
@@ -272,7 +276,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     keyed = docs.select(
         "doc_id", "text", digest_of(text).alias("digest"), sieve.owner_of(text).alias("owner")
     )
-    sketch = per_text(keyed, partial(_sketch, similarity=similarity), "n_shingles long, min_hash long")
+    sketch = per_text(keyed, partial(_sketch, similarity=similarity), _SKETCH)
     texts = settled(
         annotated(keyed, sketch)
         .groupBy("digest", "owner", "n_shingles", "min_hash")
@@ -316,9 +320,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     texts = _classified(docs, similarity)
     leaders = texts.where((F.col("n_shingles") > 0) & (F.col("digest") == F.col("leader.digest")))
-    rows = docs.select(
-        F.struct("*").alias("row"), digest_of(text_of(docs)).alias("text_digest"), "doc_id"
-    )
-    is_first = (F.col("text_digest") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
-    kept = rows.join(leaders, is_first).dropDuplicates(["text_digest", "doc_id"]).select("row.*")
+    # Inside a struct, null ids are equal. Copies are dropped first, so both steps share a shuffle.
+    key = F.struct(digest_of(text_of(docs)).alias("digest"), docs["doc_id"].alias("first_id"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).dropDuplicates(["key"])
+    wanted = leaders.select(F.struct("digest", "first_id").alias("key"))
+    kept = rows.join(wanted, "key", "left_semi").select("row.*")
     return kept.union(docs.where(~text_of(docs).rlike(r"[^\x20\x09-\x0D]")))
