@@ -12,6 +12,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from bonusbook.llm.common.arrays import ranges
 from bonusbook.llm.common.columns import columns_except
@@ -123,9 +124,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Repeated rows are each placed, and no pieces give no sequences.
     """
     row = F.struct(*columns_except(pieces, ["sequence_id", "offset"]))
+    nested = [field.name for field in pieces.schema if not isinstance(field.dataType, AtomicType)]
     stored = settled(
-        pieces.select(F.col("length").cast("long"), row.alias("row")).withColumns(
-            {"draw": F.xxhash64(F.to_json("row")), "copy": F.monotonically_increasing_id()}
+        pieces.select(
+            row.alias("row"),
+            pieces["length"].cast("long"),
+            F.xxhash64(*columns_except(pieces, nested)).alias("draw"),
+            F.monotonically_increasing_id().alias("key"),
         )
     )
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -135,16 +140,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     # Each kind of bin uses up most of some length, so their number is of the order of the capacity.
     slots = pieces.sparkSession.createDataFrame(list(_slots(histogram, capacity)), _SLOTS)
     place = F.col("number") - F.col("first")
-    return (
-        numbered(stored, ["length", "draw", "copy"], "number")
+    places = (
+        numbered(stored.drop("row"), ["length", "draw", "key"], "number")
         .join(F.broadcast(slots), "length")
         .where((place >= 0) & (place < F.col("count")))
         .select(
-            "row.*",
+            "key",
             (F.col("first_sequence") + F.expr("(number - first) div per_bin")).alias("sequence_id"),
             (F.col("first_offset") + place % F.col("per_bin") * F.col("length")).alias("offset"),
         )
     )
+    return stored.join(places, "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
