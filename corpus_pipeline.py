@@ -10,9 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bonusbook.llm.common.tokenizer import SharedTokenizer
 from bonusbook.llm.dedup.near_copies import Similarity, drop_near_copies
 from bonusbook.llm.filters import decontamination, quality_rules, secret_scan
-from bonusbook.llm.queries import placed_pieces
+from bonusbook.llm.formats import packing
+from bonusbook.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS
 from bonusbook.llm.tables import read_documents, read_table
 from bonusbook.plans.staging import new_folder
 from bonusbook.sources.tables import store_table
@@ -56,8 +58,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents, and place every piece in a sequence of at most 4096 tokens."""
-    return placed_pieces(docs)
+    """Give each piece of a document its token ids and a place in a sequence of 4096 or fewer.
+
+    ``packing.assemble`` turns the result into one row for each sequence.
+    """
+    pieces = packing.cut_pieces(docs, SharedTokenizer.load(spark), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES: list[tuple[str, Stage]] = [
