@@ -77,16 +77,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def placed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of these documents goes in the sequences, with a checksum of its ids."""
-    tokenizer = SharedTokenizer.load(docs.sparkSession)
-    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into as few sequences of 4096 tokens as minimum bin slack finds."""
-    return placed_pieces(read_documents(spark, data_dir))
+    docs, tokenizer = read_documents(spark, data_dir), SharedTokenizer.load(spark)
+    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,14 @@ def test_stored_tokens_have_their_places_and_checksums(spark, sample_dir, texts,
     assert bag(queries.stored_tokens(spark, sample_dir)) == bag(expected)
 
 
+def test_packed_sequences_are_as_few_as_the_tokens_allow(spark, sample_dir, texts, library_ids):
+    pieces = queries.packed_sequences(spark, sample_dir).collect()
+    tokens = {doc_id: [*library_ids(text), 1] for doc_id, text in texts.items()}
+    for piece in pieces:
+        assert piece.ids_crc32 == _checksum(tokens[piece.doc_id][piece.start : piece.start + 4096])
+    assert len({piece.sequence_id for piece in pieces}) < sum(map(len, tokens.values())) / 4096 + 2
+
+
 def test_repeated_passages_are_counted(spark, sample_dir, texts):
     expected = []
     for doc_id, spans in zip(texts, brute_force.repeated_spans(texts.values(), 200)):
@@ -136,7 +144,8 @@ def test_each_stage_of_the_pipeline_does_its_work_on_what_the_last_kept(
     tokens = {i: [*library_ids(text), 1] for i, text in safe.items()}
     assert sum(piece.length for piece in pieces) == sum(map(len, tokens.values()))
     for piece in pieces:
-        assert piece.ids_crc32 == _checksum(tokens[piece.doc_id][piece.start : piece.start + 4096])
+        ids = tokens[piece.doc_id][piece.start : piece.start + 4096]
+        assert np.frombuffer(piece.ids, "<u4").tolist() == ids
 
 
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(1, 50_000), *[prose(2, 80)] * 2]])
