@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from bonusbook.plans.combine import no_rows
+from bonusbook.plans.sizing import estimated_bytes
 from bonusbook.sources import filesystem
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 # This many folders of one size are merged into one of the next size.
 _MERGE_WIDTH = 8
+_MERGED_FILE_BYTES = 2**27
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -123,7 +125,8 @@ class BatchLog:
         self._writer(part, rows.select(self._columns)).save()
 
     def _merge(self, merged: str, parts: list[str]) -> None:
-        self._write(merged, self._read(parts))
+        rows = self._read(parts)
+        self._write(merged, rows.coalesce(estimated_bytes(rows) // _MERGED_FILE_BYTES + 1))
 
     def _read(self, parts: list[str]) -> DataFrame:
         if parts:

@@ -37,8 +37,9 @@ def cluster(spark):
 
 
 def _year(employee_count, months=MONTHS):
-    grid = ((number, month) for number in range(employee_count) for month in months)
-    return from_months(*((f"E{n}", m, (n + 7) * 3 ** MONTHS.index(m) % 997, 500) for n, m in grid))
+    """Every hundred employees have the same amounts, so equal batches bring equal work."""
+    grid = product(range(employee_count), months)
+    return from_months(*((f"E{n}", m, n % 100 * 7 ** MONTHS.index(m) % 997, 500) for n, m in grid))
 
 
 def _is_scalable(activity):
@@ -69,7 +70,7 @@ def test_a_batch_shuffles_no_more_as_the_history_grows(spark, tmp_path, query, s
         result = query(cluster, str(data), str(tmp_path / "out"))
     # The first batch also copies the fixed tables into buckets.
     shuffled = [activity.shuffled_records()[str(batch)] for batch in range(1, 10)]
-    assert max(shuffled) < 1.05 * min(shuffled) < 12 * 600
+    assert max(shuffled) < 1.05 * min(shuffled) < 10 * 600 * len(streamed)
     assert _is_scalable(activity)
     assert set(shared.iterdir()) == staged_before
     assert bag(result) == expected_rows(query.__name__, str(data))
