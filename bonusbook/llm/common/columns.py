@@ -41,7 +41,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def lookup_table(values: Sequence[int]) -> Column:
     """A long constant array. It is sent as one string, which the optimizer parses once."""
-    return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), "array<int>")
+    return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), "array<long>")
 
 
 def total(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:

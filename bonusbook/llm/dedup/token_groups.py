@@ -34,7 +34,11 @@ def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
 
 
 def _linked(
-    ones: np.ndarray, one_sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, percent: int
+    ones: np.ndarray,
+    one_sizes: np.ndarray,
+    others: np.ndarray,
+    other_sizes: np.ndarray,
+    percent: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows of two bit matrices whose sets are similar enough."""
     exact = np.float32 if ones.shape[1] < 2**24 else np.float64
@@ -100,7 +104,7 @@ class Group:
         return {"token": self.tokens[order[columns]], "root": roots, "size": size, "room": room}
 
     def links_to(self, other: "Group", percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """The roots here and there of all similar pairs. Only members within the bound are tried."""
+        """The roots here and there of all similar pairs, trying only members within the bound."""
         _, here, there = np.intersect1d(self.tokens, other.tokens, True, return_indices=True)
         ones, one_sizes, one_roots = self._within_bound(here, percent)
         others, other_sizes, other_roots = other._within_bound(there, percent)

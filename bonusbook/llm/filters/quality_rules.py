@@ -23,21 +23,20 @@ _PER_NAT = 1000
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    """Splitting at one fixed character needs no regular expression, and takes half the time."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _ngrams(hashes: Column) -> Column:
-    """A hash of every word, and of every word with the one before it or the start of the text."""
-    pairs = F.transform(hashes, lambda word, i: F.xxhash64(F.get(hashes, i - 1), word))
-    return F.concat(hashes, pairs)
-
-
-def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets)).cast("int")
+def _buckets(previous: Column, word: Column, bits: int) -> list[Column]:
+    """The buckets of a word, and of that word with the one before it, which is null at first."""
+    ngrams = F.hash(word), F.hash(F.coalesce(previous, F.lit(0)), word)
+    return [F.shiftrightunsigned(ngram, 32 - bits) for ngram in ngrams]
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -45,12 +44,41 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
-def _repeated_words(hashes: Column) -> Column:
-    """Words in windows that occur twice or more. Sorting puts equal windows side by side."""
+def _window_keys(hashes: Column) -> Column:
+    def key(word: Column, i: Column) -> Column:
+        return F.xxhash64(word, *(F.get(hashes, i + shift) for shift in range(1, _REPEAT_WINDOW)))
+
+    n_windows = F.greatest(F.size(hashes) - (_REPEAT_WINDOW - 1), F.lit(0))
+    return F.transform(F.slice(hashes, 1, n_windows), key)
+
+
+def _suspect_windows(keys: Column) -> Column:
+    """The ``key`` and ``start`` of every repeated window, and of few others, ordered by key.
+
+    Bare numbers sort far faster than pairs. So the keys are sorted alone first, and each that
+    repeats sets one of 64 bits. Only windows whose bit is set are paired with their starts.
+    """
+
+    def bit(key: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
 
-    def window(word: Column, i: Column) -> Column:
-        following = (F.get(hashes, i + shift) for shift in range(1, _REPEAT_WINDOW))
-        return F.struct(F.xxhash64(word, *following).alias("key"), i.alias("start"))
+    def bits_of_repeats(ordered: Column) -> Column:
+        repeats = F.filter(ordered, lambda key, i: key == F.get(ordered, i - 1))
+        return F.aggregate(repeats, F.lit(0).cast("long"), lambda bits, k: bits.bitwiseOR(bit(k)))
+
+    def suspects(bits: Column) -> Column:
+        def if_suspect(key: Column, i: Column) -> Column:
+            window = F.struct(key.alias("key"), i.alias("start"))
+            return F.when(bits.bitwiseAND(bit(key)) != 0, window)
+
+        searched = F.when(bits != 0, keys).otherwise(F.array())
+        return F.array_compact(F.transform(searched, if_suspect))
+
+    return F.sort_array(let(let(F.sort_array(keys), bits_of_repeats), suspects))
+
+
+def _repeated_words(hashes: Column) -> Column:
+    """How many words lie in windows that occur twice or more."""
 
     def repeated_starts(windows: Column) -> Column:
         return let(
@@ -66,8 +94,7 @@ def _repeated_words(hashes: Column) -> Column:
             starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(_REPEAT_WINDOW))
         )
 
-    n_windows = F.greatest(F.size(hashes) - (_REPEAT_WINDOW - 1), F.lit(0))
-    windows = F.sort_array(F.transform(F.slice(hashes, 1, n_windows), window))
+    windows = let(_window_keys(hashes), _suspect_windows)
     return total(let(F.sort_array(let(windows, repeated_starts)), newly_covered))
 
 
@@ -79,9 +106,14 @@ class NgramRatios:
 
     def mean_over(self, hashes: Column) -> Column:
         """The mean log ratio, in nats, of the n-grams of these words, and 0 if there are none."""
-        table, buckets = lookup_table(self.log_ratios), len(self.log_ratios)
-        summed = total(_ngrams(hashes), lambda ngram: table[_bucket(ngram, buckets)])
-        return summed / _PER_NAT / F.greatest(2 * F.size(hashes), F.lit(1))
+        table, bits = lookup_table(self.log_ratios), len(self.log_ratios).bit_length() - 1
+
+        def of_word(i: Column) -> Column:
+            single, pair = _buckets(F.get(hashes, i - 1), F.get(hashes, i), bits)
+            return F.get(table, single) + F.get(table, pair)
+
+        summed = total(F.sequence(F.lit(0), F.size(hashes) - 1), of_word)
+        return F.when(F.size(hashes) > 0, summed / _PER_NAT / (2 * F.size(hashes))).otherwise(0.0)
 
 
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -90,21 +122,26 @@ def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(good) if is_small(labels) else good, "doc_id", "left_semi")
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> dict[int, int]:
-    ngram = F.explode(let(_hashes(_words(text_of(docs))), _ngrams))
-    ngrams = docs.select(ngram.alias("ngram"))
-    return dict(ngrams.groupBy(_bucket(F.col("ngram"), buckets)).count().collect())
+def _bucket_counts(docs: DataFrame, bits: int) -> dict[int, int]:
+    def with_previous(hashes: Column) -> Column:
+        previous = F.slice(F.array_prepend(hashes, F.lit(None).cast("long")), 1, F.size(hashes))
+        return F.struct(previous.alias("previous"), hashes.alias("word"))
+
+    worded = annotated(docs.select("text"), let(_hashes(_words(text_of(docs))), with_previous))
+    pairs = worded.select(F.inline(F.arrays_zip("previous", "word")))
+    buckets = F.explode(F.array(*_buckets(F.col("previous"), F.col("word"), bits)))
+    return dict(pairs.select(buckets.alias("bucket")).groupBy("bucket").count().collect())
 
 
 def fit_ngram_ratios(
-    trusted: DataFrame, raw: DataFrame, buckets: int = 2**16, prior_count: float = 5.0
+    trusted: DataFrame, raw: DataFrame, bucket_bits: int = 16, prior_count: float = 5.0
 ) -> NgramRatios:
     """Count both multinomials over all the texts of both tables. Only the counts are collected.
 
     A bucket's ratio is its trusted count over the count that the raw corpus leads one to expect,
     with ``prior_count`` added to both. Without evidence, as when a table is empty, it is 1.
     """
-    seen, overall = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
+    seen, overall = _bucket_counts(trusted, bucket_bits), _bucket_counts(raw, bucket_bits)
     scale = sum(seen.values()) / sum(overall.values()) if overall else None
 
     def log_ratio(bucket: int) -> int:
@@ -112,7 +149,7 @@ def fit_ngram_ratios(
         ratio = (seen.get(bucket, 0) + prior_count) / (expected + prior_count)
         return round(_PER_NAT * math.log(ratio))
 
-    return NgramRatios(tuple(log_ratio(bucket) if scale else 0 for bucket in range(buckets)))
+    return NgramRatios(tuple(log_ratio(bucket) if scale else 0 for bucket in range(2**bucket_bits)))
 
 
 @dataclass(frozen=True)
