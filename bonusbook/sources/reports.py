@@ -133,7 +133,8 @@ class ReportStore:
         leaves a report that readers refuse, not an old summary over new rows.
         """
         self.withdraw(report)
-        writes = (partial(self._write_section, report, s, sections[s]) for s in SECTIONS[report])
+        summary, *lists = SECTIONS[report]
+        writes = (partial(self._write_section, report, s, sections[s]) for s in [*lists, summary])
         run_together(self.spark, *writes)
         filesystem.write_text(self.spark, self.path(report, _STATE), _COMPLETE)
         _log.info("Wrote the %s report to %s", report, self.folder)

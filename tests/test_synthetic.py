@@ -5,13 +5,14 @@ from functools import partial
 
 import pytest
 
-from bonusbook.operators.synthetic import TARGET_RANGES
 from bonusbook.queries import files, reports
-from bonusbook.rules import MONTHS, REGIONS, ROLES
+from bonusbook.rules import DEFAULT_RULES, MONTHS, REGIONS, ROLES
 from bonusbook.sources.inputs import read_inputs
 from tests.support.compare import bag
 from tests.support.tables import dirty_year, shuffled, with_ids, write_tables
 
+TARGET_RANGES = {role: (low, high) for role, low, high in DEFAULT_RULES.target_ranges}
+
 STAFF = 1200
 OVERWRITTEN = {("E005", "Sep"): (245_000, "SPIKE"), ("E012", "Mar"): (-5_000, "NEGATIVE")}
 COPIED = {("E001", "Jan"), ("E001", "Feb")}
