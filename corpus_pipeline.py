@@ -5,11 +5,13 @@ but the last return the columns that they were given. Null and empty texts fail
 later stage that is given some passes them on. An empty table stays empty throughout.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bonusbook import build_session
 from bonusbook.llm.common.tokenizer import SharedTokenizer
 from bonusbook.llm.dedup.near_copies import Similarity, drop_near_copies
 from bonusbook.llm.filters import decontamination, quality_rules, secret_scan
@@ -86,3 +88,10 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     for name, stage in STAGES:
         rows = store_table(stage(spark, rows, data_dir), f"{folder}/{name}")
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where each stage's result is stored")
+    run(build_session(), **vars(parser.parse_args()))
