@@ -84,7 +84,7 @@ class TextEncoder:
         return _flattened([self._ids(text) for text in texts])
 
     def _ids(self, text: bytes) -> list[int]:
-        return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        return self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
 
 class _WordCache:
