@@ -29,11 +29,13 @@ CATEGORIES = ("insult", "contempt", "veiled", "toxic")
 class Training:
     """How each link is fitted.
 
-    A word gets a weight only if it is ``min_evidence`` standard deviations more common in the
-    category than chance would make it, which keeps a model from learning single documents.
+    A word gets a weight only if it multiplies the odds of the category by ``min_odds_ratio``, and
+    is ``min_evidence`` standard deviations more common there than chance would make it. That keeps
+    a model from learning a language, or single documents.
     """
 
     folds: int = 4
+    min_odds_ratio: float = 4.0
     min_evidence: float = 3.5
     steps: int = 300
     rate: float = 0.1
@@ -81,7 +83,7 @@ def _inputs(counts: SparseRows) -> tuple[SparseRows, np.ndarray]:
     return replace(counts, values=values), np.column_stack([np.ones(len(counts)), np.log(hundreds)])
 
 
-def _telling_words(words: SparseRows, targets: np.ndarray, min_evidence: float) -> np.ndarray:
+def _telling_words(words: SparseRows, targets: np.ndarray, training: Training) -> np.ndarray:
     """Whether each bucket is too common among the positive rows, by a likelihood-ratio test."""
     entry_targets = np.repeat(targets, np.diff(words.bounds))
     overall = np.bincount(words.indices, minlength=WORD_FEATURES)
@@ -91,12 +93,13 @@ def _telling_words(words: SparseRows, targets: np.ndarray, min_evidence: float)
         2 * seen * np.log((seen + 1e-9) / (due + 1e-9))
         for seen, due in ((positive, expected), (overall - positive, overall - expected))
     )
-    return (positive > expected) & (deviance >= min_evidence**2)
+    odds, usual_odds = positive * (overall - expected), expected * (overall - positive)
+    return (odds > training.min_odds_ratio * usual_odds) & (deviance >= training.min_evidence**2)
 
 
 def fit_link(words: SparseRows, side: np.ndarray, targets: np.ndarray, training: Training) -> Link:
     """Minimise the penalised log loss with Adam, over the telling words and the side inputs."""
-    is_telling = _telling_words(words, targets, training.min_evidence)
+    is_telling = _telling_words(words, targets, training)
     entries = np.flatnonzero(is_telling[words.indices])
     owners, values = np.searchsorted(words.bounds, entries, "right") - 1, words.values[entries]
     columns, n_words = (np.cumsum(is_telling) - 1)[words.indices[entries]], int(is_telling.sum())
