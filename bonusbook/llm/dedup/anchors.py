@@ -75,9 +75,12 @@ class Anchoring:
             yield np.array(hashes, np.uint64), positions
 
     def suffixes(self, text_id: int, text: bytes, positions: np.ndarray) -> Iterator[Suffix]:
-        """The suffixes at those anchors of a text that are among ``positions``."""
+        """The suffixes at those anchors of a text that are among ``positions``.
+
+        Texts whose keys collide in the sieve get each other's positions, even beyond their end.
+        """
         anchors, is_wanted = self.anchors(text), np.zeros(len(text), bool)
-        is_wanted[positions] = True
+        is_wanted[positions[positions < len(text)]] = True
         for position, start, end in anchors[is_wanted[anchors[:, 0]]].tolist():
             yield Suffix(b"\0" + text[position:end], text[start:position][::-1], text_id, position)
 

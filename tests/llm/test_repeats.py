@@ -6,8 +6,9 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from bonusbook.llm.dedup import repeats, suffix_runs
+from bonusbook.llm.dedup import repeats, sieve, suffix_runs
 from bonusbook.llm.dedup.anchors import Anchoring
 from bonusbook.llm.dedup.suffix_runs import Suffix, merge_runs, read_run, write_run
 from tests.llm import brute_force
@@ -102,5 +103,13 @@ def test_repeats_are_removed_however_the_work_is_divided(request, session, range
         assert (row.kept_bytes, row.n_removed) == (kept, row.n_bytes - len(kept))
 
 
+def test_texts_whose_keys_collide_each_lose_their_own_repeats(spark):
+    passage = prose(1, 70)
+    texts = [f"{prose(2, 900)} {passage}", passage, prose(3, 60)]
+    with mock.patch.object(sieve, "owner_of", lambda text: F.xxhash64(text) * 0):
+        rows = in_place(repeats.remove_repeats(documents(spark, texts)))
+    assert [row.removed_spans for row in rows] == list(brute_force.repeated_spans(texts, 200))
+
+
 def test_no_documents_have_no_repeats(spark):
     assert repeats.remove_repeats(documents(spark, [])).isEmpty()
