@@ -76,12 +76,12 @@ class SparseRows:
         return np.bincount(self.owners(), terms, minlength=len(self))
 
 
-def word_counts(words: Words, hashes: np.ndarray) -> SparseRows:
-    """How often each text has the words of each of ``WORD_FEATURES`` buckets."""
-    cells = np.sort(words.owners() << WORD_BITS | (hashes >> 64 - WORD_BITS).view(np.int64))
+def term_counts(owners: np.ndarray, hashes: np.ndarray, n_texts: int) -> SparseRows:
+    """How many hashed terms each text owns in each of ``WORD_FEATURES`` buckets."""
+    cells = np.sort(owners << WORD_BITS | (hashes >> 64 - WORD_BITS).view(np.int64))
     runs = run_bounds(cells)
     cells = cells[runs[:-1]]
-    bounds = np.searchsorted(cells, np.arange(len(words.bounds)) << WORD_BITS)
+    bounds = np.searchsorted(cells, np.arange(n_texts + 1) << WORD_BITS)
     return SparseRows(bounds, cells & WORD_FEATURES - 1, np.diff(runs).astype(np.float32))
 
 
@@ -98,7 +98,7 @@ def text_features(texts: list[bytes]) -> tuple[SparseRows, np.ndarray]:
     """Word counts, and ``N_STATISTICS`` measures of each text's structure between 0 and 1."""
     words = Words.of(texts, BY_PUNCTUATION)
     hashes, owners, lengths = words.hashes(), words.owners(), words.ends - words.starts
-    counts, n_words = word_counts(words, hashes), np.maximum(words.counts(), 1)
+    counts, n_words = term_counts(owners, hashes, len(texts)), np.maximum(words.counts(), 1)
 
     def per_word(terms: np.ndarray) -> np.ndarray:
         return np.bincount(owners, terms, minlength=len(texts)) / n_words

@@ -1,7 +1,7 @@
 """A classifier chain for categories of toxicity.
 
-Each category has a logistic model over hashed words, the length of the text and the probabilities
-of the categories before it. Those probabilities are predicted out of fold during training: a later
+Each category has a logistic model over hashed words and stems, the length of the text and the
+probabilities of the categories before it. Those are predicted out of fold during training: a later
 model must learn how far to trust them on documents that the earlier one has not seen. See Read,
 Pfahringer, Holmes and Frank, "Classifier Chains for Multi-label Classification" (2011).
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bonusbook.llm.common.columns import annotated
 from bonusbook.llm.common.tasks import Columns, per_text, settled
-from bonusbook.llm.common.words import BY_PUNCTUATION, Words
+from bonusbook.llm.common.words import BY_PUNCTUATION, Words, span_hashes
 from bonusbook.llm.filters import features
 from bonusbook.llm.filters.features import WORD_FEATURES, SampleBound, SparseRows, sigmoid
 
@@ -23,6 +23,8 @@ from bonusbook.llm.filters.features import WORD_FEATURES, SampleBound, SparseRow
 INSULTS = ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid")
 CONTEMPT = ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless")
 CATEGORIES = ("insult", "contempt", "veiled", "toxic")
+# Cutting words short stems them in any language, so that a term is known in forms never labelled.
+_STEM_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,12 @@ class ClassifierChain:
 
 
 def _word_counts(texts: list[bytes]) -> SparseRows:
+    """The counts of each text's words, and of the stems of the longer ones."""
     words = Words.of(texts, BY_PUNCTUATION)
-    return features.word_counts(words, words.hashes())
+    owners, is_long = words.owners(), words.ends - words.starts > _STEM_BYTES
+    stems = span_hashes(words.content, words.starts[is_long], words.starts[is_long] + _STEM_BYTES)
+    terms = np.append(words.hashes(), stems)
+    return features.term_counts(np.append(owners, owners[is_long]), terms, len(texts))
 
 
 def _inputs(counts: SparseRows) -> tuple[SparseRows, np.ndarray]:

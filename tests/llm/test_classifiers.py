@@ -91,6 +91,15 @@ def test_the_chain_finds_each_category_in_unseen_documents(spark):
     assert (chain.links["toxic"].side_weights[-2:] > 1).all()
 
 
+def test_the_chain_knows_a_term_in_forms_that_were_never_labelled():
+    marks = (np.arange(400) % 5 == 0).astype(float)
+    texts = [f"{prose(i, 60)} {f'numbskull{i}' * int(mark)}" for i, mark in enumerate(marks)]
+    counts = toxicity._word_counts([text.encode() for text in texts])
+    known, unseen = np.split(np.arange(400), [300])
+    chain = toxicity.train(counts.take(known), {"toxic": marks[known]}, toxicity.Training())
+    assert ((chain.probabilities(counts.take(unseen))["toxic"] > 0.5) == marks[unseen]).all()
+
+
 def test_a_row_has_no_say_in_its_own_out_of_fold_probability():
     words, side = toxicity._inputs(toxicity._word_counts([b"same"] * 40))
     marks = (np.arange(40) % 3 == 0).astype(float)
