@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from bonusbook.llm.common import files
 from bonusbook.llm.common.columns import digest_of
 from bonusbook.llm.common.tasks import Batches, Columns, in_batches, per_task, settled, text_chunks
-from bonusbook.llm.formats.warc_salvage import BLANK_LINE, Gap, Record, scan_archive
+from bonusbook.llm.formats.warc_salvage import BLANK_LINE, Gap, Record
+from bonusbook.llm.formats.warc_splits import Splitting, listed
 from bonusbook.plans.sizing import tasks_for
 from bonusbook.sources.tables import store_table
 
@@ -160,22 +161,26 @@ def _entry(file: str, found: Record | Gap) -> dict:
     }
 
 
-def _scan_files(batches: Batches, max_member_bytes: int) -> Iterator[Columns]:
-    for file in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        with files.opened(file) as source:
-            entries = (_entry(file, found) for found in scan_archive(source, max_member_bytes))
-            yield from in_batches(entries, lambda row: row["length"] + (row["payload_bytes"] or 0))
+def _scan_stretches(batches: Batches, splitting: Splitting) -> Iterator[Columns]:
+    for stretch in listed(batches):
+        entries = (_entry(stretch["file"], found) for found in splitting.scan(**stretch))
+        yield from in_batches(entries, lambda row: row["length"] + (row["payload_bytes"] or 0))
 
 
-def scan_archives(spark: SparkSession, folder: str, max_member_bytes: int = 2**30) -> DataFrame:
-    """Every record and gap of the ``.warc`` and ``.warc.gz`` files in a folder, a task per file.
+def scan_archives(
+    spark: SparkSession, folder: str, max_member_bytes: int = 2**30, split_bytes: int = 2**31
+) -> DataFrame:
+    """Every record and gap of the ``.warc`` and ``.warc.gz`` files in a folder.
 
     A gap has only ``file``, ``offset``, ``length`` and ``problem``; a record has no ``problem``.
+    A task reads a file, or about ``split_bytes`` of a larger one, which is then passed over twice.
+    That changes no record, but a gap that crosses from one task to the next is logged in parts.
     """
+    splitting = Splitting(split_bytes, max_member_bytes)
     listing = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return per_task(
-        files.one_per_task(listing.select("path")),
-        partial(_scan_files, max_member_bytes=max_member_bytes),
+        files.one_per_task(splitting.stretches(listing.withColumnRenamed("path", "file"))),
+        partial(_scan_stretches, splitting=splitting),
         ", ".join(f"{name} {kind}" for name, kind in _ENTRY.items()),
     )
 

@@ -120,21 +120,24 @@ def _read_member(source: pa.NativeFile, offset: int, max_bytes: int) -> list[Rec
         if len(content) > max_bytes:
             raise _Damage("OVERSIZED")
         end += len(compressed) - len(inflater.unused_data)
-    inside = list(_scan(pa.BufferReader(content), None)) or [Gap(0, 0, "NO_VERSION_LINE")]
-    return [found._replace(offset=offset, length=end - offset) for found in inside]
+    inside = list(_scan(pa.BufferReader(content), None, 0, len(content)))
+    entries = inside or [Gap(0, 0, "NO_VERSION_LINE")]
+    return [found._replace(offset=offset, length=end - offset) for found in entries]
 
 
-def _next_possible_start(source: pa.NativeFile, offset: int) -> int:
+def _next_possible_start(source: pa.NativeFile, offset: int, limit: int) -> int:
     overlap = len(b"WARC/1.1\r\n")
-    for window_start in range(offset, source.size(), _READ_BYTES):
+    for window_start in range(offset, limit, _READ_BYTES):
         if found := _POSSIBLE_START.search(source.read_at(_READ_BYTES + overlap, window_start)):
             return window_start + found.start()
-    return source.size()
+    return limit
 
 
-def _scan(source: pa.NativeFile, max_member_bytes: int | None) -> Iterator[Record | Gap]:
-    offset, size, gap = 0, source.size(), None
-    while offset < size:
+def _scan(
+    source: pa.NativeFile, max_member_bytes: int | None, offset: int, limit: int
+) -> Iterator[Record | Gap]:
+    gap = None
+    while offset < limit:
         try:
             if max_member_bytes and source.read_at(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC:
                 found = _read_member(source, offset, max_member_bytes)
@@ -142,20 +145,24 @@ def _scan(source: pa.NativeFile, max_member_bytes: int | None) -> Iterator[Recor
                 found = [_read_plain(source, offset)]
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
-            offset = _next_possible_start(source, offset + 1)
+            offset = _next_possible_start(source, offset + 1, limit)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from found
         offset, gap = offset + found[0].length, None
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=limit - gap.offset)
 
 
-def scan_archive(source: pa.NativeFile, max_member_bytes: int = 2**30) -> Iterator[Record | Gap]:
+def scan_archive(
+    source: pa.NativeFile, max_member_bytes: int = 2**30, stretch: slice = slice(None)
+) -> Iterator[Record | Gap]:
     """All records and gaps of a file in order. Between them they account for every byte.
 
     One record or gzip member is in memory at a time. A member that inflates to more than
     ``max_member_bytes`` is reported as an ``OVERSIZED`` gap, so that no bomb can end the job.
+    With a ``stretch`` of bytes, only what starts there is read: records whole, gaps up to its end.
     """
-    return _scan(source, max_member_bytes)
+    start, limit, _ = stretch.indices(source.size())
+    return _scan(source, max_member_bytes, start, limit)

@@ -103,6 +103,26 @@ def test_salvaging_a_folder_stores_its_records_and_a_log_of_its_gaps(spark, tmp_
     assert gaps[1].problem == "NO_VERSION_LINE"
 
 
+@pytest.mark.parametrize("split_bytes", [len(RECORDS[7]), 5000])
+def test_tasks_that_share_an_archive_find_what_one_reader_does(spark, tmp_path, split_bytes):
+    quoted = b"".join([*RECORDS[:3], *MEMBERS[:3]])
+    quoting = warc.format_record({"page_id": 8, "url": None}, quoted, None, "2025-01-01")
+    parts = [RECORDS[7], *MEMBERS[:4], quoting, MEMBERS[5][:-9], bytes(4000), *RECORDS[3:6]]
+    (tmp_path / "large.warc").write_bytes(b"".join(parts))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    entries = warc.scan_archives(spark, str(tmp_path), split_bytes=split_bytes)
+    rows = entries.selectExpr("*", "spark_partition_id() AS task").collect()
+    rows.sort(key=lambda row: row.offset)
+
+    def covered(gaps):
+        return [at for gap in gaps for at in range(gap.offset, gap.offset + gap.length)]
+
+    payloads, gaps = _scan(b"".join(parts))
+    assert [row.payload for row in rows if not row.problem] == payloads
+    assert covered(row for row in rows if row.problem) == covered(gaps)
+    assert len({row.task for row in rows}) > 1
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.write_archives(pages, str(tmp_path)).isEmpty()
