@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bonusbook.sources import filesystem
 
@@ -67,5 +68,10 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_task(files: DataFrame) -> DataFrame:
-    """Deal out a list of files so that each has a task to itself, as nearly as may be."""
-    return files.repartition(max(files.count(), 1))
+    """Give each row of a list of files a task to itself, the same one if the list is read again.
+
+    A plain repartition starts every task's round at random, and so gives some several files.
+    """
+    ordered = files.coalesce(1).sortWithinPartitions(*files.columns)
+    placed = ordered.withColumn("task", F.monotonically_increasing_id().cast("int"))
+    return placed.repartitionById(max(files.count(), 1), "task").drop("task")

@@ -123,6 +123,13 @@ def test_tasks_that_share_an_archive_find_what_one_reader_does(spark, tmp_path,
     assert len({row.task for row in rows}) > 1
 
 
+def test_each_archive_is_read_by_a_task_of_its_own(spark, tmp_path):
+    for number in range(16):
+        (tmp_path / f"{number}.warc.gz").write_bytes(MEMBERS[1])
+    tasks = warc.scan_archives(spark, str(tmp_path)).selectExpr("spark_partition_id()")
+    assert sorted(task for (task,) in tasks.collect()) == list(range(16))
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.write_archives(pages, str(tmp_path)).isEmpty()
