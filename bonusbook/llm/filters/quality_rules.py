@@ -5,19 +5,22 @@ trusted documents and one from the raw corpus, and a document is judged by how m
 n-grams are, on average, under the first. Everything here runs as Spark SQL functions.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.llm.common.columns import annotated, let, lookup_table, text_of, total
 from bonusbook.plans.sizing import is_small
+from bonusbook.plans.staging import staged
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
+_PASSAGES = 16
+_PASSAGE_WORDS = 5
 # Log ratios are whole thousandths, so a sum of them is the same in any order.
 _PER_NAT = 1000
 
@@ -122,34 +125,87 @@ def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(good) if is_small(labels) else good, "doc_id", "left_semi")
 
 
-def _bucket_counts(docs: DataFrame, bits: int) -> dict[int, int]:
+def _passage_keys(hashes: Column) -> Column:
+    """Keys of the passages that start at the words with the least hashes. An edit changes few."""
+
+    def key(anchor: Column) -> Column:
+        start = F.array_position(hashes, anchor).cast("int")
+        return F.xxhash64(F.slice(hashes, start, _PASSAGE_WORDS))
+
+    return F.transform(F.slice(F.sort_array(F.array_distinct(hashes)), 1, _PASSAGES), key)
+
+
+def _originals(trusted: DataFrame, raw: DataFrame) -> DataFrame:
+    """One ``text`` for each family of copies, with its ``text_id`` and whether it ``is_trusted``.
+
+    Texts are ranked by trust and then by id. One is an original if it ranks highest in most of
+    its passages. No texts are compared in pairs, so a large family is no more work than others.
+    """
+    texts = trusted.select("text", F.lit(True).alias("is_trusted"))
+    texts = texts.union(raw.select("text", F.lit(False)))
+    texts = texts.withColumn("text_id", F.xxhash64("text", "is_trusted"))
+    keyed = (
+        texts.withColumn("keys", let(_hashes(_words(text_of(texts))), _passage_keys))
+        .groupBy("is_trusted", "text_id")
+        .agg(F.first("keys").alias("keys"), (F.count("*") > 1).alias("is_repeated"))
+    )
+    rank = F.struct("is_trusted", "text_id", "is_repeated", F.size("keys").alias("n_keys"))
+    chosen = staged(
+        keyed.select(rank.alias("rank"), F.explode("keys").alias("key"))
+        .groupBy("key")
+        .agg(F.max("rank").alias("highest"))
+        .groupBy("highest")
+        .count()
+        .where(2 * F.col("count") > F.col("highest.n_keys"))
+        .select("highest.text_id", "highest.is_repeated")
+    )
+
+    def chosen_texts(condition: Column) -> DataFrame:
+        ids = chosen.where(condition).select("text_id")
+        return texts.join(F.broadcast(ids) if is_small(chosen) else ids, "text_id", "left_semi")
+
+    is_repeated = F.col("is_repeated")
+    return chosen_texts(~is_repeated).union(chosen_texts(is_repeated).distinct())
+
+
+def _bucket_counts(docs: DataFrame, part: Column, n_parts: int, bits: int) -> np.ndarray:
+    """A row of counts for each part of the documents. ``part`` gives each document's, from 0."""
+
     def with_previous(hashes: Column) -> Column:
         previous = F.slice(F.array_prepend(hashes, F.lit(None).cast("long")), 1, F.size(hashes))
         return F.struct(previous.alias("previous"), hashes.alias("word"))
 
-    worded = annotated(docs.select("text"), let(_hashes(_words(text_of(docs))), with_previous))
-    pairs = worded.select(F.inline(F.arrays_zip("previous", "word")))
+    parted = docs.select("text", part.alias("part"))
+    worded = annotated(parted, let(_hashes(_words(text_of(parted))), with_previous))
+    pairs = worded.select("part", F.inline(F.arrays_zip("previous", "word")))
     buckets = F.explode(F.array(*_buckets(F.col("previous"), F.col("word"), bits)))
-    return dict(pairs.select(buckets.alias("bucket")).groupBy("bucket").count().collect())
+    cell = (F.col("part") * 2**bits + F.col("bucket")).alias("cell")
+    found = pairs.select("part", buckets.alias("bucket")).groupBy(cell).count().toArrow()
+    counts = np.zeros(n_parts * 2**bits, np.int64)
+    counts[found["cell"].to_numpy()] = found["count"].to_numpy()
+    return counts.reshape(n_parts, -1)
+
+
+def _log_ratios(seen: np.ndarray, overall: np.ndarray, prior_count: float) -> np.ndarray:
+    expected = overall * (seen.sum() / max(overall.sum(), 1))
+    ratios = (seen + prior_count) / (expected + prior_count)
+    return np.rint(_PER_NAT * np.log(ratios)).astype(np.int32)
 
 
 def fit_ngram_ratios(
     trusted: DataFrame, raw: DataFrame, bucket_bits: int = 16, prior_count: float = 5.0
 ) -> NgramRatios:
-    """Count both multinomials over all the texts of both tables. Only the counts are collected.
+    """Count both multinomials over both tables. Only the counts are collected.
+
+    A text and all its exact and near copies count once, so that being copied does not change its
+    score. If one of them is trusted they count in both multinomials, and otherwise in the raw one.
 
     A bucket's ratio is its trusted count over the count that the raw corpus leads one to expect,
     with ``prior_count`` added to both. Without evidence, as when a table is empty, it is 1.
     """
-    seen, overall = _bucket_counts(trusted, bucket_bits), _bucket_counts(raw, bucket_bits)
-    scale = sum(seen.values()) / sum(overall.values()) if overall else None
-
-    def log_ratio(bucket: int) -> int:
-        expected = overall.get(bucket, 0) * scale
-        ratio = (seen.get(bucket, 0) + prior_count) / (expected + prior_count)
-        return round(_PER_NAT * math.log(ratio))
-
-    return NgramRatios(tuple(log_ratio(bucket) if scale else 0 for bucket in range(2**bucket_bits)))
+    part = F.col("is_trusted").cast("int")
+    counts = _bucket_counts(_originals(trusted, raw), part, 2, bucket_bits)
+    return NgramRatios(tuple(_log_ratios(counts[1], counts.sum(axis=0), prior_count).tolist()))
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,15 @@ import pytest
 
 from bonusbook.llm.filters import decontamination, quality_rules, secret_scan
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, in_place, odd_documents, prose, random_key
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    in_place,
+    odd_documents,
+    prose,
+    random_key,
+)
 from tests.support.compare import plan_of
 
 GOOD = [prose(seed, 200) for seed in range(150)]
@@ -47,6 +55,22 @@ def test_text_like_the_trusted_stays_and_junk_goes(spark, ratios):
     assert [row.kept for row in in_place(judged)] == [True] * 90 + [False] * 20
 
 
+@pytest.mark.parametrize("n_edits", [0, 3], ids=["exact", "near"])
+@pytest.mark.parametrize("n_trusted", [0, 1, 85])
+def test_a_family_with_a_third_of_the_rows_counts_as_one_text(spark, n_trusted, n_edits):
+    family = [edited(prose(999, 200), seed, n_edits) for seed in range(85)]
+    docs = documents(spark, GOOD + family + JUNK)
+
+    def judged(members):
+        trusted = documents(spark, GOOD[:60] + members[:n_trusted])
+        ratios = quality_rules.fit_ngram_ratios(trusted, documents(spark, GOOD + members + JUNK))
+        return in_place(quality_rules.apply_quality_rules(docs, ratios))
+
+    rows, uncopied = judged(family), [row.log_ratio for row in judged(family[:1])]
+    assert [row.kept for row in rows] == [True] * 235 + [False] * 20
+    assert [row.log_ratio for row in rows] == pytest.approx(uncopied, abs=0.01 if n_edits else 0)
+
+
 def test_the_ratio_is_the_mean_over_words_and_pairs(spark):
     """Of the raw corpus's eight n-grams, the trusted has the four of "a b" once each."""
     docs = documents(spark, ["a b", "c d"])
