@@ -2,13 +2,16 @@
 
 Words and word pairs are hashed into buckets. One multinomial over the buckets is counted from
 trusted documents and one from the raw corpus, and a document is judged by how much likelier its
-n-grams are, on average, under the first. Everything here runs as Spark SQL functions.
+n-grams are, on average, under the first. The score that it needs is learned from held-out trusted
+documents. Everything here runs as Spark SQL functions.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,11 @@ _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
 _PASSAGES = 16
 _PASSAGE_WORDS = 5
+_FOLDS = 5
+_LOW_QUANTILE = 0.01
+_MARGIN = 0.5
+# Fewer scores than this understate their spread, so the margin grows in proportion.
+_ENOUGH_SCORES = 40
 # Log ratios are whole thousandths, so a sum of them is the same in any order.
 _PER_NAT = 1000
 
@@ -101,22 +109,46 @@ def _repeated_words(hashes: Column) -> Column:
     return total(let(F.sort_array(let(windows, repeated_starts)), newly_covered))
 
 
+def _mean_log_ratio(hashes: Column, table: Column, bits: int) -> Column:
+    def of_word(i: Column) -> Column:
+        single, pair = _buckets(F.get(hashes, i - 1), F.get(hashes, i), bits)
+        return F.get(table, single) + F.get(table, pair)
+
+    summed = total(F.sequence(F.lit(0), F.size(hashes) - 1), of_word)
+    return F.when(F.size(hashes) > 0, summed / _PER_NAT / (2 * F.size(hashes))).otherwise(0.0)
+
+
 @dataclass(frozen=True)
 class NgramRatios:
-    """For each bucket, the log of its trusted over its raw probability, in thousandths."""
+    """For each bucket, the log of its trusted over its raw probability, in thousandths.
+
+    ``min_log_ratio`` is the lowest mean, in nats, that is to be expected of a clean text.
+    """
 
     log_ratios: tuple[int, ...]
+    min_log_ratio: float
 
     def mean_over(self, hashes: Column) -> Column:
         """The mean log ratio, in nats, of the n-grams of these words, and 0 if there are none."""
-        table, bits = lookup_table(self.log_ratios), len(self.log_ratios).bit_length() - 1
+        bits = len(self.log_ratios).bit_length() - 1
+        return _mean_log_ratio(hashes, lookup_table(self.log_ratios), bits)
+
+
+@dataclass(frozen=True)
+class QualityRules:
+    """The limits that a document must meet. A value exactly on a limit passes.
+
+    Without a ``min_log_ratio``, the one that was fitted with the ratios applies.
+    """
 
-        def of_word(i: Column) -> Column:
-            single, pair = _buckets(F.get(hashes, i - 1), F.get(hashes, i), bits)
-            return F.get(table, single) + F.get(table, pair)
+    min_words: int = 50
+    max_repeat_percent: int = 50
+    min_log_ratio: float | None = None
 
-        summed = total(F.sequence(F.lit(0), F.size(hashes) - 1), of_word)
-        return F.when(F.size(hashes) > 0, summed / _PER_NAT / (2 * F.size(hashes))).otherwise(0.0)
+    def base_failed(self, n_words: Column, n_repeat_words: Column) -> Column:
+        """Whether a text with these counts is too short or too repetitive."""
+        too_repetitive = 100 * n_repeat_words > self.max_repeat_percent * n_words
+        return (n_words < self.min_words) | too_repetitive
 
 
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -192,29 +224,66 @@ def _log_ratios(seen: np.ndarray, overall: np.ndarray, prior_count: float) -> np
     return np.rint(_PER_NAT * np.log(ratios)).astype(np.int32)
 
 
+def _held_out_scores(
+    docs: DataFrame, tables: list[np.ndarray], bits: int, rules: QualityRules
+) -> dict[int, int]:
+    """How many texts get each score, in thousandths, from the table of their ``fold``.
+
+    Those that their counts reject anyway are left out.
+    """
+    by_fold = docs.sparkSession.createDataFrame(pa.table({"fold": range(_FOLDS), "table": tables}))
+
+    def measures(hashes: Column) -> Column:
+        failed = rules.base_failed(F.size(hashes).cast("long"), _repeated_words(hashes))
+        score = F.floor(_PER_NAT * _mean_log_ratio(hashes, F.col("table"), bits))
+        return F.struct(failed.alias("failed"), score.alias("score"))
+
+    joined = docs.join(F.broadcast(by_fold), "fold")
+    scored = annotated(joined, let(_hashes(_words(text_of(joined))), measures))
+    return dict(scored.where(~F.col("failed")).groupBy("score").count().collect())
+
+
+def _lowest_clean_score(histogram: dict[int, int]) -> float:
+    """A low quantile of these scores, less a margin in proportion to its distance from the median.
+
+    The quantile alone would reject its share of every clean corpus. Scores without any spread
+    tell nothing of how low a clean text can fall, and give no limit.
+    """
+    if not histogram:
+        return -math.inf
+    scores, counts = zip(*sorted(histogram.items()))
+    ranks = sum(counts) * np.array([_LOW_QUANTILE, 0.5])
+    low, median = (scores[i] for i in np.searchsorted(np.cumsum(counts), ranks, side="right"))
+    margin = _MARGIN * max(1, _ENOUGH_SCORES / sum(counts)) * (median - low)
+    return (low - margin) / _PER_NAT if margin else -math.inf
+
+
 def fit_ngram_ratios(
-    trusted: DataFrame, raw: DataFrame, bucket_bits: int = 16, prior_count: float = 5.0
+    trusted: DataFrame,
+    raw: DataFrame,
+    bucket_bits: int = 16,
+    prior_count: float = 5.0,
+    rules: QualityRules = QualityRules(),
 ) -> NgramRatios:
-    """Count both multinomials over both tables. Only the counts are collected.
+    """Count both multinomials, and find how low a clean text can score. Only counts are collected.
 
     A text and all its exact and near copies count once, so that being copied does not change its
     score. If one of them is trusted they count in both multinomials, and otherwise in the raw one.
 
     A bucket's ratio is its trusted count over the count that the raw corpus leads one to expect,
     with ``prior_count`` added to both. Without evidence, as when a table is empty, it is 1.
-    """
-    part = F.col("is_trusted").cast("int")
-    counts = _bucket_counts(_originals(trusted, raw), part, 2, bucket_bits)
-    return NgramRatios(tuple(_log_ratios(counts[1], counts.sum(axis=0), prior_count).tolist()))
 
-
-@dataclass(frozen=True)
-class QualityRules:
-    """The limits that a document must meet. A value exactly on a limit passes."""
-
-    min_words: int = 50
-    max_repeat_percent: int = 50
-    min_log_ratio: float = -0.08
+    Each fold of the trusted texts is then scored as clean texts without a label are: counted in
+    the raw corpus only. The limit comes from those whose counts meet the ``rules``.
+    """
+    originals, fold = _originals(trusted, raw), F.pmod("text_id", F.lit(_FOLDS)).cast("int")
+    part = F.when(F.col("is_trusted"), fold).otherwise(_FOLDS)
+    counts = _bucket_counts(originals, part, _FOLDS + 1, bucket_bits)
+    seen, overall = counts[:_FOLDS].sum(axis=0), counts.sum(axis=0)
+    tables = [_log_ratios(seen - own, overall, prior_count) for own in counts[:_FOLDS]]
+    folded = originals.where("is_trusted").select("text", fold.alias("fold"))
+    limit = _lowest_clean_score(_held_out_scores(folded, tables, bucket_bits, rules))
+    return NgramRatios(tuple(_log_ratios(seen, overall, prior_count).tolist()), limit)
 
 
 def apply_quality_rules(
@@ -244,7 +313,7 @@ def apply_quality_rules(
         docs,
         let(_words(text), lambda words: let(_hashes(words), partial(measures, words))),
     )
-    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    kept = ~base_failed & (F.col("log_ratio") >= rules.min_log_ratio)
+    base_failed = rules.base_failed(F.col("n_words"), F.col("n_repeat_words"))
+    limit = ratios.min_log_ratio if rules.min_log_ratio is None else rules.min_log_ratio
+    kept = ~base_failed & (F.col("log_ratio") >= limit)
     return measured.withColumns({"base_failed": base_failed, "kept": kept})

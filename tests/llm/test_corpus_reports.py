@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import shutil
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -115,6 +116,24 @@ def test_the_rules_keep_good_documents_and_few_bad_ones(spark, medium_dir, label
     assert np.mean(kept[0]) < 0.25
 
 
+@pytest.mark.parametrize(("size", "max_bad"), [("sf0.001", 0.4), ("sf0.01", 0.25), ("sf0.1", 0)])
+def test_good_documents_stay_when_their_labels_are_withheld(
+    spark, data_root, tmp_path, size, max_bad
+):
+    """The fewer texts are trusted, the more bad ones score within the range of the good."""
+    table = pq.read_table(data_root / size / "labels.parquet")
+    quality = {label["doc_id"]: label["quality"] for label in table.to_pylist()}
+    withheld = {i for i in quality if zlib.crc32(b"%d" % i) % 3 == 1}
+    given = table.filter([i not in withheld for i in table["doc_id"].to_pylist()])
+    pq.write_table(given, tmp_path / "labels.parquet")
+    shutil.copy(data_root / size / "documents.parquet", tmp_path)
+    rows = queries.quality_verdicts(spark, str(tmp_path)).where("NOT base_failed").collect()
+    good = [row.kept for row in rows if row.doc_id in withheld and quality[row.doc_id] == 1]
+    bad = [row.kept for row in rows if quality.get(row.doc_id) == 0]
+    assert np.mean(good) > 0.995
+    assert np.mean(bad) <= max_bad
+
+
 def test_toxic_documents_are_flagged(spark, medium_dir, labels):
     scored = queries.toxicity_scores(spark, medium_dir).collect()
     rows = [row for row in scored if row.doc_id in labels]

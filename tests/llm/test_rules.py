@@ -90,6 +90,13 @@ def test_without_trusted_text_only_the_counts_decide(spark):
     assert quality_rules.apply_quality_rules(nothing, ratios).isEmpty()
 
 
+@pytest.mark.parametrize("n_trusted", [1, 5])
+def test_a_handful_of_trusted_texts_rejects_no_clean_one(spark, n_trusted):
+    trusted, raw = documents(spark, GOOD[:n_trusted]), documents(spark, GOOD + JUNK)
+    judged = quality_rules.apply_quality_rules(raw, quality_rules.fit_ngram_ratios(trusted, raw))
+    assert all(row.kept for row in in_place(judged)[: len(GOOD)])
+
+
 @pytest.fixture(scope="module")
 def randomness(spark):
     samples = secret_scan.samples_from_corpus(odd_documents(spark, [*GOOD, *ODD_TEXTS]))
