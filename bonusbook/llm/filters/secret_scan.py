@@ -1,12 +1,13 @@
 """Finding and redacting secrets, by three patterns and by how random a string looks.
 
 Two character Markov chains are counted from labelled samples, one of random strings and one of
-ordinary identifiers. Any long run of key-like characters that the first explains much better is a
-secret too, whatever surrounds it. Everything here runs as Spark SQL functions.
+ordinary identifiers. Any long stretch of key-like characters that the first explains much better is
+a secret too, even inside a path or after a name. Everything here runs as Spark SQL functions.
 """
 
 import math
 import string
+import uuid
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from bonusbook.llm.common.columns import (
     lookup_table,
     merged,
     running_totals,
+    span,
     text_of,
     total,
     without,
@@ -59,12 +61,62 @@ def _transitions(token: Column) -> Column:
     )
 
 
+def _peaks(transitions: Column, table: Column, height: float) -> Column:
+    """The ``start``, ``end`` and ``score`` of each locally best stretch that reaches ``height``.
+
+    This is a maximum-sum pass, in which a stretch scores as it would standing alone. It also
+    starts anew after a fall of ``height``, so that a strong stretch hides no weaker one behind it.
+    """
+    zero = F.lit(0).cast("long")
+
+    def stretch(start: Column, end: Column, score: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), score.alias("score"))
+
+    def state(current: Column, best: Column, found: Column) -> Column:
+        return F.struct(current.alias("current"), best.alias("best"), found.alias("found"))
+
+    def closed(so_far: Column) -> Column:
+        best, found = so_far["best"], so_far["found"]
+        return F.when(best["score"] >= height, F.concat(found, F.array(best))).otherwise(found)
+
+    def step(so_far: Column, transition: Column) -> Column:
+        current, best = so_far["current"], so_far["best"]
+        alone = table[_START * _CODES + transition % _CODES]
+        joined = current["score"] + table[transition]
+        fresh = stretch(current["end"], current["end"] + 1, alone)
+        longer = stretch(current["start"], current["end"] + 1, joined)
+        starts_anew = joined <= F.greatest(alone, best["score"] - height)
+        better = F.when(joined > best["score"], longer).otherwise(best)
+        continued = state(longer, better, so_far["found"])
+        return F.when(starts_anew, state(fresh, fresh, closed(so_far))).otherwise(continued)
+
+    empty = stretch(zero, zero, zero)
+    return F.aggregate(transitions, state(empty, empty, F.array_repeat(empty, 0)), step, closed)
+
+
+def _whole_parts(run: Column, stretches: Column) -> Column:
+    """Stretches of a run, widened to the nearest separators so that no end of a key is left out."""
+
+    def widened(parts: Column, stretch: Column) -> Column:
+        first = F.substring_index(F.left(parts, stretch["start"] + 1), "/", -1)
+        last = F.substring_index(F.substr(parts, stretch["end"]), "/", 1)
+        return span(stretch["start"] + 1 - F.length(first), stretch["end"] - 1 + F.length(last))
+
+    slashed = F.translate(run, "_=-", "///")
+    return merged(let(slashed, lambda parts: F.transform(stretches, partial(widened, parts))))
+
+
+def _ending(secret: Column) -> Column:
+    """The one span of a secret that ends its match, counted from the end of the match."""
+    return F.array(span(-F.length(secret), F.lit(0)))
+
+
 @dataclass(frozen=True)
 class RandomnessModel:
     """For each transition, the log of its random over its ordinary probability, in thousandths.
 
     A run of ``min_chars`` or more is a secret if its log ratio reaches both ``min_nats`` in all
-    and ``min_nats_per_char``.
+    and ``min_nats_per_char``. In any other run, each stretch that reaches both marks a secret.
     """
 
     log_ratios: tuple[int, ...]
@@ -75,8 +127,23 @@ class RandomnessModel:
     def looks_random(self, token: Column) -> Column:
         """The verdict on a run of key-like characters."""
         table = lookup_table(self.log_ratios)
-        nats = total(_transitions(token), lambda transition: table[transition]) / _PER_NAT
-        return nats >= F.greatest(F.length(token) * self.min_nats_per_char, F.lit(self.min_nats))
+        score = total(_transitions(token), lambda transition: table[transition])
+        return self._suffices(score, F.length(token))
+
+    def secrets_in(self, run: Column) -> Column:
+        """The disjoint spans of the secrets in a run, counted from its end."""
+        peaks = _peaks(_transitions(run), lookup_table(self.log_ratios), self.min_nats * _PER_NAT)
+        strong = F.filter(peaks, lambda p: self._suffices(p["score"], p["end"] - p["start"]))
+        keys = F.filter(
+            _whole_parts(run, strong), lambda key: key["end"] - key["start"] >= self.min_chars
+        )
+        n_chars = F.octet_length(run)
+        inside = F.transform(keys, lambda key: span(key["start"] - n_chars, key["end"] - n_chars))
+        return F.when(self.looks_random(run), _ending(run)).otherwise(inside)
+
+    def _suffices(self, score: Column, n_chars: Column) -> Column:
+        needed = F.greatest(n_chars * self.min_nats_per_char, F.lit(self.min_nats))
+        return score / _PER_NAT >= needed
 
 
 def _chain(counts: Counter[int], noise: float) -> dict[int, float]:
@@ -156,29 +223,31 @@ def samples_from_corpus(docs: DataFrame) -> DataFrame:
 
 
 def _spans(
-    text: Column, kind: str, pattern: str, secret_of: Callable[[Column], Column], measure: Measure
+    text: Column, kind: str, pattern: str, secrets_in: Callable[[Column], Column], measure: Measure
 ) -> Column:
-    """Where the secrets of one kind lie. ``secret_of`` gives a match's secret end, or null.
+    """Where the secrets of one kind lie. ``secrets_in`` gives a match's spans, from its end.
 
     Spark tells no positions of matches, so they are summed from the lengths of the matches and of
     the text between them. That is skipped for the many texts without a secret.
     """
 
     def located(matches: Column, secrets: Column) -> Column:
-        def span(secret: Column, end: Column) -> Column:
+        def placed(match_end: Column, secret: Column) -> Column:
             rank = F.lit(KINDS.index(kind))
-            start = end - measure(secret)
+            start, end = match_end + secret["start"], match_end + secret["end"]
             return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"))
 
+        def of_match(spans: Column, match_end: Column) -> Column:
+            return F.transform(spans, partial(placed, match_end))
+
         before = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(before, matches, lambda gap, match: measure(gap) + measure(match))
-        spans = F.zip_with(secrets, running_totals(steps), span)
-        found = F.filter(spans, lambda each: each["start"].isNotNull())
-        return F.when(F.exists(secrets, lambda each: each.isNotNull()), found).otherwise(F.array())
+        found = F.flatten(F.zip_with(secrets, running_totals(steps), of_match))
+        return F.when(F.exists(secrets, lambda each: F.size(each) > 0), found).otherwise(F.array())
 
     return let(
         F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda matches: let(F.transform(matches, secret_of), partial(located, matches)),
+        lambda matches: let(F.transform(matches, secrets_in), partial(located, matches)),
     )
 
 
@@ -187,7 +256,7 @@ def _all_spans(text: Column, model: RandomnessModel, measure: Measure) -> Column
 
     def assigned(match: Column) -> Column:
         value = F.regexp_extract(match, _ASSIGNMENT, 2)
-        return F.when(F.length(value) >= _MIN_ASSIGNED_CHARS, value)
+        return F.when(F.length(value) >= _MIN_ASSIGNED_CHARS, _ending(value)).otherwise(F.array())
 
     def as_random(span: Column) -> Column:
         return span.withField("rank", F.lit(KINDS.index("random")))
@@ -198,13 +267,11 @@ def _all_spans(text: Column, model: RandomnessModel, measure: Measure) -> Column
 
     by_pattern = F.concat(
         _spans(text, "assign", _ASSIGNMENT, assigned, measure),
-        _spans(text, "access", _ACCESS_KEY, lambda match: match, measure),
-        _spans(text, "hex", _HEX_RUN, lambda match: match, measure),
+        _spans(text, "access", _ACCESS_KEY, _ending, measure),
+        _spans(text, "hex", _HEX_RUN, _ending, measure),
     )
     long_run = f"{_KEY_CHARACTER}{{{model.min_chars},}}"
-    by_model = _spans(
-        text, "random", long_run, lambda run: F.when(model.looks_random(run), run), measure
-    )
+    by_model = _spans(text, "random", long_run, model.secrets_in, measure)
 
     def is_new(spans: Column, i: Column) -> Column:
         # Spans of one kind do not overlap, so an equal one is among the last three.
@@ -230,6 +297,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, filler: str = "[SECRET]") -> DataFrame:
     """Put ``filler`` in place of each run of secrets in ``text``. A null text stays null."""
-    text = docs["text"]
-    redacted = without(text, merged(_all_spans(text, model, F.octet_length)), filler)
-    return annotated(docs, F.struct(F.when(text.isNotNull(), redacted).alias("text")))
+    text, spans = docs["text"], f"spans_{uuid.uuid4().hex}"
+    # As one expression, finding and cutting would nest deeper than Spark's analyzer resolves.
+    found = annotated(docs, F.struct(_all_spans(text, model, F.octet_length).alias(spans)))
+    redacted = without(text, merged(F.col(spans)), filler)
+    return annotated(found, F.struct(F.when(text.isNotNull(), redacted).alias("text"))).drop(spans)

@@ -139,6 +139,25 @@ def test_unseen_random_strings_are_told_from_unseen_identifiers(spark, randomnes
     assert not any(found[len(keys) :])
 
 
+def test_keys_are_found_and_redacted_inside_urls_and_assignments(spark, randomness):
+    # The keys and addresses are made up for the test.
+    path, name = (joint.join(prose(7, 30).split()) for joint in "/_")
+    forms = [
+        f"é https://example.com/{path}/{{0}}",
+        f"{name}={{0}}",
+        f"{{0}}/{path}",
+        f"🙂 {path}/{{0}}/{path}/{name}={{1}}/{path}.",
+    ]
+    keys = [(random_key(seed, 32), random_key(seed + 100, 24)) for seed in range(25)]
+    cases = [(form.format(*pair), pair[: form.count("{")]) for form in forms for pair in keys]
+    found = secret_scan.find_secrets(documents(spark, [text for text, _ in cases]), randomness)
+    for row, (text, hidden) in zip(in_place(secret_scan.redact_secrets(found, randomness)), cases):
+        for key, secret in zip(hidden, row.secrets, strict=True):
+            assert key in text[secret.start : secret.end]
+            assert secret.end - secret.start <= len(key) + 12
+        assert row.text == brute_force.redacted(text, [s[1:] for s in row.secrets], "[SECRET]")
+
+
 def test_without_samples_only_the_patterns_find_secrets(spark):
     untrained = secret_scan.fit_randomness(secret_scan.samples_from_corpus(documents(spark, [])))
     assert set(untrained.log_ratios) == {0}
