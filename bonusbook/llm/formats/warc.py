@@ -161,10 +161,15 @@ def _entry(file: str, found: Record | Gap) -> dict:
     }
 
 
+def _entry_bytes(entry: dict) -> int:
+    """About what a row takes in memory. Its ``length`` may be that of a whole gzipped archive."""
+    return sum(len(value) if isinstance(value, (str, bytes)) else 8 for value in entry.values())
+
+
 def _scan_stretches(batches: Batches, splitting: Splitting) -> Iterator[Columns]:
     for stretch in listed(batches):
         entries = (_entry(stretch["file"], found) for found in splitting.scan(**stretch))
-        yield from in_batches(entries, lambda row: row["length"] + (row["payload_bytes"] or 0))
+        yield from in_batches(entries, _entry_bytes)
 
 
 def scan_archives(

@@ -7,6 +7,7 @@ gzip member or version line that starts a valid record, and reports the bytes in
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length
 _PARTIAL_FIELDS = {"warc-truncated", "warc-segment-number"}
 _DIGEST_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 _READ_BYTES = 2**14
+# A gzip member up to this size stays in memory once it is checked. Others are inflated again.
+_HELD_BYTES = 2**24
 
 
 class Record(NamedTuple):
@@ -45,6 +48,56 @@ class _Damage(Exception):
     """What starts here is not a valid record."""
 
 
+class _Member:
+    """The content of a sound gzip member, read through a window that moves along it.
+
+    The checksum comes last, so the member is inflated to its end before any of it is read.
+    """
+
+    def __init__(self, source: pa.NativeFile, offset: int, max_record_bytes: int):
+        self._source, self.offset, self.max_record_bytes = source, offset, max_record_bytes
+        self._rewind()
+        while not self._inflater.eof:
+            self._inflate()
+            if self._inflated > _HELD_BYTES:
+                self._window.clear()
+        self._size, self.length = self._inflated, self._consumed
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, n_bytes: int, offset: int) -> bytes:
+        if offset < self._inflated - len(self._window):
+            self._rewind()
+        while self._inflated < min(offset + n_bytes, self._size):
+            self._inflate()
+            self.forget_before(offset - self.max_record_bytes)
+        start = offset - (self._inflated - len(self._window))
+        return bytes(memoryview(self._window)[start : start + n_bytes])
+
+    def forget_before(self, offset: int) -> None:
+        del self._window[: max(offset - (self._inflated - len(self._window)), 0)]
+
+    def _rewind(self) -> None:
+        self._inflater, self._window = zlib.decompressobj(wbits=31), bytearray()
+        self._consumed = self._inflated = 0
+
+    def _inflate(self) -> None:
+        compressed = self._source.read_at(_READ_BYTES, self.offset + self._consumed)
+        if not compressed:
+            raise _Damage("TRUNCATED")
+        try:
+            content = self._inflater.decompress(compressed)
+        except zlib.error as error:
+            raise _Damage("BAD_GZIP") from error
+        self._window += content
+        self._inflated += len(content)
+        self._consumed += len(compressed) - len(self._inflater.unused_data)
+
+
+_Source = pa.NativeFile | _Member
+
+
 def _check_digest(fields: dict[str, str], name: str, content: bytes) -> None:
     algorithm, _, stated = fields.get(name, "").lower().partition(":")
     if algorithm in _DIGEST_ALGORITHMS:
@@ -54,7 +107,7 @@ def _check_digest(fields: dict[str, str], name: str, content: bytes) -> None:
             raise _Damage("DIGEST_MISMATCH")
 
 
-def _read_head(source: pa.NativeFile, offset: int) -> bytes:
+def _read_head(source: _Source, offset: int, max_bytes: float) -> bytes:
     size = _READ_BYTES
     start = source.read_at(size, offset)
     if not _VERSION_LINE.match(start):
@@ -62,7 +115,9 @@ def _read_head(source: pa.NativeFile, offset: int) -> bytes:
     while BLANK_LINE not in start:
         if len(start) < size or b"\0" in start:
             raise _Damage("TRUNCATED" if len(start) < size else "BAD_HEADER")
-        size *= 4
+        if size >= max_bytes:
+            raise _Damage("OVERSIZED")
+        size = min(4 * size, max_bytes)
         start = source.read_at(size, offset)
     return start[: start.index(BLANK_LINE)]
 
@@ -92,8 +147,8 @@ def _checked_payload(fields: dict[str, str], block: bytes) -> bytes:
     return payload
 
 
-def _read_plain(source: pa.NativeFile, offset: int) -> Record:
-    head = _read_head(source, offset)
+def _read_plain(source: _Source, offset: int, max_bytes: float) -> Record | Gap:
+    head = _read_head(source, offset, max_bytes)
     fields = _parse_fields(head)
     block_start, block_size = offset + len(head) + len(BLANK_LINE), int(fields["content-length"])
     end = block_start + block_size + len(BLANK_LINE)
@@ -101,31 +156,23 @@ def _read_plain(source: pa.NativeFile, offset: int) -> Record:
         raise _Damage("TRUNCATED")
     if source.read_at(len(BLANK_LINE), block_start + block_size) != BLANK_LINE:
         raise _Damage("BAD_LENGTH")
+    if end - offset > max_bytes:
+        return Gap(offset, end - offset, "OVERSIZED")
     block = source.read_at(block_size, block_start)
     _check_digest(fields, "warc-block-digest", block)
     return Record(offset, end - offset, fields, _checked_payload(fields, block))
 
 
-def _read_member(source: pa.NativeFile, offset: int, max_bytes: int) -> list[Record | Gap]:
+def _read_member(member: _Member) -> Iterator[Record | Gap]:
     """What a gzip member holds. Damage inside it is reported for the member as a whole."""
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), offset
-    while not inflater.eof:
-        compressed = source.read_at(_READ_BYTES, end)
-        if not compressed:
-            raise _Damage("TRUNCATED")
-        try:
-            content += inflater.decompress(compressed)
-        except zlib.error as error:
-            raise _Damage("BAD_GZIP") from error
-        if len(content) > max_bytes:
-            raise _Damage("OVERSIZED")
-        end += len(compressed) - len(inflater.unused_data)
-    inside = list(_scan(pa.BufferReader(content), None, 0, len(content)))
-    entries = inside or [Gap(0, 0, "NO_VERSION_LINE")]
-    return [found._replace(offset=offset, length=end - offset) for found in entries]
+    if not member.size():
+        yield Gap(member.offset, member.length, "NO_VERSION_LINE")
+    for found in _scan(member, member.max_record_bytes, 0, member.size()):
+        member.forget_before(found.offset + found.length)
+        yield found._replace(offset=member.offset, length=member.length)
 
 
-def _next_possible_start(source: pa.NativeFile, offset: int, limit: int) -> int:
+def _next_possible_start(source: _Source, offset: int, limit: int) -> int:
     overlap = len(b"WARC/1.1\r\n")
     for window_start in range(offset, limit, _READ_BYTES):
         if found := _POSSIBLE_START.search(source.read_at(_READ_BYTES + overlap, window_start)):
@@ -134,15 +181,17 @@ def _next_possible_start(source: pa.NativeFile, offset: int, limit: int) -> int:
 
 
 def _scan(
-    source: pa.NativeFile, max_member_bytes: int | None, offset: int, limit: int
+    source: _Source, max_member_bytes: int, offset: int, limit: int
 ) -> Iterator[Record | Gap]:
-    gap = None
+    gap, in_member = None, isinstance(source, _Member)
     while offset < limit:
         try:
-            if max_member_bytes and source.read_at(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC:
-                found = _read_member(source, offset, max_member_bytes)
+            if not in_member and source.read_at(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC:
+                member = _Member(source, offset, max_member_bytes)
+                found, length = _read_member(member), member.length
             else:
-                found = [_read_plain(source, offset)]
+                entry = _read_plain(source, offset, max_member_bytes if in_member else math.inf)
+                found, length = [entry], entry.length
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
             offset = _next_possible_start(source, offset + 1, limit)
@@ -150,7 +199,7 @@ def _scan(
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from found
-        offset, gap = offset + found[0].length, None
+        offset, gap = offset + length, None
     if gap:
         yield gap._replace(length=limit - gap.offset)
 
@@ -160,8 +209,8 @@ def scan_archive(
 ) -> Iterator[Record | Gap]:
     """All records and gaps of a file in order. Between them they account for every byte.
 
-    One record or gzip member is in memory at a time. A member that inflates to more than
-    ``max_member_bytes`` is reported as an ``OVERSIZED`` gap, so that no bomb can end the job.
+    A gzip member of any size is read record by record. Only a single record that inflates to more
+    than ``max_member_bytes`` is reported as an ``OVERSIZED`` gap, so that no bomb can end the job.
     With a ``stretch`` of bytes, only what starts there is read: records whole, gaps up to its end.
     """
     start, limit, _ = stretch.indices(source.size())

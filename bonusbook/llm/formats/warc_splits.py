@@ -28,7 +28,7 @@ def listed(batches: Batches) -> Iterator[dict]:
 
 @dataclass(frozen=True)
 class Splitting:
-    """Archives cut every ``split_bytes``, with gzip members of up to ``max_member_bytes``."""
+    """Archives cut every ``split_bytes``, with gzipped records of up to ``max_member_bytes``."""
 
     split_bytes: int
     max_member_bytes: int

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -61,10 +62,33 @@ def test_a_record_quoted_in_a_sound_payload_is_not_taken_for_one():
     assert _scan(outer + MEMBERS[1]) == ([RECORDS[2], PAYLOADS[1]], [])
 
 
-def test_a_file_compressed_as_a_whole_is_read_unless_it_is_too_large():
+def test_a_file_compressed_as_a_whole_loses_only_records_that_are_too_large():
     content = gzip.compress(b"".join(RECORDS))
     assert _scan(content) == (PAYLOADS, [])
-    assert _scan(content, max_member_bytes=999) == ([], [(0, len(content), "OVERSIZED")])
+    assert _scan(content, max_member_bytes=len(RECORDS[7])) == (PAYLOADS, [])
+    oversized = [(0, len(content), "OVERSIZED")] * 5
+    assert _scan(content, max_member_bytes=999) == (PAYLOADS[:3], oversized)
+
+
+def test_a_large_member_is_read_past_bombs_and_damage_without_being_held_in_memory():
+    def record(payload):
+        return warc.format_record({"page_id": 1, "url": None}, payload, None, "2025-01-01")
+
+    page = bytes(2**18)
+    long_block, long_head = record(RECORDS[1] + bytes(2**26)), b"WARC/1.1\r\n" + b"a" * 2**26
+    parts = [*[record(page)] * 300, long_block, long_block[:450], RECORDS[2], long_head, RECORDS[3]]
+    source = pa.BufferReader(gzip.compress(b"".join(parts), 1) + MEMBERS[4])
+    tracemalloc.start()
+    try:
+        entries = scan_archive(source, max_member_bytes=2**20)
+        found = [each.problem if isinstance(each, Gap) else len(each.payload) for each in entries]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    second, third, fourth = map(len, PAYLOADS[2:5])
+    assert found[:300] == [len(page)] * 300
+    assert found[300:] == ["OVERSIZED", "BAD_LENGTH", second, "OVERSIZED", third, fourth]
+    assert peak_bytes < 2**25
 
 
 @pytest.mark.parametrize(("min_bytes", "empty_refers_to"), [(0, 4), (1, None)])
