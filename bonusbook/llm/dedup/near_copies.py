@@ -33,7 +33,7 @@ from bonusbook.llm.dedup import sieve
 from bonusbook.llm.dedup.links import spanning_links
 from bonusbook.llm.dedup.token_groups import GROUP_COLUMNS, MAX_MEMBERS, Group, shingle_sets
 from bonusbook.plans.components import component_labels, relabelled
-from bonusbook.plans.joins import balanced_join, with_group_figures
+from bonusbook.plans.joins import NUMBERS_WEIGHT, balanced_join
 from bonusbook.plans.sizing import tasks_for
 from bonusbook.plans.skew import KeyLoad
 
@@ -66,6 +66,15 @@ class Similarity:
         return min(1 - self.percent / 100 + _SIEVE_MARGIN, 1.0)
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Have neither side of a join with ``rows`` broadcast.
+
+    Spark takes an exploded array or a task's output to be no larger than the rows it came from,
+    and so would collect millions of tokens in one process as if they were a small table.
+    """
+    return rows.hint("merge")
+
+
 def _sketch(texts: list[bytes], similarity: Similarity) -> Columns:
     sets = list(shingle_sets(texts, similarity.shingle_words))
     return {
@@ -98,7 +107,7 @@ def _candidates(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     shareable = F.col("n_shingles") - F.coalesce("n_lone", F.lit(0))
     return (
         texts.where(F.col("n_shingles") > 0)
-        .join(counts, ["owner", "n_shingles"], "left")
+        .join(_shuffled(counts), ["owner", "n_shingles"], "left")
         .where(100 * shareable >= similarity.percent * F.col("n_shingles"))
         .select("digest", "first_id", "min_hash")
     )
@@ -144,7 +153,7 @@ def _groups(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
     """The stored matrix. Ordering by range spreads even one common min-hash over many tasks."""
     texts = docs.select(digest_of(text_of(docs)).alias("text_digest"), "doc_id", "text")
     is_first = F.expr("text_digest = digest AND doc_id <=> first_id")
-    members = texts.join(candidates, is_first).select("min_hash", "digest", "text")
+    members = texts.join(_shuffled(candidates), is_first).select("min_hash", "digest", "text")
     groups = per_task(
         members.orderBy("min_hash", "digest").coalesce(tasks_for(docs)),
         partial(_form_groups, similarity=similarity),
@@ -169,7 +178,8 @@ def _list_prefixes(batches: Batches, percent: int) -> Iterator[Columns]:
 def _with_token_figures(entries: DataFrame, figures: DataFrame) -> DataFrame:
     """Hand each token's figures back to its entries, of which a huge family gives it very many."""
     stored = settled(figures.coalesce(tasks_for(entries)))
-    return with_group_figures(KeyLoad(entries, ["token"], ["group", "node"]), stored)
+    load = KeyLoad(entries, ["token"], ["group", "node"])
+    return balanced_join(entries, stored, ["token"], left_loads=[load], weight=NUMBERS_WEIGHT)
 
 
 def _postings(groups: DataFrame, percent: int) -> DataFrame:
@@ -180,13 +190,13 @@ def _postings(groups: DataFrame, percent: int) -> DataFrame:
     entries = groups.select("group", F.explode("tokens").alias("token"))
     frequencies = entries.groupBy("token").count().where(F.col("count") > 1)
     shared = (
-        entries.join(settled(frequencies.coalesce(tasks_for(groups))), "token")
+        entries.join(_shuffled(settled(frequencies.coalesce(tasks_for(groups)))), "token")
         .groupBy("group")
         .agg(F.collect_list(F.struct("token", "count")).alias("shared"))
     )
     prefixes = settled(
         per_task(
-            groups.drop("digests").join(shared, "group").coalesce(tasks_for(groups)),
+            groups.drop("digests").join(_shuffled(shared), "group").coalesce(tasks_for(groups)),
             partial(_list_prefixes, percent=percent),
             "token long, group long, node long, size long, room long",
         )
@@ -222,7 +232,7 @@ def _unsettled_pairs(postings: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "node"))["node"].alias("largest"))
     )
     seekers = _with_token_figures(entries, largest).where(F.col("node") != F.col("largest"))
-    pairs = seekers.alias("a").join(entries.alias("b"), "token").where(
+    pairs = seekers.alias("a").join(_shuffled(entries).alias("b"), "token").where(
         "a.node != b.node AND a.group != b.group AND a.room >= b.size AND b.room >= a.size"
     )
     return _unordered(pairs, "a.group", "b.group").distinct()
@@ -243,7 +253,8 @@ def _links(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     stored = F.struct("group", "tokens", "bits", "roots")
     for side in ("one", "other"):
         contents = groups.select(F.col("group").alias(side), stored.alias("stored"))
-        pairs = pairs.join(contents, side).withColumn(side, F.col("stored")).drop("stored")
+        pairs = pairs.join(_shuffled(contents), side)
+        pairs = pairs.withColumn(side, F.col("stored")).drop("stored")
     compare = partial(_open_groups, percent=percent)
     return per_task(pairs.coalesce(tasks_for(groups)), compare, "node long, other long")
 
@@ -286,10 +297,11 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     groups = _groups(docs, _candidates(docs, texts, similarity), similarity)
     members = _members_by_component(groups, similarity.percent)
     itself = F.struct(F.col("first_id").isNull().alias("is_null"), "first_id", "digest")
-    components = balanced_join(members, texts, ["digest"]).groupBy("node")
+    components = members.join(_shuffled(texts), "digest").groupBy("node")
     leaders = settled(components.agg(F.min(itself).alias("leader")).coalesce(tasks_for(texts)))
+    led = balanced_join(members, leaders, ["node"], weight=NUMBERS_WEIGHT)
     return settled(
-        texts.join(balanced_join(members, leaders, ["node"]), "digest", "left")
+        texts.join(_shuffled(led), "digest", "left")
         .select("digest", "first_id", "n_shingles", F.coalesce("leader", itself).alias("leader"))
         .coalesce(tasks_for(texts))
     )
@@ -306,7 +318,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts = _classified(docs, similarity)
     component = F.when(texts["n_shingles"] > 0, texts["leader.first_id"]).otherwise(docs["doc_id"])
     # Adaptive execution splits the partition of a text that very many rows have.
-    return docs.join(texts, digest_of(text_of(docs)) == texts["digest"]).select(
+    return docs.join(_shuffled(texts), digest_of(text_of(docs)) == texts["digest"]).select(
         *columns_except(docs, ["n_shingles", "component_id"]),
         texts["n_shingles"],
         component.alias("component_id"),
@@ -324,5 +336,5 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     key = F.struct(digest_of(text_of(docs)).alias("digest"), docs["doc_id"].alias("first_id"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key")).dropDuplicates(["key"])
     wanted = leaders.select(F.struct("digest", "first_id").alias("key"))
-    kept = rows.join(wanted, "key", "left_semi").select("row.*")
+    kept = rows.join(_shuffled(wanted), "key", "left_semi").select("row.*")
     return kept.union(docs.where(~text_of(docs).rlike(r"[^\x20\x09-\x0D]")))

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bonusbook.plans.joins import balanced_join
+from bonusbook.plans.joins import NUMBERS_WEIGHT, balanced_join
 from bonusbook.plans.sizing import tasks_for
 from bonusbook.plans.staging import staged
 
@@ -13,7 +13,7 @@ from bonusbook.plans.staging import staged
 def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace each ``node`` in ``column`` by its ``label``, if the staged ``labels`` have one."""
     renames = labels.select(F.col("node").alias(column), F.col("label").alias("renamed"))
-    renamed = balanced_join(rows, renames, [column], "left")
+    renamed = balanced_join(rows, renames, [column], "left", weight=NUMBERS_WEIGHT)
     return renamed.withColumn(column, F.coalesce("renamed", column)).drop("renamed")
 
 

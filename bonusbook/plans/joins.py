@@ -14,6 +14,8 @@ _BITMAP_WORDS = 2**20
 _WORD_BITS = 64
 # Narrowing reads the batch once more, which pays off against a table this many times its size.
 _WORTH_NARROWING = 4
+# Bare numbers take so little disk that a table of them has about this many times the usual rows.
+NUMBERS_WEIGHT = 8
 
 
 def equi_join(
@@ -36,23 +38,25 @@ def balanced_join(
     left_loads: Sequence[KeyLoad] = (),
     right_loads: Sequence[KeyLoad] = (),
     match_nulls: bool = False,
+    weight: int = 1,
 ) -> DataFrame:
     """An inner, left, semi or anti join whose strategy follows from the size of its sides.
 
     A side that is measured to be small is broadcast. Otherwise both are shuffled: the rows of a
     hot key are dealt out into shares, and their partners are sent to every share. The loads say
-    where to look for hot keys; a side that has one row per key needs none.
+    where to look for hot keys; a side that has one row per key needs none. A side counts as
+    ``weight`` times its size on disk.
     """
-    if is_small(right):
+    if is_small(right, weight):
         return equi_join(left, F.broadcast(right), on, how, match_nulls=match_nulls)
-    if how == "inner" and is_small(left):
+    if how == "inner" and is_small(left, weight):
         return equi_join(F.broadcast(left), right, on, how, match_nulls=match_nulls)
 
     left_salt = Salt.of(on, left_loads, nulls=match_nulls or how != "inner")
     right_salt = Salt.of(on, right_loads, nulls=match_nulls)
     if right_salt and how != "inner":
         # A row that is sent to several shares cannot tell from one of them that it has no partner.
-        options = {"left_loads": left_loads, "match_nulls": match_nulls}
+        options = {"left_loads": left_loads, "match_nulls": match_nulls, "weight": weight}
         keys = right.select(*on).distinct()
         if how != "left":
             return balanced_join(left, keys, on, how, **options)

@@ -8,8 +8,10 @@ import pytest
 
 from bonusbook.llm.dedup import near_copies
 from bonusbook.llm.dedup.near_copies import Similarity, drop_near_copies, find_near_copies
+from bonusbook.settings import SMALL_TABLE_BYTES
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_place, odd_documents, odd_ids, prose
+from tests.support.events import recorded
 
 
 def _corpus():
@@ -78,3 +80,13 @@ def test_the_groups_of_a_huge_family_do_not_all_meet(spark):
 
 def test_no_documents_have_no_components(spark):
     assert find_near_copies(documents(spark, [])).isEmpty()
+
+
+def test_nothing_is_broadcast_on_an_estimate_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES.name, "0")
+    texts = [edited(prose(seed % 2, 300), seed, 1) for seed in range(12)]
+    with recorded(session, tmp_path) as activity:
+        kept = drop_near_copies(documents(session, texts), Similarity(group_size=3)).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1]
+    assert "BroadcastExchange" not in {step["nodeName"] for step in activity.steps()}
