@@ -251,12 +251,15 @@ def _spans(
     )
 
 
-def _all_spans(text: Column, model: RandomnessModel, measure: Measure) -> Column:
+def _all_spans(
+    text: Column, model: RandomnessModel, measure: Measure, whole_assignments: bool = False
+) -> Column:
     """The spans of all kinds in order. A random run that a pattern found exactly is left out."""
 
     def assigned(match: Column) -> Column:
         value = F.regexp_extract(match, _ASSIGNMENT, 2)
-        return F.when(F.length(value) >= _MIN_ASSIGNED_CHARS, _ending(value)).otherwise(F.array())
+        spans = _ending(match if whole_assignments else value)
+        return F.when(F.length(value) >= _MIN_ASSIGNED_CHARS, spans).otherwise(F.array())
 
     def as_random(span: Column) -> Column:
         return span.withField("rank", F.lit(KINDS.index("random")))
@@ -284,15 +287,19 @@ def _all_spans(text: Column, model: RandomnessModel, measure: Measure) -> Column
     )
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, *, whole_assignments: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, by start and then by kind.
 
     Positions count code points from 0, and the end is exclusive. The kinds are ``assign`` (the
     value, of 8 characters or more, given to a password, secret, token or API key), ``access`` (an
     AKIA key id), ``hex`` (32 digits or more) and ``random``. Spans of different kinds may overlap.
-    A null or empty text has none.
+    A null or empty text has none. With ``whole_assignments``, an ``assign`` span starts at the name
+    that the value is given to.
     """
-    return annotated(docs, F.struct(_all_spans(text_of(docs), model, F.length).alias("secrets")))
+    spans = _all_spans(text_of(docs), model, F.length, whole_assignments)
+    return annotated(docs, F.struct(spans.alias("secrets")))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, filler: str = "[SECRET]") -> DataFrame:

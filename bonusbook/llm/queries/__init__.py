@@ -98,7 +98,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets: those that the patterns find, and other random strings."""
+    """List each document's secrets: those that the patterns find, and other random strings.
+
+    A pattern's span is its whole match, so that of an assignment includes the name.
+    """
     docs = read_documents(spark, data_dir)
     model = secret_scan.fit_randomness(secret_scan.samples_from_corpus(docs))
 
@@ -110,7 +113,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     kinds = secret_scan.PATTERN_KINDS
-    return secret_scan.find_secrets(docs, model).select(
+    return secret_scan.find_secrets(docs, model, whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

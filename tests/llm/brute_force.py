@@ -83,10 +83,10 @@ def near_copy_components(texts, size, percent):
     return labels
 
 
-def pattern_secrets(text):
+def pattern_secrets(text, whole_assignments=False):
     """The (kind, start, end) of what the three patterns find, by start and then by kind."""
-    text = text or ""
-    found = [("assign", *m.span(2)) for m in _ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
+    text, group = text or "", 0 if whole_assignments else 2
+    found = [("assign", *m.span(group)) for m in _ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda secret: secret[1])

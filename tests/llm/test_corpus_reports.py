@@ -93,13 +93,24 @@ def test_repeated_passages_are_counted(spark, sample_dir, texts):
 
 def test_secret_findings_list_the_pattern_spans(spark, sample_dir, texts):
     for row in queries.secret_findings(spark, sample_dir).collect():
-        secrets = brute_force.pattern_secrets(texts[row.doc_id])
+        secrets = brute_force.pattern_secrets(texts[row.doc_id], whole_assignments=True)
         spans = [f"{kind}:{start}:{end}" for kind, start, end in secrets]
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.spans == ",".join(spans)
 
 
+def test_secret_findings_span_the_whole_assignment(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f'é🙂 Token = "{"ab" * 16}" secret=short api_key:AKIA{"A" * 12}'
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex) == (2, 1, 1)
+    base = b"assign:3:44,hex:12:44,assign:59:83,access:67:83"
+    assert row.base_sha256 == hashlib.sha256(base).hexdigest()
+
+
 def test_quality_is_predicted_for_held_out_documents(spark, medium_dir, labels):
     rows = queries.quality_scores(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
