@@ -1,7 +1,8 @@
 """The four complete documents that the dashboard loads, made from stored reports.
 
 A document holds the first page of each list. Beside a list ``NAME`` it names, in ``NAME_pages``,
-the files in which that goes on; each is one JSON object with the next ``records``.
+the files in which that goes on; each is one JSON object with the next ``records``. Those files are
+gzipped, and named ``.json.gz``, if the stored list is. The documents themselves never are.
 
 Runs write into two folders in turn, and ``current.json`` is switched to a folder only once that is
 complete. So a reader that starts there sees one whole run, whatever happens to the next.
@@ -35,6 +36,7 @@ from bonusbook.sources import filesystem
 from bonusbook.sources.datasets import DATASETS
 from bonusbook.sources.reports import (
     ANOMALIES,
+    GZIPPED,
     INCENTIVES,
     RECONCILIATION,
     REPORTS,
@@ -43,6 +45,7 @@ from bonusbook.sources.reports import (
     ReportStore,
     ReportUnavailableError,
     Sections,
+    is_gzipped,
 )
 
 DEFAULT_PAGE_LENGTH = 5_000
@@ -163,8 +166,9 @@ class Publication:
         head = in_order.orderBy("split", "serial").take(self.page_length + 1)
         first_page, files = [row.record.asDict() for row in head[: self.page_length]], []
         if len(head) > self.page_length:
-            numbered = numbered_by_slice(in_order, F.col("split"), "number")
-            records = F.sort_array(F.collect_list(F.struct("number", "record")))["record"]
+            numbered = numbered_by_slice(stored, _stored_order(), "number", compact=True)
+            record = F.struct(*stored.columns).alias("record")
+            records = F.sort_array(F.collect_list(F.struct("number", record)))["record"]
             pages = (
                 numbered.withColumn("page", F.ceil(F.col("number") / self.page_length))
                 .where(F.col("page") > 1)
@@ -173,7 +177,8 @@ class Publication:
                 .agg(records.alias("records"))
                 .sortWithinPartitions("page")
             )
-            writer = pages.write.options(maxRecordsPerFile=1, ignoreNullFields=False)
+            packing = GZIPPED if is_gzipped(stored) else {}
+            writer = pages.write.options(maxRecordsPerFile=1, ignoreNullFields=False, **packing)
             writer.json(f"{folder}/{place}", mode="overwrite")
             files = filesystem.names_last_first(self.spark, f"{folder}/{place}/part-*")
         later_pages = [f"{place}/{file}" for file in sorted(files, key=_place)]
@@ -182,5 +187,5 @@ class Publication:
 
 def _place(file_name: str) -> tuple[int, int]:
     """The task that wrote ``part-TASK-JOB-cNUMBER.json``, and the file's number in that task."""
-    _, task, *_, number = file_name.removesuffix(".json").split("-")
+    _, task, *_, number = file_name.removesuffix(".gz").removesuffix(".json").split("-")
     return int(task), int(number.removeprefix("c"))

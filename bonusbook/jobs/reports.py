@@ -11,9 +11,10 @@ from bonusbook.operators import anomalies, incentives, ledger, reconciliation, v
 from bonusbook.operators.pricing import priced
 from bonusbook.plans.combine import side_by_side
 from bonusbook.plans.concurrency import once, run_together
-from bonusbook.plans.sizing import is_small
+from bonusbook.plans.sizing import is_small, source_bytes
 from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
+from bonusbook.settings import PLAIN_REPORT_BYTES
 from bonusbook.sources.inputs import Inputs, read_inputs
 from bonusbook.sources.reports import (
     ANOMALIES,
@@ -139,7 +140,8 @@ def write_reports(
     inputs = read_inputs(store.spark, data_dir)
     if VALIDATION in reports:
         store.quarantine(inputs.unreadable)
-    PayoutRun(inputs, rules, reports).deliver_to(store.write)
+    is_large = source_bytes(inputs.sales) > PLAIN_REPORT_BYTES.of(store.spark)
+    PayoutRun(inputs, rules, reports).deliver_to(partial(store.write, gzipped=is_large))
     return inputs
 
 

@@ -46,14 +46,18 @@ def file_split() -> Column:
     return F.struct("_metadata.file_path", "_metadata.file_block_start")
 
 
-def numbered_by_slice(rows: DataFrame, slice_id: Column, name: str) -> DataFrame:
+def numbered_by_slice(
+    rows: DataFrame, slice_id: Column, name: str, *, compact: bool = False
+) -> DataFrame:
     """Number rows from 1 that already lie in order in slices, each read by a single task.
 
     Every task counts its own rows, and each slice is then shifted by the sizes of those before
-    it. Only one line per slice passes through the window and the broadcast.
+    it. Only one line per slice passes through the window and the broadcast. The rows are staged,
+    in ``compact`` form if that is asked for.
     """
     counted = staged(
-        rows.withColumns({"_slice": slice_id, "_serial": F.monotonically_increasing_id()})
+        rows.withColumns({"_slice": slice_id, "_serial": F.monotonically_increasing_id()}),
+        compact=compact,
     )
     rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_slice"))
     shifts = counted.groupBy("_slice").agg((rows_so_far - F.max("_serial")).alias("_shift"))

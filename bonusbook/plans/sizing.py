@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bonusbook.settings import SMALL_TABLE_BYTES
 
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, found without running anything.
@@ -14,6 +16,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are made from. One of unknown size counts as empty."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def is_small(rows: DataFrame, times: int = 1) -> bool:
     """Whether ``rows``, taken that many times, are light work for one task or for a broadcast."""
     return estimated_bytes(rows) * times <= SMALL_TABLE_BYTES.of(rows.sparkSession)

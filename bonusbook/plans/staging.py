@@ -12,6 +12,8 @@ from bonusbook.plans.combine import no_rows
 from bonusbook.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Parquet's second version stores ascending numbers and sorted texts as their differences.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _log = logging.getLogger(__name__)
 
@@ -35,15 +37,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, *, compact: bool = False) -> DataFrame:
     """Compute ``rows`` now and return them as a Parquet table in the shared folder.
 
     The table outlives any executor, its size is known, and its readers scan only the columns
-    they use. It is removed when the application ends.
+    they use. It is removed when the application ends. ``compact`` packs it tighter, which suits a
+    long table that is not meant to be broadcast.
     """
     spark = rows.sparkSession
     path = f"{filesystem.make_scratch_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**(COMPACT_PARQUET if compact else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -36,5 +36,7 @@ def defaulted(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 SMALL_TABLE_BYTES = Setting("spark.bonusbook.smallTableBytes", 8 * 2**20)
 # A key with fewer rows than this is never dealt out over several tasks.
 HOT_KEY_ROWS = Setting("spark.bonusbook.hotKeyRows", 100_000)
+# The lists of reports on sales beyond this size on disk are stored as gzipped JSON.
+PLAIN_REPORT_BYTES = Setting("spark.bonusbook.plainReportBytes", 8 * 2**20)
 # A stream works off a backlog in batches of at most this size.
 STREAM_BATCH_BYTES = Setting("spark.bonusbook.streamBatchBytes", 256 * 2**30)

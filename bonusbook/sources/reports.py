@@ -1,4 +1,7 @@
-"""The four reports on disk: a folder per report and section, holding one JSON record per line."""
+"""The four reports on disk: a folder per report and section, holding one JSON record per line.
+
+JSON repeats every column's name in every record, so the lists of a large run are gzipped.
+"""
 
 import logging
 from collections.abc import Mapping
@@ -97,6 +100,10 @@ _COMPLETE = "complete"
 # Where a run on CSV inputs keeps the lines that it could not read.
 _QUARANTINE = (VALIDATION, "quarantine")
 _UNREADABLE_LINES = "dataset string, row_id bigint, status string, line string"
+# Higher levels take much longer and gain little.
+GZIPPED = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+# One task has to read the whole of a gzipped file.
+_GZIPPED_FILE_RECORDS = 250_000
 
 Sections = Mapping[str, DataFrame]
 
@@ -110,6 +117,11 @@ def summary_section(report: str) -> str:
     return next(iter(SECTIONS[report]))
 
 
+def is_gzipped(stored: DataFrame) -> bool:
+    """Whether these rows of a stored section come from gzipped files."""
+    return any(file.endswith(".gz") for file in stored.inputFiles())
+
+
 @dataclass(frozen=True)
 class ReportStore:
     """The reports under one output folder."""
@@ -126,16 +138,17 @@ class ReportStore:
         for report in reports:
             filesystem.write_text(self.spark, self.path(report, _STATE), _WITHDRAWN)
 
-    def write(self, report: str, sections: Sections) -> None:
-        """Replace a report.
+    def write(self, report: str, sections: Sections, *, gzipped: bool = False) -> None:
+        """Replace a report. Its summary is plain JSON even if its lists are ``gzipped``.
 
         It is withdrawn first and marked as complete last. A run that stops midway therefore
         leaves a report that readers refuse, not an old summary over new rows.
         """
         self.withdraw(report)
         summary, *lists = SECTIONS[report]
-        writes = (partial(self._write_section, report, s, sections[s]) for s in [*lists, summary])
-        run_together(self.spark, *writes)
+        write = partial(self._write_section, report)
+        writes = (partial(write, name, sections[name], gzipped) for name in lists)
+        run_together(self.spark, *writes, partial(write, summary, sections[summary]))
         filesystem.write_text(self.spark, self.path(report, _STATE), _COMPLETE)
         _log.info("Wrote the %s report to %s", report, self.folder)
 
@@ -172,8 +185,12 @@ class ReportStore:
         self.summary(report)
         return {section: self._read_section(report, section) for section in SECTIONS[report]}
 
-    def _write_section(self, report: str, section: str, rows: DataFrame) -> None:
-        rows.write.json(self.path(report, section), mode="overwrite", ignoreNullFields=False)
+    def _write_section(
+        self, report: str, section: str, rows: DataFrame, gzipped: bool = False
+    ) -> None:
+        options = GZIPPED | {"maxRecordsPerFile": _GZIPPED_FILE_RECORDS} if gzipped else {}
+        writer = rows.write.options(ignoreNullFields=False, **options)
+        writer.json(self.path(report, section), mode="overwrite")
 
     def _read_section(self, report: str, section: str) -> DataFrame:
         schema = SECTIONS[report][section]

@@ -1,5 +1,6 @@
 """The stored reports and documents: what is in them, and what a rerun or a failure leaves."""
 
+import gzip
 import json
 import shutil
 from decimal import Decimal
@@ -14,6 +15,7 @@ from bonusbook.jobs.documents import DocumentStore, as_json
 from bonusbook.jobs.publishing import Publication
 from bonusbook.jobs.reports import PayoutRun
 from bonusbook.queries import browsing, files, reports
+from bonusbook.settings import PLAIN_REPORT_BYTES
 from bonusbook.sources.reports import (
     ANOMALIES,
     INCENTIVES,
@@ -245,3 +247,27 @@ def test_published_lists_stay_whole_and_in_order_through_a_failed_run(spark, sto
     paged = bag(publication.contents())
     assert bag(reports.publish_stored_reports(spark, store.folder, str(tmp_path))) == paged
     assert len(published(ANOMALIES, "anomalies")) == 1
+
+
+@pytest.fixture(scope="module")
+def large_run(spark, dirty_dir, tmp_path_factory):
+    """The folder and the result of a publishing run that takes the dirty year to be large."""
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("large")
+    session.conf.set(PLAIN_REPORT_BYTES.name, "0")
+    contents = reports.dashboard_publish_run(session, dirty_dir, str(folder), page_length=30)
+    return folder, bag(contents)
+
+
+def test_a_large_run_publishes_whole_lists_in_gzipped_pages(large_run, dirty_dir):
+    folder, contents = large_run
+    assert contents == expected_rows("dashboard_publish_run", dirty_dir)
+    published = folder / "documents" / "run-a"
+    for report, name in [(INCENTIVES, "by_employee"), (ANOMALIES, "anomalies")]:
+        parts = sorted((folder / "reports" / report / name).glob("part-*"))
+        lines = b"".join(gzip.decompress(part.read_bytes()) for part in parts).splitlines()
+        stored = [json.loads(line) for line in lines]
+        document = json.loads((published / f"{report}.json").read_bytes())
+        later = ((published / page).read_bytes() for page in document[f"{name}_pages"])
+        pages = [document[name], *(json.loads(gzip.decompress(page))["records"] for page in later)]
+        assert len(pages) > 1
+        assert pages == [stored[i : i + 30] for i in range(0, len(stored), 30)]
