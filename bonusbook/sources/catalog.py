@@ -83,7 +83,7 @@ class Warehouse:
         """Replace a dataset's table and its quarantine, in one pass over rows with an outcome."""
         columns = (dataset.row_id, *dataset.columns, "outcome")
         rows = judged.select(*columns, is_loaded.alias("is_loaded"))
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.options(partitionOverwriteMode="static", compression="zstd")
         writer.parquet(f"{self.folder}/{dataset.name}", mode="overwrite", partitionBy="is_loaded")
         for table in (dataset.name, quarantine_table(dataset)):
             filesystem.make_folder(self.spark, f"{self.folder}/{_FOLDERS[table]}")

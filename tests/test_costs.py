@@ -5,12 +5,18 @@ import re
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from bonusbook.queries import reports, streams, warehouse
 from bonusbook.rules import MONTHS
-from bonusbook.settings import HOT_KEY_ROWS, SMALL_TABLE_BYTES, STREAM_BATCH_BYTES
+from bonusbook.settings import (
+    HOT_KEY_ROWS,
+    PLAIN_REPORT_BYTES,
+    SMALL_TABLE_BYTES,
+    STREAM_BATCH_BYTES,
+)
 from tests.support.compare import bag, expected_rows
 from tests.support.events import recorded
 from tests.support.tables import from_months, with_ids, write_rows, write_tables
@@ -106,3 +112,19 @@ def test_a_stored_view_splits_the_house_account_for_a_plain_session(spark, clust
     assert dict(rows) == {f"E{number}": 12 for number in range(400)} | {"E0": 6012}
     tasks = reading.largest_stage()
     assert max(tasks) < 2 * sum(tasks) / len(tasks)
+
+
+def _codecs(files, *columns):
+    """How those Parquet files are compressed that have rows and all these columns."""
+    footers = (pq.read_metadata(file) for file in files)
+    chosen = (each for each in footers if each.num_rows and set(columns) <= set(each.schema.names))
+    return {footer.row_group(0).column(0).compression for footer in chosen}
+
+
+def test_a_large_configured_run_compresses_its_reports_and_tables(spark, example_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(PLAIN_REPORT_BYTES.name, "0")
+    teams = reports.configured_payout_run(session, example_dir, str(tmp_path))
+    assert bag(teams) == expected_rows("configured_payout_run", example_dir)
+    assert {file.suffix for file in tmp_path.rglob("detail_records/part-*")} == {".gz"}
+    assert _codecs(tmp_path.rglob("*.parquet")) == {"ZSTD"}
