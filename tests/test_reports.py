@@ -271,3 +271,11 @@ def test_a_large_run_publishes_whole_lists_in_gzipped_pages(large_run, dirty_dir
         pages = [document[name], *(json.loads(gzip.decompress(page))["records"] for page in later)]
         assert len(pages) > 1
         assert pages == [stored[i : i + 30] for i in range(0, len(stored), 30)]
+
+
+def test_the_dashboard_is_refreshed_from_gzipped_reports(spark, large_run, dirty_dir):
+    folder = large_run[0] / "reports"
+    assert {file.suffix for file in folder.glob("*/summary/part-*")} == {".json"}
+    assert {file.suffix for file in folder.glob("*/by_employee/part-*")} == {".gz"}
+    cards = reports.stored_dashboard(spark, str(folder))
+    assert bag(cards) == expected_rows("dashboard_refresh", dirty_dir)
