@@ -74,7 +74,7 @@ class PayoutRun:
     def _build_ledger(self) -> DataFrame:
         """The ledger with the columns that the chosen reports need, staged if it is read twice."""
         if ANOMALIES in self._reports or INCENTIVES in self._reports:
-            return staged(anomalies.payout_history(self._inputs, self._rules))
+            return staged(anomalies.payout_history(self._inputs, self._rules), compact=True)
         return ledger.entries(self._inputs, self._rules)
 
     def _build_subtotals(self) -> ledger.Subtotals:

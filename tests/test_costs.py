@@ -128,3 +128,15 @@ def test_a_large_configured_run_compresses_its_reports_and_tables(spark, example
     assert bag(teams) == expected_rows("configured_payout_run", example_dir)
     assert {file.suffix for file in tmp_path.rglob("detail_records/part-*")} == {".gz"}
     assert _codecs(tmp_path.rglob("*.parquet")) == {"ZSTD"}
+
+
+def _staged_by(query, spark, data_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
+    query(spark, data_dir)
+    return [file for new in set(shared.iterdir()) - earlier for file in new.rglob("*.parquet")]
+
+
+def test_the_ledger_behind_the_reports_is_staged_compactly(spark, example_dir):
+    files = _staged_by(reports.incentive_report, spark, example_dir)
+    assert _codecs(files, "sale_id", "payout") == {"ZSTD"}
