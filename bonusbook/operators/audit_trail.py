@@ -12,11 +12,12 @@ from bonusbook.operators import ledger, pricing
 from bonusbook.operators.cleaning import first_figures, first_row
 from bonusbook.operators.pairing import join_targets, with_master_rows
 from bonusbook.plans.combine import union_all
+from bonusbook.plans.grouping import per_key
 from bonusbook.plans.joins import balanced_join
 from bonusbook.plans.staging import staged
 from bonusbook.rules import MONTHS, Rules
 from bonusbook.sources.datasets import EMPLOYEE_MONTH, SALES
-from bonusbook.sources.inputs import Inputs
+from bonusbook.sources.inputs import Inputs, key_load
 
 PAID_OUTCOMES = ("PAID", "PAID_UNKNOWN_EMPLOYEE")
 
@@ -82,24 +83,24 @@ def sales_disposition(inputs: Inputs, rules: Rules) -> Disposition:
     return Disposition(firsts.where(is_paid).select(columns), unpaid.select(columns))
 
 
-def conflicting_submissions(sales: DataFrame) -> DataFrame:
-    """The employee-months reported with more than one amount, null counting as an amount."""
-    amounts = (
-        sales.where(filled(*EMPLOYEE_MONTH))
-        .groupBy(*EMPLOYEE_MONTH, "sales")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("sale_id").alias("first_id"),
-            F.max("sale_id").alias("last_id"),
-        )
+def _amounts_by_month(sales: DataFrame) -> DataFrame:
+    amounts = sales.groupBy(*EMPLOYEE_MONTH, "sales").agg(
+        F.count("*").alias("n_rows"),
+        F.min("sale_id").alias("first_id"),
+        F.max("sale_id").alias("last_id"),
     )
     last_valid_id = F.when(F.col("sales") >= 0, F.col("last_id"))
-    months = amounts.groupBy(*EMPLOYEE_MONTH).agg(
+    return amounts.groupBy(*EMPLOYEE_MONTH).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_amounts"),
         F.min_by("sales", "first_id").alias("first_sales"),
         F.max_by("sales", last_valid_id).alias("last_valid_sales"),
     )
+
+
+def conflicting_submissions(sales: DataFrame) -> DataFrame:
+    """The employee-months reported with more than one amount, null counting as an amount."""
+    months = per_key(key_load(SALES, sales.where(filled(*EMPLOYEE_MONTH))), _amounts_by_month)
     first_is_bad = F.col("first_sales").isNull() | (F.col("first_sales") < 0)
     return months.where(F.col("n_amounts") > 1).withColumn(
         "valid_lost", first_is_bad & filled("last_valid_sales")

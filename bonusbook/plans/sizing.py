@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bonusbook.settings import SMALL_TABLE_BYTES
+from bonusbook.settings import SMALL_TABLE_BYTES, TASK_BYTES
 
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -38,3 +38,14 @@ def tasks_for(table: DataFrame) -> int:
     spark = table.sparkSession
     by_size = estimated_bytes(table) // max(SMALL_TABLE_BYTES.of(spark), 1) + 1
     return min(max(by_size, spark.sparkContext.defaultParallelism), task_count(spark))
+
+
+def tasks_to_hold(rows: DataFrame) -> int:
+    """How many tasks it takes for each to hold a fixed amount of ``rows`` in memory.
+
+    Left alone, Spark sizes tasks by compressed bytes, of which narrow rows fill memory with ten
+    times as many, and never uses more tasks than a shuffle is set to have.
+    """
+    spark = rows.sparkSession
+    least = min(spark.sparkContext.defaultParallelism, task_count(spark))
+    return max(source_bytes(rows) // TASK_BYTES.of(spark) + 1, least)

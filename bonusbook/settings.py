@@ -34,6 +34,8 @@ def defaulted(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 # A table up to this size on disk is light work for one task, and may be broadcast.
 SMALL_TABLE_BYTES = Setting("spark.bonusbook.smallTableBytes", 8 * 2**20)
+# A task that sorts or groups raw rows is given about this much of them, as measured on disk.
+TASK_BYTES = Setting("spark.bonusbook.taskBytes", 8 * 2**20)
 # A key with fewer rows than this is never dealt out over several tasks.
 HOT_KEY_ROWS = Setting("spark.bonusbook.hotKeyRows", 100_000)
 # The lists of reports on sales beyond this size on disk are stored as gzipped JSON.

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bonusbook.queries import reports, streams, warehouse
+from bonusbook.queries import quality, reports, streams, warehouse
 from bonusbook.rules import MONTHS
 from bonusbook.settings import (
     HOT_KEY_ROWS,
     PLAIN_REPORT_BYTES,
     SMALL_TABLE_BYTES,
     STREAM_BATCH_BYTES,
+    TASK_BYTES,
 )
 from tests.support.compare import bag, expected_rows
 from tests.support.events import recorded
@@ -140,3 +141,21 @@ def _staged_by(query, spark, data_dir):
 def test_the_ledger_behind_the_reports_is_staged_compactly(spark, example_dir):
     files = _staged_by(reports.incentive_report, spark, example_dir)
     assert _codecs(files, "sale_id", "payout") == {"ZSTD"}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.conflicting_submissions,
+    ],
+)
+def test_a_large_table_gets_more_tasks_than_a_shuffle_has(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path / "data", **_year(500))
+    cluster = _without_automatic_broadcasts(spark, small_table_bytes=0)
+    sales_bytes = Path(data_dir, "sales_actuals.parquet").stat().st_size
+    cluster.conf.set(TASK_BYTES.name, sales_bytes // (4 * TASKS))
+    with recorded(cluster, tmp_path) as activity:
+        rows = bag(query(cluster, data_dir))
+    assert rows == expected_rows(query.__name__, data_dir)
+    tasks = activity.largest_stage()
+    assert max(tasks) < sum(tasks) / (2 * TASKS)
