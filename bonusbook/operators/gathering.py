@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bonusbook.functions.conditions import filled
 from bonusbook.plans.combine import union_all
 from bonusbook.plans.concurrency import run_together
-from bonusbook.plans.sizing import is_small
+from bonusbook.plans.sizing import is_small, task_count, tasks_to_hold
 from bonusbook.plans.skew import HeavyKey, KeyLoad
 from bonusbook.sources.datasets import EMPLOYEE_MONTH, SALES, TARGETS
 
@@ -47,6 +47,15 @@ def _comes_too_late(sales: DataFrame, months: list[HeavyKey]) -> Column:
     return is_later.eqNullSafe(True)
 
 
+def _dealt_by_employee(figures: DataFrame) -> DataFrame:
+    """Spark sizes the tasks only while one for each core is enough to hold the rows."""
+    spark, tasks = figures.sparkSession, tasks_to_hold(figures)
+    if tasks <= min(spark.sparkContext.defaultParallelism, task_count(spark)):
+        return figures.repartition("emp_id")
+    # With fewer tasks than the master is shuffled to, joining it would move these rows again.
+    return figures.repartition(max(tasks, task_count(spark)), "emp_id")
+
+
 def gather_by_employee(sales: KeyLoad, targets: KeyLoad) -> DataFrame | None:
     """All targets, and the sales that may be first in their month, partitioned by ``emp_id``.
 
@@ -67,4 +76,4 @@ def gather_by_employee(sales: KeyLoad, targets: KeyLoad) -> DataFrame | None:
     if crowded := [month for hot_id in hot_in_sales for month in _crowded_months(sales, hot_id)]:
         contenders = contenders.where(~_comes_too_late(contenders, crowded))
     figures = union_all([contenders, TARGETS.own_columns(targets.rows)])
-    return figures.where(filled(*EMPLOYEE_MONTH)).repartition("emp_id")
+    return _dealt_by_employee(figures.where(filled(*EMPLOYEE_MONTH)))

@@ -147,6 +147,7 @@ def test_the_ledger_behind_the_reports_is_staged_compactly(spark, example_dir):
     "query",
     [
         quality.conflicting_submissions,
+        quality.repeated_payouts,
     ],
 )
 def test_a_large_table_gets_more_tasks_than_a_shuffle_has(spark, tmp_path, query):
