@@ -8,6 +8,7 @@ from bonusbook.operators.cleaning import dedupe_first
 from bonusbook.operators.pairing import with_master_rows
 from bonusbook.plans.combine import once_per_match, union_all
 from bonusbook.plans.joins import balanced_join
+from bonusbook.plans.sizing import tasks_to_hold
 from bonusbook.rules import DEFAULT_RULES, Rules
 from bonusbook.sources.datasets import EMPLOYEES, Dataset
 from bonusbook.sources.inputs import Inputs, key_load
@@ -108,7 +109,8 @@ def judge_facts(
 ) -> DataFrame:
     """Add the ``outcome`` of loading each sale or target after the employees."""
     by_employee = F.when(F.col("master_rows") > 0, LOADED).otherwise("FOREIGN_KEY")
-    return with_master_rows(rows, loaded_employees, [key_load(dataset, rows)]).select(
+    loads = [key_load(dataset, rows)]
+    return with_master_rows(rows, loaded_employees, loads, tasks_to_hold(rows)).select(
         dataset.row_id,
         *dataset.columns,
         F.coalesce(_own_fault(dataset, rules), by_employee).alias("outcome"),

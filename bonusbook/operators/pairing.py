@@ -44,9 +44,9 @@ def join_employees(
 
 
 def with_master_rows(
-    rows: DataFrame, employees: DataFrame, loads: Sequence[KeyLoad] = ()
+    rows: DataFrame, employees: DataFrame, loads: Sequence[KeyLoad] = (), tasks: int | None = None
 ) -> DataFrame:
     """Add ``master_rows``: how often the master lists the row's id. No row is multiplied."""
     listed = employees.groupBy("emp_id").agg(F.count("*").alias("master_rows"))
-    marked = balanced_join(rows, listed, ["emp_id"], "left", left_loads=loads)
+    marked = balanced_join(rows, listed, ["emp_id"], "left", left_loads=loads, tasks=tasks)
     return marked.fillna(0, "master_rows")

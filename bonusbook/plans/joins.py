@@ -39,13 +39,14 @@ def balanced_join(
     right_loads: Sequence[KeyLoad] = (),
     match_nulls: bool = False,
     weight: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join whose strategy follows from the size of its sides.
 
     A side that is measured to be small is broadcast. Otherwise both are shuffled: the rows of a
     hot key are dealt out into shares, and their partners are sent to every share. The loads say
     where to look for hot keys; a side that has one row per key needs none. A side counts as
-    ``weight`` times its size on disk.
+    ``weight`` times its size on disk. ``tasks`` fixes how many tasks a shuffled join gets.
     """
     if is_small(right, weight):
         return equi_join(left, F.broadcast(right), on, how, match_nulls=match_nulls)
@@ -56,7 +57,7 @@ def balanced_join(
     right_salt = Salt.of(on, right_loads, nulls=match_nulls)
     if right_salt and how != "inner":
         # A row that is sent to several shares cannot tell from one of them that it has no partner.
-        options = {"left_loads": left_loads, "match_nulls": match_nulls, "weight": weight}
+        options = dict(left_loads=left_loads, match_nulls=match_nulls, weight=weight, tasks=tasks)
         keys = right.select(*on).distinct()
         if how != "left":
             return balanced_join(left, keys, on, how, **options)
@@ -72,6 +73,8 @@ def balanced_join(
         left = left.withColumn("_right_share", right_salt.every_share())
         right = right.withColumn("_right_share", right_salt.own_share())
         salts.append("_right_share")
+    if tasks:
+        left, right = (side.repartition(tasks, *on, *salts) for side in (left, right))
     return equi_join(left, right, [*on, *salts], how, match_nulls=match_nulls).drop(*salts)
 
 
