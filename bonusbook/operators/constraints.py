@@ -7,6 +7,7 @@ from bonusbook.functions.conditions import any_of, filled
 from bonusbook.operators.cleaning import dedupe_first
 from bonusbook.operators.pairing import with_master_rows
 from bonusbook.plans.combine import once_per_match, union_all
+from bonusbook.plans.grouping import per_key
 from bonusbook.plans.joins import balanced_join
 from bonusbook.plans.sizing import tasks_to_hold
 from bonusbook.rules import DEFAULT_RULES, Rules
@@ -37,7 +38,10 @@ def primary_key_violations(inputs: Inputs) -> DataFrame:
 
     def violations(dataset: Dataset, rows: DataFrame) -> DataFrame:
         violation = F.when(~filled(*dataset.key), "NULL_KEY").when(F.col("n") > 1, "REPEATED")
-        keys = rows.groupBy(*dataset.key).agg(F.count("*").alias("n"))
+        keys = per_key(
+            key_load(dataset, rows),
+            lambda dealt: dealt.groupBy(*dataset.key).agg(F.count("*").alias("n")),
+        )
         return keys.withColumns({"dataset": F.lit(dataset.name), "violation": violation})
 
     keys = union_all(violations(dataset, rows) for dataset, rows in inputs)

@@ -149,6 +149,7 @@ def test_the_ledger_behind_the_reports_is_staged_compactly(spark, example_dir):
         quality.conflicting_submissions,
         quality.repeated_payouts,
         warehouse.warehouse_load,
+        quality.primary_key_violations,
     ],
 )
 def test_a_large_table_gets_more_tasks_than_a_shuffle_has(spark, tmp_path, query):
