@@ -32,7 +32,7 @@ _LEAST_VARIANCE = 1e-4
 
 
 def _with_gaps(inputs: Inputs, rules: Rules) -> DataFrame:
-    entries = staged(ledger.entries(inputs, rules).select(*SHOWN_COLUMNS))
+    entries = staged(ledger.entries(inputs, rules).select(*SHOWN_COLUMNS), compact=True)
     rows = entries.withColumn("month_no", month_number())
     profiles = yearly_profiles(rows, attainment=capped_attainment())
     expectation = Expectation.for_gaps(profiles)
@@ -67,7 +67,7 @@ def _distance(covariance: np.ndarray) -> Column:
 
 def score_payouts(inputs: Inputs, rules: Rules) -> DataFrame:
     """Every ledger row with its ``anomaly_score``, its ``anomaly_rank`` and the ``main_reason``."""
-    rows = staged(_with_gaps(inputs, rules))
+    rows = staged(_with_gaps(inputs, rules), compact=True)
     # The anomalies themselves widen the covariance, so it is measured again without them.
     covariance = _covariance(rows.where(_distance(_covariance(rows)) <= _ORDINARY_DISTANCE))
     sizes = (
@@ -79,4 +79,4 @@ def score_payouts(inputs: Inputs, rules: Rules) -> DataFrame:
         F.greatest(*sizes)["reason"].alias("main_reason"),
         _distance(covariance).alias("anomaly_score"),
     )
-    return numbered(scored, [F.desc("anomaly_score"), *ENTRY_ID], "anomaly_rank")
+    return numbered(scored, [F.desc("anomaly_score"), *ENTRY_ID], "anomaly_rank", compact=True)

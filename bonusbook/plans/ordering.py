@@ -36,9 +36,9 @@ def with_position(summary: DataFrame, order: Order) -> DataFrame:
     return placed.withColumn("position", F.col("position").cast("int")).orderBy("position")
 
 
-def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
+def numbered(rows: DataFrame, order: Order, name: str, *, compact: bool = False) -> DataFrame:
     """Number any count of rows from 1, without gaps, in an ``order`` that has no ties."""
-    return numbered_by_slice(rows.orderBy(*order), F.spark_partition_id(), name)
+    return numbered_by_slice(rows.orderBy(*order), F.spark_partition_id(), name, compact=compact)
 
 
 def file_split() -> Column:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bonusbook.queries import quality, reports, streams, warehouse
+from bonusbook.queries import learned, quality, reports, streams, warehouse
 from bonusbook.rules import MONTHS
 from bonusbook.settings import (
     HOT_KEY_ROWS,
@@ -162,3 +162,8 @@ def test_a_large_table_gets_more_tasks_than_a_shuffle_has(spark, tmp_path, query
     assert rows == expected_rows(query.__name__, data_dir)
     tasks = activity.largest_stage()
     assert max(tasks) < sum(tasks) / (2 * TASKS)
+
+
+def test_scoring_payouts_stages_the_ledger_compactly(spark, example_dir):
+    files = _staged_by(learned.learned_anomaly_score, spark, example_dir)
+    assert _codecs(files, "sale_id") == {"ZSTD"}
