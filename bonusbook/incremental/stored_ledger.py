@@ -13,7 +13,7 @@ from bonusbook.operators.cleaning import first_row
 from bonusbook.operators.pairing import join_employees, join_targets
 from bonusbook.operators.pricing import payout_if_valid
 from bonusbook.plans.combine import union_all
-from bonusbook.plans.joins import balanced_join
+from bonusbook.plans.joins import balanced_join, without_keys
 from bonusbook.plans.staging import staged
 from bonusbook.rules import Rules
 from bonusbook.sources.datasets import EMPLOYEE_MONTH, EMPLOYEES, SALES, TARGETS
@@ -26,13 +26,12 @@ _FIRST_SALES = (
 _MERGED_DAYS = "day date, n_rows bigint, fingerprint bigint"
 
 
-def _paid(firsts: DataFrame) -> DataFrame:
-    return _standing(firsts).where(filled("payout"))
+def _displaced(firsts: DataFrame) -> DataFrame:
+    return firsts.where(filled("replaces")).select(F.col("replaces").alias("sale_id"))
 
 
 def _standing(firsts: DataFrame) -> DataFrame:
-    displaced = firsts.where(filled("replaces")).select(F.col("replaces").alias("sale_id"))
-    return firsts.drop("replaces").join(displaced.distinct(), "sale_id", "left_anti")
+    return without_keys(firsts.drop("replaces"), _displaced(firsts), ["sale_id"])
 
 
 class StoredLedger:
@@ -79,11 +78,13 @@ class StoredLedger:
 
     def entries(self) -> DataFrame:
         """The ledger after the last batch."""
-        return _paid(self._firsts.read())
+        return _standing(self._firsts.read()).where(filled("payout"))
 
     def entries_of(self, rows: DataFrame) -> DataFrame:
         """The :meth:`entries` of just the employees that occur in ``rows``."""
-        return _paid(self._firsts.matching(rows, ["emp_id"]))
+        firsts = self._firsts.matching(rows, ["emp_id"])
+        paid = firsts.drop("replaces").where(filled("payout"))
+        return paid.join(_displaced(firsts).distinct(), "sale_id", "left_anti")
 
     def compact(self) -> None:
         """Rewrite the batches so far as one snapshot, without the sales that were displaced."""

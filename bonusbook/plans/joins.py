@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bonusbook.plans.combine import union_all
@@ -94,6 +94,15 @@ def is_worth_narrowing(table: DataFrame, batch: DataFrame) -> bool:
     return estimated_bytes(batch) * _WORTH_NARROWING <= estimated_bytes(table)
 
 
+def _bitmap(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The keys of ``rows`` hashed into a bitmap to broadcast, and the condition to join it on."""
+    word = F.pmod(F.xxhash64(*key), F.lit(_BITMAP_WORDS))
+    place = F.pmod(F.hash(*key), F.lit(_WORD_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.bit_get("_bits", place) == 1)
+
+
 def narrowed_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows of ``table`` whose key occurs in ``batch``, and perhaps some others.
 
@@ -102,9 +111,14 @@ def narrowed_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     """
     if not is_worth_narrowing(table, batch):
         return table
-    word = F.pmod(F.xxhash64(*key), F.lit(_BITMAP_WORDS))
-    place = F.pmod(F.hash(*key), F.lit(_WORD_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.bit_get("_bits", place) == 1)
-    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+    return table.join(*_bitmap(batch, key), "left_semi")
+
+
+def without_keys(table: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles only the rows which a bitmap of the unwanted keys points to."""
+    keys = unwanted.select(*key).distinct()
+    if is_small(table):
+        return table.join(keys, list(key), "left_anti").select(table.columns)
+    bitmap, is_set = _bitmap(unwanted, key)
+    cleared = table.join(bitmap, is_set, "left_semi").join(keys, list(key), "left_anti")
+    return table.join(bitmap, is_set, "left_anti").unionByName(cleared)

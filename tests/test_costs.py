@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bonusbook.queries import learned, quality, reports, streams, warehouse
+from bonusbook.queries import learned, quality, reports, streams, updates, warehouse
 from bonusbook.rules import MONTHS
 from bonusbook.settings import (
     HOT_KEY_ROWS,
@@ -167,3 +167,12 @@ def test_a_large_table_gets_more_tasks_than_a_shuffle_has(spark, tmp_path, query
 def test_scoring_payouts_stages_the_ledger_compactly(spark, example_dir):
     files = _staged_by(learned.learned_anomaly_score, spark, example_dir)
     assert _codecs(files, "sale_id") == {"ZSTD"}
+
+
+def test_reading_the_stored_ledger_does_not_shuffle_it(cluster, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **_year(100))
+    entries = updates.incremental_incentives(cluster, data_dir)
+    with recorded(cluster, tmp_path) as activity:
+        rows = bag(entries)
+    assert rows == expected_rows("incremental_incentives", data_dir)
+    assert activity.shuffled_records().total() < rows.total() / 10
