@@ -270,7 +270,7 @@ def _members_by_component(groups: DataFrame, percent: int) -> DataFrame:
     labels = component_labels(_links(to_hubs, groups, percent))
     members = relabelled(members, "node", labels)
     tried = _unordered(spokes, "group", "hub").distinct()
-    rest = _unsettled_pairs(postings, labels).subtract(tried)
+    rest = _unsettled_pairs(postings, labels).join(_shuffled(tried), ["one", "other"], "left_anti")
     rest = settled(rest.coalesce(tasks_for(postings)))
     if rest.isEmpty():
         return members

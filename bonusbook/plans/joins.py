@@ -52,6 +52,9 @@ def balanced_join(
         return equi_join(left, F.broadcast(right), on, how, match_nulls=match_nulls)
     if how == "inner" and is_small(left, weight):
         return equi_join(F.broadcast(left), right, on, how, match_nulls=match_nulls)
+    if weight > 1:
+        # Spark knows nothing of the weight, and would broadcast what was just found too large.
+        right = right.hint("merge")
 
     left_salt = Salt.of(on, left_loads, nulls=match_nulls or how != "inner")
     right_salt = Salt.of(on, right_loads, nulls=match_nulls)
