@@ -53,6 +53,7 @@ class PayoutRun:
             raise ValueError(f"Unknown reports {sorted(unknown)}; choose from {REPORTS}.")
         self._spark = inputs.sales.sparkSession
         self._inputs, self._rules, self._reports = inputs, rules, reports
+        self._sampled = once(self._sample_sales)
         self._ledger = once(self._build_ledger)
         self._subtotals = once(self._build_subtotals)
         self._irregular = once(self._find_irregular)
@@ -71,11 +72,16 @@ class PayoutRun:
 
         run_together(self._spark, *(partial(deliver, report) for report in self._reports))
 
+    def _sample_sales(self) -> Inputs:
+        """The inputs, after the one look for hot sales that validation and the ledger share."""
+        self._inputs.sales_load.hot_keys(["emp_id"])
+        return self._inputs
+
     def _build_ledger(self) -> DataFrame:
         """The ledger with the columns that the chosen reports need, staged if it is read twice."""
         if ANOMALIES in self._reports or INCENTIVES in self._reports:
-            return staged(anomalies.payout_history(self._inputs, self._rules), compact=True)
-        return ledger.entries(self._inputs, self._rules)
+            return staged(anomalies.payout_history(self._sampled(), self._rules), compact=True)
+        return ledger.entries(self._sampled(), self._rules)
 
     def _build_subtotals(self) -> ledger.Subtotals:
         # Counting marks needs no shuffle of the ledger, as counting distinct ids would.
@@ -94,7 +100,7 @@ class PayoutRun:
         cells, groups = run_together(
             self._spark,
             lambda: staged(validation.cell_counts(self._irregular(), self._rules)),
-            partial(staged, validation.copy_groups(self._inputs)),
+            lambda: staged(validation.copy_groups(self._sampled())),
         )
         return {
             "summary": validation.summary(cells, groups),
@@ -109,7 +115,7 @@ class PayoutRun:
         totals, month_totals = self._subtotals()
         return {
             "kpis": incentives.kpis(totals, self._inputs.employees),
-            "by_employee": incentives.by_employee(totals, self._rules),
+            "by_employee": incentives.by_employee(totals, self._rules, stored=True),
             "by_region": incentives.by_region(totals),
             "by_month": incentives.by_month_of_totals(month_totals),
             "by_role": incentives.by_role(totals),
@@ -120,7 +126,7 @@ class PayoutRun:
         employee_totals, month_totals = self._subtotals()
         return {
             "summary": reconciliation.summary(employee_totals),
-            "by_employee": reconciliation.by_employee(employee_totals),
+            "by_employee": reconciliation.by_employee(employee_totals, stored=True),
             "by_month": reconciliation.by_month(month_totals),
         }
 

@@ -72,21 +72,24 @@ def run_standing_reports(inputs: Inputs, rules: Rules, folder: str) -> DataFrame
     views.publish(rows)
     employees, months = ledger.staged_subtotals(rows)
 
-    def store(report: Callable[[DataFrame], DataFrame], totals: DataFrame, paid: str) -> DataFrame:
+    def store(
+        report: Callable[..., DataFrame], totals: DataFrame, paid: str, **options: bool
+    ) -> DataFrame:
         name = f"sql_{report.__name__}"
-        return store_table(report(totals), f"{folder}/{name}").agg(
+        return store_table(report(totals, **options), f"{folder}/{name}").agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             total(paid).alias("payout_total"),
         )
 
+    store_list = partial(store, stored=True)
     stored = run_together(
         rows.sparkSession,
-        partial(store, standing_reports.payout_by_employee, employees, "total_payout"),
+        partial(store_list, standing_reports.payout_by_employee, employees, "total_payout"),
         partial(store, standing_reports.payout_by_region, employees, "total_payout"),
         partial(store, standing_reports.payout_by_month, months, "monthly_payout"),
         partial(store, standing_reports.top_performers, employees, "total_payout"),
-        partial(store, standing_reports.recon_by_employee, employees, "total_actual_payout"),
+        partial(store_list, standing_reports.recon_by_employee, employees, "total_actual_payout"),
         partial(store, standing_reports.recon_by_month, months, "total_actual"),
     )
     return union_all(stored)

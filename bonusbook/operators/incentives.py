@@ -39,7 +39,7 @@ def detail(entries: DataFrame) -> DataFrame:
     )
 
 
-def by_employee(employee_totals: DataFrame, rules: Rules) -> DataFrame:
+def by_employee(employee_totals: DataFrame, rules: Rules, *, stored: bool = False) -> DataFrame:
     """Each employee's year, highest bonus first.
 
     ``avg_bonus_pct`` is the tier that the year as a whole reaches. It is not a mean, and no
@@ -52,7 +52,7 @@ def by_employee(employee_totals: DataFrame, rules: Rules) -> DataFrame:
         F.col("rows_above").alias("months_above"),
         annual_tier.cast("double").alias("avg_bonus_pct"),
     )
-    return largest_first(years, F.col("total_payout"))
+    return largest_first(years, F.col("total_payout"), stored=stored)
 
 
 def top_performers(employee_totals: DataFrame, count: int = TOP_COUNT) -> DataFrame:

@@ -123,8 +123,11 @@ def listed_employees(employee_totals: DataFrame) -> DataFrame:
     return known.fillna(0, list(_MONEY_TOTALS))
 
 
-def largest_first(employee_rows: DataFrame, figure: Column) -> DataFrame:
-    """Sort totals per employee by a figure, nulls last and ties by id, name, region and role."""
+def largest_first(employee_rows: DataFrame, figure: Column, *, stored: bool = False) -> DataFrame:
+    """Sort totals per employee by a figure, nulls last and ties by id, name, region and role.
+
+    ``stored`` says that the totals are read from a table, which saves a shuffle.
+    """
     # A sort reads its input twice. Behind this small shuffle, the ledger is only built once.
-    computed = employee_rows.repartition(*EMPLOYEE_COLUMNS)
+    computed = employee_rows if stored else employee_rows.repartition(*EMPLOYEE_COLUMNS)
     return computed.orderBy(figure.desc_nulls_last(), *EMPLOYEE_COLUMNS)

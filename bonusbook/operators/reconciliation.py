@@ -23,7 +23,7 @@ def detail(entries: DataFrame) -> DataFrame:
     )
 
 
-def by_employee(employee_totals: DataFrame) -> DataFrame:
+def by_employee(employee_totals: DataFrame, *, stored: bool = False) -> DataFrame:
     """Each employee's annual variance, largest gap first. No variance is labelled UNDERPAID."""
     variance = F.col("total_variance")
     years = listed_employees(employee_totals).select(
@@ -34,7 +34,7 @@ def by_employee(employee_totals: DataFrame) -> DataFrame:
         percent(variance, F.col("total_expected")).alias("variance_pct"),
         F.when(variance > 0, "OVERPAID").otherwise("UNDERPAID").alias("status"),
     )
-    return largest_first(years, F.abs(variance))
+    return largest_first(years, F.abs(variance), stored=stored)
 
 
 def by_month(month_totals: DataFrame) -> DataFrame:

@@ -21,10 +21,10 @@ def _in_calendar_order(months: DataFrame) -> DataFrame:
     return with_position(months, [month_number().asc_nulls_first(), "month"])
 
 
-def payout_by_employee(employee_totals: DataFrame) -> DataFrame:
+def payout_by_employee(employee_totals: DataFrame, *, stored: bool = False) -> DataFrame:
     """Each employee's annual totals and mean rate, highest bonus first."""
     years = employee_totals.select(*_EMPLOYEE, *_AMOUNTS, mean_rate(F.round))
-    return largest_first(years, F.col("total_payout"))
+    return largest_first(years, F.col("total_payout"), stored=stored)
 
 
 def payout_by_region(employee_totals: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def top_performers(employee_totals: DataFrame, count: int = TOP_COUNT) -> DataFr
     return top(years, [F.desc("total_payout"), *_EMPLOYEE], count)
 
 
-def recon_by_employee(employee_totals: DataFrame) -> DataFrame:
+def recon_by_employee(employee_totals: DataFrame, *, stored: bool = False) -> DataFrame:
     """Each employee's annual variance, largest gap first."""
     variance = F.col("total_variance")
     years = employee_totals.select(
@@ -60,7 +60,7 @@ def recon_by_employee(employee_totals: DataFrame) -> DataFrame:
         variance,
         percent(variance, F.col("total_expected"), F.round).alias("variance_pct"),
     )
-    return largest_first(years, F.abs(variance))
+    return largest_first(years, F.abs(variance), stored=stored)
 
 
 def recon_by_month(month_totals: DataFrame) -> DataFrame:

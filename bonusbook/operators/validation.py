@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from bonusbook.functions.conditions import any_of, filled, outside
 from bonusbook.functions.formats import or_dash, trimmed
 from bonusbook.plans.combine import once_per_match, union_all
+from bonusbook.plans.grouping import per_key
 from bonusbook.plans.joins import equi_join
 from bonusbook.plans.ordering import top
 from bonusbook.rules import DEFAULT_RULES, MONTHS, Rules
 from bonusbook.sources.datasets import DATASETS, EMPLOYEES, SALES, TEXT_COLUMNS, Dataset
-from bonusbook.sources.inputs import Inputs
+from bonusbook.sources.inputs import Inputs, key_load
 
 DUPLICATE_SAMPLE_SIZE = 10
 INVALID_SAMPLE_SIZE = 5
@@ -117,7 +118,10 @@ def copy_groups(inputs: Inputs) -> DataFrame:
 
     def groups(dataset: Dataset, rows: DataFrame) -> DataFrame:
         first = F.min(dataset.row_id).alias(dataset.row_id)
-        alike = rows.groupBy(*dataset.columns).agg(first, F.count("*").alias("n"))
+        load = inputs.sales_load if dataset == SALES else key_load(dataset, rows)
+        alike = per_key(
+            load, lambda dealt: dealt.groupBy(*dataset.columns).agg(first, F.count("*").alias("n"))
+        )
         return dataset.in_common_layout(alike.where(F.col("n") > 1), "n")
 
     return union_all(groups(dataset, rows) for dataset, rows in inputs)

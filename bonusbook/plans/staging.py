@@ -51,10 +51,11 @@ def staged(rows: DataFrame, *, compact: bool = False) -> DataFrame:
 
 
 def staged_parts(rows: DataFrame, part: Column, count: int) -> list[DataFrame]:
-    """Stage ``rows`` in one pass as ``count`` tables. ``part`` gives each row's, from 0."""
+    """Stage ``rows`` in one pass as ``count`` compact tables. ``part`` gives each row's, from 0."""
     spark = rows.sparkSession
     folder = f"{filesystem.make_scratch_folder(spark, shared_folder(spark))}/rows"
-    rows.withColumn("staged_part", part).write.parquet(folder, partitionBy="staged_part")
+    writer = rows.withColumn("staged_part", part).write.options(**COMPACT_PARQUET)
+    writer.parquet(folder, partitionBy="staged_part")
     paths = (f"{folder}/staged_part={number}" for number in range(count))
     read = spark.read.schema(rows.schema).parquet
     return [

@@ -176,3 +176,36 @@ def test_reading_the_stored_ledger_does_not_shuffle_it(cluster, tmp_path):
         rows = bag(entries)
     assert rows == expected_rows("incremental_incentives", data_dir)
     assert activity.shuffled_records().total() < rows.total() / 10
+
+
+def test_copies_are_found_in_tasks_of_a_fixed_size(spark, tmp_path):
+    tables = _year(500)
+    copies = [("E0", "Jan", 5), (None, None, None)] * 3000 + [("E1", "Feb", 7)]
+    tables["sales_actuals"] = with_ids([sale[1:] for sale in tables["sales_actuals"]] + copies)
+    targets = [target[1:] for target in tables["sales_targets"]]
+    tables["sales_targets"] = with_ids(targets + [(None, "Jan", 500)] * 3000)
+    data_dir = write_tables(tmp_path / "data", **tables)
+    cluster = _without_automatic_broadcasts(spark, small_table_bytes=0)
+    cluster.conf.set(HOT_KEY_ROWS.name, "300")
+    sales_bytes = Path(data_dir, "sales_actuals.parquet").stat().st_size
+    cluster.conf.set(TASK_BYTES.name, sales_bytes // (4 * TASKS))
+    with recorded(cluster, tmp_path) as activity:
+        counts = bag(quality.duplicate_counts(cluster, data_dir))
+    assert counts == expected_rows("duplicate_counts", data_dir)
+    tasks = activity.largest_stage()
+    assert max(tasks) < sum(tasks) / (2 * TASKS)
+
+
+def test_a_refresh_shuffles_each_list_of_employees_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **_year(1000))
+    cluster = _without_automatic_broadcasts(spark, small_table_bytes=10_000)
+    with recorded(cluster, tmp_path) as activity:
+        cards = bag(reports.dashboard_refresh(cluster, data_dir))
+    assert cards == expected_rows("dashboard_refresh", data_dir)
+    # All inputs twice, and a row per employee for totals, flags, three headcounts and two lists.
+    assert activity.shuffled_records().total() < 2 * 25_000 + 7 * 1000 + 500
+
+
+def test_a_refresh_stages_its_totals_and_flags_compactly(spark, dirty_dir):
+    files = _staged_by(reports.dashboard_refresh, spark, dirty_dir)
+    assert _codecs(files, "emp_id", "total_payout") == _codecs(files, "anomaly_type") == {"ZSTD"}
